@@ -10,7 +10,7 @@ from stackwarden.catalog.model import LINKS, Catalog
 from stackwarden.codes import RESOURCE_TABLES, ResourceType
 from stackwarden.functions.text import decode
 from stackwarden.operators.frames import literal_rows, stack
-from stackwarden.operators.joins import skew_join
+from stackwarden.operators.joins import matching
 from stackwarden.sinks.store import Table
 
 QUARANTINE = Table(
@@ -56,33 +56,45 @@ def _sources() -> Iterator[_Source]:
     )
 
 
-def dangling_pointers(catalog: Catalog) -> DataFrame:
-    """One row per id that points to nothing: its table, row key and column, and what it names."""
-    pointers = _pointers(catalog).where(
-        F.col("target_id").isNotNull() & (F.col("target_table") != _SITE)
-    )
+def tally_pointers(catalog: Catalog) -> DataFrame:
+    """The number of `rows` in each pointing column that are null, sound, or name a lost target.
+
+    Each lost target has a row of its own. Pointers are counted by target before the join, so every
+    target is looked up once however many rows name it.
+    """
     existing = stack(
-        catalog[table].select(F.lit(table), id_column).toDF(*_TARGET)
+        catalog[table].select(F.lit(table), id_column, F.lit(True)).toDF(*_TARGET, "exists")
         for table, id_column in _TARGET_IDS.items()
     )
-    return skew_join(pointers, existing, _TARGET, "left_anti")
+    is_null = F.col("target_id").isNull()
+    is_lost = ~is_null & F.col("exists").isNull() & (F.col("target_table") != _SITE)
+    lost_target = (F.when(is_lost, F.col(part)).alias(part) for part in _TARGET)
+    return (
+        _pointers(catalog)
+        .groupBy(*_PLACE, *_TARGET)
+        .count()
+        .join(existing, _TARGET, "left")
+        .groupBy(*_PLACE, is_null.alias("is_null"), *lost_target)
+        .agg(F.sum("count").alias("rows"))
+    )
 
 
-def integrity_summary(catalog: Catalog, dangling: DataFrame) -> DataFrame:
+def dangling_pointers(catalog: Catalog, tallies: DataFrame) -> DataFrame:
+    """One row per id that points to nothing: its table, row key and column, and what it names."""
+    return matching(_pointers(catalog), tallies, _TARGET)
+
+
+def integrity_summary(tallies: DataFrame) -> DataFrame:
     """Rows, null ids and dangling ids for each pointing column, those of empty tables included."""
     places = [(source.table, column) for source in _sources() for column in source.targets]
-    tallies = stack(
-        [
-            literal_rows(dangling.sparkSession, "source_table string, column_name string", places),
-            _pointers(catalog).select(*_PLACE, F.col("target_id").isNull().alias("is_null")),
-            dangling.select(*_PLACE, F.lit(True).alias("dangles")),
-        ]
-    )
-    return tallies.groupBy(*_PLACE).agg(
-        F.count("is_null").alias("total_rows"),
-        F.count_if("is_null").alias("null_refs"),
-        F.count("dangles").alias("dangling_refs"),
-    )
+    audited = literal_rows(tallies.sparkSession, "source_table string, column_name string", places)
+    counted = {
+        "total_rows": F.lit(True),
+        "null_refs": F.col("is_null"),
+        "dangling_refs": F.col("target_id").isNotNull(),
+    }
+    sums = (F.zeroifnull(F.sum(F.when(c, F.col("rows")))).alias(n) for n, c in counted.items())
+    return stack([audited, tallies]).groupBy(*_PLACE).agg(*sums)
 
 
 def _pointers(catalog: Catalog) -> DataFrame:

@@ -10,18 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stackwarden.catalog.metadata import FIRST_NAME, LAST_NAME, TITLE
-from stackwarden.catalog.model import CATALOG_SCHEMAS, NAMED_TYPES, Catalog, FieldName
-from stackwarden.codes import RESOURCE_TABLES, ResourceType
+from stackwarden.catalog.model import Catalog, FieldName
+from stackwarden.codes import ResourceType
 from stackwarden.operators.frames import literal_rows, stack
 from stackwarden.operators.joins import skew_join
 
-# Each legacy name column, and the field that takes its place.
-_NAME_COLUMNS = (
-    *((kind, "name", TITLE) for kind in NAMED_TYPES),
-    (ResourceType.EPERSON, "firstname", FIRST_NAME),
-    (ResourceType.EPERSON, "lastname", LAST_NAME),
-)
-
 
 class Layout(StrEnum):
     """The two generations of the catalog's tables."""
@@ -36,29 +29,35 @@ def upgrade_layout(catalog: Catalog) -> Catalog:
     New schemas, fields and values get ids above all kept ones. Only item metadata is kept and the
     rest is derived anew, so converting the result again adds nothing.
     """
+    kept = catalog["metadatavalue"].where(F.col("resource_type_id") == ResourceType.ITEM)
     names = {dotted: FieldName.parse(dotted) for dotted in (TITLE, FIRST_NAME, LAST_NAME)}
     schemas, schema_ids = _register(
-        catalog,
-        "metadataschemaregistry",
+        catalog["metadataschemaregistry"],
         {name.schema: (name.schema,) for name in names.values()},
+        users=catalog["metadatafieldregistry"],
     )
     fields, field_ids = _register(
-        catalog,
-        "metadatafieldregistry",
+        catalog["metadatafieldregistry"],
         {dotted: (schema_ids[name.schema], name.element, None) for dotted, name in names.items()},
+        users=kept,
     )
 
-    kept = catalog["metadatavalue"].where(F.col("resource_type_id") == ResourceType.ITEM)
+    people = catalog["eperson"].withColumns(
+        {"resource_type_id": F.lit(ResourceType.EPERSON), "resource_id": F.col("eperson_id")}
+    )
+    name_columns = [
+        (catalog.named_resources, "name", TITLE),
+        (people, "firstname", FIRST_NAME),
+        (people, "lastname", LAST_NAME),
+    ]
     derived = stack(
-        catalog[RESOURCE_TABLES[kind]]
-        .where(F.col(column).isNotNull())
-        .select(
-            F.lit(kind).alias("resource_type_id"),
-            F.col(kind.id_column).alias("resource_id"),
+        resources.where(F.col(column).isNotNull()).select(
+            "resource_type_id",
+            "resource_id",
             F.lit(field_ids[dotted]).cast("bigint").alias("metadata_field_id"),
             F.col(column).alias("text_value"),
         )
-        for kind, column, dotted in _NAME_COLUMNS
+        for resources, column, dotted in name_columns
     )
     free_id = kept.agg(F.zeroifnull(F.max("metadata_value_id")) + 1).scalar()
     derived = derived.withColumn("metadata_value_id", free_id + F.monotonically_increasing_id())
@@ -79,22 +78,25 @@ def named_values(catalog: Catalog) -> DataFrame:
 
 
 def _register(
-    catalog: Catalog, registry: str, entries: dict[str, tuple]
+    registry: DataFrame, entries: dict[str, tuple], users: DataFrame
 ) -> tuple[DataFrame, dict[str, int]]:
     """Add the entries that a registry lacks. Returns the registry and the id of every entry.
 
-    An entry gives the values of all columns after the registry's id.
+    An entry gives the values of all columns after the registry's id. New ids also pass those that
+    dangle in `users`, whose rows would otherwise be adopted by a new entry.
     """
-    table = catalog[registry]
-    id_column, *columns = table.columns
+    id_column, *columns = registry.columns
 
     def least_id(values: tuple) -> Column:
         same = F.struct(*columns) == F.struct(*(F.lit(v).alias(c) for c, v in zip(columns, values)))
         return F.min(F.when(same, F.col(id_column)))
 
-    highest, *found = table.agg(F.max(id_column), *map(least_id, entries.values())).first()
-    ids = dict(zip(entries, found))
+    ids = dict(zip(entries, registry.agg(*map(least_id, entries.values())).first()))
     missing = [name for name in entries if ids[name] is None]
-    ids |= {name: (highest or 0) + place for place, name in enumerate(missing, start=1)}
-    added = [(ids[name], *entries[name]) for name in missing]
-    return stack([table, literal_rows(table.sparkSession, CATALOG_SCHEMAS[registry], added)]), ids
+    if not missing:
+        return registry, ids
+    highest = stack([registry, users]).agg(F.zeroifnull(F.max(id_column))).first()[0]
+    ids |= {name: highest + place for place, name in enumerate(missing, start=1)}
+    rows = [(ids[name], *entries[name]) for name in missing]
+    added = literal_rows(registry.sparkSession, registry.schema.toNullable().simpleString(), rows)
+    return stack([registry, added]), ids

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from stackwarden.codes import RESOURCE_TABLES, ResourceType
+from stackwarden.operators.frames import stack
 from stackwarden.sources.tables import SCHEMAS
 
 
@@ -83,9 +84,8 @@ class Catalog:
 
     max_inline_fields = 10_000
 
-    def __init__(self, load: Callable[[str], DataFrame], fields: DataFrame | None = None) -> None:
+    def __init__(self, load: Callable[[str], DataFrame]) -> None:
         self._load = cache(load)
-        self._fields = fields
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._load(name)
@@ -98,16 +98,24 @@ class Catalog:
         """The ids of the resources of one type that have a row of their own."""
         return self[RESOURCE_TABLES[kind]].select(kind.id_column)
 
-    @property
+    @cached_property
     def fields(self) -> DataFrame:
         """The registered fields: `metadata_field_id, short_id, element, qualifier`."""
-        if self._fields is None:
-            self._fields = (
-                self["metadatafieldregistry"]
-                .join(self["metadataschemaregistry"], "metadata_schema_id", "left")
-                .select("metadata_field_id", "short_id", "element", "qualifier")
-            )
-        return self._fields
+        return (
+            self["metadatafieldregistry"]
+            .join(self["metadataschemaregistry"], "metadata_schema_id", "left")
+            .select("metadata_field_id", "short_id", "element", "qualifier")
+        )
+
+    @cached_property
+    def named_resources(self) -> DataFrame:
+        """`resource_id, resource_type_id, name` of everything that has a legacy name column."""
+        return stack(
+            self[RESOURCE_TABLES[kind]]
+            .select(kind.id_column, F.lit(kind), "name")
+            .toDF("resource_id", "resource_type_id", "name")
+            for kind in NAMED_TYPES
+        )
 
     def is_field(self, dotted: str) -> Column:
         """Whether a row's `metadata_field_id` is the named field.

@@ -10,11 +10,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from stackwarden.functions.text import any_of
+
 
 def csv_text(text: Column, force_quote: bool = False) -> Column:
     """One CSV field: nothing for null, else the text, quoted if forced or necessary."""
     quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    needs_quotes = F.lit(force_quote) | (text == "") | text.rlike(r'[,"\r\n]')
+    needs_quotes = F.lit(force_quote) | (text == "") | any_of(map(text.contains, ',"\r\n'))
     return F.coalesce(F.when(needs_quotes, quoted).otherwise(text), F.lit(""))
 
 

@@ -13,7 +13,7 @@ SECONDS_PER_DAY = 86_400
 _MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 
 _YEAR = r"(?!0000)\d{4}"
-APPLICATION_TIME = rf"^{_YEAR}-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+_APPLICATION_TIME = rf"^{_YEAR}-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 CONTAINER_TIME = (
     rf"^(?:{'|'.join(_MONTHS)}) \d\d, {_YEAR} (?:0?[1-9]|1[0-2]):[0-5]\d:[0-5]\d [AP]M(?= )"
 )
@@ -32,7 +32,7 @@ def calendar_day(moment: date) -> Column:
 def application_time(line: Column | str) -> Column:
     """The time that opens a line as '2025-01-05 10:11:12'; null unless it is exact and valid."""
     stamp = F.substring(line, 1, 19)
-    return F.when(matches(stamp, APPLICATION_TIME), stamp.try_cast("timestamp_ntz"))
+    return F.when(matches(stamp, _APPLICATION_TIME), stamp.try_cast("timestamp_ntz"))
 
 
 def container_time(line: Column | str) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from stackwarden.functions.text import decode, matches, split_fields
 from stackwarden.functions.times import SECONDS_PER_DAY, epoch_seconds
 from stackwarden.hosts.checks import CHECK, check_label, of_tool
+from stackwarden.operators.frames import with_computed
 from stackwarden.sinks.text import NOTICE_COLUMNS
 
 # Slopes in percent per day: the first is numerical noise, the second too flat to extrapolate.
@@ -52,18 +53,18 @@ def disk_usage(checks: DataFrame) -> DataFrame:
     A record is a line of six fields, or of five below a long device name on a line of its own.
     Lines meet their predecessor inside the listing's array, so this needs no window.
     """
-    lines = F.split(F.replace("stdout_text", F.lit("%")), "\n")
+    lines = F.transform(F.split(F.replace("stdout_text", F.lit("%")), "\n"), split_fields)
     # The first line is the header, so the second is the first to be paired.
-    pairs = F.arrays_zip(F.slice("lines", 2, F.size("lines")).alias("own"), F.col("lines"))
-    own, above = split_fields("pair.own"), split_fields("pair.lines")
+    below_header = F.slice("lines", 2, F.size("lines"))
+    pairs = F.arrays_zip(below_header.alias("own"), F.col("lines").alias("above"))
+    own, above = F.col("pair.own"), F.col("pair.above")
     is_wrapped = (F.size(own) == 5) & (F.size(above) == 1)
-    device, _, _, avail, pct, mount = (F.get("fields", place) for place in range(6))
+    device = F.get(F.when(is_wrapped, above).otherwise(own), 0)
+    avail, pct, mount = (F.try_element_at(own, F.lit(from_end)) for from_end in (-3, -2, -1))
     return (
-        of_tool(checks, "df")
-        .select(*CHECK, lines.alias("lines"))
+        with_computed(of_tool(checks, "df"), lines=lines)
         .select(*CHECK, F.posexplode(pairs).alias("place", "pair"))
-        .withColumn("fields", F.when(is_wrapped, F.concat(above, own)).otherwise(own))
-        .where(F.size("fields") == 6)
+        .where((F.size(own) == 6) | is_wrapped)
         .select(
             *CHECK,
             (F.col("place") + 2).alias("line_no"),

@@ -63,25 +63,10 @@ def activity_events(lines: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame
     A selected line without a recognizable user is kept with `parsed` false. Copies are kept too.
     """
     selected = lines.where(is_activity(kinds))
-    findings = (
-        F.when(
-            is_activity([kind]),
-            F.struct(F.lit(kind).alias("event"), capture("line", _KINDS[kind].user).alias("user")),
-        )
-        for kind in dict.fromkeys(kinds)
-    )
-    return (
-        selected.select(*PLACE, "line", F.inline(F.array(*findings)))
-        .where(F.col("event").isNotNull())
-        .select(
-            *PLACE,
-            application_time("line").alias("ts"),
-            "event",
-            F.col("user").alias("username"),
-            F.col("user").isNotNull().alias("parsed"),
-            "line",
-        )
-    )
+    findings = F.array(*(F.when(is_activity([k]), _finding(k)) for k in dict.fromkeys(kinds)))
+    events = selected.select(*PLACE, "line", F.inline(findings)).where(F.col("event").isNotNull())
+    parsed = F.col("username").isNotNull().alias("parsed")
+    return events.select(*PLACE, "ts", "event", "username", parsed, "line")
 
 
 def activity_report(lines: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
@@ -98,3 +83,11 @@ def account_events(lines: DataFrame, kinds: Sequence[str]) -> DataFrame:
         .where(F.col("ts").isNotNull() & is_filled("username"))
         .select(*PLACE, "ts", "event", folded("username").alias("account"))
     )
+
+
+def _finding(kind: str) -> Column:
+    return F.struct(
+        application_time("line").alias("ts"),
+        F.lit(kind).alias("event"),
+        capture("line", _KINDS[kind].user).alias("username"),
+    )

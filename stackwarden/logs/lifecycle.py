@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stackwarden.functions.text import matches, whole_number
 from stackwarden.functions.times import application_time
 from stackwarden.logs.lines import PLACE
+from stackwarden.operators.frames import with_computed
 from stackwarden.sinks.store import Table
 
 EVENTS = Table(
@@ -54,8 +55,8 @@ def lifecycle_action() -> Column:
         for name, a in _ACTIONS.items()
     )
     # Looking at the end of the line rules most lines out without searching them.
-    stem = F.rtrim(line, F.lit("0123456789"))
-    ends_with_id = stem.endswith("bitstream_id=") | stem.endswith("bundle_id=")
+    ending = F.substring_index(line, "=", -2)
+    ends_with_id = ending.contains("bitstream_id=") | ending.contains("bundle_id=")
     return F.when(ends_with_id, F.coalesce(*fitting))
 
 
@@ -64,33 +65,25 @@ def lifecycle_events(lines: DataFrame) -> DataFrame:
 
     Copies of a line give copies of its event; use `distinct` wherever events are counted.
     """
-    action, line = F.col("action"), F.col("line")
+    line, subject, parent = F.col("line"), F.col("subject"), F.col("parent")
     parent_text = F.coalesce(
-        *(
-            F.when(_acts_on(parent=name), _text_after(line, f"{name}="))
-            for name in ("bundle_id", "item_id")
-        )
+        *(F.when(_gives("parent", name), _text_after(line, f"{name}=")) for name in _IDS)
     )
-    # A generated column is computed once; a projected one is copied into every filter on it.
-    events = (
-        lines.withColumn("action", F.explode(F.array(lifecycle_action())))
-        .where(action.isNotNull())
-        .withColumn("subject", whole_number(_text_after(line, "=")))
-        .withColumn("parent", whole_number(parent_text))
-        .where(F.col("subject").isNotNull() & (F.col("parent").isNotNull() | _acts_on(parent=None)))
+    typed = with_computed(lines, action=lifecycle_action()).where(F.col("action").isNotNull())
+    events = with_computed(
+        typed, subject=whole_number(_text_after(line, "=")), parent=whole_number(parent_text)
     )
+    complete = events.where(subject.isNotNull() & (parent.isNotNull() | _gives("parent", None)))
     ids = (
-        F.when(_acts_on(subject=name), F.col("subject"))
-        .when(_acts_on(parent=name), F.col("parent"))
-        .alias(name)
+        F.when(_gives("subject", name), subject).when(_gives("parent", name), parent).alias(name)
         for name in _IDS
     )
-    return events.select(*PLACE, application_time(line).alias("ts"), action, *ids, line)
+    return complete.select(*PLACE, application_time(line).alias("ts"), "action", *ids, line)
 
 
-def _acts_on(**role: str | None) -> Column:
-    """Whether the row's action has this `subject` or `parent`."""
-    names = [name for name, action in _ACTIONS.items() if role.items() <= action._asdict().items()]
+def _gives(role: str, id_name: str | None) -> Column:
+    """Whether the row's action has this id as its 'subject' or 'parent'."""
+    names = [name for name, action in _ACTIONS.items() if getattr(action, role) == id_name]
     return F.col("action").isin(names)
 
 

@@ -10,6 +10,7 @@ from stackwarden.functions.text import capture, folded
 from stackwarden.functions.times import time_slot
 from stackwarden.logs.activity import account_events, is_activity
 from stackwarden.logs.lines import PLACE
+from stackwarden.operators.frames import with_computed
 from stackwarden.operators.joins import skew_join
 from stackwarden.operators.timeline import chain_slots, summarize_nearby
 from stackwarden.workspace import materialize
@@ -64,9 +65,10 @@ def frequent_failure_sources(lines: DataFrame, share: float) -> DataFrame:
         raise ValueError(f"Expected a share from 0.001 to 1, got {share}")
     failures = (
         lines.where(is_activity(["failed_login"]))
-        .select(*PLACE, capture("line", ":ip_addr=([0-9.]+):").alias("ip_addr"))
-        .distinct()
+        .transform(with_computed, ip_addr=capture("line", ":ip_addr=([0-9.]+):"))
+        .select(*PLACE, "ip_addr")
         .dropna()
+        .distinct()
     )
     listed, counters = F.lit(math.ceil(2 / share)), F.lit(math.ceil(100 / share))
     sketch = failures.agg(

@@ -10,12 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stackwarden.functions.text import any_of
-from stackwarden.functions.times import (
-    APPLICATION_TIME,
-    CONTAINER_TIME,
-    application_time,
-    container_time,
-)
+from stackwarden.functions.times import CONTAINER_TIME, application_time, container_time
 from stackwarden.logs import lines as log_lines
 from stackwarden.logs import servers
 from stackwarden.logs.activity import is_activity
@@ -28,16 +23,10 @@ WILDCARD = "<*>"
 
 _SEPARATORS = r"\s:,;=()"
 _IN_WORD = f"[^{_SEPARATORS}]"
-_OBVIOUS_VALUES = "|".join(
-    [
-        rf"{APPLICATION_TIME}(?:,\d+)?",
-        CONTAINER_TIME,
-        r'(?<==)(?:"[^"]*+"|[^:,]*+)',
-        rf"(?<!{_IN_WORD})(?=[^{_SEPARATORS}@/]*+[@/]{_IN_WORD}){_IN_WORD}++",
-        r"\b[0-9a-fA-F]{8,}+\b",
-        r"\d[\d.]*\d|\d",
-    ]
-)
+_OPENING_TIME = rf"^(?:[\d:,-][\d:, -]*\d|{CONTAINER_TIME})"
+_NAMED_VALUE = r'=(?:"[^"]*"|[^:,]*)'
+_ADDRESS_OR_PATH = rf"(?<!{_IN_WORD})(?=[^{_SEPARATORS}@/]*+[@/]{_IN_WORD}){_IN_WORD}+"
+_NUMBER = r"\b[0-9a-fA-F]{8,}+\b|\d[\d.]*\d|\d"
 
 
 def discover_templates(
@@ -74,21 +63,25 @@ def discover_templates(
 
 
 def _shapes(lines: DataFrame) -> DataFrame:
+    """The use of each masked line. Only the cheap masks see every line; the rest see each once."""
     file_day = F.regexp_substr("file_name", F.lit(r"[1-9]\d{3}-\d\d-\d\d")).try_cast("date")
     line_day = F.to_date(F.coalesce(application_time("line"), container_time("line")))
+    timeless = F.regexp_replace(F.rtrim("line"), _OPENING_TIME, WILDCARD)
     masked = lines.select(
         *PLACE,
-        F.regexp_replace("line", _OBVIOUS_VALUES, WILDCARD).alias("shape"),
+        F.regexp_replace(timeless, _NAMED_VALUE, f"={WILDCARD}").alias("shape"),
         F.coalesce(line_day, file_day).alias("first_day"),
         _is_searched().cast("int").alias("searched_lines"),
     )
     return (
         masked.distinct()
-        .withColumns(
-            {"lines": F.lit(1), "last_day": F.col("first_day"), "first_place": F.struct(*LOG_ORDER)}
-        )
+        .withColumns({"lines": F.lit(1), "last_day": F.col("first_day")})
+        .withColumn("first_place", F.struct(*LOG_ORDER))
         .groupBy(F.regexp_replace("file_name", r"(?s)[.-]\d.*", "").alias("log_kind"), "shape")
         .agg(*_usage())
+        .withColumn("shape", F.regexp_replace("shape", f"{_ADDRESS_OR_PATH}|{_NUMBER}", WILDCARD))
+        .groupBy("log_kind", "shape")
+        .agg(*_usage())
         .withColumn("shape_id", F.unhex(F.sha1(F.to_json(F.array("log_kind", "shape")))))
     )
 
@@ -113,7 +106,7 @@ def _variable_places(shapes: DataFrame, min_variants: int) -> DataFrame:
     variable = words.groupBy("context").agg(varies.alias("varies")).where("varies")
     # A list holds no more places than one line has words.
     return (
-        skew_join(words, variable.hint("merge"), "context", "left_semi")
+        skew_join(words, variable, "context", "left_semi")
         .groupBy("shape_id")
         .agg(F.collect_list("place").alias("places"))
     )

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,6 +13,16 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
 
 
+def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns, such as regex captures, that later steps filter on.
+
+    The optimizer copies a projected expression into every filter on it. It does not look through a
+    generator, so these columns are computed once per row.
+    """
+    computed = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return rows.select("*", F.inline(F.array(computed)))
+
+
 def literal_rows(spark: SparkSession, schema: str, rows: Sequence[tuple] = ()) -> DataFrame:
     """A few constant rows, or none, written into the plan so that no Python worker is started."""
     row_type = StructType.fromDDL(schema)

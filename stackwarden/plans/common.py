@@ -10,7 +10,7 @@ from stackwarden.catalog.model import Catalog
 from stackwarden.logs.lines import APPLICATION_LOG, from_files
 from stackwarden.sinks.store import Store, Table
 from stackwarden.sinks.text import CsvFormat, write_csv
-from stackwarden.sources.export import read_export
+from stackwarden.sources.export import ExportedCatalog
 from stackwarden.sources.log_files import read_log_files
 from stackwarden.sources.snapshot import read_snapshot
 from stackwarden.sources.tables import read_table
@@ -42,7 +42,7 @@ def job(required: Sequence[str] = ()) -> Callable[[JobFunction], JobFunction]:
 
 def open_catalog(spark: SparkSession, data_dir: str, layout: Layout = Layout.CURRENT) -> Catalog:
     """The catalog in a snapshot folder or an export, brought to the current layout."""
-    catalog = read_snapshot(spark, data_dir) or read_export(spark, data_dir)
+    catalog = read_snapshot(spark, data_dir) or ExportedCatalog(spark, data_dir)
     return upgrade_layout(catalog) if Layout(layout) is Layout.LEGACY else catalog
 
 

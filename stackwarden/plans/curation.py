@@ -14,8 +14,9 @@ def catalog_integrity_audit(
 ) -> DataFrame:
     """Count the ids that are null or point to nothing, and put the latter in a quarantine table."""
     catalog = open_catalog(spark, data_dir)
-    quarantine = publish_table(integrity.dangling_pointers(catalog), out, integrity.QUARANTINE)
-    return integrity.integrity_summary(catalog, quarantine)
+    tallies = materialize(integrity.tally_pointers(catalog))
+    publish_table(integrity.dangling_pointers(catalog, tallies), out, integrity.QUARANTINE)
+    return integrity.integrity_summary(tallies)
 
 
 @job()

@@ -13,7 +13,11 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording the Python call site of every column expression slows plan building severalfold.
+    # Graph passes and stream batches repeat their plans; these let them reuse the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -1,7 +1,6 @@
 """The catalog as it is exported: six tables as they are, and 14 packed into three."""
 
-from collections.abc import Callable
-from functools import cache, partial
+from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,13 +20,61 @@ _PACKED = {
 _NAMED_TABLES = {RESOURCE_TABLES[kind]: kind for kind in NAMED_TYPES}
 
 
-def read_export(spark: SparkSession, data_dir: str) -> Catalog:
-    """Present an export as the catalog's 20 tables. Each is a filter that reaches the scan."""
-    exported = cache(partial(read_table, spark, data_dir))
-    fields = _entries(exported, "field").select(
-        F.col("entry_id").alias("metadata_field_id"), "short_id", "element", "qualifier"
-    )
-    return Catalog(partial(_unpack, exported, fields), fields)
+class ExportedCatalog(Catalog):
+    """An export presented as the catalog's 20 tables. Each is a filter that reaches the scan."""
+
+    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+        super().__init__(self._unpack)
+        self._exported = cache(partial(read_table, spark, data_dir))
+
+    @cached_property
+    def fields(self) -> DataFrame:
+        """The registered fields, which the export has already joined to their schemas."""
+        return self._entries("field").select(
+            F.col("entry_id").alias("metadata_field_id"), "short_id", "element", "qualifier"
+        )
+
+    @cached_property
+    def named_resources(self) -> DataFrame:
+        """The resources with a legacy name, which the export keeps in one table."""
+        return self._exported("named_resource")
+
+    def _unpack(self, name: str) -> DataFrame:
+        if name in PLAIN_TABLES:
+            return self._exported(name)
+        if name in LINKS:
+            links = self._exported("catalog_link").where(F.col("link_table") == name)
+            return links.select("link_id", "parent_id", "child_id").toDF(*LINKS[name].columns)
+        if name in _NAMED_TABLES:
+            kind = _NAMED_TABLES[name]
+            resources = self.named_resources.where(F.col("resource_type_id") == kind)
+            return resources.select(F.col("resource_id").alias(kind.id_column), "name")
+        return self._registries[name]
+
+    @cached_property
+    def _registries(self) -> dict[str, DataFrame]:
+        formats = self._entries("format").withColumnRenamed("entry_id", "bitstream_format_id")
+        # The export drops the schema ids, so each schema takes the least id among its fields.
+        schemas = (
+            self.fields.dropna(subset="short_id")
+            .groupBy("short_id")
+            .agg(F.min("metadata_field_id").alias("metadata_schema_id"))
+        )
+        return {
+            "metadataschemaregistry": schemas.select("metadata_schema_id", "short_id"),
+            "metadatafieldregistry": self.fields.join(schemas, "short_id", "left").select(
+                "metadata_field_id", "metadata_schema_id", "element", "qualifier"
+            ),
+            "bitstreamformatregistry": formats.select(
+                "bitstream_format_id", "short_description", "mimetype", "support_level", "internal"
+            ),
+            "fileextension": formats.select(
+                "bitstream_format_id", F.explode("extensions").alias("extension")
+            ),
+        }
+
+    def _entries(self, kind: str) -> DataFrame:
+        return self._exported("registry_entry").where(F.col("kind") == kind)
 
 
 def check_export(spark: SparkSession, data_dir: str) -> None:
@@ -48,41 +95,3 @@ def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for name, (column, known) in _PACKED.items()
     )
-
-
-def _unpack(exported: Callable[[str], DataFrame], fields: DataFrame, name: str) -> DataFrame:
-    if name in PLAIN_TABLES:
-        return exported(name)
-    if name in LINKS:
-        links = exported("catalog_link").where(F.col("link_table") == name)
-        return links.select("link_id", "parent_id", "child_id").toDF(*LINKS[name].columns)
-    if name in _NAMED_TABLES:
-        kind = _NAMED_TABLES[name]
-        resources = exported("named_resource").where(F.col("resource_type_id") == kind)
-        return resources.select(F.col("resource_id").alias(kind.id_column), "name")
-
-    formats = _entries(exported, "format").withColumnRenamed("entry_id", "bitstream_format_id")
-    # The export drops the schema ids, so each schema takes the least id among its fields.
-    schemas = (
-        fields.dropna(subset="short_id")
-        .groupBy("short_id")
-        .agg(F.min("metadata_field_id").alias("metadata_schema_id"))
-    )
-    match name:
-        case "metadataschemaregistry":
-            return schemas.select("metadata_schema_id", "short_id")
-        case "metadatafieldregistry":
-            return fields.join(schemas, "short_id", "left").select(
-                "metadata_field_id", "metadata_schema_id", "element", "qualifier"
-            )
-        case "bitstreamformatregistry":
-            return formats.select(
-                "bitstream_format_id", "short_description", "mimetype", "support_level", "internal"
-            )
-        case "fileextension":
-            return formats.select("bitstream_format_id", F.explode("extensions").alias("extension"))
-    raise KeyError(name)
-
-
-def _entries(exported: Callable[[str], DataFrame], kind: str) -> DataFrame:
-    return exported("registry_entry").where(F.col("kind") == kind)

@@ -10,7 +10,7 @@ from stackwarden.functions.times import application_time, time_slot
 from stackwarden.logs.activity import LOGIN_KINDS, account_events, activity_events
 from stackwarden.logs.ledger import admit_new
 from stackwarden.logs.lines import LOG_ORDER, PLACE
-from stackwarden.operators.frames import stack
+from stackwarden.operators.frames import stack, with_computed
 from stackwarden.operators.joins import matching
 from stackwarden.operators.timeline import chain_slots
 from stackwarden.sinks.store import Table, Update
@@ -98,12 +98,12 @@ def visits(lines: DataFrame, gap_seconds: int) -> TableStream:
     New lines are chained with the stored visits of their sessions, not with the old lines, so a
     late line unites two visits at the cost of reading two rows.
     """
-    session_lines = lines.select(
-        *PLACE,
-        application_time("line").alias("ts"),
-        capture("line", ":session_id=([^:]+):").alias("session_id"),
-        F.col("line").contains(":login:").alias("logged_in"),
-    ).dropna()
+    parsed = with_computed(
+        lines,
+        ts=application_time("line"),
+        session_id=capture("line", ":session_id=([^:]+):"),
+        logged_in=F.col("line").contains(":login:"),
+    )
     totals = [
         F.min("first_ts").alias("first_ts"),
         F.max("last_ts").alias("last_ts"),
@@ -120,4 +120,4 @@ def visits(lines: DataFrame, gap_seconds: int) -> TableStream:
         chained = chain_slots(slots, "session_id", gap_seconds)
         update.write(VISITS, chained.groupBy("session_id", "session_start").agg(*totals))
 
-    return TableStream(session_lines, merge, VISITS, [SESSION_LINES])
+    return TableStream(parsed.drop("line").dropna(), merge, VISITS, [SESSION_LINES])

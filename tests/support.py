@@ -26,24 +26,63 @@ _SQL_TYPES = {
     "VARCHAR": "string",
 }
 
+_FIELD_NAMES = [
+    "dc.title",
+    "dc.title.alternative",
+    "dcterms.title",
+    "dc.contributor.author",
+    "dc.contributor.advisor",
+    "dc.subject",
+    "dc.type",
+    "dc.date.accessioned",
+    "dc.identifier",
+    "dc.relation",
+    "dc.relation.uri",
+    "dc.relation.isreplacedby",
+    "eperson.firstname",
+    "eperson.lastname",
+]
+FIELDS = {name: field_id for field_id, name in enumerate(_FIELD_NAMES, start=1)}
+
+
+def registry() -> list[tuple]:
+    """Rows of `registry_entry` for the `FIELDS`."""
+    return [(field_id, "field", *name.split(".")) for name, field_id in FIELDS.items()]
+
+
+def values(*rows: tuple) -> list[tuple]:
+    """Rows of `metadatavalue` from `(resource type, resource id, dotted field, text)`."""
+    return [(n, kind, of, FIELDS[field], text) for n, (kind, of, field, text) in enumerate(rows)]
+
+
+def links(**pairs: Iterable[tuple]) -> list[tuple]:
+    """Rows of `catalog_link` from each link table's `(parent, child)` pairs."""
+    return [(n, table, *pair) for table, rows in pairs.items() for n, pair in enumerate(rows, 1)]
+
 
 def sample_dir(name: str) -> str:
     """The folder of one set of sample tables."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
-def arrow_table(name: str, rows: Iterable[Mapping | Sequence]) -> pa.Table:
+def arrow_table(schema: str, rows: Iterable[Mapping | Sequence]) -> pa.Table:
     """A table from dicts or tuples, in which the columns that a row leaves out are null."""
-    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
-    records = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows]
-    return pa.Table.from_pylist(records, schema)
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    records = [row if isinstance(row, Mapping) else dict(zip(columns.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, columns)
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[Mapping | Sequence]) -> DataFrame:
+    """A DataFrame from dicts or tuples; `schema` is a table's name or a list of columns."""
+    schema = SCHEMAS.get(schema, schema)
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
 def write_tables(folder: Path, **tables: Iterable[Mapping | Sequence]) -> str:
     """Write a data folder with the given rows; the other tables are empty."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name in SCHEMAS:
-        pq.write_table(arrow_table(name, tables.pop(name, ())), folder / f"{name}.parquet")
+    for name, schema in SCHEMAS.items():
+        pq.write_table(arrow_table(schema, tables.pop(name, ())), folder / f"{name}.parquet")
     assert not tables, f"unknown tables: {list(tables)}"
     return str(folder)
 
