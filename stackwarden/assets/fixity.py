@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stackwarden.catalog.handles import address, handles_of
 from stackwarden.catalog.model import Catalog
 from stackwarden.codes import ResourceType
-from stackwarden.logs.tracing import trace_bitstreams
+from stackwarden.logs.tracing import bundle_clues, clues_for, resolve_bundles, trace_to_items
 from stackwarden.operators.frames import literal_rows
 from stackwarden.operators.joins import lookup, skew_join
 from stackwarden.sinks.text import CsvFormat, write_csv
@@ -105,7 +105,8 @@ def incident_trace(verdicts: DataFrame, events: DataFrame, catalog: Catalog) ->
     parents = catalog["item2bundle"].select("bundle_id", F.col("item_id").alias("linked_item"))
     linked = lookup(links, "bundle_id", parents).select("bitstream_id", "linked_item")
 
-    traces = trace_bitstreams(findings, events, catalog).drop("handle", "url")
+    files = resolve_bundles(clues_for(findings, events))
+    traces = trace_to_items(files, bundle_clues(events), catalog["item2bundle"])
     incidents = lookup(traces, "bitstream_id", findings, linked)
     incidents = incidents.withColumn("item_id", F.coalesce("item_id", "linked_item"))
     submitters = catalog["item"].select("item_id", F.col("submitter_id").alias("eperson_id"))

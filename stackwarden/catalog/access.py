@@ -12,7 +12,7 @@ from stackwarden.codes import ACTION_NAMES, RESOURCE_TYPE_NAMES, ResourceType
 from stackwarden.functions.text import decode
 from stackwarden.functions.times import calendar_day
 from stackwarden.operators.frames import stack
-from stackwarden.operators.joins import matching, skew_join, unambiguous
+from stackwarden.operators.joins import skew_join, unambiguous
 from stackwarden.operators.unions import union_sizes
 from stackwarden.sinks.text import CsvFormat
 from stackwarden.workspace import materialize
@@ -73,7 +73,7 @@ def user_permission_summary(catalog: Catalog, as_of: date) -> DataFrame:
         .toDF("set_id", "element", *by)
         .dropna()
     )
-    reach = union_sizes(members, matching(grants, members, "set_id"), by)
+    reach = union_sizes(members, grants, by)
     return reach.toDF("eperson_id", *by, "resources", "via_groups")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stackwarden.catalog.handles import address, attach_handles, handles_of
-from stackwarden.catalog.items import collection_items
+from stackwarden.catalog.items import collection_items, member_links
 from stackwarden.catalog.metadata import (
     IDENTIFIER,
     RELATION,
@@ -24,6 +24,7 @@ from stackwarden.codes import SUPPORT_LEVEL_NAMES, ResourceType
 from stackwarden.functions.text import decode, joined
 from stackwarden.operators.joins import lookup, skew_join
 from stackwarden.sinks.text import CsvFormat
+from stackwarden.workspace import materialize
 
 _ITEM_DETAILS = ("item_title", "owning_collection_name", "submitter_email")
 
@@ -48,24 +49,28 @@ FORMAT_CSV = CsvFormat(
 
 def relation_report(catalog: Catalog, uri: bool = False, strict: bool = False) -> DataFrame:
     """Every relation (or relation address) of every item, with the item's details."""
-    return _with_item_details(_relations(catalog, uri), catalog, strict)
+    return _with_owners(_relations(catalog, uri, strict), catalog, strict)
 
 
 def collection_relation_report(
     catalog: Catalog, collection_name: str, uri: bool = False, strict: bool = False
 ) -> DataFrame:
     """The relation report for the non-withdrawn members of one collection, mapped ones included."""
-    members = collection_items(catalog, name=collection_name, strict=strict).select("item_id")
-    relations = skew_join(_relations(catalog, uri), members, "item_id")
-    return _with_item_details(relations, catalog, strict)
+    links = member_links(catalog, name=collection_name, strict=strict)
+    members = materialize(collection_items(catalog, links).select("item_id"))
+    relations = _with_owners(_relations(catalog.about(members), uri, strict), catalog, strict)
+    return skew_join(relations, members, "item_id")
 
 
 def collection_export(catalog: Catalog, collection_handle: str, strict: bool = False) -> DataFrame:
     """Address, identifiers and titles of every member of a collection, withdrawn ones included."""
-    members = collection_items(catalog, handle=collection_handle, keep_withdrawn=True)
+    members = materialize(member_links(catalog, handle=collection_handle).select("item_id"))
+    theirs = catalog.about(members)
     lists = {"identifiers": IDENTIFIER, "titles": TITLE}
-    described = attach_lists(members, catalog, ResourceType.ITEM, lists)
-    return attach_handles(described, catalog, strict=strict).select(
+    described = attach_lists(members.distinct(), theirs, ResourceType.ITEM, lists)
+    described = attach_handles(described, theirs, strict=strict)
+    # An item is described once, however often the collection lists it.
+    return skew_join(members, described, "item_id").select(
         F.col("url").alias("handle"), "identifiers", "item_id", "titles"
     )
 
@@ -101,25 +106,23 @@ def format_report(catalog: Catalog) -> DataFrame:
     )
 
 
-def _relations(catalog: Catalog, uri: bool) -> DataFrame:
+def _relations(catalog: Catalog, uri: bool, strict: bool) -> DataFrame:
     field = RELATION_URI if uri else RELATION
     values = values_of(catalog, ResourceType.ITEM, field, "dc_value")
-    return values.withColumn("dc_field", F.lit(field))
-
-
-def _with_item_details(relations: DataFrame, catalog: Catalog, strict: bool) -> DataFrame:
-    rows = lookup(
-        relations,
+    owner = F.col("owning_collection").alias("collection_id")
+    return lookup(
+        values.withColumn("dc_field", F.lit(field)),
         "item_id",
         handles_of(catalog, ResourceType.ITEM),
         values_of(catalog, ResourceType.ITEM, TITLE, "item_title"),
-        catalog["item"].select(
-            "item_id", "submitter_id", F.col("owning_collection").alias("collection_id")
-        ),
+        catalog["item"].select("item_id", "submitter_id", owner),
         strict=strict,
     )
+
+
+def _with_owners(relations: DataFrame, catalog: Catalog, strict: bool) -> DataFrame:
     owners = resource_titles(catalog, ResourceType.COLLECTION, "owning_collection_name")
-    rows = lookup(rows, "collection_id", owners, strict=strict)
+    rows = lookup(relations, "collection_id", owners, strict=strict)
     emails = catalog["eperson"].select("eperson_id", "email")
     rows = skew_join(rows, emails.toDF("submitter_id", "submitter_email"), "submitter_id", "left")
     return rows.select(

@@ -40,13 +40,13 @@ def published_items(
 
 def items_with_content(catalog: Catalog) -> DataFrame:
     """`item_id, content_files` for every item that holds a live file in a content bundle."""
-    files = _under_items(catalog, _content_files(catalog))
+    files = _under_items(catalog, _content_files(catalog, as_of=None))
     return files.groupBy("item_id").agg(F.count_distinct("bitstream_id").alias("content_files"))
 
 
 def embargoed_items(catalog: Catalog, as_of: date) -> DataFrame:
     """`item_id, embargoed_files, embargo_until` for items with a content file under embargo."""
-    files = skew_join(_content_files(catalog), _embargoes(catalog, as_of), "bitstream_id")
+    files = _content_files(catalog, as_of).where(F.col("embargo_until").isNotNull())
     return (
         _under_items(catalog, files)
         .groupBy("item_id")
@@ -76,29 +76,19 @@ def attach_access(items: DataFrame, catalog: Catalog, as_of: date | None) -> Dat
 
     Files are reduced to one row per bundle and bundles to one per item, so the rows never multiply.
     """
-    files = _content_files(catalog)
-    if as_of is None:
-        files = files.withColumn("embargo_until", F.lit(None).cast("date"))
-    else:
-        files = skew_join(files, _embargoes(catalog, as_of), "bitstream_id", "left")
     latest = F.max("embargo_until").alias("embargo_until")
-    bundles = files.groupBy("bundle_id").agg(latest)
+    bundles = _content_files(catalog, as_of).groupBy("bundle_id").agg(latest)
     access = skew_join(catalog["item2bundle"], bundles, "bundle_id").groupBy("item_id").agg(latest)
     found = items.join(access.withColumn("has_content", F.lit(True)), "item_id", "left")
     return found.fillna({"has_content": False})
 
 
-def collection_items(
-    catalog: Catalog,
-    handle: str | None = None,
-    name: str | None = None,
-    keep_withdrawn: bool = False,
-    strict: bool = False,
+def member_links(
+    catalog: Catalog, handle: str | None = None, name: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """The members of all collections, or of the one with this handle or name; a row per link.
+    """The `collection2item` links of all collections, or of the one with this handle or name.
 
-    Returns `link_id, collection_id, item_id, is_mapped`; a mapped item is owned elsewhere. Of
-    several collections with the name, the least id is taken, or with `strict` the job fails.
+    Of several collections with the name, the least id is taken, or with `strict` the job fails.
     """
     links = catalog["collection2item"].dropna(subset=["collection_id", "item_id"])
     if handle is not None:
@@ -111,7 +101,11 @@ def collection_items(
         )
         chosen = unambiguous("collection", F.col("candidates"), "title") if strict else "collection"
         links = links.where(F.col("collection_id") == named.select(chosen).scalar())
+    return links
+
 
+def collection_items(catalog: Catalog, links: DataFrame, keep_withdrawn: bool = False) -> DataFrame:
+    """`link_id, collection_id, item_id, is_mapped` of `member_links`; mapped is owned elsewhere."""
     members = skew_join(links, catalog["item"], "item_id", "left")
     if not keep_withdrawn:
         members = members.where(~F.col("withdrawn").eqNullSafe(True))
@@ -121,13 +115,16 @@ def collection_items(
     )
 
 
-def _content_files(catalog: Catalog) -> DataFrame:
-    """`bundle_id, bitstream_id` of the live files in content bundles, a row per link."""
+def _content_files(catalog: Catalog, as_of: date | None) -> DataFrame:
+    """`bundle_id, bitstream_id, embargo_until` of live files in content bundles, a row per link."""
+    live = catalog["bitstream"].where(~F.col("deleted")).select("bitstream_id")
+    if as_of is None:
+        live = live.withColumn("embargo_until", F.lit(None).cast("date"))
+    else:
+        live = live.join(_embargoes(catalog, as_of), "bitstream_id", "left")
+    files = skew_join(catalog["bundle2bitstream"].drop("id"), live, "bitstream_id")
     titles = values_of(catalog, ResourceType.BUNDLE, TITLE, "title")
-    links = catalog["bundle2bitstream"].select("bundle_id", "bitstream_id")
-    in_content = matching(links, titles.where(F.col("title") == CONTENT_BUNDLE), "bundle_id")
-    live = catalog["bitstream"].where(~F.col("deleted"))
-    return skew_join(in_content, live, "bitstream_id", "left_semi")
+    return matching(files, titles.where(F.col("title") == CONTENT_BUNDLE), "bundle_id")
 
 
 def _embargoes(catalog: Catalog, as_of: date) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stackwarden.codes import RESOURCE_TABLES, ResourceType
 from stackwarden.operators.frames import stack
+from stackwarden.operators.joins import matching
 from stackwarden.sources.tables import SCHEMAS
 
 
@@ -92,7 +93,24 @@ class Catalog:
 
     def replacing(self, **tables: DataFrame) -> "Catalog":
         """A catalog that has `tables` in place of this one's."""
-        return Catalog(lambda name: tables[name] if name in tables else self[name])
+        changed = Catalog(lambda name: tables[name] if name in tables else self[name])
+        registries = tables.keys() & {"metadataschemaregistry", "metadatafieldregistry"}
+        if all(tables[name] is self[name] for name in registries):
+            changed.fields = self.fields
+        return changed
+
+    def about(self, items: DataFrame) -> "Catalog":
+        """The catalog with `item`, `handle` and `metadatavalue` cut down to the given `item_id`s.
+
+        Store `items` first. If Spark then finds them few, it filters those tables as it scans them.
+        """
+        ids = items.select(F.col("item_id").alias("resource_id"))
+        of_items = F.col("resource_type_id") == ResourceType.ITEM
+        return self.replacing(
+            item=matching(self["item"], items, "item_id"),
+            handle=matching(self["handle"].where(of_items), ids, "resource_id"),
+            metadatavalue=matching(self["metadatavalue"].where(of_items), ids, "resource_id"),
+        )
 
     def existing(self, kind: ResourceType) -> DataFrame:
         """The ids of the resources of one type that have a row of their own."""

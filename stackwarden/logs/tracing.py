@@ -66,13 +66,13 @@ def resolve_bundles(files: DataFrame) -> DataFrame:
     return files.withColumns({"status": status, "bundle_id": bundle_id})
 
 
-def resolve_items(rows: DataFrame, bundles: DataFrame, catalog: Catalog) -> DataFrame:
+def resolve_items(rows: DataFrame, bundles: DataFrame, item2bundle: DataFrame) -> DataFrame:
     """Add the `item_id` above each row's `bundle_id`, and the `item_source` that gave it.
 
     The clues in `bundles` come first. The catalog is trusted only if it links the bundle once.
     """
     logged = bundles.select("bundle_id", F.col("placement.item_id").alias("logged"))
-    linked = catalog["item2bundle"].select("bundle_id", F.col("item_id").alias("linked"))
+    linked = item2bundle.select("bundle_id", F.col("item_id").alias("linked"))
     from_log, from_catalog = F.max("logged"), F.when(F.count("*") == 1, F.max("linked"))
     source = F.when(from_log.isNotNull(), "log").when(from_catalog.isNotNull(), "catalog")
     items = (
@@ -83,21 +83,12 @@ def resolve_items(rows: DataFrame, bundles: DataFrame, catalog: Catalog) -> Data
     return skew_join(rows, items, "bundle_id", "left")
 
 
-def trace_clues(
-    files: DataFrame, bundles: DataFrame, catalog: Catalog, url_prefix: str = URL_PREFIX
-) -> DataFrame:
-    """The trace of each row of `file_clues`. A bundle that leads nowhere gives status 'no_item'."""
-    traced = resolve_items(resolve_bundles(files), bundles, catalog)
+def trace_to_items(files: DataFrame, bundles: DataFrame, item2bundle: DataFrame) -> DataFrame:
+    """Carry rows of `resolve_bundles` on to the item; a bundle that leads nowhere is 'no_item'."""
     stranded = F.col("bundle_id").isNotNull() & F.col("item_id").isNull()
-    return attach_handles(traced, catalog, url_prefix=url_prefix).select(
-        "bitstream_id",
-        F.when(stranded, "no_item").otherwise(F.col("status")).alias("status"),
-        "bundle_id",
-        "item_id",
-        "item_source",
-        "handle",
-        "url",
-    )
+    status = F.when(stranded, "no_item").otherwise(F.col("status")).alias("status")
+    traced = resolve_items(files, bundles, item2bundle)
+    return traced.select("bitstream_id", status, "bundle_id", "item_id", "item_source")
 
 
 def clues_for(ids: DataFrame, events: DataFrame) -> DataFrame:
@@ -109,7 +100,9 @@ def trace_bitstreams(
     ids: DataFrame, events: DataFrame, catalog: Catalog, url_prefix: str = URL_PREFIX
 ) -> DataFrame:
     """One trace per distinct `bitstream_id`: status, bundle, item and address."""
-    return trace_clues(clues_for(ids, events), bundle_clues(events), catalog, url_prefix)
+    files = resolve_bundles(clues_for(ids, events))
+    placed = trace_to_items(files, bundle_clues(events), catalog["item2bundle"])
+    return attach_handles(placed, catalog, url_prefix=url_prefix)
 
 
 def trace_evidence(ids: DataFrame, events: DataFrame) -> DataFrame:
@@ -150,7 +143,7 @@ def removal_audit(events: DataFrame, catalog: Catalog) -> DataFrame:
         )
         .distinct()
     )
-    placed = resolve_items(removals, bundle_clues(events), catalog)
+    placed = resolve_items(removals, bundle_clues(events), catalog["item2bundle"])
     return (
         skew_join(placed, catalog["item"], "item_id", "left")
         .groupBy("removal_day", "account", F.col("owning_collection").alias("collection_id"))

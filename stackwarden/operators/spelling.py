@@ -1,9 +1,10 @@
 """An exact similarity join for texts that are one typing slip apart."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stackwarden.operators.joins import skew_join
+from stackwarden.operators.joins import matching, skew_join
+from stackwarden.workspace import materialize
 
 
 def one_edit_pairs(texts: DataFrame, column: str) -> DataFrame:
@@ -17,7 +18,7 @@ def one_edit_pairs(texts: DataFrame, column: str) -> DataFrame:
     are a pair, so the join does no more work than the result needs, and it moves only hashes.
     """
     text, cut, width = F.col(column), F.col("cut"), F.col("width")
-    identified = texts.withColumn("id", F.unhex(F.sha1(text)))
+    identified = materialize(_sharing_a_half(texts.withColumn("id", F.unhex(F.sha1(text))), text))
     surroundings = F.xxhash64(F.left(text, cut), cut, F.substr(text, cut + width + 1))
     keys = (
         identified.select("id", column, F.explode(F.lit([0, 1])).alias("width"))
@@ -38,3 +39,20 @@ def one_edit_pairs(texts: DataFrame, column: str) -> DataFrame:
         pairs = skew_join(pairs, suffixed, f"id_{side}").drop(f"id_{side}")
     lesser, greater = F.col(f"{column}_a"), F.col(f"{column}_b")
     return pairs.where((lesser < greater) & (F.levenshtein(lesser, greater, 1) == 1))
+
+
+def _sharing_a_half(texts: DataFrame, text: Column) -> DataFrame:
+    """The texts that begin or end like another, for half the length of the shorter of the two.
+
+    One slip spares one half, so no other text has a partner. That saves keying them, which takes
+    time quadratic in their length.
+    """
+    lengths = (F.length(text), F.length(text) - 1)
+    halves = [
+        F.xxhash64(F.lit(side), shorter, part(text, F.shiftright(shorter, 1)))
+        for shorter in lengths
+        for side, part in enumerate((F.left, F.right))
+    ]
+    keys = texts.select("id", F.explode(F.array(*halves)).alias("half"))
+    shared = keys.groupBy("half").count().where(F.col("count") > 1)
+    return matching(texts, skew_join(keys, shared, "half", "left_semi"), "id")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stackwarden.operators.frames import stack
-from stackwarden.operators.joins import skew_join
+from stackwarden.operators.joins import matching, skew_join
 from stackwarden.workspace import materialize
 
 
@@ -22,7 +22,7 @@ def union_sizes(holdings: DataFrame, contents: DataFrame, by: Sequence[str] = ()
     answered once, and an owner's largest set is taken by its size and only probed for overlap.
     """
     holdings = materialize(holdings.distinct())
-    contents = materialize(_merge_alike(contents.distinct(), by))
+    contents = materialize(_merge_alike(matching(contents, holdings, "set_id").distinct(), by))
     sizes = contents.groupBy("set_id", *by).agg(F.sum("weight").alias("size"))
 
     ranked = skew_join(holdings, contents.groupBy("set_id").count(), "set_id")

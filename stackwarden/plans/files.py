@@ -87,8 +87,8 @@ def resolve_items(
     """Find the item of every bundle in the logs, and say whether log or catalog gave it."""
     events = materialize(_events(spark, data_dir, log_files, events_dir).drop("ts", "line"))
     bundles = events.select("bundle_id").dropna().distinct()
-    catalog = open_catalog(spark, data_dir)
-    return tracing.resolve_items(bundles, tracing.bundle_clues(events), catalog)
+    links = open_catalog(spark, data_dir)["item2bundle"]
+    return tracing.resolve_items(bundles, tracing.bundle_clues(events), links)
 
 
 @job()

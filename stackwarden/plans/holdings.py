@@ -120,7 +120,8 @@ def collection_items(
 ) -> DataFrame:
     """List the members of every collection, or of one, and tell mapped items from owned ones."""
     catalog = open_catalog(spark, data_dir)
-    return items.collection_items(catalog, collection_handle, collection_name, keep_withdrawn)
+    links = items.member_links(catalog, collection_handle, collection_name)
+    return items.collection_items(catalog, links, keep_withdrawn)
 
 
 @job()

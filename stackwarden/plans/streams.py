@@ -54,7 +54,7 @@ def last_login_upsert_stream(
 ) -> DataFrame:
     """Keep a table of each account's first and latest login, for account cleanups."""
     logins = activity.last_logins(_application_lines(spark, data_dir))
-    return logins.run(output_folder(spark, out), every).drop("last_file_name", "last_line_no")
+    return logins.run(output_folder(spark, out), every)
 
 
 @job(required=["out"])

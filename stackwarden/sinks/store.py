@@ -11,15 +11,17 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stackwarden.operators.frames import literal_rows, stack
-from stackwarden.operators.joins import skew_join
+from stackwarden.operators.joins import matching, skew_join
 from stackwarden.workspace import hadoop_path
 
 _MARKERS = "_published"
+# Spark does not push filters on `timestamp_ntz` into Parquet, so timed tables also store the day.
+_DAY = "_day"
 
 
 @dataclass(frozen=True)
@@ -27,12 +29,14 @@ class Table:
     """A stored table. Written rows replace all rows with their `key`; without one, they add up.
 
     Files are sorted by `cluster_by`, so that filters on those columns skip most of each file.
+    `time_column` lets readers skip old rows; replacing a row must never make it older.
     """
 
     name: str
     schema: str
     key: Sequence[str] = ()
     cluster_by: Sequence[str] = ()
+    time_column: str | None = None
 
 
 class _Segment(NamedTuple):
@@ -50,18 +54,33 @@ class View:
         self._spark = spark
         self.folders = folders
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's rows."""
+    def read(
+        self, table: Table, *, among: DataFrame | None = None, since: Column | None = None
+    ) -> DataFrame:
+        """The table's rows, or those that match a row of `among` and are no older than `since`.
+
+        Both limits apply before replaced rows are sorted out, so that only what is asked for is
+        shuffled. In a table with a key, `among` may therefore hold key columns only.
+        """
         if not self.folders:
             return literal_rows(self._spark, table.schema)
-        paths = [f"{folder}/{table.name}" for folder in self.folders]
-        reader = self._spark.read.schema(table.schema)
-        if len(paths) == 1 or not table.key:
-            return reader.parquet(*paths)
-
-        layers = [reader.parquet(p).withColumn("_layer", F.lit(n)) for n, p in enumerate(paths)]
-        newest = stack(layers[1:]).groupBy(*table.key).agg(F.max("_layer").alias("_newest"))
-        rows = skew_join(stack(layers), newest, table.key, "left")
+
+        def scan(*folders: str) -> DataFrame:
+            reader = self._spark.read.schema(f"{table.schema}, {_DAY} date")
+            rows = reader.parquet(*(f"{folder}/{table.name}" for folder in folders))
+            if since is not None:
+                rows = rows.where(F.col(_DAY) >= F.to_date(since))
+                rows = rows.where(F.col(table.time_column) >= since)
+            return rows.drop(_DAY)
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if among is None else matching(rows, among, among.columns)
+
+        if len(self.folders) == 1 or not table.key:
+            return wanted(scan(*self.folders))
+        layers = [scan(f).withColumn("_layer", F.lit(n)) for n, f in enumerate(self.folders)]
+        newest = wanted(stack(layers[1:])).groupBy(*table.key).agg(F.max("_layer").alias("_newest"))
+        rows = skew_join(wanted(stack(layers)), newest, table.key, "left")
         return rows.where(F.col("_layer") == F.zeroifnull("_newest")).drop("_layer", "_newest")
 
 
@@ -76,8 +95,12 @@ class Update(View):
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Write `rows` to the table and return a scan of just those rows."""
         declared = rows.to(StructType.fromDDL(table.schema))
-        if table.cluster_by:
-            declared = declared.sortWithinPartitions(*table.cluster_by)
+        order = list(table.cluster_by)
+        if table.time_column:
+            declared = declared.withColumn(_DAY, F.to_date(table.time_column))
+            order.append(_DAY)
+        if order:
+            declared = declared.sortWithinPartitions(*order)
         declared.write.parquet(f"{self._target}/{table.name}")
         self.written.add(table.name)
         return View(self._spark, [self._target]).read(table)

@@ -11,10 +11,9 @@ from stackwarden.logs.activity import LOGIN_KINDS, account_events, activity_even
 from stackwarden.logs.ledger import admit_new
 from stackwarden.logs.lines import LOG_ORDER, PLACE
 from stackwarden.operators.frames import stack, with_computed
-from stackwarden.operators.joins import matching
 from stackwarden.operators.timeline import chain_slots
 from stackwarden.sinks.store import Table, Update
-from stackwarden.streaming.runner import TableStream, run_stream
+from stackwarden.streaming.runner import TableStream, earliest, run_stream
 
 _LINE = "host string, file_name string, line_no bigint, ts timestamp_ntz"
 
@@ -37,7 +36,8 @@ VISITS = Table(
     "visits",
     "session_id string, first_ts timestamp_ntz, last_ts timestamp_ntz, line_count bigint, "
     "logged_in boolean",
-    key=("session_id",),
+    key=("session_id", "first_ts"),
+    time_column="last_ts",
 )
 
 
@@ -68,7 +68,7 @@ def failed_login_alerts(lines: DataFrame, min_failures: int) -> TableStream:
 
 
 def last_logins(lines: DataFrame) -> TableStream:
-    """Each account's number of logins, its first, and the time and place of its latest."""
+    """Each account's number of logins, its first, and the time, host and kind of its latest."""
     latest = {"last_login": "ts", **{f"last_{part}": part for part in (*LOG_ORDER, "event")}}
 
     def merge(update: Update, batch: DataFrame) -> None:
@@ -79,7 +79,7 @@ def last_logins(lines: DataFrame) -> TableStream:
             *(F.col(part).alias(name) for name, part in latest.items()),
         )
         merged = (
-            stack([new, matching(update.read(LAST_LOGINS), new, "account")])
+            stack([new, update.read(LAST_LOGINS, among=new.select("account"))])
             .groupBy("account")
             .agg(
                 F.sum("logins").alias("logins"),
@@ -89,14 +89,18 @@ def last_logins(lines: DataFrame) -> TableStream:
         )
         update.write(LAST_LOGINS, merged.select("*", "latest.*"))
 
-    return TableStream(account_events(lines, LOGIN_KINDS), merge, LAST_LOGINS, [LOGINS])
+    def present(rows: DataFrame) -> DataFrame:
+        return rows.drop("last_file_name", "last_line_no")
+
+    return TableStream(account_events(lines, LOGIN_KINDS), merge, LAST_LOGINS, [LOGINS], present)
 
 
 def visits(lines: DataFrame, gap_seconds: int) -> TableStream:
     """The visits of each session: runs of its lines with no pause above `gap_seconds`.
 
-    New lines are chained with the stored visits of their sessions, not with the old lines, so a
-    late line unites two visits at the cost of reading two rows.
+    New lines are chained with the stored visits that they could reach, not with the old lines, so
+    a late line unites two visits at the cost of reading two rows. A visit that has lost its start
+    that way stays in the table without any lines, and is not shown.
     """
     parsed = with_computed(
         lines,
@@ -115,9 +119,15 @@ def visits(lines: DataFrame, gap_seconds: int) -> TableStream:
         new = admit_new(update, SESSION_LINES, batch).withColumns(
             {"first_ts": F.col("ts"), "last_ts": F.col("ts"), "line_count": F.lit(1)}
         )
-        spans = stack([new, matching(update.read(VISITS), new, "session_id")])
-        slots = spans.groupBy("session_id", time_slot(F.col("first_ts"), gap_seconds)).agg(*totals)
-        chained = chain_slots(slots, "session_id", gap_seconds)
+        reach = earliest(new, "ts", gap_seconds)
+        stored = update.read(VISITS, among=new.select("session_id"), since=reach)
+        slot = time_slot(F.col("first_ts"), gap_seconds)
+        slots = stack([new, stored]).groupBy("session_id", slot.alias("slot")).agg(*totals)
+        emptied = stored.withColumns({"session_start": F.col("first_ts"), "line_count": F.lit(0)})
+        chained = stack([chain_slots(slots, "session_id", gap_seconds), emptied])
         update.write(VISITS, chained.groupBy("session_id", "session_start").agg(*totals))
 
-    return TableStream(parsed.drop("line").dropna(), merge, VISITS, [SESSION_LINES])
+    def present(rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("line_count") > 0)
+
+    return TableStream(parsed.drop("line").dropna(), merge, VISITS, [SESSION_LINES], present)

@@ -1,6 +1,6 @@
 """Disk warnings and database load, kept current from a stream of host checks."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stackwarden.functions.times import hour_start
@@ -8,20 +8,22 @@ from stackwarden.hosts.checks import of_tool
 from stackwarden.hosts.connections import Sockets, connection_readings
 from stackwarden.hosts.disks import Thresholds, disk_usage
 from stackwarden.operators.frames import stack
-from stackwarden.operators.joins import matching
 from stackwarden.operators.ordered import nearest_values
 from stackwarden.sinks.store import Table, Update
-from stackwarden.streaming.runner import TableStream
+from stackwarden.streaming.runner import TableStream, earliest
 from stackwarden.workspace import materialize
 
 _READING = "check_id bigint, host string, ts timestamp_ntz, line_no int, mount string, pct int"
 _DISK = ["host", "mount"]
 _READING_ORDER = ["ts", "check_id", "line_no"]
 
-DISK_READINGS = Table("disk_readings", _READING, cluster_by=("ts",))
+DISK_READINGS = Table("disk_readings", _READING, time_column="ts")
 TRANSITIONS = Table("transitions", f"{_READING}, transition string", key=_DISK)
 HOST_HOURS = Table(
-    "host_hours", "hour_start timestamp_ntz, host string, total bigint", key=("hour_start", "host")
+    "host_hours",
+    "hour_start timestamp_ntz, host string, total bigint",
+    key=("hour_start", "host"),
+    time_column="hour_start",
 )
 HOURLY_LOAD = Table(
     "hourly_load",
@@ -41,9 +43,9 @@ def disk_alert_changes(checks: DataFrame, thresholds: Thresholds) -> TableStream
 
     def merge(update: Update, batch: DataFrame) -> None:
         arrived = materialize(disk_usage(batch).drop("device", "avail").dropna())
-        is_recent = F.col("ts") >= _earliest(arrived, "ts")
-        settled = matching(update.read(TRANSITIONS).where(~is_recent), arrived, _DISK)
-        recent = matching(update.read(DISK_READINGS).where(is_recent), arrived, _DISK)
+        disks, start = arrived.select(*_DISK), earliest(arrived, "ts")
+        settled = update.read(TRANSITIONS, among=disks).where(F.col("ts") < start)
+        recent = update.read(DISK_READINGS, among=disks, since=start)
         new = update.write(DISK_READINGS, arrived.join(recent, _READING_ORDER, "left_anti"))
 
         replay = stack([settled, recent, new]).withColumn("high", is_high)
@@ -68,8 +70,8 @@ def database_load(checks: DataFrame, sockets: Sockets, limit: int) -> TableStrea
 
     def merge(update: Update, batch: DataFrame) -> None:
         changed = update.write(HOST_HOURS, batch)
-        is_recent = F.col("hour_start") >= _earliest(changed, "hour_start")
-        others = matching(update.read(HOST_HOURS).where(is_recent), changed, "hour_start")
+        touched = changed.select("hour_start")
+        others = update.read(HOST_HOURS, among=touched, since=earliest(touched, "hour_start"))
         hours = stack([changed, others.join(changed, list(HOST_HOURS.key), "left_anti")])
         load = hours.groupBy("hour_start").agg(
             F.count("*").alias("hosts"),
@@ -79,8 +81,3 @@ def database_load(checks: DataFrame, sockets: Sockets, limit: int) -> TableStrea
         update.write(HOURLY_LOAD, load)
 
     return TableStream(host_hours, merge, HOURLY_LOAD, [HOST_HOURS])
-
-
-def _earliest(rows: DataFrame, column: str) -> Column:
-    """The least time as a literal, which lets Parquet statistics skip the older history."""
-    return F.lit(rows.agg(F.min(column).cast("string")).first()[0]).cast("timestamp_ntz")

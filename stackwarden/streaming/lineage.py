@@ -3,23 +3,27 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stackwarden.catalog.handles import attach_handles
 from stackwarden.catalog.model import Catalog
 from stackwarden.logs.ledger import admit_new
 from stackwarden.logs.lifecycle import lifecycle_events
 from stackwarden.logs.lines import PLACE
-from stackwarden.logs.tracing import bundle_clues, file_clues, resolve_bundles, trace_clues
+from stackwarden.logs.tracing import bundle_clues, file_clues, resolve_bundles, trace_to_items
 from stackwarden.operators.frames import stack
 from stackwarden.operators.joins import matching
 from stackwarden.operators.timeline import summarize_nearby
 from stackwarden.sinks.store import Table, Update
-from stackwarden.streaming.runner import TableStream
+from stackwarden.streaming.runner import TableStream, earliest
 from stackwarden.workspace import materialize
 
 _EVENT = "host string, file_name string, line_no bigint, bitstream_id bigint, bundle_id bigint"
 _IN_ORDER = "file_name string, host string, line_no bigint"
 
 DISPOSALS = Table(
-    "disposals", f"{_EVENT}, ts timestamp_ntz, action string", cluster_by=("file_name",)
+    "disposals",
+    f"{_EVENT}, ts timestamp_ntz, action string",
+    cluster_by=("file_name",),
+    time_column="ts",
 )
 REMOVALS = Table(
     "removals", f"{_EVENT}, removed_ts timestamp_ntz, deleted_ts timestamp_ntz", key=PLACE
@@ -58,7 +62,8 @@ def removals_with_deletions(lines: DataFrame, within_seconds: int) -> TableStrea
 
     def merge(update: Update, batch: DataFrame) -> None:
         new = admit_new(update, DISPOSALS, batch)
-        events = stack([new, matching(update.read(DISPOSALS), new, "bitstream_id")])
+        reach = earliest(new, "ts", within_seconds)
+        events = stack([new, update.read(DISPOSALS, among=new.select("bitstream_id"), since=reach)])
         removals, deletions = events.where(is_removal), events.where(~is_removal)
         pairs = summarize_nearby(removals, deletions, "bitstream_id", after=within_seconds)
         names = {"ts": "removed_ts", "nearby_first": "deleted_ts"}
@@ -68,7 +73,10 @@ def removals_with_deletions(lines: DataFrame, within_seconds: int) -> TableStrea
 
 
 def traces(lines: DataFrame, catalog: Catalog) -> TableStream:
-    """The trace of every logged file, redone whenever its clues or those of its bundle change."""
+    """The trace of every logged file, redone whenever its clues or those of its bundle change.
+
+    A batch scans the clues and the catalog's links and handles, but shuffles only what it touches.
+    """
 
     def merge(update: Update, batch: DataFrame) -> None:
         events = materialize(batch)
@@ -76,10 +84,15 @@ def traces(lines: DataFrame, catalog: Catalog) -> TableStream:
         bundles = _merge_clues(update, BUNDLE_CLUES, bundle_clues(events))
 
         followers = matching(resolve_bundles(update.read(FILE_CLUES)), bundles, "bundle_id")
-        followers = followers.select(*files.columns).join(files, "bitstream_id", "left_anti")
-        unchanged = update.read(BUNDLE_CLUES).join(bundles, "bundle_id", "left_anti")
-        changed = trace_clues(stack([files, followers]), stack([bundles, unchanged]), catalog)
-        update.write(TRACES, changed)
+        followers = followers.join(files, "bitstream_id", "left_anti")
+        changed = stack([resolve_bundles(files), followers])
+        changed = materialize(changed.select("bitstream_id", "status", "bundle_id"))
+
+        needed = changed.select("bundle_id")
+        unchanged = update.read(BUNDLE_CLUES, among=needed).join(bundles, "bundle_id", "left_anti")
+        links = matching(catalog["item2bundle"], needed, "bundle_id")
+        placed = materialize(trace_to_items(changed, stack([bundles, unchanged]), links))
+        update.write(TRACES, attach_handles(placed, catalog.about(placed)))
 
     events = lifecycle_events(lines).drop("ts", "line")
     return TableStream(events, merge, TRACES, [FILE_CLUES, BUNDLE_CLUES])
@@ -87,6 +100,6 @@ def traces(lines: DataFrame, catalog: Catalog) -> TableStream:
 
 def _merge_clues(update: Update, table: Table, clues: DataFrame) -> DataFrame:
     """Keep the greatest of each new and stored clue, so that arrival order plays no role."""
-    both = stack([clues, matching(update.read(table), clues, table.key)])
+    both = stack([clues, update.read(table, among=clues.select(*table.key))])
     greatest = (F.max(clue).alias(clue) for clue in clues.drop(*table.key).columns)
     return update.write(table, both.groupBy(*table.key).agg(*greatest))

@@ -8,7 +8,8 @@ the part that it touches.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from stackwarden.sinks.store import Store, Table, Update
@@ -28,14 +29,24 @@ def run_stream(writer: DataStreamWriter, folder: str, every: str | None) -> None
         query.stop()
 
 
+def earliest(rows: DataFrame, column: str, less_seconds: int = 0) -> Column:
+    """The least time in `rows` as a constant, with which a table's older history is skipped."""
+    least = F.lit(rows.agg(F.min(column).cast("string")).first()[0]).cast("timestamp_ntz")
+    return least - F.make_dt_interval(secs=F.lit(less_seconds))
+
+
 @dataclass(frozen=True)
 class TableStream:
-    """A stream whose batches `merge` folds into a `result` table and the `helpers` behind it."""
+    """A stream whose batches `merge` folds into a `result` table and the `helpers` behind it.
+
+    `present` hides from readers whatever the result table keeps only for merging.
+    """
 
     rows: DataFrame
     merge: Callable[[Update, DataFrame], object]
     result: Table
     helpers: Sequence[Table] = ()
+    present: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     def run(self, folder: str, every: str | None = None) -> DataFrame:
         """Bring the tables in `folder` up to date and return the result."""
@@ -55,4 +66,5 @@ class TableStream:
 
     def read(self, folder: str) -> DataFrame:
         """The result as of the last complete batch; safe while the stream is running."""
-        return Store(self.rows.sparkSession, folder, [self.result]).current().read(self.result)
+        stored = Store(self.rows.sparkSession, folder, [self.result]).current()
+        return self.present(stored.read(self.result))

@@ -1,14 +1,17 @@
 """Properties of the plans that decide whether the jobs hold up on large tables."""
 
 import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from stackwarden.functions.times import wall_time
 from stackwarden.operators.joins import lookup
 from stackwarden.operators.ordered import number_rows
 from stackwarden.plans import activity, holdings, hosts, metadata, servers
-from tests.support import sample_dir, settings
+from stackwarden.sinks.store import Store, Table
+from tests.support import frame, sample_dir, settings
 
 
 def executed_plan(rows) -> str:
@@ -70,3 +73,16 @@ def test_command_output_is_parsed_before_any_shuffle(spark, parser):
     after_first_shuffle, _, scan_stage = plan.rpartition("Exchange")
     assert "stdout_text" not in after_first_shuffle
     assert "EqualTo(tool," in scan_stage
+
+
+def test_a_timed_table_skips_its_old_files(spark, tmp_path):
+    table = Table("readings", "ts timestamp_ntz", time_column="ts")
+    store = Store(spark, str(tmp_path), [table])
+    for day in (1, 2):
+        with store.update() as update:
+            hours = [(datetime(2025, 1, day, hour),) for hour in range(24)]
+            update.write(table, frame(spark, table.schema, hours))
+    recent = store.current().read(table, since=wall_time(datetime(2025, 1, 2, 20)))
+    assert len(recent.collect()) == 4
+    scan = recent._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 24

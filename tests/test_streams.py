@@ -56,17 +56,18 @@ def login(line_no: int, time: str) -> tuple:
 
 @pytest.fixture(scope="module")
 def replays(spark, tmp_path_factory) -> dict[object, Future]:
-    """Each stream fed in four runs, mostly in order but with late and repeated rows."""
+    """Each stream fed three runs of rows in order of time, then one of late and repeated rows."""
 
     def replay(stream) -> None:
         tables, rng = Messy(3).tables(), random.Random(4)
         inbox = Inbox(folders[stream], **tables)
         arrivals = [{name: [] for name in STREAMED} for _ in range(4)]
-        for name, order in (("log_line", 1), ("host_check", 3)):
-            rows = sorted(tables[name], key=lambda row: row[order])
+        for name in STREAMED:
+            # The fourth column is a check's time, or a line that opens with its time.
+            rows = sorted(tables[name], key=lambda row: row[3])
             for place, row in enumerate(rows):
-                due = 4 * place // len(rows)
-                arrivals[rng.choice([due, due, rng.randint(due, 3)])][name].append(row)
+                due = 3 * place // len(rows)
+                arrivals[rng.choice([due, due, 3])][name].append(row)
         for arrival in arrivals:
             inbox.deliver(**arrival)
             result = stream(spark, inbox.path, out=inbox.out)
