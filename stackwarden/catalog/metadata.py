@@ -50,13 +50,13 @@ def titled(catalog: Catalog, kind: ResourceType, title: str) -> DataFrame:
 
 
 def attach_lists(
-    rows: DataFrame,
+    resources: DataFrame,
     catalog: Catalog,
     kind: ResourceType,
     fields: Mapping[str, str],
     separator: str = "||",
 ) -> DataFrame:
-    """Add a column per entry of `fields` with all the resource's values of that field.
+    """Add to distinct resources a column per entry of `fields`, with all values of that field.
 
     Values are sorted and joined by `separator`, repeats included; no values give ''. All fields
     share one scan and one shuffle, and no more is gathered than the output cells hold.
@@ -65,9 +65,5 @@ def attach_lists(
         F.col("resource_id").alias(kind.id_column),
         *(F.when(catalog.is_field(f), F.col("text_value")).alias(n) for n, f in fields.items()),
     )
-    lists = (
-        values.where(F.col(kind.id_column).isNotNull())
-        .groupBy(kind.id_column)
-        .agg(*(joined(F.collect_list(name), separator).alias(name) for name in fields))
-    )
-    return skew_join(rows, lists, kind.id_column, "left").fillna("", subset=list(fields))
+    lists = (joined(F.collect_list(name), separator).alias(name) for name in fields)
+    return resources.join(values, kind.id_column, "left").groupBy(*resources.columns).agg(*lists)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stackwarden.codes import RESOURCE_TABLES, ResourceType
 from stackwarden.operators.frames import stack
 from stackwarden.operators.joins import matching
-from stackwarden.sources.tables import SCHEMAS
+from stackwarden.schemas import SCHEMAS
 
 
 class Link(NamedTuple):

@@ -17,6 +17,18 @@ from stackwarden.session import build_session
 
 _PREVIEW_ROWS = 20
 
+# Options that mean the same in many jobs. Each job's description explains its others.
+_SHARED_HELP = {
+    "as_of": "the moment that counts as now",
+    "events_dir": "events stored by lifecycle_events, to use instead of the logs",
+    "every": "keep running and look for new files at this interval, such as '1 minute'",
+    "layout": "the catalog's table layout",
+    "log_files": "raw log files, globs or folders to search instead of the log_line table",
+    "out": "the folder for the job's files and tables",
+    "strict": "fail on a lookup with several rows instead of taking the least",
+    "url_prefix": "what turns a handle into an address",
+}
+
 
 def all_jobs() -> dict[str, Job]:
     """Every job by name."""
@@ -39,38 +51,41 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run a job. One that writes nothing itself saves its rows to `--out` as Parquet."""
+    """Run a job, and save the rows that it returns or show the first few."""
     options = vars(build_parser().parse_args(argv))
-    name = options.pop("job")
+    name, save = options.pop("job"), options.pop("save")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("stackwarden").setLevel(logging.INFO)
 
-    run = JOBS[name].run
-    parquet_out = None if "out" in inspect.signature(run).parameters else options.pop("out")
-    rows = run(build_session(f"stackwarden {name}"), **options)
-    if parquet_out:
-        rows.write.parquet(parquet_out)
-    elif not options.get("out"):
+    rows = JOBS[name].run(build_session(f"stackwarden {name}"), **options)
+    if save:
+        rows.write.parquet(save)
+    else:
         rows.show(_PREVIEW_ROWS, truncate=80)
 
 
 def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
     _, source, *options = inspect.signature(job.run).parameters.values()
     now = datetime.now().replace(microsecond=0)
-    command.add_argument(source.name)
-    command.add_argument("--out", required="out" in job.required, help="the folder to write to")
+    command.add_argument(source.name, **_parsing(source.annotation))
     for option in options:
-        if option.name == "out":
-            continue
         required = option.name in job.required
         default = now if option.name == "as_of" else option.default
+        meaning = _SHARED_HELP.get(option.name, "")
         command.add_argument(
             f"--{option.name.replace('_', '-')}",
             default=default,
             required=required,
-            help=None if required or default in (None, ()) else "default: %(default)s",
+            help=meaning if required else f"{meaning} {_default_note(default)}",
             **_parsing(option.annotation),
         )
+    command.add_argument("--save", help="write the job's rows to this new folder as Parquet")
+
+
+def _default_note(default: Any) -> str:
+    if default in (None, ()):
+        return ""
+    return f"(default: {default.name.lower() if isinstance(default, Enum) else '%(default)s'})"
 
 
 def _parsing(annotation: Any) -> dict[str, Any]:

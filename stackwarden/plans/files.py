@@ -13,7 +13,7 @@ from stackwarden.logs.ledger import admit_new
 from stackwarden.operators.frames import literal_rows
 from stackwarden.plans.common import LogFiles, job, open_catalog, open_logs
 from stackwarden.sinks.store import Store
-from stackwarden.sources.asset_files import folder_checksums, table_checksums
+from stackwarden.sources.asset_files import Algorithm, folder_checksums, table_checksums
 from stackwarden.sources.tables import read_table
 from stackwarden.workspace import materialize, output_folder
 
@@ -115,6 +115,7 @@ def fixity_audit(
     data_dir: str,
     *,
     store_dir: str | None = None,
+    algorithm: Algorithm = Algorithm.MD5,
     combined: bool = False,
     out: str | None = None,
 ) -> DataFrame:
@@ -126,7 +127,7 @@ def fixity_audit(
     bitstream = open_catalog(spark, data_dir)["bitstream"]
     return fixity.run_audit(
         bitstream,
-        lambda: _checksums(bitstream, data_dir, store_dir),
+        lambda: _checksums(bitstream, data_dir, store_dir, algorithm),
         output_folder(spark, out),
         combined,
     )
@@ -138,13 +139,14 @@ def fixity_incident_trace(
     data_dir: str,
     *,
     store_dir: str | None = None,
+    algorithm: Algorithm = Algorithm.MD5,
     log_files: LogFiles = (),
     events_dir: str | None = None,
 ) -> DataFrame:
     """Trace each changed or missing file to its item and to the submitter to ask about it."""
     catalog = open_catalog(spark, data_dir)
     bitstream = catalog["bitstream"]
-    verdicts = fixity.fixity_audit(bitstream, _checksums(bitstream, data_dir, store_dir))
+    verdicts = fixity.fixity_audit(bitstream, _checksums(bitstream, data_dir, store_dir, algorithm))
     events = materialize(_events(spark, data_dir, log_files, events_dir).drop("ts", "line"))
     return fixity.incident_trace(verdicts, events, catalog)
 
@@ -186,7 +188,9 @@ def _events(
     return stored.read(lifecycle.EVENTS)
 
 
-def _checksums(bitstream: DataFrame, data_dir: str, store_dir: str | None) -> DataFrame:
+def _checksums(
+    bitstream: DataFrame, data_dir: str, store_dir: str | None, algorithm: Algorithm
+) -> DataFrame:
     if store_dir:
-        return folder_checksums(bitstream, store_dir)
-    return table_checksums(read_table(bitstream.sparkSession, data_dir, "asset_file"))
+        return folder_checksums(bitstream, store_dir, algorithm)
+    return table_checksums(read_table(bitstream.sparkSession, data_dir, "asset_file"), algorithm)

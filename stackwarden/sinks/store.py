@@ -5,7 +5,9 @@ Readers see published updates only. Nothing is ever overwritten or removed, so a
 harms nobody and can simply be repeated. A store has one writer at a time.
 """
 
+import math
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -40,11 +42,21 @@ class Table:
 
 
 class _Segment(NamedTuple):
-    """A published folder that holds the combined effect of versions `first` to `last`."""
+    """A folder that holds the combined effect of versions `first` to `last`."""
 
     first: int
     last: int
-    name: str
+    attempt: str
+
+    @property
+    def name(self) -> str:
+        """Names sort by the last version, and then the widest segment first."""
+        return f"{self.last:010d}-{self.first:010d}-{self.attempt}"
+
+    @classmethod
+    def parse(cls, name: str) -> "_Segment":
+        last, first, attempt = name.split("-")
+        return cls(int(first), int(last), attempt)
 
 
 class View:
@@ -142,6 +154,15 @@ class Store:
         if not replace:
             self._compact(version)
 
+    def needed_folders(self) -> set[str]:
+        """The folders that readers or a replay of the last update need.
+
+        Any other numbered folder is superseded or a failed attempt. A retention policy may remove
+        it once no job is running on the store.
+        """
+        current = self._segments()
+        return set(self._folders(current + self._segments(current[-1].last if current else 0)))
+
     def _compact(self, version: int) -> None:
         span = 1
         while (version + 1) % (span * self.fan_in) == 0:
@@ -154,7 +175,7 @@ class Store:
 
     @contextmanager
     def _publishing(self, first: int, last: int, basis: list[_Segment]) -> Iterator[Update]:
-        name = f"{first:010d}-{last:010d}-{uuid.uuid4().hex}"
+        name = _Segment(first, last, uuid.uuid4().hex).name
         step = Update(self.spark, self._folders(basis), f"{self.folder}/{name}")
         yield step
         for table in self.tables:
@@ -163,19 +184,23 @@ class Store:
         file_system, marker = hadoop_path(self.spark, f"{self.folder}/{_MARKERS}/{name}")
         file_system.create(marker, False).close()
 
-    def _segments(self, before: float = float("inf")) -> list[_Segment]:
+    def _segments(self, before: float = math.inf) -> list[_Segment]:
         """The fewest published segments that cover all versions below `before`, oldest first."""
-        file_system, markers = hadoop_path(self.spark, f"{self.folder}/{_MARKERS}")
-        published = []
-        for status in file_system.listStatus(markers) if file_system.exists(markers) else ():
-            name = status.getPath().getName()
-            first, last, _ = name.split("-")
-            published.append(_Segment(int(first), int(last), name))
+        file_system, pattern = hadoop_path(self.spark, f"{self.folder}/{_MARKERS}/*")
+        # A long stream leaves many markers. They come sorted by name, and are only bisected.
+        markers = file_system.globStatus(pattern) or ()
+
+        def segment(place: int) -> _Segment:
+            return _Segment.parse(markers[place].getPath().getName())
+
+        def ending_below(version: float) -> int:
+            return bisect_left(range(len(markers)), version, key=lambda place: segment(place).last)
+
         chain = []
-        for segment in sorted(published, key=lambda part: (-part.last, part.first, part.name)):
-            if segment.last < before:
-                chain.append(segment)
-                before = segment.first
+        while count := ending_below(before):
+            widest = segment(ending_below(segment(count - 1).last))
+            chain.append(widest)
+            before = widest.first
         return chain[::-1]
 
     def _folders(self, segments: list[_Segment]) -> list[str]:

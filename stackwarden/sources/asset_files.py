@@ -3,6 +3,7 @@
 import hashlib
 import os
 from collections.abc import Iterator
+from enum import StrEnum
 
 import pyarrow as pa
 import pyarrow.fs
@@ -12,12 +13,29 @@ from pyspark.sql import functions as F
 _READ_BYTES = 8 << 20
 
 
-def table_checksums(asset_file: DataFrame) -> DataFrame:
+class Algorithm(StrEnum):
+    """The digests that a catalog may have recorded."""
+
+    MD5 = "md5"
+    SHA1 = "sha1"
+    SHA256 = "sha256"
+    SHA512 = "sha512"
+
+
+def table_checksums(asset_file: DataFrame, algorithm: Algorithm = Algorithm.MD5) -> DataFrame:
     """`store_path, actual_checksum` of a table of files. The bytes never leave the scan."""
-    return asset_file.select("store_path", F.md5("file_bytes").alias("actual_checksum"))
+    digests = {
+        Algorithm.MD5: F.md5("file_bytes"),
+        Algorithm.SHA1: F.sha1("file_bytes"),
+        Algorithm.SHA256: F.sha2("file_bytes", 256),
+        Algorithm.SHA512: F.sha2("file_bytes", 512),
+    }
+    return asset_file.select("store_path", digests[algorithm].alias("actual_checksum"))
 
 
-def folder_checksums(bitstream: DataFrame, folder: str) -> DataFrame:
+def folder_checksums(
+    bitstream: DataFrame, folder: str, algorithm: Algorithm = Algorithm.MD5
+) -> DataFrame:
     """`store_path, actual_checksum` of the files in `folder` that the catalog names.
 
     Tasks open the named files directly and stream them. Spark's `binaryFile` source would have to
@@ -29,12 +47,14 @@ def folder_checksums(bitstream: DataFrame, folder: str) -> DataFrame:
     file_system, root = pyarrow.fs.FileSystem.from_uri(location)
     if file_system.get_file_info(root).type != pyarrow.fs.FileType.Directory:
         raise NotADirectoryError(f"The file store {folder} is not a folder")
+    # A plain name keeps this package out of what is sent to the workers.
+    digest_name = Algorithm(algorithm).value
 
     def checksum(store_path: str) -> str | None:
         path = f"{root}/{store_path}"
         if {"", ".."} & set(store_path.split("/")) or not file_system.get_file_info(path).is_file:
             return None
-        digest = hashlib.md5(usedforsecurity=False)
+        digest = hashlib.new(digest_name, usedforsecurity=False)
         with file_system.open_input_stream(path, compression=None) as stream:
             while block := stream.read(_READ_BYTES):
                 digest.update(block)

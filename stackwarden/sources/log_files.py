@@ -21,7 +21,7 @@ def read_log_files(
     reader = spark.read.options(lineSep="\n", recursiveFileLookup=True)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
-    text = reader.text(list(dict.fromkeys(paths)))
+    text = reader.text(paths if isinstance(paths, str) else list(dict.fromkeys(paths)))
     if month:
         dated = datetime.strptime(month, "%Y-%m").strftime("[.-]%Y-?%m")
         text = text.where(F.col("_metadata.file_name").rlike(dated))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from stackwarden.sources.tables import SCHEMAS
+from stackwarden.schemas import SCHEMAS
 
 _SQL_TYPES = {
     "BIGINT": "bigint",

@@ -50,11 +50,11 @@ def test_incomplete_commands_are_refused(command):
         parse(command)
 
 
-def test_a_report_writes_its_own_format_and_other_jobs_parquet(spark, tmp_path, capsys):
+def test_a_job_writes_its_files_and_its_rows_are_saved_or_shown(spark, tmp_path, capsys):
     data_dir = sample_dir("sf0.001")
     main(["format_report", data_dir, "--out", str(tmp_path / "csv")])
     assert text_of(tmp_path / "csv").startswith("Name,Extensions,")
-    main(["published_items", data_dir, "--out", str(tmp_path / "items")])
+    main(["published_items", data_dir, "--save", str(tmp_path / "items")])
     assert spark.read.parquet(str(tmp_path / "items")).count() > 0
     main(["published_items", data_dir])
     assert "owning_collection" in capsys.readouterr().out

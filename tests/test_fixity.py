@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from stackwarden.plans import files
+from stackwarden.sources.asset_files import Algorithm
 from tests.support import rows_of, text_of, write_tables
 
 HEADER = "bitstream_id,deleted,store_path,expected_checksum,actual_checksum,status"
@@ -48,6 +49,15 @@ def test_a_folder_of_files_is_verified_in_place(spark, tmp_path):
     }
 
 
+def test_table_and_folder_agree_on_another_digest(spark, tmp_path):
+    (tmp_path / "x").write_bytes(b"a")
+    recorded = [(1, False, 1, 1, hashlib.sha256(b"a").hexdigest(), "x")]
+    data_dir = write_tables(tmp_path / "tables", bitstream=recorded, asset_file=[("x", b"a")])
+    for store_dir in (None, str(tmp_path)):
+        options = {"store_dir": store_dir, "algorithm": Algorithm.SHA256}
+        assert files.fixity_audit(spark, data_dir, **options).first().status == "ok"
+
+
 def test_each_report_is_written_even_if_empty(spark, data_dir, tmp_path):
     out = tmp_path / "out"
     files.fixity_audit(spark, data_dir, combined=True, out=str(out))

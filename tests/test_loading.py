@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from stackwarden.catalog.layout import Layout, named_values, upgrade_layout
 from stackwarden.plans import holdings, loading, servers, sql
 from stackwarden.plans.common import open_catalog
+from stackwarden.schemas import SchemaError
 from stackwarden.sources.log_files import read_log_files
 from stackwarden.sources.snapshot import REJECTED, snapshot_store, write_snapshot
-from stackwarden.sources.tables import SchemaError
 from tests.support import (
     arrow_table,
     assert_matches_sql,
@@ -97,7 +97,7 @@ def log_dir(tmp_path):
 def test_lines_are_numbered_however_files_are_divided(spark, log_dir, block_bytes):
     folder, files = log_dir
     with settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
-        rows = rows_of(loading.read_logs(spark, folder))
+        rows = rows_of(loading.read_logs(spark, [folder]))
     assert rows == sorted(
         (*file, *numbered) for file, lines in files.items() for numbered in enumerate(lines, 1)
     )

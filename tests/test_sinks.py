@@ -76,6 +76,7 @@ def test_rows_replace_those_of_their_key_and_survive_compaction(store):
     put(store, [("d", 1)], replace=True)
     assert rows_of(store.current().read(APPENDED)) == [("d", 1)]
     assert view.read(KEYED).count() == 4
+    assert store.needed_folders() == {*view.folders, *store.current().folders}
 
 
 def test_a_failed_update_publishes_nothing(spark, store):

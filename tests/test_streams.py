@@ -9,8 +9,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from stackwarden.plans import sql, streams
+from stackwarden.schemas import SCHEMAS
 from stackwarden.sinks.store import Store, Update
-from stackwarden.sources.tables import SCHEMAS
 from tests.messy_tables import Messy
 from tests.support import arrow_table, assert_matches_sql, rows_of
 
