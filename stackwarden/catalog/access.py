@@ -22,7 +22,7 @@ GROUP_AUTHORIZATIONS_CSV = CsvFormat(
     force_quote=("resource_name", "group_name"),
 )
 
-_RESOURCE = ["resource_type_id", "resource_id"]
+_RESOURCE = ["resource_id", "resource_type_id"]
 
 
 def attach_resource_names(rows: DataFrame, catalog: Catalog, strict: bool = False) -> DataFrame:
@@ -39,8 +39,8 @@ def attach_resource_names(rows: DataFrame, catalog: Catalog, strict: bool = Fals
 
 def resource_names(catalog: Catalog) -> DataFrame:
     """Every resource that a policy names, with its label."""
-    resources = catalog["resourcepolicy"].select(*_RESOURCE).dropna().distinct()
-    return attach_resource_names(resources, catalog)
+    resources = catalog["resourcepolicy"].select("resource_type_id", "resource_id")
+    return attach_resource_names(resources.dropna().distinct(), catalog)
 
 
 def group_authorizations(catalog: Catalog, group_name: str, strict: bool = False) -> DataFrame:
@@ -137,4 +137,4 @@ def _hand_down(catalog: Catalog, link_table: str, parents: DataFrame) -> DataFra
 
 
 def _as_resource(kind: ResourceType) -> list[Column]:
-    return [F.lit(kind).alias("resource_type_id"), F.col(kind.id_column).alias("resource_id")]
+    return [F.col(kind.id_column).alias("resource_id"), F.lit(kind).alias("resource_type_id")]

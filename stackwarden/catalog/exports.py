@@ -77,7 +77,7 @@ def collection_export(catalog: Catalog, collection_handle: str, strict: bool = F
 
 def metadata_field_report(catalog: Catalog, field: str) -> DataFrame:
     """Every value of a field, once for each handle of its resource, whatever the type."""
-    resource = ["resource_type_id", "resource_id"]
+    resource = ["resource_id", "resource_type_id"]
     return skew_join(field_values(catalog, field), catalog["handle"], resource).select(
         "handle", F.lit(field).alias("field_name"), F.col("text_value").alias("field_value")
     )

@@ -1,6 +1,10 @@
-"""An audit of every id in the catalog that should point to another row."""
+"""An audit of every id in the catalog that should point to another row.
 
-from collections.abc import Iterator
+The audit visits nearly every row of the catalog, so it carries columns and tables by number and
+names them only in its results.
+"""
+
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +13,7 @@ from pyspark.sql import functions as F
 from stackwarden.catalog.model import LINKS, Catalog
 from stackwarden.codes import RESOURCE_TABLES, ResourceType
 from stackwarden.functions.text import decode
-from stackwarden.operators.frames import literal_rows, stack
+from stackwarden.operators.frames import stack
 from stackwarden.operators.joins import matching
 from stackwarden.sinks.store import Table
 
@@ -19,9 +23,31 @@ QUARANTINE = Table(
     "target_id bigint",
 )
 
-_SITE = "site"
-_PLACE = ["source_table", "column_name"]
-_TARGET = ["target_table", "target_id"]
+
+class _Pointer(NamedTuple):
+    """A column that points into `target` or, without one, to a resource of the row's type."""
+
+    table: str
+    row_key: str
+    column: str
+    target: str | None = None
+
+
+_POINTERS = [
+    *(
+        _Pointer(table, "link_id", end, RESOURCE_TABLES[kind])
+        for table, link in LINKS.items()
+        for end, kind in (("parent_id", link.parent), ("child_id", link.child))
+    ),
+    _Pointer("item", "item_id", "submitter_id", "eperson"),
+    _Pointer("item", "item_id", "owning_collection", "collection"),
+    _Pointer("bitstream", "bitstream_id", "bitstream_format_id", "bitstreamformatregistry"),
+    _Pointer("handle", "handle", "resource_id"),
+    _Pointer("metadatavalue", "metadata_value_id", "resource_id"),
+    _Pointer("metadatavalue", "metadata_value_id", "metadata_field_id", "metadatafieldregistry"),
+    _Pointer("resourcepolicy", "policy_id", "resource_id"),
+    _Pointer("resourcepolicy", "policy_id", "epersongroup_id", "epersongroup"),
+]
 
 # The tables that can be pointed to, with their id columns.
 _TARGET_IDS = {
@@ -29,99 +55,89 @@ _TARGET_IDS = {
     "metadatafieldregistry": "metadata_field_id",
     "bitstreamformatregistry": "bitstream_format_id",
 }
-
-
-class _Source(NamedTuple):
-    """A table's key, and the table that each column points to; None if the row's type says."""
-
-    table: str
-    row_key: str
-    targets: dict[str, str | None]
-
-
-def _sources() -> Iterator[_Source]:
-    for table, link in LINKS.items():
-        ends = {"parent_id": RESOURCE_TABLES[link.parent], "child_id": RESOURCE_TABLES[link.child]}
-        yield _Source(table, "link_id", ends)
-    yield _Source("item", "item_id", {"submitter_id": "eperson", "owning_collection": "collection"})
-    yield _Source("bitstream", "bitstream_id", {"bitstream_format_id": "bitstreamformatregistry"})
-    yield _Source("handle", "handle", {"resource_id": None})
-    yield _Source(
-        "metadatavalue",
-        "metadata_value_id",
-        {"resource_id": None, "metadata_field_id": "metadatafieldregistry"},
-    )
-    yield _Source(
-        "resourcepolicy", "policy_id", {"resource_id": None, "epersongroup_id": "epersongroup"}
-    )
+# The site always exists, and a resource of unknown type never does.
+_TARGETS = [*_TARGET_IDS, "site", "unknown"]
+# The id leads, since sorts are fastest when the first key tells rows apart.
+_TARGET = ["target_id", "target_no"]
 
 
 def tally_pointers(catalog: Catalog) -> DataFrame:
     """The number of `rows` in each pointing column that are null, sound, or name a lost target.
 
-    Each lost target has a row of its own. Pointers are counted by target before the join, so every
-    target is looked up once however many rows name it.
+    Each lost target has a row of its own. Pointers are counted by target before the join, so a
+    target is looked up once per column however many rows name it.
     """
     existing = stack(
-        catalog[table].select(F.lit(table), id_column, F.lit(True)).toDF(*_TARGET, "exists")
+        catalog[table].select(id_column, F.lit(_TARGETS.index(table))).toDF(*_TARGET)
         for table, id_column in _TARGET_IDS.items()
     )
     is_null = F.col("target_id").isNull()
-    is_lost = ~is_null & F.col("exists").isNull() & (F.col("target_table") != _SITE)
+    is_lost = ~is_null & F.col("exists").isNull() & (F.col("target_no") != _TARGETS.index("site"))
     lost_target = (F.when(is_lost, F.col(part)).alias(part) for part in _TARGET)
     return (
-        _pointers(catalog)
-        .groupBy(*_PLACE, *_TARGET)
+        _pointer_rows(catalog)
+        .groupBy("pointer_no", *_TARGET)
         .count()
-        .join(existing, _TARGET, "left")
-        .groupBy(*_PLACE, is_null.alias("is_null"), *lost_target)
+        .join(existing.withColumn("exists", F.lit(True)), _TARGET, "left")
+        .groupBy("pointer_no", is_null.alias("is_null"), *lost_target)
         .agg(F.sum("count").alias("rows"))
     )
 
 
 def dangling_pointers(catalog: Catalog, tallies: DataFrame) -> DataFrame:
-    """One row per id that points to nothing: its table, row key and column, and what it names."""
-    return matching(_pointers(catalog), tallies, _TARGET)
+    """One row per id that points to nothing: its table, column and row key, and what it names."""
+    target_table = F.get(F.lit(_TARGETS), "target_no").alias("target_table")
+    dangling = matching(_pointer_rows(catalog), tallies, _TARGET)
+    return dangling.select(*_pointer_names(), "row_key", target_table, "target_id")
 
 
 def integrity_summary(tallies: DataFrame) -> DataFrame:
     """Rows, null ids and dangling ids for each pointing column, those of empty tables included."""
-    places = [(source.table, column) for source in _sources() for column in source.targets]
-    audited = literal_rows(tallies.sparkSession, "source_table string, column_name string", places)
-    counted = {
-        "total_rows": F.lit(True),
-        "null_refs": F.col("is_null"),
-        "dangling_refs": F.col("target_id").isNotNull(),
-    }
-    sums = (F.zeroifnull(F.sum(F.when(c, F.col("rows")))).alias(n) for n, c in counted.items())
-    return stack([audited, tallies]).groupBy(*_PLACE).agg(*sums)
-
-
-def _pointers(catalog: Catalog) -> DataFrame:
-    return stack(
-        _rows(catalog, source.table).select(
-            F.lit(source.table).alias("source_table"),
-            F.col(source.row_key).cast("string").alias("row_key"),
-            F.inline(F.array(*(_pointer(*entry) for entry in source.targets.items()))),
+
+    def rows_where(condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, F.col("rows"))))
+
+    audited = tallies.sparkSession.range(len(_POINTERS), numPartitions=1).toDF("pointer_no")
+    return (
+        stack([audited, tallies])
+        .groupBy(*_pointer_names())
+        .agg(
+            F.zeroifnull(F.sum("rows")).alias("total_rows"),
+            rows_where(F.col("is_null")).alias("null_refs"),
+            rows_where(F.col("target_id").isNotNull()).alias("dangling_refs"),
         )
-        for source in _sources()
     )
 
 
-def _rows(catalog: Catalog, table: str) -> DataFrame:
-    """A table's rows; those of a link table under the names that all link tables share."""
-    if table in LINKS:
-        return catalog[table].select(*LINKS[table].columns).toDF("link_id", "parent_id", "child_id")
-    return catalog[table]
+def _pointer_rows(catalog: Catalog) -> DataFrame:
+    """`row_key, pointer_no, target_no, target_id` per row and column, in one scan per table."""
+    scans = []
+    for table, group in groupby(_POINTERS, key=lambda pointer: pointer.table):
+        pointers, rows = list(group), catalog[table]
+        if table in LINKS:
+            rows = rows.select(*LINKS[table].columns).toDF("link_id", "parent_id", "child_id")
+        row_key = F.col(pointers[0].row_key).cast("string").alias("row_key")
+        scans.append(rows.select(row_key, F.inline(F.array(*map(_pointed_to, pointers)))))
+    return stack(scans)
 
 
-def _pointer(column: str, target: str | None) -> Column:
-    if target:
-        table = F.lit(target)
+def _pointed_to(pointer: _Pointer) -> Column:
+    if pointer.target:
+        target_no = F.lit(_TARGETS.index(pointer.target))
     else:
-        table = decode("resource_type_id", {**RESOURCE_TABLES, ResourceType.SITE: _SITE}, "unknown")
+        by_type = {**RESOURCE_TABLES, ResourceType.SITE: "site"}
+        numbers = {kind: _TARGETS.index(table) for kind, table in by_type.items()}
+        target_no = decode("resource_type_id", numbers, _TARGETS.index("unknown"))
     return F.struct(
-        F.lit(column).alias("column_name"),
-        table.alias("target_table"),
-        F.col(column).alias("target_id"),
+        F.lit(_POINTERS.index(pointer)).alias("pointer_no"),
+        target_no.alias("target_no"),
+        F.col(pointer.column).alias("target_id"),
     )
+
+
+def _pointer_names() -> list[Column]:
+    number = F.col("pointer_no").cast("int")
+    return [
+        F.get(F.lit([pointer.table for pointer in _POINTERS]), number).alias("source_table"),
+        F.get(F.lit([pointer.column for pointer in _POINTERS]), number).alias("column_name"),
+    ]

@@ -8,28 +8,33 @@ from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, NumericType, StructField, StructType
 
 from stackwarden.functions.text import any_of
 
 
-def csv_text(text: Column, force_quote: bool = False) -> Column:
-    """One CSV field: nothing for null, else the text, quoted if forced or necessary."""
-    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    needs_quotes = F.lit(force_quote) | (text == "") | any_of(map(text.contains, ',"\r\n'))
-    return F.coalesce(F.when(needs_quotes, quoted).otherwise(text), F.lit(""))
+def csv_text(text: Column) -> Column:
+    """A text as a CSV field: in quotes if it is empty or holds a comma, quote or line break."""
+    needs_quotes = (text == "") | any_of(map(text.contains, ',"\r\n'))
+    return F.when(needs_quotes, _quoted(text)).otherwise(text)
 
 
 def csv_record(schema: StructType, force_quote: Collection[str] = ()) -> Column:
-    """The CSV record of the columns in `schema`, without its closing line feed."""
+    """The CSV record of the columns in `schema`, without its line feed. Null is written bare."""
     if unknown := set(force_quote) - set(schema.names):
         raise ValueError(f"Cannot quote columns that the report lacks: {sorted(unknown)}")
-    fields = (csv_text(_as_text(field), field.name in force_quote) for field in schema)
-    return F.concat_ws(",", *fields)
+    fields = (_field(column, column.name in force_quote) for column in schema)
+    return F.concat_ws(",", *(F.ifnull(field, F.lit("")) for field in fields))
 
 
-def _as_text(field: StructField) -> Column:
-    value = F.col(field.name)
-    if isinstance(field.dataType, BooleanType):
-        return F.when(value, "t").when(~value, "f")
-    return value.cast("string")
+def _field(column: StructField, force_quote: bool) -> Column:
+    value = F.col(column.name)
+    is_flag = isinstance(column.dataType, BooleanType)
+    text = F.when(value, "t").when(~value, "f") if is_flag else value.cast("string")
+    if force_quote:
+        return _quoted(text)
+    return text if is_flag or isinstance(column.dataType, NumericType) else csv_text(text)
+
+
+def _quoted(text: Column) -> Column:
+    return F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))

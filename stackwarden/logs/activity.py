@@ -25,6 +25,7 @@ class _Kind(NamedTuple):
     user: str
 
 
+# How the application logs each kind of activity.
 _KINDS = {
     "login": _Kind(
         ":login:",

@@ -9,7 +9,7 @@ from stackwarden.workspace import materialize
 
 
 def admit_new(update: Update, ledger: Table, rows: DataFrame) -> DataFrame:
-    """Append the rows that `ledger` does not hold yet, one per log line, and return them.
+    """Append the distinct rows whose log lines `ledger` does not hold yet, and return them.
 
     A copy has the file name of its original, and rotated files are named by date. So only the span
     of names in `rows` is searched, and Parquet statistics skip the rest of the history.

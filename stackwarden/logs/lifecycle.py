@@ -20,28 +20,32 @@ EVENTS = Table(
 
 
 class _Action(NamedTuple):
-    """An action's lines hold `marker`, then `lead_up`, and end with the id of what is acted on.
+    """An action's lines end with `pattern` and the id of its `subject`.
 
-    `parent` names the id that the line also gives for the bundle or item above it.
+    `parent` names the id that the line also gives for the bundle or item above the subject.
     """
 
-    marker: str
-    lead_up: str
+    pattern: str
     subject: str
     parent: str | None = None
 
+    def fits(self, line: Column) -> Column:
+        """Whether the line reports this action. The pattern's plain start is looked for first."""
+        plain_start = self.pattern.partition(".*")[0]
+        return line.contains(plain_start) & matches(line, rf"{self.pattern}[0-9]+\z")
 
-# The first action that fits a line wins.
+
+# How the application logs each action. The first that fits a line wins.
 _ACTIONS = {
     "remove_bitstream": _Action(
-        ":remove_bitstream:bundle_id=", ".*,bitstream_id=", "bitstream_id", "bundle_id"
+        ":remove_bitstream:bundle_id=.*,bitstream_id=", "bitstream_id", "bundle_id"
     ),
-    "update_bitstream": _Action(":update_bitstream:bitstream_id=", "", "bitstream_id"),
-    "delete_bitstream": _Action(":delete_bitstream:bitstream_id=", "", "bitstream_id"),
-    "set_logo": _Action(":set_logo:", ".*bitstream_id=", "bitstream_id"),
-    "link": _Action(":bundle_id=", ".*[,:]bitstream_id=", "bitstream_id", "bundle_id"),
-    "add_bundle": _Action(":add_bundle:item_id=", ".*bundle_id=", "bundle_id", "item_id"),
-    "remove_bundle": _Action(":remove_bundle:item_id=", ".*bundle_id=", "bundle_id", "item_id"),
+    "update_bitstream": _Action(":update_bitstream:bitstream_id=", "bitstream_id"),
+    "delete_bitstream": _Action(":delete_bitstream:bitstream_id=", "bitstream_id"),
+    "set_logo": _Action(":set_logo:.*bitstream_id=", "bitstream_id"),
+    "link": _Action(":bundle_id=.*[,:]bitstream_id=", "bitstream_id", "bundle_id"),
+    "add_bundle": _Action(":add_bundle:item_id=.*bundle_id=", "bundle_id", "item_id"),
+    "remove_bundle": _Action(":remove_bundle:item_id=.*bundle_id=", "bundle_id", "item_id"),
 }
 
 _IDS = ("bitstream_id", "bundle_id", "item_id")
@@ -50,10 +54,7 @@ _IDS = ("bitstream_id", "bundle_id", "item_id")
 def lifecycle_action() -> Column:
     """The action that a line reports, or null."""
     line = F.col("line")
-    fitting = (
-        F.when(line.contains(a.marker) & matches(line, rf"{a.marker}{a.lead_up}[0-9]+\z"), name)
-        for name, a in _ACTIONS.items()
-    )
+    fitting = (F.when(action.fits(line), name) for name, action in _ACTIONS.items())
     # Looking at the end of the line rules most lines out without searching them.
     ending = F.substring_index(line, "=", -2)
     ends_with_id = ending.contains("bitstream_id=") | ending.contains("bundle_id=")

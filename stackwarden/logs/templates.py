@@ -53,12 +53,18 @@ def discover_templates(
     )
     is_rare = F.col("lines") < F.col("kind_lines") * rare_share
     is_new = (F.datediff("kind_last_day", "first_day") < new_days).eqNullSafe(True)
-    return skew_join(templates, kinds, "log_kind").select(
-        *templates.drop("first_place").columns,
-        is_rare.alias("is_rare"),
-        is_new.alias("is_new"),
-        ((is_rare | is_new) & (F.col("searched_lines") == 0)).alias("needs_review"),
-        *(F.col("first_place")[part].alias(part) for part in PLACE),
+    specimen = F.replace("template", F.lit(WILDCARD), F.lit("0"))
+    return (
+        skew_join(templates, kinds, "log_kind")
+        .withColumn("line", specimen)
+        .select(
+            *templates.drop("first_place").columns,
+            *(F.col("first_place")[part].alias(part) for part in PLACE),
+            is_rare.alias("is_rare"),
+            is_new.alias("is_new"),
+            _is_searched().alias("is_searched"),
+        )
+        .withColumn("needs_review", (F.col("is_rare") | F.col("is_new")) & ~F.col("is_searched"))
     )
 
 
@@ -71,7 +77,6 @@ def _shapes(lines: DataFrame) -> DataFrame:
         *PLACE,
         F.regexp_replace(timeless, _NAMED_VALUE, f"={WILDCARD}").alias("shape"),
         F.coalesce(line_day, file_day).alias("first_day"),
-        _is_searched().cast("int").alias("searched_lines"),
     )
     return (
         masked.distinct()
@@ -119,7 +124,6 @@ def _tokens() -> Column:
 def _usage() -> list[Column]:
     return [
         F.sum("lines").alias("lines"),
-        F.sum("searched_lines").alias("searched_lines"),
         F.min("first_day").alias("first_day"),
         F.max("last_day").alias("last_day"),
         F.min("first_place").alias("first_place"),
@@ -127,11 +131,11 @@ def _usage() -> list[Column]:
 
 
 def _is_searched() -> Column:
-    """Whether one of the library's fixed searches finds the line."""
+    """Whether one of the library's fixed searches finds the `line` in a log of its kind."""
     searches = {
         log_lines.APPLICATION_LOG: is_activity() | lifecycle_action().isNotNull(),
         log_lines.HANDLE_LOG: servers.is_handle_startup(),
         log_lines.CONTAINER_LOG: servers.is_container_startup() | servers.mentions_permission(),
         log_lines.RENDERER_LOG: servers.mentions_permission(),
     }
-    return any_of(F.col("file_name").startswith(name) & found for name, found in searches.items())
+    return any_of(F.col("log_kind").startswith(name) & found for name, found in searches.items())

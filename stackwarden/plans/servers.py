@@ -16,7 +16,7 @@ def handle_startups(
     """Write the handle server's startup lines, which name the configuration loaded, in order."""
     lines = open_logs(spark, data_dir, log_files, [HANDLE_LOG])
     startups = materialize(lines.where(servers.is_handle_startup()))
-    write_lines(startups, output_folder(spark, out), "line")
+    write_lines(startups, output_folder(spark, out), "line", order_by=["line"])
     return startups
 
 

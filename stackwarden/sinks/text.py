@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stackwarden.functions.csv import csv_record, csv_text
-from stackwarden.operators.frames import stack
+from stackwarden.operators.frames import literal_rows, stack
 
 NOTICE_COLUMNS = ("notice_id", "subject", "position", "text")
 
@@ -26,25 +26,23 @@ class CsvFormat:
     headings: Mapping[str, str] = field(default_factory=dict)
 
 
-def write_lines(rows: DataFrame, path: str, line: str, order_by: Sequence[str] = ()) -> None:
-    """Write column `line` as UTF-8 text, sorted by `order_by` and then by the line itself."""
-    order = [F.asc_nulls_last(column) for column in (*order_by, line)]
-    # The origin lets the sort spread a large group of identical lines over several tasks.
+def write_lines(rows: DataFrame, path: str, line: Column | str, order_by: Sequence[str]) -> None:
+    """Write one `line` per row as UTF-8 text, sorted by `order_by` with nulls last."""
+    order = [F.asc_nulls_last(column) for column in dict.fromkeys(order_by)]
+    # The origin lets the sort spread a large group of equal rows over several tasks.
     spread = rows.withColumn("_origin", F.spark_partition_id())
     spread.orderBy(*order, "_origin").select(line).write.text(path)
 
 
 def write_csv(report: DataFrame, path: str, csv_format: CsvFormat = CsvFormat()) -> None:
-    """Write a report as CSV with a single header line."""
+    """Write a report as CSV with one header line. The other columns break ties in its order."""
     shown = report.drop(*csv_format.omit).schema
     headings = [csv_text(F.lit(csv_format.headings.get(name, name))) for name in shown.names]
-    header = report.sparkSession.range(1, numPartitions=1).select(
-        *_section(0, F.concat_ws(",", *headings))
-    )
-    records = report.select(
-        *_section(1, csv_record(shown, csv_format.force_quote)), *csv_format.order_by
-    )
-    write_lines(stack([header, records]), path, "_line", ["_section", *csv_format.order_by])
+    record = csv_record(shown, csv_format.force_quote)
+    line = F.when(F.col("_header"), F.concat_ws(",", *headings)).otherwise(record)
+    header = literal_rows(report.sparkSession, "_header boolean", [(True,)])
+    order_by = ["_header", *csv_format.order_by, *shown.names]
+    write_lines(stack([report, header]), path, line, order_by)
 
 
 def write_notices(entries: DataFrame, path: str) -> None:
@@ -53,11 +51,6 @@ def write_notices(entries: DataFrame, path: str) -> None:
     A block is a 'Subject:' line and the indented entries in order of position. The blocks come from
     a sort, so a notice of any length is never gathered into one value.
     """
-    subjects = entries.select("notice_id", *_section(0, F.concat(F.lit("Subject: "), "subject")))
-    bodies = entries.select("notice_id", *_section(1, F.concat(F.lit("  "), "text")), "position")
-    order_by = ["notice_id", "_section", "position"]
-    write_lines(stack([subjects.distinct(), bodies]), path, "_line", order_by)
-
-
-def _section(number: int, line: Column) -> list[Column]:
-    return [F.lit(number).alias("_section"), line.alias("_line")]
+    rows = stack([entries.select("notice_id", "subject").distinct(), entries.drop("subject")])
+    line = F.coalesce(F.concat(F.lit("Subject: "), "subject"), F.concat(F.lit("  "), "text"))
+    write_lines(rows, path, line, NOTICE_COLUMNS)

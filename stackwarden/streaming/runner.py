@@ -1,8 +1,8 @@
 """Running a stream into a store of tables.
 
-No stream here has a watermark: logs arrive days late, and a late row still counts. History that
-grows with the input is therefore kept in the store's Parquet tables, of which a batch joins only
-the part that it touches.
+No stream here has a watermark: logs arrive days late, and a late row still counts. A stream that
+only aggregates leaves its history to Spark's state store. The others keep it in the store's Parquet
+tables, of which a batch joins only the part that it touches.
 """
 
 from collections.abc import Callable, Sequence
