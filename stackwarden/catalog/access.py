@@ -88,13 +88,16 @@ def _labels(catalog: Catalog) -> DataFrame:
     def titles_of(*kinds: ResourceType) -> DataFrame:
         return titles.where(F.col("resource_type_id").isin(*kinds))
 
-    communities = _hand_down(catalog, "community2collection", titles_of(ResourceType.COMMUNITY))
+    # The braces go on first: they take part in deciding which label is the least.
+    braced = F.concat(F.lit(" {"), "label", F.lit("}"))
+    communities = titles_of(ResourceType.COMMUNITY).withColumn("label", braced)
+    above = _hand_down(catalog, "community2collection", communities)
     collections = materialize(
         titles_of(ResourceType.COLLECTION)
-        .join(communities.toDF(*_RESOURCE, "community", "parents"), _RESOURCE)
+        .join(above.toDF(*_RESOURCE, "community", "parents"), _RESOURCE)
         .select(
             *_RESOURCE,
-            F.concat("label", F.lit(" {"), "community", F.lit("}")).alias("label"),
+            F.concat("label", "community").alias("label"),
             (F.col("chains") * F.col("parents")).alias("chains"),
         )
     )

@@ -8,7 +8,7 @@ from stackwarden.catalog.metadata import FIRST_NAME, LAST_NAME, TITLE, field_val
 from stackwarden.catalog.model import LINKS, Catalog
 from stackwarden.codes import ResourceType
 from stackwarden.functions.text import folded, is_filled, joined
-from stackwarden.operators.graphs import connected_components
+from stackwarden.operators.graphs import connected_components, shared_key_edges
 from stackwarden.operators.joins import lookup, skew_join, unambiguous
 from stackwarden.sinks.text import CsvFormat
 
@@ -120,16 +120,9 @@ def duplicate_account_clusters(catalog: Catalog) -> DataFrame:
         catalog["eperson"]
         .unpivot("eperson_id", ["email", "netid"], "kind", "identifier")
         .where(is_filled("identifier"))
-        .withColumn("identifier", folded("identifier"))
+        .select(F.col("eperson_id").alias("node"), "kind", folded("identifier").alias("identifier"))
     )
-    # Tying each account to the first holder of an identifier connects all its holders.
-    shared = (
-        identifiers.groupBy("kind", "identifier")
-        .agg(F.min("eperson_id").alias("neighbor"), F.count("*").alias("holders"))
-        .where(F.col("holders") > 1)
-    )
-    edges = skew_join(identifiers, shared, ["kind", "identifier"])
-    clusters = connected_components(edges.select(F.col("eperson_id").alias("node"), "neighbor"))
+    clusters = connected_components(shared_key_edges(identifiers, ["identifier", "kind"]))
     return clusters.withColumnRenamed("node", "eperson_id")
 
 

@@ -1,6 +1,8 @@
 """Reachability over any number of steps, in a logarithmic number of passes."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stackwarden.operators.frames import stack
@@ -8,6 +10,19 @@ from stackwarden.operators.joins import skew_join
 from stackwarden.workspace import materialize
 
 
+def shared_key_edges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Edges that connect every `node` with the same keys, as a star rather than in all pairs.
+
+    The hub is the node that `connected_components` picks first, so each star folds in one pass.
+    """
+    hubs = (
+        rows.groupBy(*keys)
+        .agg(_least_hashed("node", seed=0).alias("neighbor"), F.count("*").alias("holders"))
+        .where(F.col("holders") > 1)
+    )
+    return skew_join(rows, hubs, keys).select("node", "neighbor")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Cluster the nodes of undirected edges `(node, neighbor)`.
 
@@ -75,8 +90,11 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     candidates = edges.select("node", F.explode(F.array("node", "neighbor")).alias("candidate"))
-    leader = F.min_by("candidate", F.xxhash64(F.lit(seed), "candidate"))
-    return candidates.groupBy("node").agg(leader.alias("leader"))
+    return candidates.groupBy("node").agg(_least_hashed("candidate", seed).alias("leader"))
+
+
+def _least_hashed(node: str, seed: int) -> Column:
+    return F.min_by(node, F.xxhash64(F.lit(seed), node))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:

@@ -15,11 +15,30 @@ from stackwarden.logs.activity import KINDS
 from stackwarden.logs.lines import APPLICATION_LOG, from_files
 from stackwarden.plans import site
 from stackwarden.plans.common import job, open_catalog
-from stackwarden.sources.tables import stream_table
-from stackwarden.streaming import activity, hosts, lineage
+from stackwarden.sources.log_files import stream_log_paths
+from stackwarden.sources.tables import read_table, stream_table
+from stackwarden.streaming import activity, hosts, ingest, lineage
 from stackwarden.workspace import output_folder
 
 
+@job(required=["out"])
+def log_ingest_stream(
+    spark: SparkSession,
+    log_dir: str,
+    *,
+    pattern: str = "*",
+    every: str | None = None,
+    out: str | None = None,
+) -> DataFrame:
+    """Add arriving rotated logs to the `log_line` table of the data folder `out`.
+
+    A file is read once, so move it in whole and let `pattern` leave out logs still being written.
+    """
+    data_dir = output_folder(spark, out)
+    ingest.append_log_files(stream_log_paths(spark, log_dir, pattern), data_dir, every)
+    return read_table(spark, data_dir, "log_line")
+
+
 @job(required=["out"])
 def user_activity_stream(
     spark: SparkSession,

@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stackwarden.sources.tables import arriving_files
 from stackwarden.workspace import materialize
 
 
@@ -53,6 +54,21 @@ def read_log_files(
     )
 
 
+def stream_log_paths(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """A stream of the `path` of each file that arrives in or below `folder`, as a glob for itself.
+
+    No file is opened, and a batch has at most `FILES_PER_BATCH` paths.
+    """
+    files = (
+        arriving_files(spark)
+        .format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .options(recursiveFileLookup=True, pathGlobFilter=pattern)
+        .load(folder)
+    )
+    return files.select(F.regexp_replace("path", r"[\\*?\[\]{}]", r"\\$0").alias("path"))
+
+
 def _path_part(place: int) -> Column:
     # Paths are URI-encoded; unlike in a web form, a plus sign stands for itself.
     part = F.element_at(F.split("path", "/"), place)

@@ -1,28 +1,29 @@
 """The exported tables: one Parquet file or folder, `<name>.parquet`, for each."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from stackwarden.schemas import SCHEMAS, SchemaError
 
+FILES_PER_BATCH = 10_000
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000
-) -> DataFrame:
-    """Read a table as a stream that sees each of its files once, in order of arrival."""
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("maxFilesPerTrigger", files_per_batch)
-        # Spark would skip a file that arrives with a modification time over a week old.
-        .option("maxFileAge", "36500d")
-        # As a pattern, the path may name a single file as well as a folder.
-        .parquet(f"{data_dir}/{{{name}.parquet}}")
-    )
+def arriving_files(spark: SparkSession) -> DataStreamReader:
+    """A stream reader that sees each file once, however late it comes."""
+    # By default Spark skips a file that arrives with a modification time over a week old.
+    return spark.readStream.options(maxFilesPerTrigger=FILES_PER_BATCH, maxFileAge="36500d")
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table's files as a stream, with its declared schema."""
+    # As a pattern, the path may name a single file as well as a folder.
+    return arriving_files(spark).schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def check_table(spark: SparkSession, data_dir: str, name: str) -> None:

@@ -146,6 +146,17 @@ def test_strict_mode_fails_only_on_an_ambiguity_in_use(spark, tmp_path, report):
         report(spark, write_catalog(tmp_path / "used", **AMBIGUITIES[report]), strict=True)
 
 
+def test_the_least_whole_label_wins_not_the_least_community(spark, tmp_path):
+    data_dir = write_catalog(
+        tmp_path,
+        [(4, 2, "dc.title", "Sciences")],
+        named_resource=[(1, 4), (2, 4), (1, 3)],
+        catalog_link=links(community2collection=[(1, 1), (2, 1)]),
+    )
+    labels = accounts.resource_names(spark, data_dir).dropna()
+    assert rows_of(labels) == [(3, 1, "Funded Research {Sciences}")]
+
+
 def test_the_date_decides_embargoes_and_the_default_year(spark, data_dir):
     stats = holdings.repository_stats(spark, data_dir, as_of=datetime(2025, 6, 1, 8, 30)).first()
     assert tuple(stats) == (2, 0, 2, 0, 2, "2025", 0, 0, "2025-06-01 08:30:00", "All-Collections")

@@ -1,5 +1,6 @@
 """Streams end at the batch result, whatever the order of arrival and however they are stopped."""
 
+import gzip
 import random
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
@@ -116,6 +117,22 @@ def test_a_late_line_unites_two_visits_without_rereading_their_file(spark, tmp_p
     assert rows_of(visits, "session_id", "line_count") == [("S", 3)]
 
 
+def test_raw_logs_flow_through_the_table_into_a_stream(spark, tmp_path):
+    logs, data_dir, out = tmp_path / "logs", str(tmp_path / "data"), str(tmp_path / "out")
+    host = logs / "web [1] %41"
+    host.mkdir(parents=True)
+    assert streams.log_ingest_stream(spark, str(logs), out=data_dir).isEmpty()
+    text = f"other\n{login(2, '10:00:00')[-1]}\n".encode()
+    for name, content in (("app.log.1", text), ("app.log.2.gz", gzip.compress(text))):
+        (host / name).write_bytes(content)
+        streams.log_ingest_stream(spark, str(logs), out=data_dir)
+        events = streams.user_activity_stream(spark, data_dir, kinds=["login"], out=out)
+    assert rows_of(events, "host", "file_name", "line_no") == [
+        (host.name, "app.log.1", 2),
+        (host.name, "app.log.2.gz", 2),
+    ]
+
+
 @pytest.mark.parametrize("stream", [streams.user_activity_stream, streams.database_load_stream])
 def test_a_stream_without_files_gives_no_rows(spark, tmp_path, stream):
     assert stream(spark, Inbox(tmp_path).path).isEmpty()
