@@ -7,6 +7,7 @@ from stackwarden.catalog.model import Catalog
 from stackwarden.codes import FULLY_SUPPORTED
 from stackwarden.operators.frames import literal_rows, stack
 from stackwarden.operators.joins import skew_join
+from stackwarden.operators.unions import union_parts
 from stackwarden.workspace import materialize
 
 # The scope of each subtotal by its grouping id, in which collection is bit 1 and format bit 0.
@@ -50,18 +51,9 @@ def storage_by_collection_format(catalog: Catalog) -> DataFrame:
 
     A file counts once under each collection that owns an item above it.
     """
-    owned = catalog["item"].select("item_id", F.col("owning_collection").alias("collection_id"))
-    bundles = skew_join(catalog["item2bundle"], owned.dropna(), "item_id")
-    bundles = bundles.select("bundle_id", "collection_id").distinct()
-    links = catalog["bundle2bitstream"].select("bundle_id", "bitstream_id").distinct()
-    held = skew_join(links, bundles, "bundle_id").drop("bundle_id").distinct()
-    live = skew_join(held, catalog["bitstream"].where(~F.col("deleted")), "bitstream_id")
-
     dimensions = ["collection_id", "bitstream_format_id"]
-    details = live.groupBy(*dimensions).agg(
-        F.count("*").alias("files"), F.sum("size_bytes").alias("total_bytes")
-    )
-    details = skew_join(details, catalog["bitstreamformatregistry"], "bitstream_format_id", "left")
+    formats = catalog["bitstreamformatregistry"]
+    details = skew_join(_holdings(catalog), formats, "bitstream_format_id", "left")
     unsupported = F.when(~F.col("support_level").eqNullSafe(FULLY_SUPPORTED), F.col("files"))
     # A cube of no rows has no total, so a row of no files stands in for an empty store.
     no_files = literal_rows(details.sparkSession, "files bigint", [(0,)])
@@ -78,3 +70,25 @@ def storage_by_collection_format(catalog: Catalog) -> DataFrame:
     return totals.where((F.col("files") > 0) | (F.col("scope") == "total")).select(
         "scope", *dimensions, "files", "total_bytes", "unsupported_files"
     )
+
+
+def _holdings(catalog: Catalog) -> DataFrame:
+    """`files` and `total_bytes` per owning collection and format."""
+    owned = catalog["item"].select("item_id", F.col("owning_collection").alias("collection_id"))
+    bundles = skew_join(catalog["item2bundle"], owned.dropna(), "item_id")
+    live = catalog["bitstream"].where(~F.col("deleted"))
+    files = skew_join(catalog["bundle2bitstream"], live, "bitstream_id").select(
+        F.col("bundle_id").alias("set_id"),
+        F.col("bitstream_id").alias("element"),
+        "bitstream_format_id",
+        "size_bytes",
+    )
+    parts = union_parts(
+        bundles.select("collection_id", "bundle_id").toDF("owner", "set_id").dropna(),
+        files.dropna(subset="set_id"),
+        [F.count("*").alias("files"), F.sum("size_bytes").alias("total_bytes")],
+        by=["bitstream_format_id"],
+    )
+    return parts.groupBy(F.col("owner").alias("collection_id"), "bitstream_format_id").agg(
+        F.sum("files").alias("files"), F.sum("total_bytes").alias("total_bytes")
+    )

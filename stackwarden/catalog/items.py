@@ -11,6 +11,7 @@ from stackwarden.catalog.model import Catalog
 from stackwarden.codes import ResourceType
 from stackwarden.functions.times import calendar_day
 from stackwarden.operators.joins import matching, skew_join, unambiguous
+from stackwarden.operators.unions import union_parts
 
 # The bundle that holds an item's deposited files, as opposed to licences and thumbnails.
 CONTENT_BUNDLE = "ORIGINAL"
@@ -40,21 +41,14 @@ def published_items(
 
 def items_with_content(catalog: Catalog) -> DataFrame:
     """`item_id, content_files` for every item that holds a live file in a content bundle."""
-    files = _under_items(catalog, _content_files(catalog, as_of=None))
-    return files.groupBy("item_id").agg(F.count_distinct("bitstream_id").alias("content_files"))
+    counted = _per_item(catalog, _content_files(catalog, as_of=None))
+    return counted.select("item_id", F.col("files").alias("content_files"))
 
 
 def embargoed_items(catalog: Catalog, as_of: date) -> DataFrame:
     """`item_id, embargoed_files, embargo_until` for items with a content file under embargo."""
     files = _content_files(catalog, as_of).where(F.col("embargo_until").isNotNull())
-    return (
-        _under_items(catalog, files)
-        .groupBy("item_id")
-        .agg(
-            F.count_distinct("bitstream_id").alias("embargoed_files"),
-            F.max("embargo_until").alias("embargo_until"),
-        )
-    )
+    return _per_item(catalog, files).withColumnRenamed("files", "embargoed_files")
 
 
 def accession_years(catalog: Catalog, year: str | None = None) -> DataFrame:
@@ -138,6 +132,12 @@ def _embargoes(catalog: Catalog, as_of: date) -> DataFrame:
     )
 
 
-def _under_items(catalog: Catalog, files: DataFrame) -> DataFrame:
-    parents = catalog["item2bundle"].select("item_id", "bundle_id").dropna().distinct()
-    return skew_join(files.distinct(), parents, "bundle_id")
+def _per_item(catalog: Catalog, files: DataFrame) -> DataFrame:
+    """`item_id, files, embargo_until` over the distinct ones of `files` below each item."""
+    latest = F.max("embargo_until").alias("embargo_until")
+    parts = union_parts(
+        catalog["item2bundle"].select("item_id", "bundle_id").toDF("owner", "set_id").dropna(),
+        files.withColumnsRenamed({"bundle_id": "set_id", "bitstream_id": "element"}),
+        [F.count("*").alias("files"), latest],
+    )
+    return parts.groupBy(F.col("owner").alias("item_id")).agg(F.sum("files").alias("files"), latest)

@@ -53,6 +53,7 @@ def discover_templates(
     )
     is_rare = F.col("lines") < F.col("kind_lines") * rare_share
     is_new = (F.datediff("kind_last_day", "first_day") < new_days).eqNullSafe(True)
+    # The searches look at lines, so each template is tried with a number for every wildcard.
     specimen = F.replace("template", F.lit(WILDCARD), F.lit("0"))
     return (
         skew_join(templates, kinds, "log_kind")

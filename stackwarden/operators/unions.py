@@ -1,4 +1,8 @@
-"""Sizes of unions of sets, without listing what each owner reaches."""
+"""Totals over unions of sets, without listing what each owner reaches.
+
+`holdings` has `(owner, set_id)` and `contents` has `(set_id, element)`; neither has null ids, and
+both may repeat rows. A plain join would pair every owner of a set with every element of it.
+"""
 
 from collections.abc import Sequence
 
@@ -10,16 +14,36 @@ from stackwarden.operators.joins import matching, skew_join
 from stackwarden.workspace import materialize
 
 
+def union_parts(
+    holdings: DataFrame, contents: DataFrame, totals: Sequence[Column], by: Sequence[str] = ()
+) -> DataFrame:
+    """Cut each owner's union into parts that do not overlap, with the `totals` of each part.
+
+    For sets that rarely overlap, such as bundles of files. The elements that only one set has form
+    one part per value of `by`, totaled before they meet the owners. Any other element is a part.
+    """
+    contents = contents.distinct()
+    shared = contents.groupBy("element").count().where(F.col("count") > 1)
+    is_shared = F.col("count").isNotNull()
+    part_id = F.when(is_shared, F.col("element")).otherwise(F.col("set_id"))
+    parts = (
+        skew_join(contents, shared, "element", "left")
+        .groupBy("set_id", part_id.alias("part_id"), is_shared.alias("is_shared"), *by)
+        .agg(*totals)
+    )
+    owned = skew_join(holdings.distinct(), parts, "set_id").drop("set_id").distinct()
+    return owned.drop("part_id", "is_shared")
+
+
 def union_sizes(holdings: DataFrame, contents: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Count the distinct elements in the sets that each owner holds.
 
-    `holdings` has `(owner, set_id)` and `contents` has `(set_id, element)` and the `by` columns,
-    none of them null. Returns `owner`, the `by` columns, `elements`, and `sets`, the number of the
-    owner's sets that contribute.
+    Returns `owner`, the non-null `by` columns of the contents, `elements`, and `sets`, the number
+    of the owner's sets that contribute.
 
-    A plain join would pair every owner of a popular set with every element of it. Instead,
-    elements that lie in the same sets count as one weighted element, owners of the same sets are
-    answered once, and an owner's largest set is taken by its size and only probed for overlap.
+    For sets that overlap heavily, such as the rights of groups. Elements that lie in the same sets
+    count as one weighted element, owners of the same sets are answered once, and an owner's largest
+    set is taken by its size and only probed for overlap.
     """
     holdings = materialize(holdings.distinct())
     contents = materialize(_merge_alike(matching(contents, holdings, "set_id").distinct(), by))

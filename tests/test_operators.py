@@ -16,7 +16,7 @@ from stackwarden.operators.joins import lookup, skew_join
 from stackwarden.operators.ordered import collapse_runs, nearest_values, running_total
 from stackwarden.operators.spelling import one_edit_pairs
 from stackwarden.operators.timeline import chain_slots, summarize_nearby
-from stackwarden.operators.unions import union_sizes
+from stackwarden.operators.unions import union_parts, union_sizes
 from tests.support import frame, rows_of
 
 MIDNIGHT = datetime(2025, 3, 9)
@@ -174,6 +174,17 @@ def test_union_sizes_count_shared_elements_once(scattered):
     )
 
 
+def test_a_set_with_very_many_owners_and_elements_is_never_expanded(spark):
+    many = spark.range(100_000).select(F.lit(0).cast("bigint").alias("set_id"), "id")
+    extra = "set_id bigint, id bigint"
+    holdings = many.union(literal_rows(spark, extra, [(1, 7)])).toDF("set_id", "owner")
+    contents = many.union(literal_rows(spark, extra, [(1, 1), (1, -1)])).toDF("set_id", "element")
+    parts = union_parts(holdings, contents, [F.count("*").alias("n")])
+    from_parts = parts.groupBy("owner").agg(F.sum("n").alias("elements"))
+    for sizes in (from_parts, union_sizes(holdings, contents)):
+        assert rows_of(sizes.groupBy("elements").count()) == [(100_000, 99_999), (100_001, 1)]
+
+
 def test_one_edit_pairs_are_all_found(spark):
     def one_apart(a, b):
         if len(a) == len(b):
