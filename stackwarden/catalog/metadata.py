@@ -59,11 +59,15 @@ def attach_lists(
     """Add to distinct resources a column per entry of `fields`, with all values of that field.
 
     Values are sorted and joined by `separator`, repeats included; no values give ''. All fields
-    share one scan and one shuffle, and no more is gathered than the output cells hold.
+    share one scan and one shuffle. A list is one cell, so each has to fit in a task.
     """
     values = field_values(catalog, *fields.values(), kind=kind).select(
         F.col("resource_id").alias(kind.id_column),
         *(F.when(catalog.is_field(f), F.col("text_value")).alias(n) for n, f in fields.items()),
     )
-    lists = (joined(F.collect_list(name), separator).alias(name) for name in fields)
-    return resources.join(values, kind.id_column, "left").groupBy(*resources.columns).agg(*lists)
+    lists = (
+        values.dropna(subset=kind.id_column)
+        .groupBy(kind.id_column)
+        .agg(*(joined(F.collect_list(name), separator).alias(name) for name in fields))
+    )
+    return resources.join(lists, kind.id_column, "left").fillna("", subset=list(fields))

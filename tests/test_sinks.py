@@ -3,6 +3,7 @@
 import csv
 import io
 from pathlib import Path
+from unittest.mock import MagicMock
 from urllib.parse import urlparse
 
 import pytest
@@ -11,7 +12,7 @@ from pyspark.errors import AnalysisException
 from stackwarden.operators.frames import literal_rows
 from stackwarden.sinks.store import Store, Table
 from stackwarden.sinks.text import CsvFormat, write_csv
-from stackwarden.workspace import materialize, scratch_scope
+from stackwarden.workspace import materialize, scratch_scope, shared_folder
 from tests.messy_tables import AWKWARD
 from tests.support import frame, rows_of, text_of
 
@@ -105,3 +106,12 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
         passing = stored_file()
         assert passing.is_relative_to(spark.conf.get("spark.checkpoint.dir")) and passing.exists()
     assert lasting.exists() and not passing.exists()
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    session = MagicMock()
+    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.master = master
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(session)
