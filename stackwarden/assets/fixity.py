@@ -90,17 +90,18 @@ def run_audit(
     return verdicts
 
 
-def incident_trace(verdicts: DataFrame, events: DataFrame, catalog: Catalog) -> DataFrame:
-    """Trace each changed or missing file to its item and submitter.
+def damaged_files(verdicts: DataFrame) -> DataFrame:
+    """`bitstream_id, fixity_status` of the changed and the missing files."""
+    findings = verdicts.where(F.col("status").isin(*_FINDINGS))
+    return findings.select("bitstream_id", F.col("status").alias("fixity_status"))
+
+
+def incident_trace(findings: DataFrame, events: DataFrame, catalog: Catalog) -> DataFrame:
+    """Trace each of the `damaged_files` to its item and submitter.
 
     The logs are asked first. For a file that they do not place, the catalog's links may still lead
     to an item.
     """
-    findings = materialize(
-        verdicts.where(F.col("status").isin(*_FINDINGS)).select(
-            "bitstream_id", F.col("status").alias("fixity_status")
-        )
-    )
     links = skew_join(catalog["bundle2bitstream"], findings, "bitstream_id", "left_semi")
     parents = catalog["item2bundle"].select("bundle_id", F.col("item_id").alias("linked_item"))
     linked = lookup(links, "bundle_id", parents).select("bitstream_id", "linked_item")

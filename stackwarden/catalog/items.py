@@ -45,6 +45,17 @@ def items_with_content(catalog: Catalog) -> DataFrame:
     return counted.select("item_id", F.col("files").alias("content_files"))
 
 
+def file_embargoes(catalog: Catalog, as_of: date = date.min) -> DataFrame:
+    """`bitstream_id, embargo_until`. Any policy that starts after `as_of` is an embargo."""
+    on_files = F.col("resource_type_id") == ResourceType.BITSTREAM
+    return (
+        catalog["resourcepolicy"]
+        .where(on_files & (F.col("start_date") > calendar_day(as_of)))
+        .groupBy(F.col("resource_id").alias("bitstream_id"))
+        .agg(F.max("start_date").alias("embargo_until"))
+    )
+
+
 def embargoed_items(catalog: Catalog, as_of: date) -> DataFrame:
     """`item_id, embargoed_files, embargo_until` for items with a content file under embargo."""
     files = _content_files(catalog, as_of).where(F.col("embargo_until").isNotNull())
@@ -115,23 +126,12 @@ def _content_files(catalog: Catalog, as_of: date | None) -> DataFrame:
     if as_of is None:
         live = live.withColumn("embargo_until", F.lit(None).cast("date"))
     else:
-        live = live.join(_embargoes(catalog, as_of), "bitstream_id", "left")
+        live = live.join(file_embargoes(catalog, as_of), "bitstream_id", "left")
     files = skew_join(catalog["bundle2bitstream"].drop("id"), live, "bitstream_id")
     titles = values_of(catalog, ResourceType.BUNDLE, TITLE, "title")
     return matching(files, titles.where(F.col("title") == CONTENT_BUNDLE), "bundle_id")
 
 
-def _embargoes(catalog: Catalog, as_of: date) -> DataFrame:
-    """`bitstream_id, embargo_until`. Any policy that starts after `as_of` is an embargo."""
-    on_files = F.col("resource_type_id") == ResourceType.BITSTREAM
-    return (
-        catalog["resourcepolicy"]
-        .where(on_files & (F.col("start_date") > calendar_day(as_of)))
-        .groupBy(F.col("resource_id").alias("bitstream_id"))
-        .agg(F.max("start_date").alias("embargo_until"))
-    )
-
-
 def _per_item(catalog: Catalog, files: DataFrame) -> DataFrame:
     """`item_id, files, embargo_until` over the distinct ones of `files` below each item."""
     latest = F.max("embargo_until").alias("embargo_until")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stackwarden.assets import fixity, storage
 from stackwarden.catalog.handles import URL_PREFIX
 from stackwarden.catalog.model import Catalog
-from stackwarden.logs import lifecycle, tracing
+from stackwarden.logs import downloads, lifecycle, tracing
 from stackwarden.logs.ledger import admit_new
 from stackwarden.operators.frames import literal_rows
 from stackwarden.plans.common import LogFiles, job, open_catalog, open_logs
@@ -145,10 +145,32 @@ def fixity_incident_trace(
 ) -> DataFrame:
     """Trace each changed or missing file to its item and to the submitter to ask about it."""
     catalog = open_catalog(spark, data_dir)
-    bitstream = catalog["bitstream"]
-    verdicts = fixity.fixity_audit(bitstream, _checksums(bitstream, data_dir, store_dir, algorithm))
+    damaged = _damaged_files(catalog["bitstream"], data_dir, store_dir, algorithm)
     events = materialize(_events(spark, data_dir, log_files, events_dir).drop("ts", "line"))
-    return fixity.incident_trace(verdicts, events, catalog)
+    return fixity.incident_trace(damaged, events, catalog)
+
+
+@job()
+def damaged_file_demand(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    algorithm: Algorithm = Algorithm.MD5,
+    log_files: LogFiles = (),
+) -> DataFrame:
+    """Count the requests for each changed or missing file, to decide which to restore first."""
+    bitstream = open_catalog(spark, data_dir)["bitstream"]
+    damaged = _damaged_files(bitstream, data_dir, store_dir, algorithm)
+    requests = downloads.file_requests(open_logs(spark, data_dir, log_files))
+    return downloads.attach_demand(damaged, requests)
+
+
+@job()
+def embargo_breaches(spark: SparkSession, data_dir: str, *, log_files: LogFiles = ()) -> DataFrame:
+    """Find files that anonymous visitors reached while an embargo should have kept them out."""
+    requests = downloads.file_requests(open_logs(spark, data_dir, log_files))
+    return downloads.embargo_breaches(requests, open_catalog(spark, data_dir))
 
 
 @job()
@@ -188,6 +210,13 @@ def _events(
     return stored.read(lifecycle.EVENTS)
 
 
+def _damaged_files(
+    bitstream: DataFrame, data_dir: str, store_dir: str | None, algorithm: Algorithm
+) -> DataFrame:
+    verdicts = fixity.fixity_audit(bitstream, _checksums(bitstream, data_dir, store_dir, algorithm))
+    return materialize(fixity.damaged_files(verdicts))
+
+
 def _checksums(
     bitstream: DataFrame, data_dir: str, store_dir: str | None, algorithm: Algorithm
 ) -> DataFrame:

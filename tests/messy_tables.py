@@ -129,6 +129,7 @@ class Messy(random.Random):
         files = {
             "app.log.2024-12-31": (self.application_line, 150),
             "app.log.2025-01-02": (self.application_line, 150),
+            "app.log.2025-01-03": (self.request_line, 40),
             "old-app.log": (self.application_line, 5),
             "handle-plugin.log.2025-01-02": (self.handle_line, 20),
             "catalina.out": (self.container_line, 25),
@@ -182,6 +183,12 @@ class Messy(random.Random):
         address = f"ip_addr={self.choice(['192.0.2.1', '192.0.2.2', '::1'])}"
         return f"{self.stamp()} INFO  a.{source} @ {user}:{session}:{address}:{message}"
 
+    def request_line(self) -> str:
+        """A line that reports a request for a file, some on the day that an embargo ends."""
+        stamp = self.choice([self.stamp(), "2025-01-20 23:59:59,999", "2025-01-21 00:00:00,000"])
+        user, file = self.choice(["anonymous", USERS[0]]), self.choice([*IDS, "9" * 20])
+        return f"{stamp} INFO  a.FileView @ {user}:session_id=1:view_bitstream:bitstream_id={file}"
+
     def handle_line(self) -> str:
         """A line of the handle server."""
         messages = ["Loading a"] * 3 + ["Loading  ", "loading a", "Loading b @ Loading a"]
