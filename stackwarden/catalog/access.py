@@ -12,7 +12,7 @@ from stackwarden.codes import ACTION_NAMES, RESOURCE_TYPE_NAMES, ResourceType
 from stackwarden.functions.text import decode
 from stackwarden.functions.times import calendar_day
 from stackwarden.operators.frames import stack
-from stackwarden.operators.joins import skew_join, unambiguous
+from stackwarden.operators.joins import matching, skew_join, unambiguous
 from stackwarden.operators.unions import union_sizes
 from stackwarden.sinks.text import CsvFormat
 from stackwarden.workspace import materialize
@@ -46,8 +46,8 @@ def resource_names(catalog: Catalog) -> DataFrame:
 def group_authorizations(catalog: Catalog, group_name: str, strict: bool = False) -> DataFrame:
     """The policies granted directly to the groups with this title, in readable form."""
     groups = titled(catalog, ResourceType.GROUP, group_name).toDF("epersongroup_id")
-    policies = skew_join(catalog["resourcepolicy"], groups, "epersongroup_id", "left_semi")
-    return attach_resource_names(policies, catalog, strict).select(
+    policies = materialize(matching(catalog["resourcepolicy"], groups, "epersongroup_id"))
+    return attach_resource_names(policies, _above(policies, catalog), strict).select(
         "policy_id",
         "resource_id",
         decode("resource_type_id", RESOURCE_TYPE_NAMES, "UNKNOWN_TYPE").alias("resource_type"),
@@ -77,6 +77,21 @@ def user_permission_summary(catalog: Catalog, as_of: date) -> DataFrame:
     return reach.toDF("eperson_id", *by, "resources", "via_groups")
 
 
+def _above(resources: DataFrame, catalog: Catalog) -> Catalog:
+    """The catalog with its items and their links cut down to the chains that `resources` need."""
+
+    def named(kind: ResourceType) -> DataFrame:
+        of_kind = resources.where(F.col("resource_type_id") == kind)
+        return of_kind.select(F.col("resource_id").alias(kind.id_column))
+
+    files = named(ResourceType.BITSTREAM)
+    file_links = materialize(matching(catalog["bundle2bitstream"], files, "bitstream_id"))
+    bundles = stack([named(ResourceType.BUNDLE), file_links])
+    bundle_links = materialize(matching(catalog["item2bundle"], bundles, "bundle_id"))
+    items = matching(catalog["item"], stack([named(ResourceType.ITEM), bundle_links]), "item_id")
+    return catalog.replacing(bundle2bitstream=file_links, item2bundle=bundle_links, item=items)
+
+
 def _labels(catalog: Catalog) -> DataFrame:
     """`label` and the number of `chains` behind it, for every resource that has one.
 

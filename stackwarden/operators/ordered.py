@@ -86,19 +86,7 @@ def collapse_runs(
             F.count("*").alias("length"),
         )
     )
-
-    # Each piece is also shown to the runs on either side, which saves two self-joins.
-    shown = _number_pieces(pieces, keys, value).withColumn("_shift", F.explode(F.lit([-1, 0, 1])))
-    shift = F.col("_shift")
-    runs = shown.groupBy(*keys, (F.col("run_no") + shift).alias("run_no")).agg(
-        F.min(F.when(shift == 0, F.col(value))).alias(value),
-        F.sum(F.when(shift == 0, F.col("length"))).alias("length"),
-        F.min(F.when(shift == 1, F.col(value))).alias("previous_value"),
-        F.min(F.when(shift == 0, F.col("first"))).alias("first"),
-        F.max(F.when(shift == 0, F.col("last"))).alias("last"),
-        F.min(F.when(shift == -1, F.col("first"))).alias("next"),
-    )
-    return runs.where(F.col("length").isNotNull())
+    return _join_pieces(_number_pieces(pieces, keys, value), keys, value)
 
 
 def _number_pieces(pieces: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -116,6 +104,28 @@ def _number_pieces(pieces: DataFrame, keys: Sequence[str], value: str) -> DataFr
     return carried.withColumn("run_no", F.zeroifnull("_carried") + F.col("_piece"))
 
 
+def _join_pieces(pieces: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Merge pieces into runs. Each is also shown to the runs beside it, which saves two joins."""
+    previous, own, following = -1, 0, 1
+
+    def of(which_run: int, column: str) -> Column:
+        return F.when(F.col("_seen_as") == which_run, F.col(column))
+
+    return (
+        pieces.withColumn("_seen_as", F.explode(F.lit([previous, own, following])))
+        .groupBy(*keys, (F.col("run_no") - F.col("_seen_as")).alias("run_no"))
+        .agg(
+            F.min(of(own, value)).alias(value),
+            F.sum(of(own, "length")).alias("length"),
+            F.min(of(previous, value)).alias("previous_value"),
+            F.min(of(own, "first")).alias("first"),
+            F.max(of(own, "last")).alias("last"),
+            F.min(of(following, "first")).alias("next"),
+        )
+        .where(F.col("length").isNotNull())
+    )
+
+
 def _cut(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     # Range bounds come from a sample, so the chunks are stored to give all readers the same ones.
     ranged = rows.repartitionByRange(*keys, *order)

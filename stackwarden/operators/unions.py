@@ -47,33 +47,36 @@ def union_sizes(holdings: DataFrame, contents: DataFrame, by: Sequence[str] = ()
     """
     holdings = materialize(holdings.distinct())
     contents = materialize(_merge_alike(matching(contents, holdings, "set_id").distinct(), by))
-    sizes = contents.groupBy("set_id", *by).agg(F.sum("weight").alias("size"))
-
-    ranked = skew_join(holdings, contents.groupBy("set_id").count(), "set_id")
-    owners = materialize(
-        ranked.groupBy("owner").agg(
-            _fingerprint("set_id").alias("profile"),
-            F.max(F.struct("count", "set_id"))["set_id"].alias("largest"),
-        )
-    )
+    owners = materialize(_profile_owners(holdings, contents))
     delegates = owners.groupBy("profile", "largest").agg(F.min("owner").alias("owner"))
-    profiles = skew_join(holdings, delegates, "owner").drop("owner")
-
+    profile_sets = skew_join(holdings, delegates, "owner").drop("owner")
     is_largest = F.col("set_id") == F.col("largest")
-    held = skew_join(profiles, sizes, "set_id").select(
-        "profile", *by, F.when(is_largest, F.col("size")).alias("weight"), "set_id"
-    )
-    in_others = skew_join(profiles.where(~is_largest), contents, "set_id").drop("set_id").distinct()
+
+    sizes = contents.groupBy("set_id", *by).agg(F.sum("weight").alias("size"))
+    held = skew_join(profile_sets, sizes, "set_id")
+    held = held.withColumn("weight", F.when(is_largest, F.col("size")))
+
+    in_others = skew_join(profile_sets.where(~is_largest), contents, "set_id").drop("set_id")
     in_largest = contents.withColumnRenamed("set_id", "largest")
-    beyond = skew_join(in_others, in_largest, ["largest", "element", *by], "left_anti")
+    beyond = skew_join(in_others.distinct(), in_largest, ["element", "largest", *by], "left_anti")
+
     totals = (
-        stack([held, beyond.select("profile", *by, "weight")])
+        stack([held, beyond])
         .groupBy("profile", *by)
         .agg(F.sum("weight").alias("elements"), F.count("set_id").alias("sets"))
     )
     return skew_join(owners, totals, "profile").select("owner", *by, "elements", "sets")
 
 
+def _profile_owners(holdings: DataFrame, contents: DataFrame) -> DataFrame:
+    """Each owner's `largest` set, and a `profile` that owners of the same sets share."""
+    sized = skew_join(holdings, contents.groupBy("set_id").count(), "set_id")
+    return sized.groupBy("owner").agg(
+        _fingerprint("set_id").alias("profile"),
+        F.max_by("set_id", F.struct("count", "set_id")).alias("largest"),
+    )
+
+
 def _merge_alike(contents: DataFrame, by: Sequence[str]) -> DataFrame:
     """Keep one of the elements that lie in exactly the same sets, with their number as `weight`."""
     kept = (
