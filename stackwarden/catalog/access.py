@@ -9,7 +9,7 @@ from stackwarden.catalog.accounts import memberships
 from stackwarden.catalog.metadata import TITLE, field_values, titled
 from stackwarden.catalog.model import LINKS, Catalog
 from stackwarden.codes import ACTION_NAMES, RESOURCE_TYPE_NAMES, ResourceType
-from stackwarden.functions.text import decode
+from stackwarden.functions.logic import decode
 from stackwarden.functions.times import calendar_day
 from stackwarden.operators.frames import stack
 from stackwarden.operators.joins import matching, skew_join, unambiguous

@@ -21,7 +21,8 @@ from stackwarden.catalog.metadata import (
 )
 from stackwarden.catalog.model import Catalog
 from stackwarden.codes import SUPPORT_LEVEL_NAMES, ResourceType
-from stackwarden.functions.text import decode, joined
+from stackwarden.functions.logic import decode
+from stackwarden.functions.text import joined
 from stackwarden.operators.joins import lookup, skew_join
 from stackwarden.sinks.text import CsvFormat
 from stackwarden.workspace import materialize

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stackwarden.catalog.model import LINKS, Catalog
 from stackwarden.codes import RESOURCE_TABLES, ResourceType
-from stackwarden.functions.text import decode
+from stackwarden.functions.logic import decode
 from stackwarden.operators.frames import stack
 from stackwarden.operators.joins import matching
 from stackwarden.sinks.store import Table

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from stackwarden.catalog.model import Catalog
 from stackwarden.codes import ResourceType
-from stackwarden.functions.text import any_of, joined
+from stackwarden.functions.logic import any_of
+from stackwarden.functions.text import joined
 from stackwarden.operators.joins import skew_join
 
 # The fields that reports rely on.

@@ -94,6 +94,7 @@ class Catalog:
     def replacing(self, **tables: DataFrame) -> "Catalog":
         """A catalog that has `tables` in place of this one's."""
         changed = Catalog(lambda name: tables[name] if name in tables else self[name])
+        # A source may have a cheaper way to its fields, which holds while the registries do.
         registries = tables.keys() & {"metadataschemaregistry", "metadatafieldregistry"}
         if all(tables[name] is self[name] for name in registries):
             changed.fields = self.fields
@@ -114,6 +115,8 @@ class Catalog:
 
     def existing(self, kind: ResourceType) -> DataFrame:
         """The ids of the resources of one type that have a row of their own."""
+        if kind not in RESOURCE_TABLES:
+            raise ValueError(f"No table lists resources of type {kind.name}")
         return self[RESOURCE_TABLES[kind]].select(kind.id_column)
 
     @cached_property

@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StructField, StructType
 
-from stackwarden.functions.text import any_of
+from stackwarden.functions.logic import any_of
 
 
 def csv_text(text: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stackwarden.functions.text import any_of
+from stackwarden.functions.logic import any_of
 
 # 2**14 registers take at most 16 KiB and give a standard error of 0.8%.
 _PRECISION = 14

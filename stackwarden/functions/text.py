@@ -4,19 +4,10 @@ In every pattern `.` matches any character, line breaks included. Write `\\z` fo
 text: Java's `$` also matches before a final line break.
 """
 
-import operator
-from collections.abc import Iterable, Mapping
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    """Whether any of the conditions holds."""
-    return reduce(operator.or_, conditions, F.lit(False))
-
-
 def matches(text: Column | str, pattern: str) -> Column:
     """Whether `pattern` is found anywhere in the text."""
     return F.rlike(text, F.lit(f"(?s){pattern}"))
@@ -47,14 +38,6 @@ def whole_number(text: Column) -> Column:
     return F.when(matches(text, r"^[0-9]+\z"), text.try_cast("bigint"))
 
 
-def decode(code: Column | str, meanings: Mapping, default: str | int) -> Column:
-    """What `meanings` holds for the code, or `default` for a null or unlisted one."""
-    if not meanings:
-        return F.lit(default)
-    table = F.create_map(*(F.lit(part) for entry in meanings.items() for part in entry))
-    return F.coalesce(F.try_element_at(table, code), F.lit(default))
-
-
 def joined(values: Column | str, separator: str) -> Column:
     """An array's non-null elements, sorted by code point and joined; '' if there are none."""
     return F.concat_ws(separator, F.sort_array(values))

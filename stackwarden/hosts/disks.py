@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stackwarden.functions.text import decode, matches, split_fields
+from stackwarden.functions.logic import decode
+from stackwarden.functions.text import matches, split_fields
 from stackwarden.functions.times import SECONDS_PER_DAY, epoch_seconds
 from stackwarden.hosts.checks import CHECK, check_label, of_tool
 from stackwarden.operators.frames import with_computed

@@ -9,7 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stackwarden.functions.text import any_of, capture, folded, is_filled, matches
+from stackwarden.functions.logic import any_of
+from stackwarden.functions.text import capture, folded, is_filled, matches
 from stackwarden.functions.times import application_time
 from stackwarden.logs.lines import PLACE
 

@@ -6,7 +6,7 @@ The first three identify a line. A line can be delivered more than once, and its
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stackwarden.functions.text import any_of
+from stackwarden.functions.logic import any_of
 
 # How the names of each server's log files begin.
 APPLICATION_LOG = "app.log"

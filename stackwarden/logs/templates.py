@@ -9,7 +9,7 @@ counts by context only, so shapes are never compared in pairs.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stackwarden.functions.text import any_of
+from stackwarden.functions.logic import any_of
 from stackwarden.functions.times import CONTAINER_TIME, application_time, container_time
 from stackwarden.logs import lines as log_lines
 from stackwarden.logs import servers

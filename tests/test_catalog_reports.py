@@ -10,6 +10,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from stackwarden.catalog.integrity import QUARANTINE
+from stackwarden.catalog.layout import Layout
 from stackwarden.catalog.metadata import attach_lists
 from stackwarden.codes import ResourceType
 from stackwarden.plans import accounts, curation, holdings, metadata
@@ -146,6 +147,27 @@ def test_strict_mode_fails_only_on_an_ambiguity_in_use(spark, tmp_path, report):
         report(spark, write_catalog(tmp_path / "used", **AMBIGUITIES[report]), strict=True)
 
 
+@pytest.mark.parametrize("report", [accounts.group_authorizations, accounts.subscription_report])
+def test_the_legacy_layout_gives_the_same_file(spark, tmp_path, report):
+    data_dir = write_catalog(
+        tmp_path / "legacy",
+        registry_entry=registry()[:1],
+        metadatavalue=values(*(row for row in METADATA if row[0] == 2)),
+        named_resource=[(of, kind, text) for kind, of, _, text in METADATA if kind not in (2, 7)],
+        eperson=[
+            (1, "zoe@x.example", False, None, None, "Zoe", "Ash"),
+            (2, "al@x.example", None, None, None, "Al"),
+        ],
+    )
+    report(spark, data_dir, layout=Layout.LEGACY, out=str(tmp_path / "out"))
+    assert text_of(tmp_path / "out").splitlines() == CSV_FILES[report]
+
+
+def test_an_account_without_a_flag_counts_as_able_to_log_in(spark, data_dir):
+    enabled = accounts.user_cleanup_report(spark, data_dir, only_can_log_in=True)
+    assert rows_of(enabled, "email", "can_log_in") == [("al@x.example", None)]
+
+
 def test_the_least_whole_label_wins_not_the_least_community(spark, tmp_path):
     data_dir = write_catalog(
         tmp_path,

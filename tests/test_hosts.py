@@ -5,9 +5,11 @@ from itertools import permutations
 
 import pytest
 
+from stackwarden.hosts.connections import BASELINES
 from stackwarden.hosts.disks import Thresholds
 from stackwarden.hosts.versions import merge_version_history
 from stackwarden.plans import hosts
+from stackwarden.sinks.store import Store
 from tests.support import frame, rows_of, text_of, write_tables
 
 NOON = datetime(2025, 1, 5, 12)
@@ -86,6 +88,15 @@ def test_a_steady_trend_is_extrapolated(spark, tmp_path):
     assert flat == (0, 9, None) and rising == pytest.approx((2, 60, 20))
 
 
+def test_later_readings_are_scored_against_the_stored_baseline(spark, tmp_path):
+    totals = {-6: 2, -5: 4, -4: 4, -3: 7, -2: 9, -1: 30, 1: 18, 2: 19}
+    checks = [check(n, "netstat", "java 10.2.3.4\n" * totals[n], ts=day(n)) for n in totals]
+    data_dir, out = write_tables(tmp_path, host_check=checks), str(tmp_path / "out")
+    anomalies = hosts.connection_baseline_anomalies(spark, data_dir, out=out)
+    assert rows_of(Store(spark, out, [BASELINES]).current().read(BASELINES)) == [("web", 5.5, 2.5)]
+    assert rows_of(anomalies, "total", "score") == [(19, 5.4)]
+
+
 @pytest.mark.parametrize("batches", list(permutations([(0, 1, 3), (1, 2)])))
 def test_a_late_sighting_splits_a_stored_period(spark, tmp_path, batches):
     pages = [
