@@ -56,7 +56,9 @@ def is_activity(kinds: Sequence[str] = KINDS) -> Column:
 
 def acting_user() -> Column:
     """The user on whose behalf an application log line was written, or null."""
-    return capture("line", _KINDS["login"].user)
+    # Past the last session id, every ' @ ' would send the pattern to the end of the line in vain.
+    rest = F.substring_index("line", ":session_id=", -1)
+    return capture(F.left("line", F.length("line") - F.length(rest)), _KINDS["login"].user)
 
 
 def activity_events(lines: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
@@ -88,8 +90,6 @@ def account_events(lines: DataFrame, kinds: Sequence[str]) -> DataFrame:
 
 
 def _finding(kind: str) -> Column:
-    return F.struct(
-        application_time("line").alias("ts"),
-        F.lit(kind).alias("event"),
-        capture("line", _KINDS[kind].user).alias("username"),
-    )
+    user = acting_user() if kind == "login" else capture("line", _KINDS[kind].user)
+    ts = application_time("line")
+    return F.struct(ts.alias("ts"), F.lit(kind).alias("event"), user.alias("username"))

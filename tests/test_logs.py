@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 
 from stackwarden.functions.times import application_time, container_time
+from stackwarden.logs.activity import activity_events
 from stackwarden.logs.templates import discover_templates
 from stackwarden.plans import activity, files, servers
 from tests.support import frame, links, rows_of, text_of, write_tables
@@ -95,6 +96,13 @@ def test_the_monthly_report_goes_by_file_name_and_keeps_log_order(spark, tmp_pat
     ]
 
 
+def test_the_last_usable_user_wins_however_long_the_line(spark):
+    login, tail = f"{START}PasswordServlet:login:", " @ word" * 100_000
+    lines = [f"{login} @ a @ b:session_id=1:session_id=2{tail}", login + tail]
+    events = activity_events(frame(spark, "log_line", numbered("app.log", lines)))
+    assert rows_of(events, "line_no", "username") == [(1, "b:session_id=1"), (2, None)]
+
+
 def test_an_unknown_kind_of_activity_is_refused(spark, history_dir):
     with pytest.raises(ValueError, match="logout"):
         activity.monthly_activity_report(spark, history_dir, kinds=["login", "logout"])
