@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stackwarden.operators.frames import stack
-from stackwarden.operators.joins import skew_join
-from stackwarden.workspace import materialize
+from stackwarden.operators.joins import skew_join, with_group_totals
+from stackwarden.workspace import materialize, scratch_scope
 
 
 def shared_key_edges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -31,6 +31,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     chain, and drops the clusters that are complete (Bögeholz, Brand and Todor, "In-database
     connected component analysis", 2020). No task ever holds a node's whole neighborhood.
     """
+    with scratch_scope(edges.sparkSession) as keep:
+        members = keep(_final_leaders(edges))
+    return with_group_totals(
+        members, "leader", "node", cluster_id=(F.min, "node"), cluster_size=(F.sum, F.lit(1))
+    ).drop("leader")
+
+
+def _final_leaders(edges: DataFrame) -> DataFrame:
+    """`node, leader`, where the leader is the one node into which its cluster ends up merged."""
     remaining = materialize(_both_ways(edges))
     merges: list[DataFrame] = []
     while True:
@@ -46,11 +55,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         members = skew_join(earlier, later, "leader", "left").select(
             "node", F.coalesce("final", "leader").alias("leader")
         )
-    members = materialize(members)
-    clusters = members.groupBy("leader").agg(
-        F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size")
-    )
-    return skew_join(members, clusters, "leader").drop("leader")
+    return members
 
 
 def follow_successors(links: DataFrame) -> DataFrame:

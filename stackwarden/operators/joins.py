@@ -1,12 +1,14 @@
 """Joins for tables in which one key may hold a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stackwarden.operators.frames import stack
 
+_SALT = "_salt"
+
 
 def skew_join(
     rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -19,14 +21,60 @@ def skew_join(
     the key but is a different expression to the planner, gives the join shuffles of its own.
     A side that Spark measures as small is still broadcast.
     """
-    keys = {key: f"_other_{key}" for key in ([on] if isinstance(on, str) else on)}
+    keys = {key: f"_other_{key}" for key in _names(on)}
     equal = [F.least(ours, ours) == F.least(theirs, theirs) for ours, theirs in keys.items()]
     return rows.join(other.withColumnsRenamed(keys), equal, how).drop(*keys.values())
 
 
+def salted_join(
+    rows: DataFrame,
+    other: DataFrame,
+    on: str | Sequence[str],
+    spread_by: str | Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """An inner, left, semi or anti equi-join that splits every key of `rows`, in any session.
+
+    The rows of a key are dealt over the shuffle partitions by their columns `spread_by`, and the
+    key's few rows in `other` are copied to just the salts that it uses. `rows` is read twice.
+    """
+    keys = _names(on)
+    salted = _with_salt(rows, spread_by)
+    copies = salted.select(*keys, _SALT).distinct().join(other, keys)
+    return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
+
+
+def with_group_totals(
+    rows: DataFrame,
+    by: str | Sequence[str],
+    spread_by: str | Sequence[str],
+    **totals: tuple[Callable[[Column | str], Column], Column | str],
+) -> DataFrame:
+    """Add totals of each row's group, as a window would, without a group ever meeting in one task.
+
+    A total is `name=(function, column)`, where the function can be applied to its own results, as
+    `sum`, `min` and `max` can. Rows with a null in `by` are left out. `rows` is read twice.
+    """
+    keys = _names(by)
+    salted = _with_salt(rows, spread_by)
+    partial = salted.groupBy(*keys, _SALT).agg(
+        *(function(column).alias(name) for name, (function, column) in totals.items())
+    )
+    group = Window.partitionBy(*keys)
+    whole = partial.withColumns(
+        {name: function(name).over(group) for name, (function, _) in totals.items()}
+    )
+    return salted.join(whole, [*keys, _SALT]).drop(_SALT)
+
+
+def salt_count(rows: DataFrame) -> int:
+    """Into how many parts a hot key is split: as many as the session has shuffle partitions."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def matching(rows: DataFrame, other: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `other`, however often it occurs on either side."""
-    keys = [on] if isinstance(on, str) else on
+    keys = _names(on)
     return skew_join(rows, other.select(*keys).distinct(), keys, "left_semi")
 
 
@@ -62,3 +110,12 @@ def unambiguous(value: str, candidates: Column, key: str) -> Column:
     """The column `value`, or an error that names the key if it was chosen among several rows."""
     message = F.format_string(f"Ambiguous lookup of {value}: %s rows for {key} %s", candidates, key)
     return F.when(candidates > 1, F.raise_error(message)).otherwise(F.col(value))
+
+
+def _with_salt(rows: DataFrame, spread_by: str | Sequence[str]) -> DataFrame:
+    salt = F.pmod(F.xxhash64(*_names(spread_by)), F.lit(salt_count(rows)))
+    return rows.withColumn(_SALT, salt)
+
+
+def _names(columns: str | Sequence[str]) -> list[str]:
+    return [columns] if isinstance(columns, str) else list(columns)

@@ -7,7 +7,7 @@ never loses them.
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -49,30 +49,54 @@ def output_folder(spark: SparkSession, out: str | None) -> str:
     return folder
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch table and return a scan of it.
 
-    This cuts the lineage and gives the planner true sizes. The table lasts until the enclosing
-    `scratch_scope` ends, or else until the application does.
+    This cuts the lineage, frees the shuffle files behind it and gives the planner true sizes. The
+    table lasts until the enclosing `scratch_scope` ends, or else until the application does.
     """
-    spark = rows.sparkSession
-    scope = _scratch_folder.get()
-    folder = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "scratch")
-    rows.write.parquet(folder)
-    if not scope:
-        file_system, location = hadoop_path(spark, folder)
-        file_system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _store(rows, _scratch_folder.get())
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Release what is materialized inside the block, so that a long stream does not pile it up."""
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release what is materialized inside the block, so that a long job does not pile it up.
+
+    Yields a form of `materialize` for the block's result, which outlasts the block.
+    """
+    enclosing = _scratch_folder.get()
     folder = new_folder(spark, "scratch")
     token = _scratch_folder.set(folder)
     try:
-        yield
+        yield lambda result: _store(result, enclosing)
     finally:
         _scratch_folder.reset(token)
         file_system, location = hadoop_path(spark, folder)
         file_system.delete(location, True)
+
+
+def _store(rows: DataFrame, scope: str | None) -> DataFrame:
+    spark = rows.sparkSession
+    folder = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "scratch")
+    with settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}):
+        rows.write.parquet(folder)
+    if not scope:
+        file_system, location = hadoop_path(spark, folder)
+        file_system.deleteOnExit(location)
+    return spark.read.schema(rows.schema).parquet(folder)

@@ -14,12 +14,12 @@ from stackwarden.plans.common import open_catalog
 from stackwarden.schemas import SchemaError
 from stackwarden.sources.log_files import read_log_files
 from stackwarden.sources.snapshot import REJECTED, snapshot_store, write_snapshot
+from stackwarden.workspace import settings
 from tests.support import (
     arrow_table,
     assert_matches_sql,
     rows_of,
     sample_dir,
-    settings,
     text_of,
     write_tables,
 )

@@ -11,7 +11,8 @@ from stackwarden.operators.joins import lookup
 from stackwarden.operators.ordered import number_rows
 from stackwarden.plans import activity, holdings, hosts, metadata, servers
 from stackwarden.sinks.store import Store, Table
-from tests.support import frame, sample_dir, settings
+from stackwarden.workspace import settings
+from tests.support import frame, sample_dir
 
 
 def executed_plan(rows) -> str:
