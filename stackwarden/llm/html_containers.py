@@ -33,9 +33,10 @@ _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _SERIAL_NUMBER = re.compile(r"(?<=[-_])\d+|\d{3,}")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
-_WRAPPER_DISCOUNT = 0.7
+# A mere wrapper beats its largest child only if the other children hold nearly as much again.
+_WRAPPER_DISCOUNT = 0.55
 _DECLARED_BONUS = 2.5
-_HEADLINE_BONUS = 1.8
+_HEADLINE_BONUS = 2.4
 _NAME_BONUS = 1.25
 _SHORTEST_WRAPPED_ARTICLE = 200
 _LONGEST_PATH = 200

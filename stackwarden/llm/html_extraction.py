@@ -84,7 +84,7 @@ def _extract(rows: pa.RecordBatch) -> list:
     texts, paths, by_consensus = [], [], []
     for page, winners in zip(map(Page, python_values(rows["html"])), rows["paths"].to_pylist()):
         agreed = _agreed_containers(page, winners or [])
-        chosen = agreed or [page.best()]
+        chosen = agreed or page.at(page.best().path)
         texts.append(page.text(chosen))
         paths.append(chosen[0].path)
         by_consensus.append(bool(agreed))
