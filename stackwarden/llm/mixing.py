@@ -28,7 +28,6 @@ KEYWORD_TOPICS = 8
 _SHORTEST_KEYWORD = 6
 _SWEEPS = 1_000
 _TOLERANCE = 1e-9
-_LARGEST_FACTOR = 1e30
 
 
 @dataclass(frozen=True)
@@ -87,23 +86,23 @@ def sample_mixture(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
 def rake(
     codes: Sequence[np.ndarray], tokens: np.ndarray, goals: Sequence[np.ndarray]
 ) -> list[np.ndarray]:
-    """Factors for each dimension's values, with which the cells' expected tokens meet the goals.
+    """Logarithms of factors for each dimension's values, with which the cells meet the goals.
 
     Cell `i` holds `tokens[i]` and has the value `codes[d][i]` in dimension `d`. It is kept with the
-    product of its factors, or whole if that exceeds 1. The first dimension is adjusted last.
+    product of its factors, or whole if that exceeds 1. The first dimension is adjusted last. Goals
+    that contradict each other drive the factors apart without end, which logarithms can bear.
     """
-    factors = [np.ones(len(goal)) for goal in goals]
+    logs = [np.zeros(len(goal)) for goal in goals]
     for _ in range(_SWEEPS):
         worst_miss = 0.0
-        for code, goal, factor in reversed(list(zip(codes, goals, factors))):
-            rates = np.minimum(math.prod(f[c] for f, c in zip(factors, codes)), 1)
+        for code, goal, log in reversed(list(zip(codes, goals, logs))):
+            rates = np.exp(np.minimum(sum(own[cells] for own, cells in zip(logs, codes)), 0))
             reached = np.bincount(code, tokens * rates, minlength=len(goal))
-            factor *= np.divide(goal, reached, out=np.ones(len(goal)), where=reached > 0)
-            np.minimum(factor, _LARGEST_FACTOR, out=factor)
+            log += np.log(np.divide(goal, reached, out=np.ones(len(goal)), where=reached > 0))
             worst_miss = max(worst_miss, np.abs(reached - goal).max())
         if worst_miss <= _TOLERANCE * tokens.sum():
             break
-    return factors
+    return logs
 
 
 def _strata(docs: DataFrame, mixture: Mixture, carried: Column) -> DataFrame:
@@ -138,11 +137,11 @@ def _calibrate(strata: DataFrame, mixture: Mixture) -> Column:
         _share_out(mixture.budget * tokens.sum(), weight, np.bincount(code, usable, len(weight)))
         for weight, code in zip(weights, cell_codes)
     ]
-    factors = [
-        F.get(F.lit((factor * (weight > 0)).tolist()), code)
-        for factor, weight, code in zip(rake(cell_codes, usable, goals), weights, codes)
+    logs = [
+        F.get(F.lit(np.where(weight > 0, log, -np.inf).tolist()), code)
+        for log, weight, code in zip(rake(cell_codes, usable, goals), weights, codes)
     ]
-    return F.least(math.prod(factors), F.lit(1.0))
+    return F.exp(F.least(sum(logs), F.lit(0.0)))
 
 
 def _flattened(strata: DataFrame, dimension: str, mixture: Mixture) -> Weights:
