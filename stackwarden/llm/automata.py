@@ -10,6 +10,7 @@ import math
 import string
 from collections.abc import Iterable
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 import numpy as np
 
@@ -86,6 +87,12 @@ def infer_automaton(examples: Iterable[str], significance: float = 0.01) -> Auto
     return _smoothed(kept)
 
 
+def looks_random(word: str) -> bool:
+    """Whether digits and the two cases alternate more often than they do in names and words."""
+    kinds = [_KIND_OF[_CODES[character]] for character in word if character.isalnum()]
+    return 4 * sum(one != other for one, other in pairwise(kinds)) >= len(word)
+
+
 def _prefix_tree(examples: Iterable[str]) -> _State:
     root = _State()
     for example in examples:
