@@ -165,12 +165,14 @@ def _search(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
     """Links `(node, neighbor)` between the labels of each tile."""
 
     def search_tile(tile: pa.Table) -> pa.Table:
+        # Which links span a group depends on the order, and a repeated task must give the same.
+        tile = tile.sort_by("node")
         sets = shingle_sets(tile["text"].combine_chunks(), similarity.width)
         links = spanning_links(sets, tile["label"].to_numpy(), similarity.percent)
         ends = np.array(list(links), np.int64).reshape(-1, 2)
         return pa.table({"node": ends[:, 0], "neighbor": ends[:, 1]})
 
-    filled = skew_join(tiles, texts, "node").drop("node")
+    filled = skew_join(tiles, texts, "node")
     return filled.groupBy("hub", "tile").applyInArrow(search_tile, "node bigint, neighbor bigint")
 
 
