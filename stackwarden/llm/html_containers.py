@@ -28,7 +28,7 @@ _FURNITURE_WORDS = frozenset(
 _ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
 
 # Class names such as has-sidebar and tag-social describe the content rather than the element.
-_DESCRIPTIVE_PREFIXES = ("has-", "is-", "no-", "with-", "tag-", "category-")
+_DESCRIPTIVE = re.compile(r"^(?:is|tag|category|layout)[-_]|(?:^|[-_])(?:has|no|with)[-_]")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _SERIAL_NUMBER = re.compile(r"(?<=[-_])\d+|\d{3,}")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
@@ -54,6 +54,7 @@ class _Content:
     has_paragraph: bool = False
     has_headline: bool = False
     holds_headline: bool = False
+    holds_article: bool = False
     holds_main: bool = False
 
 
@@ -124,7 +125,8 @@ class Page:
                 scores[element] = prose * _bonus(element, content)
                 content.direct, content.nested = 0, prose
                 content.has_paragraph = content.has_headline = False
-                content.holds_main |= element.tag == "main"
+                content.holds_article |= element.tag == "article" and content.holds_headline
+                content.holds_main |= "main" in (element.tag, element.attributes.get("role"))
             if element.parent:
                 _add(content, contents[element.parent])
         return scores
@@ -156,6 +158,7 @@ def _add(content: _Content, total: _Content) -> None:
     total.has_paragraph |= content.has_paragraph
     total.has_headline |= content.has_headline
     total.holds_headline |= content.holds_headline
+    total.holds_article |= content.holds_article
     total.holds_main |= content.holds_main
 
 
@@ -176,7 +179,10 @@ def _is_furniture(element: Element, content: _Content, page_characters: int) ->
         return True
     # Some sites wrap the whole page in a form, or in an element named after its sidebar.
     most_of_page = content.characters > max(page_characters / 2, _SHORTEST_WRAPPED_ARTICLE)
-    if content.holds_headline and most_of_page:
+    if content.holds_article or (content.holds_headline and most_of_page):
+        return False
+    # A table's header and a comment in a program listing belong to the article.
+    if tag in ("thead", "tr", "th") or element.block.tag == "pre":
         return False
     return tag == "form" or not _FURNITURE_WORDS.isdisjoint(_name_words(element))
 
@@ -197,7 +203,7 @@ def _name_words(element: Element) -> list[str]:
     names = element.attributes.get("class", "").split()
     if not element.tag[1:].isdigit():
         names.append(element.attributes.get("id", ""))
-    telling = " ".join(name for name in names if not name.startswith(_DESCRIPTIVE_PREFIXES))
+    telling = " ".join(name for name in names if not _DESCRIPTIVE.search(name))
     return [word.lower() for word in _WORD.findall(telling)]
 
 
