@@ -24,6 +24,7 @@ _SHARED_HELP = {
     "every": "keep running and look for new files at this interval, such as '1 minute'",
     "layout": "the catalog's table layout",
     "log_files": "raw log files, globs or folders to search instead of the log_line table",
+    "log_names": "how the names of each kind of log begin",
     "out": "the folder for the job's files and tables",
     "strict": "fail on a lookup with several rows instead of taking the least",
     "url_prefix": "what turns a handle into an address",
@@ -37,27 +38,28 @@ def all_jobs() -> dict[str, Job]:
     return dict(sorted(JOBS.items()))
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """A parser whose subcommands, options and help all come from the jobs' own signatures."""
     parser = argparse.ArgumentParser(
         prog="stackwarden", description="Analytics for digital repositories on Spark."
     )
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job.run)
         summary = description.splitlines()[0]
         _add_arguments(commands.add_parser(name, help=summary, description=description), job)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run a job, and save the rows that it returns or show the first few."""
-    options = vars(build_parser().parse_args(argv))
+    jobs = jobs or all_jobs()
+    options = vars(build_parser(jobs).parse_args(argv))
     name, save = options.pop("job"), options.pop("save")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("stackwarden").setLevel(logging.INFO)
 
-    rows = JOBS[name].run(build_session(f"stackwarden {name}"), **options)
+    rows = jobs[name].run(build_session(f"stackwarden {name}"), **options)
     if save:
         rows.write.parquet(save)
     else:

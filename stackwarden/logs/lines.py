@@ -3,16 +3,30 @@
 The first three identify a line. A line can be delivered more than once, and its copies are equal.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from types import MappingProxyType
+
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stackwarden.functions.logic import any_of
 
-# How the names of each server's log files begin.
-APPLICATION_LOG = "app.log"
-HANDLE_LOG = "handle-plugin.log"
-CONTAINER_LOG = "catalina.out"
-RENDERER_LOG = "cocoon.log"
+LogNames = Mapping[str, str]
+
+APPLICATION_LOG = "application"
+HANDLE_LOG = "handle"
+CONTAINER_LOG = "container"
+RENDERER_LOG = "renderer"
+
+# How the names of each kind of log begin, unless a site says otherwise.
+LOG_NAMES: LogNames = MappingProxyType(
+    {
+        APPLICATION_LOG: "app.log",
+        HANDLE_LOG: "handle-plugin.log",
+        CONTAINER_LOG: "catalina.out",
+        RENDERER_LOG: "cocoon.log",
+    }
+)
 
 PLACE = ("host", "file_name", "line_no")
 
@@ -20,6 +34,20 @@ PLACE = ("host", "file_name", "line_no")
 LOG_ORDER = ("file_name", "host", "line_no")
 
 
-def from_files(lines: DataFrame, *prefixes: str) -> DataFrame:
-    """The lines of files whose name begins with one of the prefixes."""
-    return lines.where(any_of(F.col("file_name").startswith(prefix) for prefix in prefixes))
+def site_names(names: LogNames) -> LogNames:
+    """The usual names, with those that the site has changed. An unknown kind is a `ValueError`."""
+    if unknown := sorted(names.keys() - LOG_NAMES.keys()):
+        raise ValueError(f"Expected kinds of log among {list(LOG_NAMES)}, got {unknown}")
+    return {**LOG_NAMES, **names}
+
+
+def is_from(names: LogNames, *kinds: str) -> Column:
+    """Whether a line's file is a log of one of the kinds."""
+    return any_of(F.col("file_name").startswith(site_names(names)[kind]) for kind in kinds)
+
+
+def log_kind(names: LogNames) -> Column:
+    """The kind whose name is the longest start of a line's file name, or 'other'."""
+    longest_first = sorted(LOG_NAMES, key=lambda kind: -len(site_names(names)[kind]))
+    fitting = (F.when(is_from(names, kind), kind) for kind in longest_first)
+    return F.coalesce(*fitting, F.lit("other"))

@@ -7,4 +7,5 @@ A job is a function `(spark, data_dir, **options) -> DataFrame`. Options that ma
 - `layout`: whether the catalog is in the current or the legacy table layout.
 - `strict`: fail on a lookup with several rows instead of taking the least value.
 - `log_files`: raw log files to search instead of the `log_line` table.
+- `log_names`: how the names of each kind of log begin, where the site differs from the usual.
 """

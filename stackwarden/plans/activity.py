@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stackwarden.logs import activity, security, usage
-from stackwarden.logs.lines import APPLICATION_LOG, LOG_ORDER
+from stackwarden.logs.lines import APPLICATION_LOG, LOG_NAMES, LOG_ORDER, LogNames, site_names
 from stackwarden.plans import site
 from stackwarden.plans.common import LogFiles, job, open_catalog, open_logs
 from stackwarden.sinks.store import Store
@@ -23,10 +23,14 @@ def monthly_activity_report(
     kinds: Sequence[str] = activity.KINDS,
     as_of: datetime = site.AS_OF,
     log_files: LogFiles = (),
+    log_names: LogNames = LOG_NAMES,
     out: str | None = None,
 ) -> DataFrame:
     """Write this month's activity as 'time kind user' lines, in log order and a folder per kind."""
-    lines = open_logs(spark, data_dir, log_files, [f"{APPLICATION_LOG}.{as_of:%Y-%m}"])
+    lines = open_logs(spark, data_dir, log_files, log_names)
+    if not log_files:
+        this_month = f"{site_names(log_names)[APPLICATION_LOG]}.{as_of:%Y-%m}"
+        lines = lines.where(F.col("file_name").startswith(this_month))
     report = materialize(activity.activity_report(lines, kinds))
     folder = output_folder(spark, out)
     for kind in dict.fromkeys(kinds):
@@ -36,33 +40,39 @@ def monthly_activity_report(
 
 
 @job()
-def login_events(spark: SparkSession, data_dir: str, *, log_files: LogFiles = ()) -> DataFrame:
+def login_events(
+    spark: SparkSession, data_dir: str, *, log_files: LogFiles = (), log_names: LogNames = LOG_NAMES
+) -> DataFrame:
     """Extract successful logins with their time and user."""
-    return activity.activity_events(open_logs(spark, data_dir, log_files), ["login"])
+    lines = open_logs(spark, data_dir, log_files, log_names)
+    return activity.activity_events(lines, ["login"])
 
 
 @job()
 def failed_login_events(
-    spark: SparkSession, data_dir: str, *, log_files: LogFiles = ()
+    spark: SparkSession, data_dir: str, *, log_files: LogFiles = (), log_names: LogNames = LOG_NAMES
 ) -> DataFrame:
     """Extract failed logins with their time and the email that was tried."""
-    return activity.activity_events(open_logs(spark, data_dir, log_files), ["failed_login"])
+    lines = open_logs(spark, data_dir, log_files, log_names)
+    return activity.activity_events(lines, ["failed_login"])
 
 
 @job()
 def autoregister_events(
-    spark: SparkSession, data_dir: str, *, log_files: LogFiles = ()
+    spark: SparkSession, data_dir: str, *, log_files: LogFiles = (), log_names: LogNames = LOG_NAMES
 ) -> DataFrame:
     """Extract automatic account registrations with their time and campus login."""
-    return activity.activity_events(open_logs(spark, data_dir, log_files), ["autoregister"])
+    lines = open_logs(spark, data_dir, log_files, log_names)
+    return activity.activity_events(lines, ["autoregister"])
 
 
 @job()
 def sword_login_events(
-    spark: SparkSession, data_dir: str, *, log_files: LogFiles = ()
+    spark: SparkSession, data_dir: str, *, log_files: LogFiles = (), log_names: LogNames = LOG_NAMES
 ) -> DataFrame:
     """Extract logins through the deposit interface with their time and user."""
-    return activity.activity_events(open_logs(spark, data_dir, log_files), ["sword_login"])
+    lines = open_logs(spark, data_dir, log_files, log_names)
+    return activity.activity_events(lines, ["sword_login"])
 
 
 @job()
@@ -73,9 +83,11 @@ def failed_login_bursts(
     gap_seconds: int = 600,
     min_failures: int = 5,
     log_files: LogFiles = (),
+    log_names: LogNames = LOG_NAMES,
 ) -> DataFrame:
     """Find bursts of failed logins against one account, and say whether that account exists."""
-    lines, catalog = open_logs(spark, data_dir, log_files), open_catalog(spark, data_dir)
+    lines = open_logs(spark, data_dir, log_files, log_names)
+    catalog = open_catalog(spark, data_dir)
     return security.failed_login_bursts(lines, catalog, gap_seconds, min_failures)
 
 
@@ -87,29 +99,42 @@ def logins_after_failures(
     within_seconds: int = 900,
     min_failures: int = 3,
     log_files: LogFiles = (),
+    log_names: LogNames = LOG_NAMES,
 ) -> DataFrame:
     """Flag logins that closely follow repeated failures, as a guessed password would."""
-    lines = open_logs(spark, data_dir, log_files)
+    lines = open_logs(spark, data_dir, log_files, log_names)
     return security.logins_after_failures(lines, within_seconds, min_failures)
 
 
 @job()
 def frequent_failure_sources_approx(
-    spark: SparkSession, data_dir: str, *, share: float = 0.01, log_files: LogFiles = ()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    share: float = 0.01,
+    log_files: LogFiles = (),
+    log_names: LogNames = LOG_NAMES,
 ) -> DataFrame:
     """Find the network addresses behind a large `share` of all failed logins."""
-    return security.frequent_failure_sources(open_logs(spark, data_dir, log_files), share)
+    lines = open_logs(spark, data_dir, log_files, log_names)
+    return security.frequent_failure_sources(lines, share)
 
 
 @job()
 def active_users_approx(
-    spark: SparkSession, data_dir: str, *, log_files: LogFiles = (), out: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    log_files: LogFiles = (),
+    log_names: LogNames = LOG_NAMES,
+    out: str | None = None,
 ) -> DataFrame:
     """Estimate the distinct users per day, per month and overall from stored daily sketches.
 
     The sketches in `out` accumulate, so later runs need only the new logs.
     """
     store = Store(spark, output_folder(spark, out), [usage.DAILY_USERS])
+    lines = open_logs(spark, data_dir, log_files, log_names)
     with store.update(replace=True) as update:
-        daily_users = usage.merge_daily_users(update, open_logs(spark, data_dir, log_files))
+        daily_users = usage.merge_daily_users(update, lines)
     return usage.active_users(daily_users)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stackwarden.catalog.layout import Layout, upgrade_layout
 from stackwarden.catalog.model import Catalog
-from stackwarden.logs.lines import APPLICATION_LOG, from_files
+from stackwarden.logs.lines import APPLICATION_LOG, LogNames, is_from
 from stackwarden.sinks.store import Store, Table
 from stackwarden.sinks.text import CsvFormat, write_csv
 from stackwarden.sources.export import ExportedCatalog
@@ -50,12 +50,14 @@ def open_logs(
     spark: SparkSession,
     data_dir: str,
     log_files: LogFiles,
-    prefixes: Sequence[str] = (APPLICATION_LOG,),
+    log_names: LogNames,
+    kinds: Sequence[str] | None = (APPLICATION_LOG,),
 ) -> DataFrame:
-    """All lines of `log_files` or, without any, the table's lines from files with the prefixes."""
+    """All lines of `log_files` or, without any, the table's lines of those kinds, or of all."""
     if log_files:
         return read_log_files(spark, log_files)
-    return from_files(read_table(spark, data_dir, "log_line"), *prefixes)
+    lines = read_table(spark, data_dir, "log_line")
+    return lines.where(is_from(log_names, *kinds)) if kinds else lines
 
 
 def publish_csv(report: DataFrame, out: str | None, csv_format: CsvFormat) -> DataFrame:

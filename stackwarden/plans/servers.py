@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stackwarden.logs import servers, templates
-from stackwarden.logs.lines import CONTAINER_LOG, HANDLE_LOG, LOG_ORDER, RENDERER_LOG
+from stackwarden.logs.lines import (
+    CONTAINER_LOG,
+    HANDLE_LOG,
+    LOG_NAMES,
+    LOG_ORDER,
+    RENDERER_LOG,
+    LogNames,
+)
 from stackwarden.plans.common import LogFiles, job, open_logs
 from stackwarden.sinks.text import write_lines
 from stackwarden.workspace import materialize, output_folder
@@ -11,10 +18,15 @@ from stackwarden.workspace import materialize, output_folder
 
 @job()
 def handle_startups(
-    spark: SparkSession, data_dir: str, *, log_files: LogFiles = (), out: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    log_files: LogFiles = (),
+    log_names: LogNames = LOG_NAMES,
+    out: str | None = None,
 ) -> DataFrame:
     """Write the handle server's startup lines, which name the configuration loaded, in order."""
-    lines = open_logs(spark, data_dir, log_files, [HANDLE_LOG])
+    lines = open_logs(spark, data_dir, log_files, log_names, [HANDLE_LOG])
     startups = materialize(lines.where(servers.is_handle_startup()))
     write_lines(startups, output_folder(spark, out), "line", order_by=["line"])
     return startups
@@ -22,37 +34,45 @@ def handle_startups(
 
 @job()
 def tomcat_startups(
-    spark: SparkSession, data_dir: str, *, log_files: LogFiles = (), out: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    log_files: LogFiles = (),
+    log_names: LogNames = LOG_NAMES,
+    out: str | None = None,
 ) -> DataFrame:
     """Write the web container's startup lines from its current and packed logs, in log order."""
-    lines = open_logs(spark, data_dir, log_files, [CONTAINER_LOG])
+    lines = open_logs(spark, data_dir, log_files, log_names, [CONTAINER_LOG])
     startups = materialize(lines.where(servers.is_container_startup()))
     write_lines(startups, output_folder(spark, out), "line", LOG_ORDER)
     return startups
 
 
 @job()
-def permission_errors(spark: SparkSession, data_dir: str, *, log_files: LogFiles = ()) -> DataFrame:
+def permission_errors(
+    spark: SparkSession, data_dir: str, *, log_files: LogFiles = (), log_names: LogNames = LOG_NAMES
+) -> DataFrame:
     """Find permission problems in the logs of the web container and the page renderer."""
-    lines = open_logs(spark, data_dir, log_files, [CONTAINER_LOG, RENDERER_LOG])
+    lines = open_logs(spark, data_dir, log_files, log_names, [CONTAINER_LOG, RENDERER_LOG])
     return lines.where(servers.mentions_permission())
 
 
 @job()
 def permission_errors_by_startup(
-    spark: SparkSession, data_dir: str, *, log_files: LogFiles = ()
+    spark: SparkSession, data_dir: str, *, log_files: LogFiles = (), log_names: LogNames = LOG_NAMES
 ) -> DataFrame:
     """Count the permission errors after each container startup, to find one by the wrong user."""
-    lines = open_logs(spark, data_dir, log_files, [CONTAINER_LOG])
+    lines = open_logs(spark, data_dir, log_files, log_names, [CONTAINER_LOG])
     return servers.permission_errors_by_startup(lines)
 
 
 @job()
 def handle_config_changes(
-    spark: SparkSession, data_dir: str, *, log_files: LogFiles = ()
+    spark: SparkSession, data_dir: str, *, log_files: LogFiles = (), log_names: LogNames = LOG_NAMES
 ) -> DataFrame:
     """Show when a host's handle server started with another configuration than the time before."""
-    return servers.handle_config_changes(open_logs(spark, data_dir, log_files, [HANDLE_LOG]))
+    lines = open_logs(spark, data_dir, log_files, log_names, [HANDLE_LOG])
+    return servers.handle_config_changes(lines)
 
 
 @job()
@@ -64,7 +84,8 @@ def log_template_discovery(
     rare_share: float = 0.001,
     new_days: int = 7,
     log_files: LogFiles = (),
+    log_names: LogNames = LOG_NAMES,
 ) -> DataFrame:
     """Learn the message templates of all logs, and flag rare or new ones that no search covers."""
-    lines = open_logs(spark, data_dir, log_files, prefixes=[""])
-    return templates.discover_templates(lines, min_variants, rare_share, new_days)
+    lines = open_logs(spark, data_dir, log_files, log_names, kinds=None)
+    return templates.discover_templates(lines, min_variants, rare_share, new_days, log_names)

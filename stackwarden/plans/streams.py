@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from stackwarden.hosts.connections import Sockets
 from stackwarden.hosts.disks import Thresholds
 from stackwarden.logs.activity import KINDS
-from stackwarden.logs.lines import APPLICATION_LOG, from_files
+from stackwarden.logs.lines import APPLICATION_LOG, LOG_NAMES, LogNames, is_from
 from stackwarden.plans import site
 from stackwarden.plans.common import job, open_catalog
-from stackwarden.sources.log_files import stream_log_paths
-from stackwarden.sources.tables import read_table, stream_table
+from stackwarden.sources.log_files import stream_log_listings
+from stackwarden.sources.tables import stream_table
 from stackwarden.streaming import activity, hosts, ingest, lineage
 from stackwarden.workspace import output_folder
 
@@ -27,16 +27,18 @@ def log_ingest_stream(
     log_dir: str,
     *,
     pattern: str = "*",
+    log_names: LogNames = LOG_NAMES,
     every: str | None = None,
     out: str | None = None,
 ) -> DataFrame:
-    """Add arriving rotated logs to the `log_line` table of the data folder `out`.
+    """Add arriving rotated logs to the `log_line` table of the data folder `out`, exactly once.
 
-    A file is read once, so move it in whole and let `pattern` leave out logs still being written.
+    `log_dir` has a folder for each host. A file is read once, so move it in whole and let `pattern`
+    leave out logs still being written. Returns the table, with each line's number as `seq`.
     """
-    data_dir = output_folder(spark, out)
-    ingest.append_log_files(stream_log_paths(spark, log_dir, pattern), data_dir, every)
-    return read_table(spark, data_dir, "log_line")
+    listings = stream_log_listings(spark, log_dir, pattern)
+    lines = ingest.ingest_log_files(listings, output_folder(spark, out), log_names, every)
+    return lines.select("host", "file_name", lines["line_no"].alias("seq"), "log_kind", "line")
 
 
 @job(required=["out"])
@@ -45,11 +47,12 @@ def user_activity_stream(
     data_dir: str,
     *,
     kinds: Sequence[str] = KINDS,
+    log_names: LogNames = LOG_NAMES,
     every: str | None = None,
     out: str | None = None,
 ) -> DataFrame:
     """Extract logins, failed logins, registrations and deposit logins as log files arrive."""
-    lines = _application_lines(spark, data_dir)
+    lines = _application_lines(spark, data_dir, log_names)
     return activity.append_activity(lines, kinds, output_folder(spark, out), every)
 
 
@@ -59,20 +62,28 @@ def failed_login_alert_stream(
     data_dir: str,
     *,
     min_failures: int = 5,
+    log_names: LogNames = LOG_NAMES,
     every: str | None = None,
     out: str | None = None,
 ) -> DataFrame:
     """Raise an alert whenever an account collects too many failed logins in ten minutes."""
-    alerts = activity.failed_login_alerts(_application_lines(spark, data_dir), min_failures)
+    lines = _application_lines(spark, data_dir, log_names)
+    alerts = activity.failed_login_alerts(lines, min_failures)
     return alerts.run(output_folder(spark, out), every)
 
 
 @job(required=["out"])
 def last_login_upsert_stream(
-    spark: SparkSession, data_dir: str, *, every: str | None = None, out: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    log_names: LogNames = LOG_NAMES,
+    every: str | None = None,
+    out: str | None = None,
 ) -> DataFrame:
     """Keep a table of each account's first and latest login, for account cleanups."""
-    logins = activity.last_logins(_application_lines(spark, data_dir))
+    lines = _application_lines(spark, data_dir, log_names)
+    logins = activity.last_logins(lines)
     return logins.run(output_folder(spark, out), every)
 
 
@@ -82,11 +93,13 @@ def user_session_stream(
     data_dir: str,
     *,
     gap_seconds: int = 1800,
+    log_names: LogNames = LOG_NAMES,
     every: str | None = None,
     out: str | None = None,
 ) -> DataFrame:
     """Group arriving log lines into visits, with their length and whether a login happened."""
-    visits = activity.visits(_application_lines(spark, data_dir), gap_seconds)
+    lines = _application_lines(spark, data_dir, log_names)
+    visits = activity.visits(lines, gap_seconds)
     return visits.run(output_folder(spark, out), every)
 
 
@@ -96,20 +109,28 @@ def removal_deletion_stream(
     data_dir: str,
     *,
     within_seconds: int = 3600,
+    log_names: LogNames = LOG_NAMES,
     every: str | None = None,
     out: str | None = None,
 ) -> DataFrame:
     """Pair each logged removal of a file with its deletion, exposing those never completed."""
-    pairs = lineage.removals_with_deletions(_application_lines(spark, data_dir), within_seconds)
+    lines = _application_lines(spark, data_dir, log_names)
+    pairs = lineage.removals_with_deletions(lines, within_seconds)
     return pairs.run(output_folder(spark, out), every)
 
 
 @job(required=["out"])
 def trace_refresh_stream(
-    spark: SparkSession, data_dir: str, *, every: str | None = None, out: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    log_names: LogNames = LOG_NAMES,
+    every: str | None = None,
+    out: str | None = None,
 ) -> DataFrame:
     """Keep every logged file's bundle and item in a lookup table, so that traces need no rescan."""
-    traces = lineage.traces(_application_lines(spark, data_dir), open_catalog(spark, data_dir))
+    lines = _application_lines(spark, data_dir, log_names)
+    traces = lineage.traces(lines, open_catalog(spark, data_dir))
     return traces.run(output_folder(spark, out), every)
 
 
@@ -146,5 +167,5 @@ def database_load_stream(
     return load.run(output_folder(spark, out), every)
 
 
-def _application_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return from_files(stream_table(spark, data_dir, "log_line"), APPLICATION_LOG)
+def _application_lines(spark: SparkSession, data_dir: str, log_names: LogNames) -> DataFrame:
+    return stream_table(spark, data_dir, "log_line").where(is_from(log_names, APPLICATION_LOG))

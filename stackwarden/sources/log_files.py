@@ -1,75 +1,122 @@
-"""Rotated log files, plain or gzipped, kept in one folder per host."""
+"""Rotated log files, plain or packed, kept in one folder per host."""
 
+import json
 from collections.abc import Sequence
 from datetime import datetime
+from os.path import commonprefix
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from stackwarden.sources.tables import arriving_files
+from stackwarden.functions.logic import any_of
+from stackwarden.sources import raw_files
+from stackwarden.sources.raw_files import FileListing, Search, Stores, absolute
 from stackwarden.workspace import materialize
 
+FILE_KEY = ["host", "file_name"]
+
+_ROOT_MARK = "/./"
+_BLOCK = "host string, file_name string, path string, start bigint, length bigint"
+
 
 def read_log_files(
     spark: SparkSession, paths: Sequence[str], pattern: str | None = None, month: str | None = None
 ) -> DataFrame:
     """Read log files as `host, file_name, line_no, line`, with lines counted from 1 in each file.
 
-    `paths` are files, globs or folders, which are searched in depth. A file's host is the name of
-    its folder. `pattern` keeps files whose name fits a glob such as 'app.log*', and `month`
-    ('2025-01') those whose name carries a date in that month. Only a line feed ends a line.
+    `paths` are files, globs or folders, which are searched in depth; no name is too odd to be read.
+    `pattern` keeps files whose name fits a glob such as 'app.log*', and `month` ('2025-01') those
+    whose name carries a date in that month. Only a line feed ends a line.
+
+    A file's host is the first folder below the root, or the root's own name if it lies right there.
+    The root is the deepest folder that holds all `paths`, unless they mark it with `/./`, as in
+    '/logs/./web1/log/app.log'. Two files with one host and name are a `ValueError`.
     """
-    reader = spark.read.options(lineSep="\n", recursiveFileLookup=True)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    text = reader.text(paths if isinstance(paths, str) else list(dict.fromkeys(paths)))
+    paths = [paths] if isinstance(paths, str) else paths
+    files = _listing(spark, spark.read, paths, pattern or "*")
     if month:
         dated = datetime.strptime(month, "%Y-%m").strftime("[.-]%Y-?%m")
-        text = text.where(F.col("_metadata.file_name").rlike(dated))
-
-    # A large file is read in blocks. Row ids are consecutive within a block, so one offset per
-    # block turns them into line numbers without sorting the lines. They are stored first because
-    # a second scan might divide the files differently.
-    lines = materialize(
-        text.select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("row_id"),
-            F.col("value").alias("line"),
+        files = files.where(F.col("file_name").rlike(dated))
+    return numbered_lines(distinct_files(files))
+
+
+def stream_log_listings(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """A stream that lists all log files in or below `folder` whenever any have arrived."""
+    return _listing(spark, spark.readStream, [folder], pattern)
+
+
+def distinct_files(listing: DataFrame) -> DataFrame:
+    """Store each listed file once. Raises `ValueError` if host and name do not tell two apart."""
+    files = materialize(
+        listing.groupBy(*FILE_KEY).agg(
+            F.min("path").alias("path"), F.max("path").alias("rival"), F.max("size").alias("size")
         )
     )
-    blocks = lines.groupBy("path", "block").agg(
-        F.max("row_id").alias("last_id"), F.count("*").alias("lines")
-    )
-    last_line_no = F.sum("lines").over(Window.partitionBy("path").orderBy("block"))
-    offsets = blocks.select(
-        "path",
-        "block",
-        (last_line_no - F.col("last_id")).alias("offset"),
-        _path_part(-2).alias("host"),
-        _path_part(-1).alias("file_name"),
-    )
-    return lines.join(materialize(offsets), ["path", "block"]).select(
-        "host", "file_name", (F.col("row_id") + F.col("offset")).alias("line_no"), "line"
-    )
+    if clash := files.where(F.col("path") != F.col("rival")).first():
+        raise ValueError(
+            f"{clash.path} and {clash.rival} would both be {clash.file_name} of host {clash.host}"
+        )
+    return files.drop("rival")
 
 
-def stream_log_paths(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """A stream of the `path` of each file that arrives in or below `folder`, as a glob for itself.
+def numbered_lines(files: DataFrame) -> DataFrame:
+    """The lines of `distinct_files`, numbered as they are read; no line is stored or shuffled.
 
-    No file is opened, and a batch has at most `FILES_PER_BATCH` paths.
+    A large plain file is read in blocks, whose line feeds are counted first.
     """
-    files = (
-        arriving_files(spark)
-        .format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(recursiveFileLookup=True, pathGlobFilter=pattern)
-        .load(folder)
+    spark = files.sparkSession
+    block_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    total, largest = files.agg(F.sum("size"), F.max("size")).fillna(0).first()
+    tasks = max(total // block_bytes, spark.sparkContext.defaultParallelism)
+
+    is_packed = any_of(F.col("path").endswith(suffix) for suffix in raw_files.CODECS)
+    last_byte = F.when(is_packed, 0).otherwise(F.col("size") - 1)
+    starts = F.sequence(F.lit(0), last_byte, F.lit(block_bytes))
+    blocks = (
+        files.where(F.col("size") > 0)
+        .withColumn("start", F.explode(starts))
+        .withColumn("length", F.when(F.col("start") + block_bytes <= last_byte, block_bytes))
+        .select(*FILE_KEY, "path", "start", F.col("length").cast("bigint"))
+    )
+    if largest <= block_bytes:
+        blocks = blocks.withColumns({"feeds": F.lit(None).cast("bigint"), "feeds_before": F.lit(0)})
+    else:
+        counted = blocks.repartition(tasks, "path", "start").mapInArrow(
+            raw_files.count_line_feeds, f"{_BLOCK}, feeds bigint"
+        )
+        in_file = Window.partitionBy("path").orderBy("start")
+        earlier = F.sum("feeds").over(in_file.rowsBetween(Window.unboundedPreceding, -1))
+        blocks = materialize(counted.withColumn("feeds_before", F.zeroifnull(earlier)))
+
+    lines = blocks.repartition(tasks, "path", "start").mapInArrow(
+        raw_files.read_lines, "host string, file_name string, line_no bigint, line binary"
+    )
+    return lines.withColumn("line", F.col("line").cast("string"))
+
+
+def _listing(
+    spark: SparkSession,
+    reader: DataFrameReader | DataStreamReader,
+    paths: Sequence[str],
+    pattern: str,
+) -> DataFrame:
+    stores = Stores()
+    searches = {path: Search.parse(path, stores) for path in paths}
+    roots = [_own_root(path, search, stores).split("/") for path, search in searches.items()]
+    spark.dataSource.register(FileListing)
+    files = reader.format(FileListing.name()).load(
+        searches=json.dumps(list(searches.values())),
+        pattern=pattern,
+        tasks=spark.sparkContext.defaultParallelism,
     )
-    return files.select(F.regexp_replace("path", r"[\\*?\[\]{}]", r"\\$0").alias("path"))
+    parts = F.split("path", "/")
+    host = F.get(parts, F.least(F.lit(len(commonprefix(roots))), F.size(parts) - 2))
+    return files.withColumns({"host": host, "file_name": F.element_at(parts, -1)})
 
 
-def _path_part(place: int) -> Column:
-    # Paths are URI-encoded; unlike in a web form, a plus sign stands for itself.
-    part = F.element_at(F.split("path", "/"), place)
-    return F.url_decode(F.replace(part, F.lit("+"), F.lit("%2B")))
+def _own_root(path: str, search: Search, stores: Stores) -> str:
+    if _ROOT_MARK in path:
+        return absolute(path.partition(_ROOT_MARK)[0])
+    is_file = stores.describe(search.location).is_file
+    return search.location.rpartition("/")[0] if is_file else search.location

@@ -1,25 +1,61 @@
-"""Feeding the `log_line` table from rotated log files as they arrive."""
+"""Feeding the `log_line` table from rotated log files as they arrive, exactly once.
 
-from pyspark.sql import DataFrame
+The lines of a delivery are first written beside the table. Recording its files in a ledger commits
+it, and only then do its parts move into the table, where other streams see them. After a stop, a
+delivery without a record is read anew, and one with a record only has its last parts moved.
+"""
 
-from stackwarden.sources.log_files import read_log_files
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stackwarden.logs.lines import LogNames, log_kind
+from stackwarden.schemas import SCHEMAS
+from stackwarden.sinks.store import Store, Table
+from stackwarden.sources.log_files import FILE_KEY, distinct_files, numbered_lines
 from stackwarden.streaming.runner import run_stream
-from stackwarden.workspace import hadoop_path, scratch_scope
+from stackwarden.workspace import hadoop_path, materialize, move_file, scratch_scope
+
+LEDGER = Table("files", "host string, file_name string, delivery bigint, staged_as string")
 
 
-def append_log_files(paths: DataFrame, data_dir: str, every: str | None = None) -> None:
-    """Append the numbered lines of each file in `stream_log_paths` to the table in `data_dir`.
+def ingest_log_files(
+    listings: DataFrame, data_dir: str, names: LogNames, every: str | None = None
+) -> DataFrame:
+    """Add each new file in `stream_log_listings` to the table in `data_dir`, and return the table.
 
-    A batch that is interrupted may be appended twice. Its lines are then exact copies, like those
-    of any other repeated delivery.
+    Besides the usual columns, the lines get the `log_kind` that the site's `names` give them.
     """
-    spark, table = paths.sparkSession, f"{data_dir}/log_line.parquet"
+    spark, kind = listings.sparkSession, log_kind(names)
+    table, state = f"{data_dir}/log_line.parquet", f"{data_dir}/_log_ingest"
+    store = Store(spark, state, [LEDGER])
     file_system, location = hadoop_path(spark, table)
     file_system.mkdirs(location)
 
-    def append(batch: DataFrame, _: int) -> None:
-        if arrived := [row.path for row in batch.collect()]:
-            with scratch_scope(spark):
-                read_log_files(spark, arrived).write.mode("append").parquet(table)
+    def add_new_files(listing: DataFrame, _: int) -> None:
+        known = store.current().read(LEDGER)
+        latest = known.agg(F.max("delivery"), F.max_by("staged_as", "delivery"))
+        delivery, staged_as = latest.first()
+        if delivery:
+            _move_parts(spark, f"{state}/{staged_as}", table)
+        with scratch_scope(spark):
+            new = materialize(distinct_files(listing).join(known, FILE_KEY, "left_anti"))
+            if new.isEmpty():
+                return
+            staged_as = f"staged-{uuid.uuid4().hex}"
+            numbered_lines(new).withColumn("log_kind", kind).write.parquet(f"{state}/{staged_as}")
+            record = {"delivery": F.lit((delivery or 0) + 1), "staged_as": F.lit(staged_as)}
+            with store.update() as update:
+                update.write(LEDGER, new.withColumns(record))
+        _move_parts(spark, f"{state}/{staged_as}", table)
+
+    run_stream(listings.writeStream.foreachBatch(add_new_files), state, every)
+    return spark.read.schema(f"{SCHEMAS['log_line']}, log_kind string").parquet(table)
+
 
-    run_stream(paths.writeStream.foreachBatch(append), f"{data_dir}/_log_ingest", every)
+def _move_parts(spark: SparkSession, staged: str, table: str) -> None:
+    file_system, folder = hadoop_path(spark, staged)
+    for status in file_system.listStatus(folder):
+        if (name := status.getPath().getName()).startswith("part-"):
+            move_file(spark, f"{staged}/{name}", f"{table}/{name}")

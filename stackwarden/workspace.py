@@ -25,6 +25,13 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def move_file(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file another name on the same file system."""
+    file_system, location = hadoop_path(spark, source)
+    if not file_system.rename(location, hadoop_path(spark, target)[1]):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
     context = spark.sparkContext
