@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stackwarden.catalog.model import LINKS, NAMED_TYPES, PLAIN_TABLES, Catalog
 from stackwarden.codes import RESOURCE_TABLES
 from stackwarden.operators.frames import stack
-from stackwarden.sources.tables import check_table, read_table
+from stackwarden.sources.tables import read_table
 
 # For each packed table, the column that tells where a row belongs and the values it may have.
 _PACKED = {
@@ -21,7 +21,10 @@ _NAMED_TABLES = {RESOURCE_TABLES[kind]: kind for kind in NAMED_TYPES}
 
 
 class ExportedCatalog(Catalog):
-    """An export presented as the catalog's 20 tables. Each is a filter that reaches the scan."""
+    """An export presented as the catalog's 20 tables. Each is a filter that reaches the scan.
+
+    The first use of a table checks all its files, and raises `SchemaError` for a faulty one.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         super().__init__(self._unpack)
@@ -39,6 +42,19 @@ class ExportedCatalog(Catalog):
         """The resources with a legacy name, which the export keeps in one table."""
         return self._exported("named_resource")
 
+    def rejected_rows(self) -> DataFrame:
+        """The rows of the packed tables that belong to none of the 20, as JSON with the reason."""
+        return stack(
+            self._exported(name)
+            .where(F.col(column).isNull() | ~F.col(column).isin(known))
+            .select(
+                F.lit(name).alias("packed_table"),
+                F.format_string(f"unknown {column}: %s", column).alias("reason"),
+                F.to_json(F.struct("*")).alias("row_json"),
+            )
+            for name, (column, known) in _PACKED.items()
+        )
+
     def _unpack(self, name: str) -> DataFrame:
         if name in PLAIN_TABLES:
             return self._exported(name)
@@ -75,23 +91,3 @@ class ExportedCatalog(Catalog):
 
     def _entries(self, kind: str) -> DataFrame:
         return self._exported("registry_entry").where(F.col("kind") == kind)
-
-
-def check_export(spark: SparkSession, data_dir: str) -> None:
-    """Raise `SchemaError` if an exported table has a missing or mistyped column."""
-    for name in (*PLAIN_TABLES, *_PACKED):
-        check_table(spark, data_dir, name)
-
-
-def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the packed tables that belong to none of the 20, as JSON and with the reason."""
-    return stack(
-        read_table(spark, data_dir, name)
-        .where(F.col(column).isNull() | ~F.col(column).isin(known))
-        .select(
-            F.lit(name).alias("packed_table"),
-            F.format_string(f"unknown {column}: %s", column).alias("reason"),
-            F.to_json(F.struct("*")).alias("row_json"),
-        )
-        for name, (column, known) in _PACKED.items()
-    )

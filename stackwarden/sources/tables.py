@@ -2,16 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
 
-from stackwarden.schemas import SCHEMAS, SchemaError
+from stackwarden.schemas import SCHEMAS
+from stackwarden.sources.footers import check_footers
 
 FILES_PER_BATCH = 10_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan a table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Scan a table with its declared schema. Raises `SchemaError` if any file departs from it."""
+    scan = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    check_footers(scan)
+    return scan
 
 
 def arriving_files(spark: SparkSession) -> DataStreamReader:
@@ -24,15 +26,3 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table's files as a stream, with its declared schema."""
     # As a pattern, the path may name a single file as well as a folder.
     return arriving_files(spark).schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
-
-
-def check_table(spark: SparkSession, data_dir: str, name: str) -> None:
-    """Raise `SchemaError` unless the stored table has every declared column with its type."""
-    stored = dict(spark.read.parquet(f"{data_dir}/{name}.parquet").dtypes)
-    problems = [
-        f"{field.name} is {stored.get(field.name, 'missing')}, expected {declared}"
-        for field in StructType.fromDDL(SCHEMAS[name])
-        if stored.get(field.name) != (declared := field.dataType.simpleString())
-    ]
-    if problems:
-        raise SchemaError(f"Table {name}: {'; '.join(problems)}")

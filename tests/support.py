@@ -61,6 +61,8 @@ def links(**pairs: Iterable[tuple]) -> list[tuple]:
 
 def sample_dir(name: str) -> str:
     """The folder of one set of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 

@@ -9,9 +9,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from stackwarden.catalog.layout import Layout, named_values, upgrade_layout
-from stackwarden.plans import holdings, loading, servers, sql
+from stackwarden.plans import files, holdings, loading, servers, sql
 from stackwarden.plans.common import open_catalog
-from stackwarden.schemas import SchemaError
+from stackwarden.schemas import SCHEMAS, SchemaError
+from stackwarden.sources import footers
 from stackwarden.sources.log_files import read_log_files
 from stackwarden.sources.snapshot import REJECTED, snapshot_store, write_snapshot
 from stackwarden.workspace import settings
@@ -54,6 +55,25 @@ def test_missing_and_mistyped_columns_are_refused(spark, tmp_path):
         loading.read_catalog(spark, export)
 
 
+@pytest.mark.parametrize("parts, arrow_reaches", [(2, True), (40, True), (2, False)])
+@pytest.mark.parametrize(
+    "flags, fault",
+    [("in_archive boolean", "missing"), ("in_archive boolean, withdrawn string", "string")],
+)
+def test_a_fault_in_a_later_file_is_refused_by_every_job(
+    spark, tmp_path, monkeypatch, parts, arrow_reaches, flags, fault
+):
+    monkeypatch.setattr(footers, "_arrow_reaches", lambda _: arrow_reaches)
+    faulty = f"item_id bigint, submitter_id bigint, {flags}, owning_collection bigint"
+    for name, schema in SCHEMAS.items():
+        (tmp_path / f"{name}.parquet").mkdir()
+        for part, columns in enumerate([*[schema] * parts, faulty] if name == "item" else [schema]):
+            pq.write_table(arrow_table(columns, []), tmp_path / f"{name}.parquet" / f"p {part}")
+    for job in (loading.read_catalog, holdings.repository_stats):
+        with pytest.raises(SchemaError, match=f"p {parts}: withdrawn is {fault}"):
+            job(spark, str(tmp_path))
+
+
 def test_conversion_registers_fields_under_unused_ids_and_only_once(spark, tmp_path):
     export = write_tables(
         tmp_path,
@@ -79,27 +99,29 @@ def test_conversion_registers_fields_under_unused_ids_and_only_once(spark, tmp_p
 def log_dir(tmp_path):
     """Made-up logs of two hosts, and the lines of each file."""
     lines = ["", "  padded ", "same", "same", "cr\rinside", "é𝛼" * 3000, *map(str, range(2000))]
-    files = {
+    contents = {
         ("web 1+é%", "app.log.2025-01-05"): lines,
         ("web 1+é%", "app.log.2024-12-31"): ["old"],
         ("web-2", "catalina.out-20250105.gz"): ["packed startup load", *lines],
+        ("_web", "_app.log"): ["\N{BYTE ORDER MARK}marked"],
+        (".web:3", ".app.log 10:00"): ["hidden"],
         ("web-2", "catalina.out"): ["z startup load", "other", "a startup load"],
     }
-    for (host, name), content in files.items():
+    for (host, name), content in contents.items():
         data = "".join(f"{line}\n" for line in content).encode()
         path = tmp_path / "logs" / host / name
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(gzip.compress(data) if name.endswith(".gz") else data)
-    return str(tmp_path / "logs"), files
+    return str(tmp_path / "logs"), contents
 
 
 @pytest.mark.parametrize("block_bytes", [1500, 1 << 27])
 def test_lines_are_numbered_however_files_are_divided(spark, log_dir, block_bytes):
-    folder, files = log_dir
+    folder, contents = log_dir
     with settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
         rows = rows_of(loading.read_logs(spark, [folder]))
     assert rows == sorted(
-        (*file, *numbered) for file, lines in files.items() for numbered in enumerate(lines, 1)
+        (*file, *numbered) for file, lines in contents.items() for numbered in enumerate(lines, 1)
     )
 
 
@@ -118,3 +140,36 @@ def test_a_search_takes_plain_and_packed_files_and_writes_in_log_order(spark, lo
     files, out = [f"{log_dir[0]}/web-2/catalina*"], str(tmp_path / "out")
     servers.tomcat_startups(spark, "", log_files=files, out=out)
     assert text_of(out) == "z startup load\na startup load\npacked startup load\n"
+
+
+@pytest.mark.parametrize("block_bytes", [1, 2, 3, 100])
+def test_a_last_line_needs_no_line_feed_wherever_blocks_end(spark, tmp_path, block_bytes):
+    (tmp_path / "log").write_bytes(b"\nab\n\n\ncdefgh\ni")
+    (tmp_path / "unpacked.gz").write_bytes(b"plain\n")
+    (tmp_path / "empty").touch()
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+        lines = loading.read_logs(spark, [str(tmp_path)])
+    assert rows_of(lines, "file_name", "line_no", "line") == [
+        *(("log", *line) for line in enumerate(["", "ab", "", "", "cdefgh", "i"], start=1)),
+        ("unpacked.gz", 1, "plain"),
+    ]
+
+
+def test_hosts_with_like_named_subfolders_stay_apart(spark, tmp_path):
+    def removal(file_id: int, *place: str) -> str:
+        path = tmp_path.joinpath("logs", *place, "app.log")
+        path.parent.mkdir(parents=True)
+        path.write_text(f"made up:remove_bitstream:bundle_id=1,bitstream_id={file_id}\n")
+        return str(path)
+
+    logs, paths = str(tmp_path / "logs"), [removal(n, f"web{n}", "log") for n in (1, 2)]
+    for given in ([logs], [f"{logs}/*/log/app.*"], paths):
+        events = files.lifecycle_events(spark, "", log_files=given)
+        assert rows_of(events, "host", "bitstream_id") == [("web1", 1), ("web2", 2)]
+    assert rows_of(loading.read_logs(spark, [f"{logs}/./web2/log/app.log"]), "host") == [("web2",)]
+
+    removal(3, "web1", "old")
+    with pytest.raises(ValueError, match="web1/log/app.log and .*web1/old/app.log"):
+        loading.read_logs(spark, [logs])
+    with pytest.raises(FileNotFoundError, match="web3"):
+        loading.read_logs(spark, [f"{logs}/web3"])
