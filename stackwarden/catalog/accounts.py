@@ -13,7 +13,10 @@ from stackwarden.operators.joins import lookup, skew_join, unambiguous
 from stackwarden.sinks.text import CsvFormat
 
 USER_CLEANUP_CSV = CsvFormat(
-    order_by=("email", "eperson_id"), force_quote=("groups", "subscriptions"), omit=("eperson_id",)
+    order_by=("email", "eperson_id"),
+    is_unique=True,
+    force_quote=("groups", "subscriptions"),
+    omit=("eperson_id",),
 )
 SUBSCRIPTION_CSV = CsvFormat(
     order_by=("email", "coll_name", "coll_hdl", "sub_id"), force_quote=("coll_name",)

@@ -4,23 +4,29 @@ Each writer fills a new folder and refuses an existing one. Its part files, take
 make up the whole text.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stackwarden.functions.csv import csv_record, csv_text
 from stackwarden.operators.frames import literal_rows, stack
+from stackwarden.workspace import hadoop_path, move_file
 
 NOTICE_COLUMNS = ("notice_id", "subject", "position", "text")
 
 
 @dataclass(frozen=True)
 class CsvFormat:
-    """How a report is laid out as CSV. Sorts are ascending, by code point, with nulls last."""
+    """How a report is laid out as CSV. Sorts are ascending, by code point, with nulls last.
+
+    The other columns break ties in `order_by`, unless it `is_unique` and so has none.
+    """
 
     order_by: Sequence[str] = ()
+    is_unique: bool = False
     force_quote: Sequence[str] = ()
     omit: Sequence[str] = ()
     headings: Mapping[str, str] = field(default_factory=dict)
@@ -31,17 +37,33 @@ def write_lines(rows: DataFrame, path: str, line: Column | str, order_by: Sequen
     order = [F.asc_nulls_last(column) for column in dict.fromkeys(order_by)]
     # The origin lets the sort spread a large group of equal rows over several tasks.
     spread = rows.withColumn("_origin", F.spark_partition_id())
-    spread.orderBy(*order, "_origin").select(line).write.text(path)
+    writer = spread.orderBy(*order, "_origin").select(line).write.option("maxRecordsPerFile", 0)
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).text(path)
+    finish_parts(rows.sparkSession, path)
+
+
+def finish_parts(spark: SparkSession, path: str) -> None:
+    """Make the part files sort by name at any count, and only then mark the folder as complete.
+
+    Spark pads part numbers to five digits. A longer number gets an 'x' for each further digit.
+    """
+    literal = re.sub(r"[\\*?[\]{}]", r"\\\g<0>", path)
+    file_system, overlong = hadoop_path(spark, f"{literal}/part-{'[0-9]' * 6}*")
+    for status in file_system.globStatus(overlong) or ():
+        _, number, rest = status.getPath().getName().split("-", 2)
+        marks = "x" * (len(number) - 5)
+        move_file(spark, f"{path}/part-{number}-{rest}", f"{path}/part-{marks}{number}-{rest}")
+    file_system.create(hadoop_path(spark, f"{path}/_SUCCESS")[1]).close()
 
 
 def write_csv(report: DataFrame, path: str, csv_format: CsvFormat = CsvFormat()) -> None:
-    """Write a report as CSV with one header line. The other columns break ties in its order."""
+    """Write a report as CSV with one header line."""
     shown = report.drop(*csv_format.omit).schema
     headings = [csv_text(F.lit(csv_format.headings.get(name, name))) for name in shown.names]
     record = csv_record(shown, csv_format.force_quote)
     line = F.when(F.col("_header"), F.concat_ws(",", *headings)).otherwise(record)
     header = literal_rows(report.sparkSession, "_header boolean", [(True,)])
-    order_by = ["_header", *csv_format.order_by, *shown.names]
+    order_by = ["_header", *csv_format.order_by, *(() if csv_format.is_unique else shown.names)]
     write_lines(stack([report, header]), path, line, order_by)
 
 

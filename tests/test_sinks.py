@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 
 from stackwarden.operators.frames import literal_rows
 from stackwarden.sinks.store import Store, Table
-from stackwarden.sinks.text import CsvFormat, write_csv
+from stackwarden.sinks.text import CsvFormat, finish_parts, write_csv
 from stackwarden.workspace import materialize, scratch_scope, shared_folder
 from tests.messy_tables import AWKWARD
 from tests.support import frame, rows_of, text_of
@@ -115,3 +115,13 @@ def test_a_cluster_must_name_its_shared_folder(master):
     session.sparkContext.master = master
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session)
+
+
+def test_parts_sort_by_name_at_any_count(spark, tmp_path):
+    folder, numbers = tmp_path / "report [1]", [0, 10_001, 99_999, 100_000, 999_999, 1_000_000]
+    folder.mkdir()
+    for number in numbers:
+        (folder / f"part-{number:05d}-a-b-c000.txt").write_text(f"{number} ")
+    finish_parts(spark, str(folder))
+    assert list(map(int, text_of(folder).split())) == numbers
+    assert (folder / "_SUCCESS").exists()
