@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from stackwarden.catalog.model import Catalog
 from stackwarden.codes import FULLY_SUPPORTED
 from stackwarden.operators.frames import literal_rows, stack
-from stackwarden.operators.joins import skew_join
-from stackwarden.operators.unions import union_parts
+from stackwarden.operators.joins import salted_join, skew_join
+from stackwarden.operators.unions import union_totals
 from stackwarden.workspace import materialize
 
 # The scope of each subtotal by its grouping id, in which collection is bit 1 and format bit 0.
@@ -40,7 +40,7 @@ def reclaimable_files(asset_file: DataFrame, bitstream: DataFrame) -> DataFrame:
     reason = F.when(needed.isNull(), "orphan").when(~needed, "deleted").when(is_copy, "copy")
     kept_path = F.when(is_copy, F.col("original"))
     return (
-        skew_join(files, repeated, "digest", "left")
+        salted_join(files, repeated, "digest", "store_path", "left")
         .select("store_path", reason.alias("reason"), "size_bytes", kept_path.alias("kept_path"))
         .where(F.col("reason").isNotNull())
     )
@@ -83,12 +83,10 @@ def _holdings(catalog: Catalog) -> DataFrame:
         "bitstream_format_id",
         "size_bytes",
     )
-    parts = union_parts(
+    return union_totals(
         bundles.select("collection_id", "bundle_id").toDF("owner", "set_id").dropna(),
         files.dropna(subset="set_id"),
-        [F.count("*").alias("files"), F.sum("size_bytes").alias("total_bytes")],
         by=["bitstream_format_id"],
-    )
-    return parts.groupBy(F.col("owner").alias("collection_id"), "bitstream_format_id").agg(
-        F.sum("files").alias("files"), F.sum("total_bytes").alias("total_bytes")
-    )
+        files=(F.sum, F.lit(1)),
+        total_bytes=(F.sum, "size_bytes"),
+    ).withColumnRenamed("owner", "collection_id")

@@ -12,7 +12,7 @@ from stackwarden.codes import ACTION_NAMES, RESOURCE_TYPE_NAMES, ResourceType
 from stackwarden.functions.logic import decode
 from stackwarden.functions.times import calendar_day
 from stackwarden.operators.frames import stack
-from stackwarden.operators.joins import matching, skew_join, unambiguous
+from stackwarden.operators.joins import matching, salted_join, skew_join, unambiguous
 from stackwarden.operators.unions import union_sizes
 from stackwarden.sinks.text import CsvFormat
 from stackwarden.workspace import materialize
@@ -117,7 +117,7 @@ def _labels(catalog: Catalog) -> DataFrame:
         )
     )
     owned = catalog["item"].withColumnRenamed("owning_collection", "resource_id")
-    items = skew_join(owned, collections, "resource_id").select(
+    items = salted_join(owned, collections, "resource_id", "item_id").select(
         *_as_resource(ResourceType.ITEM),
         F.concat(F.lit("<<"), "label", F.lit(">>")).alias("label"),
         "chains",

@@ -32,10 +32,14 @@ _ITEM_DETAILS = ("item_title", "owning_collection_name", "submitter_email")
 RELATION_CSV = CsvFormat(order_by=("item_id",), force_quote=_ITEM_DETAILS)
 COLLECTION_RELATION_CSV = CsvFormat(order_by=("dc_value", "item_id"), force_quote=_ITEM_DETAILS)
 COLLECTION_EXPORT_CSV = CsvFormat(
-    order_by=("identifiers", "item_id"), force_quote=("handle", "identifiers", "item_id", "titles")
+    order_by=("identifiers", "item_id"),
+    is_unique=True,
+    force_quote=("handle", "identifiers", "item_id", "titles"),
 )
 METADATA_FIELD_CSV = CsvFormat(order_by=("field_value",))
-METADATA_DUMP_CSV = CsvFormat(order_by=("metadata_value_id",), force_quote=("resource_id",))
+METADATA_DUMP_CSV = CsvFormat(
+    order_by=("metadata_value_id",), is_unique=True, force_quote=("resource_id",)
+)
 FORMAT_CSV = CsvFormat(
     order_by=("name",),
     force_quote=("extensions",),
@@ -123,7 +127,8 @@ def _relations(catalog: Catalog, uri: bool, strict: bool) -> DataFrame:
 
 def _with_owners(relations: DataFrame, catalog: Catalog, strict: bool) -> DataFrame:
     owners = resource_titles(catalog, ResourceType.COLLECTION, "owning_collection_name")
-    rows = lookup(relations, "collection_id", owners, strict=strict)
+    relations = materialize(relations)
+    rows = lookup(relations, "collection_id", owners, strict=strict, spread_by="item_id")
     emails = catalog["eperson"].select("eperson_id", "email")
     rows = skew_join(rows, emails.toDF("submitter_id", "submitter_email"), "submitter_id", "left")
     return rows.select(

@@ -11,7 +11,7 @@ from stackwarden.catalog.model import Catalog
 from stackwarden.codes import ResourceType
 from stackwarden.functions.times import calendar_day
 from stackwarden.operators.joins import matching, skew_join, unambiguous
-from stackwarden.operators.unions import union_parts
+from stackwarden.operators.unions import union_totals
 
 # The bundle that holds an item's deposited files, as opposed to licences and thumbnails.
 CONTENT_BUNDLE = "ORIGINAL"
@@ -41,7 +41,7 @@ def published_items(
 
 def items_with_content(catalog: Catalog) -> DataFrame:
     """`item_id, content_files` for every item that holds a live file in a content bundle."""
-    counted = _per_item(catalog, _content_files(catalog, as_of=None))
+    counted = _per_item(catalog, content_files(catalog, as_of=None))
     return counted.select("item_id", F.col("files").alias("content_files"))
 
 
@@ -58,7 +58,7 @@ def file_embargoes(catalog: Catalog, as_of: date = date.min) -> DataFrame:
 
 def embargoed_items(catalog: Catalog, as_of: date) -> DataFrame:
     """`item_id, embargoed_files, embargo_until` for items with a content file under embargo."""
-    files = _content_files(catalog, as_of).where(F.col("embargo_until").isNotNull())
+    files = content_files(catalog, as_of).where(F.col("embargo_until").isNotNull())
     return _per_item(catalog, files).withColumnRenamed("files", "embargoed_files")
 
 
@@ -82,7 +82,7 @@ def attach_access(items: DataFrame, catalog: Catalog, as_of: date | None) -> Dat
     Files are reduced to one row per bundle and bundles to one per item, so the rows never multiply.
     """
     latest = F.max("embargo_until").alias("embargo_until")
-    bundles = _content_files(catalog, as_of).groupBy("bundle_id").agg(latest)
+    bundles = content_files(catalog, as_of).groupBy("bundle_id").agg(latest)
     access = skew_join(catalog["item2bundle"], bundles, "bundle_id").groupBy("item_id").agg(latest)
     found = items.join(access.withColumn("has_content", F.lit(True)), "item_id", "left")
     return found.fillna({"has_content": False})
@@ -120,7 +120,7 @@ def collection_items(catalog: Catalog, links: DataFrame, keep_withdrawn: bool =
     )
 
 
-def _content_files(catalog: Catalog, as_of: date | None) -> DataFrame:
+def content_files(catalog: Catalog, as_of: date | None) -> DataFrame:
     """`bundle_id, bitstream_id, embargo_until` of live files in content bundles, a row per link."""
     live = catalog["bitstream"].where(~F.col("deleted")).select("bitstream_id")
     if as_of is None:
@@ -128,16 +128,20 @@ def _content_files(catalog: Catalog, as_of: date | None) -> DataFrame:
     else:
         live = live.join(file_embargoes(catalog, as_of), "bitstream_id", "left")
     files = skew_join(catalog["bundle2bitstream"].drop("id"), live, "bitstream_id")
+    return in_content_bundles(files, catalog)
+
+
+def in_content_bundles(rows: DataFrame, catalog: Catalog) -> DataFrame:
+    """The rows whose `bundle_id` is that of a content bundle."""
     titles = values_of(catalog, ResourceType.BUNDLE, TITLE, "title")
-    return matching(files, titles.where(F.col("title") == CONTENT_BUNDLE), "bundle_id")
+    return matching(rows, titles.where(F.col("title") == CONTENT_BUNDLE), "bundle_id")
 
 
 def _per_item(catalog: Catalog, files: DataFrame) -> DataFrame:
     """`item_id, files, embargo_until` over the distinct ones of `files` below each item."""
-    latest = F.max("embargo_until").alias("embargo_until")
-    parts = union_parts(
+    return union_totals(
         catalog["item2bundle"].select("item_id", "bundle_id").toDF("owner", "set_id").dropna(),
         files.withColumnsRenamed({"bundle_id": "set_id", "bitstream_id": "element"}),
-        [F.count("*").alias("files"), latest],
-    )
-    return parts.groupBy(F.col("owner").alias("item_id")).agg(F.sum("files").alias("files"), latest)
+        files=(F.sum, F.lit(1)),
+        embargo_until=(F.max, "embargo_until"),
+    ).withColumnRenamed("owner", "item_id")

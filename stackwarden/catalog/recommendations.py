@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stackwarden.catalog.model import Catalog
 from stackwarden.codes import ResourceType
-from stackwarden.operators.joins import skew_join
+from stackwarden.operators.joins import salted_join, skew_join
 from stackwarden.operators.ordered import number_rows
 from stackwarden.workspace import materialize
 
@@ -42,7 +42,7 @@ def recommend(pairs: DataFrame, top: int = 5, hashes: int = 16) -> DataFrame:
     places = F.sequence(F.when(nth == 1, 1).otherwise(nth + top), nth + top)
     wanted = votes.select("eperson_id", "circle", F.explode(places).alias("place"))
     scored = (
-        skew_join(wanted, _rankings(votes), ["circle", "place"])
+        salted_join(wanted, _rankings(votes), ["circle", "place"], "eperson_id")
         .groupBy("eperson_id", "collection_id")
         .agg(F.max("score").alias("score"))
         .join(pairs, ["eperson_id", "collection_id"], "left_anti")
@@ -69,7 +69,8 @@ def _circles(pairs: DataFrame, hashes: int) -> DataFrame:
 def _rankings(votes: DataFrame) -> DataFrame:
     """`circle, place, collection_id, score`: what each circle follows, from the most followed."""
     members = votes.where(F.col("nth") == 1).groupBy("circle").agg(F.count("*").alias("members"))
-    followed = skew_join(votes.groupBy("circle", "collection_id").count(), members, "circle")
+    followers = materialize(votes.groupBy("circle", "collection_id").count())
+    followed = salted_join(followers, members, "circle", "collection_id")
     score = F.col("count") / (F.col("members") + _SHRINKAGE)
     shares = followed.select("circle", "collection_id", score.alias("score"))
     return number_rows(shares, ["circle"], [F.desc("score"), "collection_id"], "place")

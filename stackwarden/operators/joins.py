@@ -78,12 +78,14 @@ def matching(rows: DataFrame, other: DataFrame, on: str | Sequence[str]) -> Data
     return skew_join(rows, other.select(*keys).distinct(), keys, "left_semi")
 
 
-def lookup(rows: DataFrame, on: str, *sources: DataFrame, strict: bool = False) -> DataFrame:
+def lookup(
+    rows: DataFrame, on: str, *sources: DataFrame, strict: bool = False, spread_by: str = ""
+) -> DataFrame:
     """Add the value columns of each source to `rows`, without adding or dropping a row.
 
     A key that a source lacks gets null, and one that it holds several times gets the least
     non-null value. With `strict`, the latter fails the job instead, but only if `rows` uses that
-    key. All sources share one aggregation and one join.
+    key. All sources share one aggregation and one join, which `spread_by` makes a `salted_join`.
     """
     counters = {
         value: f"_rows_{place}"
@@ -98,7 +100,10 @@ def lookup(rows: DataFrame, on: str, *sources: DataFrame, strict: bool = False)
         *(F.min(value).alias(value) for value in counters),
         *(F.count(counter).alias(counter) for counter in sorted(set(counters.values()))),
     )
-    found = skew_join(rows, reduced, on, "left")
+    if spread_by:
+        found = salted_join(rows, reduced, on, spread_by, "left")
+    else:
+        found = skew_join(rows, reduced, on, "left")
     if strict:
         found = found.withColumns(
             {value: unambiguous(value, F.col(counter), on) for value, counter in counters.items()}

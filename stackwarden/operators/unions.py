@@ -2,70 +2,87 @@
 
 `holdings` has `(owner, set_id)` and `contents` has `(set_id, element)`; neither has null ids, and
 both may repeat rows. A plain join would pair every owner of a set with every element of it.
+Instead, elements that lie in the same sets are totaled into one, owners of the same sets are
+answered once, and an owner's largest set is taken by its totals and only probed for overlap.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stackwarden.operators.frames import stack
-from stackwarden.operators.joins import matching, skew_join
+from stackwarden.operators.joins import matching, skew_join, with_group_totals
 from stackwarden.workspace import materialize
 
+Combine = Callable[[Column | str], Column]
 
-def union_parts(
-    holdings: DataFrame, contents: DataFrame, totals: Sequence[Column], by: Sequence[str] = ()
+
+def union_totals(
+    holdings: DataFrame,
+    contents: DataFrame,
+    by: Sequence[str] = (),
+    **totals: tuple[Combine, Column | str],
 ) -> DataFrame:
-    """Cut each owner's union into parts that do not overlap, with the `totals` of each part.
+    """Total the distinct elements in the sets that each owner holds, for each value of `by`.
 
-    For sets that rarely overlap, such as bundles of files. The elements that only one set has form
-    one part per value of `by`, totaled before they meet the owners. Any other element is a part.
+    A total is `name=(function, column)`, where the function is `sum`, `min` or `max` and the column
+    describes the element. Null is a value of `by` like any other. For sets that overlap little,
+    such as bundles of files: what only one set has is totaled straight away.
     """
-    contents = contents.distinct()
-    shared = contents.groupBy("element").count().where(F.col("count") > 1)
-    is_shared = F.col("count").isNotNull()
-    part_id = F.when(is_shared, F.col("element")).otherwise(F.col("set_id"))
-    parts = (
-        skew_join(contents, shared, "element", "left")
-        .groupBy("set_id", part_id.alias("part_id"), is_shared.alias("is_shared"), *by)
-        .agg(*totals)
+    functions = {name: function for name, (function, _) in totals.items()}
+    # Inside a struct, a null joins and groups like a value.
+    measured = contents.select(
+        "set_id", "element", *map(F.struct, by), *(column for _, column in totals.values())
+    ).toDF("set_id", "element", *by, *totals)
+    homes = (F.sum, F.lit(1))
+    counted = materialize(
+        with_group_totals(materialize(measured.distinct()), ["element", *by], "set_id", homes=homes)
     )
-    owned = skew_join(holdings.distinct(), parts, "set_id").drop("set_id").distinct()
-    return owned.drop("part_id", "is_shared")
+    holdings, is_shared = holdings.distinct(), F.col("homes") > 1
+    own = counted.where(~is_shared).groupBy("set_id", *by).agg(*_combined(functions))
+    parts = [skew_join(holdings, own, "set_id")]
+    if not (shared := counted.where(is_shared).drop("homes")).isEmpty():
+        parts.append(_overlapping(matching(holdings, shared, "set_id"), shared, by, functions))
+    united = stack(parts).groupBy("owner", *by).agg(*_combined(functions))
+    return united.withColumns({name: F.col(name)[name] for name in by})
 
 
 def union_sizes(holdings: DataFrame, contents: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Count the distinct elements in the sets that each owner holds.
 
     Returns `owner`, the non-null `by` columns of the contents, `elements`, and `sets`, the number
-    of the owner's sets that contribute.
-
-    For sets that overlap heavily, such as the rights of groups. Elements that lie in the same sets
-    count as one weighted element, owners of the same sets are answered once, and an owner's largest
-    set is taken by its size and only probed for overlap.
+    of the owner's sets that contribute. For sets that overlap heavily, such as groups' rights.
     """
-    holdings = materialize(holdings.distinct())
-    contents = materialize(_merge_alike(matching(contents, holdings, "set_id").distinct(), by))
+    held = matching(contents, holdings, "set_id").distinct().withColumn("elements", F.lit(1))
+    return _overlapping(holdings.distinct(), held, by, {"elements": F.sum})
+
+
+def _overlapping(
+    holdings: DataFrame, contents: DataFrame, by: Sequence[str], functions: Mapping[str, Combine]
+) -> DataFrame:
+    """`owner`, `by`, the totals and `sets`, from holdings and contents without repeated rows."""
+    holdings = materialize(holdings)
+    contents = materialize(_merge_alike(contents, by, functions))
     owners = materialize(_profile_owners(holdings, contents))
     delegates = owners.groupBy("profile", "largest").agg(F.min("owner").alias("owner"))
     profile_sets = skew_join(holdings, delegates, "owner").drop("owner")
     is_largest = F.col("set_id") == F.col("largest")
 
-    sizes = contents.groupBy("set_id", *by).agg(F.sum("weight").alias("size"))
-    held = skew_join(profile_sets, sizes, "set_id")
-    held = held.withColumn("weight", F.when(is_largest, F.col("size")))
+    set_totals = contents.groupBy("set_id", *by).agg(*_combined(functions))
+    held = skew_join(profile_sets, set_totals, "set_id")
+    held = held.withColumns({name: F.when(is_largest, F.col(name)) for name in functions})
 
     in_others = skew_join(profile_sets.where(~is_largest), contents, "set_id").drop("set_id")
-    in_largest = contents.withColumnRenamed("set_id", "largest")
-    beyond = skew_join(in_others.distinct(), in_largest, ["element", "largest", *by], "left_anti")
+    in_largest = contents.select("element", F.col("set_id").alias("largest"), *by)
+    beyond = skew_join(in_others.distinct(), in_largest, in_largest.columns, "left_anti")
 
-    totals = (
+    united = (
         stack([held, beyond])
         .groupBy("profile", *by)
-        .agg(F.sum("weight").alias("elements"), F.count("set_id").alias("sets"))
+        .agg(*_combined(functions), F.count("set_id").alias("sets"))
     )
-    return skew_join(owners, totals, "profile").select("owner", *by, "elements", "sets")
+    return skew_join(owners, united, "profile").select("owner", *by, *functions, "sets")
 
 
 def _profile_owners(holdings: DataFrame, contents: DataFrame) -> DataFrame:
@@ -77,15 +94,21 @@ def _profile_owners(holdings: DataFrame, contents: DataFrame) -> DataFrame:
     )
 
 
-def _merge_alike(contents: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Keep one of the elements that lie in exactly the same sets, with their number as `weight`."""
+def _merge_alike(
+    contents: DataFrame, by: Sequence[str], functions: Mapping[str, Combine]
+) -> DataFrame:
+    """Keep one of the elements that lie in exactly the same sets, with the totals of them all."""
     kept = (
-        contents.groupBy("element", *by)
+        contents.groupBy("element", *by, *functions)
         .agg(_fingerprint("set_id").alias("sets"))
         .groupBy("sets", *by)
-        .agg(F.min("element").alias("element"), F.count("*").alias("weight"))
+        .agg(F.min("element").alias("element"), *_combined(functions))
     )
-    return skew_join(contents, kept.drop("sets"), ["element", *by])
+    return skew_join(contents.drop(*functions), kept.drop("sets"), ["element", *by])
+
+
+def _combined(functions: Mapping[str, Combine]) -> list[Column]:
+    return [function(name).alias(name) for name, function in functions.items()]
 
 
 def _fingerprint(member: str) -> Column:
