@@ -49,6 +49,11 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(18, 6)")
 
 
+def plus_seconds(ts: Column, seconds: int) -> Column:
+    """The time so many seconds later, or earlier if they are negative."""
+    return ts + F.make_dt_interval(secs=F.lit(seconds))
+
+
 def epoch_seconds(ts: Column) -> Column:
     """The exact seconds since 1970, as a decimal."""
     return seconds_between(wall_time(datetime(1970, 1, 1)), ts)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stackwarden.logs.lines import PLACE
+from stackwarden.operators.reach import Reach
 from stackwarden.sinks.store import Table, Update
 from stackwarden.workspace import materialize
 
@@ -11,13 +12,14 @@ from stackwarden.workspace import materialize
 def admit_new(update: Update, ledger: Table, rows: DataFrame) -> DataFrame:
     """Append the distinct rows whose log lines `ledger` does not hold yet, and return them.
 
-    A copy has the file name of its original, and rotated files are named by date. So only the span
-    of names in `rows` is searched, and Parquet statistics skip the rest of the history.
+    A copy comes from the same file as its original, so only the files in `rows` are searched.
+    Rotated files are named by date, which lets Parquet statistics skip most of the history.
     """
     arrived = rows.distinct()
     if not update.folders:
         return update.write(ledger, arrived)
     arrived = materialize(arrived)
     first, last = arrived.agg(F.min("file_name"), F.max("file_name")).first()
-    known = update.read(ledger).where(F.col("file_name").between(first, last))
+    known = update.read(ledger, Reach(arrived, "host", "file_name"))
+    known = known.where(F.col("file_name").between(first, last))
     return update.write(ledger, arrived.join(known, list(PLACE), "left_anti"))

@@ -13,12 +13,13 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stackwarden.operators.frames import literal_rows, stack
-from stackwarden.operators.joins import matching, skew_join
+from stackwarden.operators.joins import skew_join
+from stackwarden.operators.reach import Reach
 from stackwarden.workspace import hadoop_path
 
 _MARKERS = "_published"
@@ -66,34 +67,39 @@ class View:
         self._spark = spark
         self.folders = folders
 
-    def read(
-        self, table: Table, *, among: DataFrame | None = None, since: Column | None = None
-    ) -> DataFrame:
-        """The table's rows, or those that match a row of `among` and are no older than `since`.
+    def read(self, table: Table, among: Reach | None = None) -> DataFrame:
+        """The table's rows, or just those that a batch reaches.
 
-        Both limits apply before replaced rows are sorted out, so that only what is asked for is
-        shuffled. In a table with a key, `among` may therefore hold key columns only.
+        `among` applies before replaced rows are sorted out, so that only what is asked for is
+        shuffled. In a table with a key, it may therefore name key columns only.
         """
+        if len(self.folders) <= 1 or not table.key:
+            return self.all_versions(table, among)
+        layers = [
+            self._scan(table, [folder], among).withColumn("_layer", F.lit(number))
+            for number, folder in enumerate(self.folders)
+        ]
+        later = _reached(stack(layers[1:]), table, among)
+        newest = later.groupBy(*table.key).agg(F.max("_layer").alias("_newest"))
+        rows = skew_join(_reached(stack(layers), table, among), newest, table.key, "left")
+        return rows.where(F.col("_layer") == F.zeroifnull("_newest")).drop("_layer", "_newest")
+
+    def all_versions(self, table: Table, among: Reach | None = None) -> DataFrame:
+        """A plain scan, which may still show rows that have been replaced."""
         if not self.folders:
             return literal_rows(self._spark, table.schema)
+        return _reached(self._scan(table, self.folders, among), table, among)
 
-        def scan(*folders: str) -> DataFrame:
-            reader = self._spark.read.schema(f"{table.schema}, {_DAY} date")
-            rows = reader.parquet(*(f"{folder}/{table.name}" for folder in folders))
-            if since is not None:
-                rows = rows.where(F.col(_DAY) >= F.to_date(since))
-                rows = rows.where(F.col(table.time_column) >= since)
-            return rows.drop(_DAY)
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if among is None else matching(rows, among, among.columns)
-
-        if len(self.folders) == 1 or not table.key:
-            return wanted(scan(*self.folders))
-        layers = [scan(f).withColumn("_layer", F.lit(n)) for n, f in enumerate(self.folders)]
-        newest = wanted(stack(layers[1:])).groupBy(*table.key).agg(F.max("_layer").alias("_newest"))
-        rows = skew_join(wanted(stack(layers)), newest, table.key, "left")
-        return rows.where(F.col("_layer") == F.zeroifnull("_newest")).drop("_layer", "_newest")
+    def _scan(self, table: Table, folders: Sequence[str], among: Reach | None) -> DataFrame:
+        reader = self._spark.read.schema(f"{table.schema}, {_DAY} date")
+        rows = reader.parquet(*(f"{folder}/{table.name}" for folder in folders))
+        if table.time_column and among and among.earliest is not None:
+            rows = rows.where(F.col(_DAY) >= F.to_date(among.earliest))
+        return rows.drop(_DAY)
+
+
+def _reached(rows: DataFrame, table: Table, among: Reach | None) -> DataFrame:
+    return among.within(rows, table.time_column) if among else rows
 
 
 class Update(View):
@@ -149,7 +155,8 @@ class Store:
             version = latest + 1
         elif version < latest:
             raise ValueError(f"{self.folder} is at version {latest}; cannot write {version}.")
-        with self._publishing(0 if replace else version, version, self._segments(version)) as step:
+        basis = published if version > latest else self._segments(version)
+        with self._publishing(0 if replace else version, version, basis) as step:
             yield step
         if not replace:
             self._compact(version)
@@ -167,6 +174,8 @@ class Store:
         span = 1
         while (version + 1) % (span * self.fan_in) == 0:
             span *= self.fan_in
+        if span == 1:
+            return
         recent = [part for part in self._segments() if part.first > version - span]
         if len(recent) > 1:
             with self._publishing(recent[0].first, version, recent) as merged:

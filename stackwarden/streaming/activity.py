@@ -6,22 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stackwarden.functions.text import capture
-from stackwarden.functions.times import application_time, time_slot
+from stackwarden.functions.times import application_time, plus_seconds, time_slot
 from stackwarden.logs.activity import LOGIN_KINDS, account_events, activity_events
 from stackwarden.logs.ledger import admit_new
-from stackwarden.logs.lines import LOG_ORDER, PLACE
+from stackwarden.logs.lines import LOG_ORDER
 from stackwarden.operators.frames import stack, with_computed
+from stackwarden.operators.reach import Reach
 from stackwarden.operators.timeline import chain_slots
 from stackwarden.sinks.store import Table, Update
-from stackwarden.streaming.runner import TableStream, earliest, run_stream
+from stackwarden.streaming.runner import TableStream, run_stream
 
 _LINE = "host string, file_name string, line_no bigint, ts timestamp_ntz"
+_PERIOD = "account string, period_start timestamp_ntz, period_end timestamp_ntz, failures bigint"
 
-ALERTS = Table(
-    "alerts",
-    "account string, period_start timestamp_ntz, period_end timestamp_ntz, failures bigint",
-    key=("account", "period_start"),
-)
+FAILURES = Table("failures", f"{_LINE}, account string", cluster_by=("file_name",))
+PERIODS = Table("periods", _PERIOD, key=("account", "period_start"), time_column="period_start")
+ALERTS = Table("alerts", _PERIOD, key=PERIODS.key)
 LOGINS = Table("logins", f"{_LINE}, event string, account string", cluster_by=("file_name",))
 LAST_LOGINS = Table(
     "last_logins",
@@ -53,18 +53,23 @@ def append_activity(
 def failed_login_alerts(lines: DataFrame, min_failures: int) -> TableStream:
     """An alert per account and ten-minute period, one starting every five, with enough failures.
 
-    Spark's state store holds a key per failure and a count per period, and emits changed counts.
+    Each new failure is added to the stored counts of its two periods.
     """
-    alerts = (
-        account_events(lines, ["failed_login"])
-        .dropDuplicates(list(PLACE))
-        .groupBy("account", F.window("ts", "10 minutes", "5 minutes"))
-        .count()
-        .where(F.col("count") >= min_failures)
-        .select("account", "window.start", "window.end", "count")
-        .toDF("account", "period_start", "period_end", "failures")
-    )
-    return TableStream(alerts, lambda update, batch: update.write(ALERTS, batch), ALERTS)
+
+    def merge(update: Update, batch: DataFrame) -> None:
+        new = (
+            admit_new(update, FAILURES, batch)
+            .select("account", F.window("ts", "10 minutes", "5 minutes"))
+            .select("account", "window.start", "window.end", F.lit(1))
+            .toDF("account", "period_start", "period_end", "failures")
+        )
+        stored = update.read(PERIODS, Reach(new, *PERIODS.key, since=F.col("period_start")))
+        periods = stack([new, stored]).groupBy(*PERIODS.key, "period_end")
+        counts = update.write(PERIODS, periods.agg(F.sum("failures").alias("failures")))
+        update.write(ALERTS, counts.where(F.col("failures") >= min_failures))
+
+    failures = account_events(lines, ["failed_login"]).drop("event")
+    return TableStream(failures, merge, ALERTS, [FAILURES, PERIODS])
 
 
 def last_logins(lines: DataFrame) -> TableStream:
@@ -79,7 +84,7 @@ def last_logins(lines: DataFrame) -> TableStream:
             *(F.col(part).alias(name) for name, part in latest.items()),
         )
         merged = (
-            stack([new, update.read(LAST_LOGINS, among=new.select("account"))])
+            stack([new, update.read(LAST_LOGINS, Reach(new, "account"))])
             .groupBy("account")
             .agg(
                 F.sum("logins").alias("logins"),
@@ -119,8 +124,8 @@ def visits(lines: DataFrame, gap_seconds: int) -> TableStream:
         new = admit_new(update, SESSION_LINES, batch).withColumns(
             {"first_ts": F.col("ts"), "last_ts": F.col("ts"), "line_count": F.lit(1)}
         )
-        reach = earliest(new, "ts", gap_seconds)
-        stored = update.read(VISITS, among=new.select("session_id"), since=reach)
+        reach = Reach(new, "session_id", since=plus_seconds(F.col("ts"), -gap_seconds))
+        stored = update.read(VISITS, reach)
         slot = time_slot(F.col("first_ts"), gap_seconds)
         slots = stack([new, stored]).groupBy("session_id", slot.alias("slot")).agg(*totals)
         emptied = stored.withColumns({"session_start": F.col("first_ts"), "line_count": F.lit(0)})

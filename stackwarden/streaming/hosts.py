@@ -9,8 +9,9 @@ from stackwarden.hosts.connections import Sockets, connection_readings
 from stackwarden.hosts.disks import Thresholds, disk_usage
 from stackwarden.operators.frames import stack
 from stackwarden.operators.ordered import nearest_values
+from stackwarden.operators.reach import Reach
 from stackwarden.sinks.store import Table, Update
-from stackwarden.streaming.runner import TableStream, earliest
+from stackwarden.streaming.runner import TableStream
 from stackwarden.workspace import materialize
 
 _READING = "check_id bigint, host string, ts timestamp_ntz, line_no int, mount string, pct int"
@@ -21,7 +22,7 @@ DISK_READINGS = Table("disk_readings", _READING, time_column="ts")
 TRANSITIONS = Table("transitions", f"{_READING}, transition string", key=_DISK)
 HOST_HOURS = Table(
     "host_hours",
-    "hour_start timestamp_ntz, host string, total bigint",
+    "hour_start timestamp_ntz, host string, ts timestamp_ntz, check_id bigint, total bigint",
     key=("hour_start", "host"),
     time_column="hour_start",
 )
@@ -35,17 +36,17 @@ HOURLY_LOAD = Table(
 def disk_alert_changes(checks: DataFrame, thresholds: Thresholds) -> TableStream:
     """The readings at which a mount's warning is 'raised' or 'cleared'.
 
-    A batch cannot change what happened before its earliest reading. Stored readings are replayed
-    only from then on, and the stored transitions stand in for all that came before.
+    A batch cannot change what happened to a mount before its earliest new reading. Stored readings
+    are replayed only from then on, and the stored transitions stand in for all that came before.
     """
     is_high = F.col("pct") > thresholds.of_mount()
     transition = F.when(is_high, "raised").otherwise("cleared")
 
     def merge(update: Update, batch: DataFrame) -> None:
         arrived = materialize(disk_usage(batch).drop("device", "avail").dropna())
-        disks, start = arrived.select(*_DISK), earliest(arrived, "ts")
-        settled = update.read(TRANSITIONS, among=disks).where(F.col("ts") < start)
-        recent = update.read(DISK_READINGS, among=disks, since=start)
+        reach = Reach(arrived, *_DISK, since=F.col("ts"))
+        settled = reach.before(update.read(TRANSITIONS, reach), "ts")
+        recent = update.read(DISK_READINGS, reach)
         new = update.write(DISK_READINGS, arrived.join(recent, _READING_ORDER, "left_anti"))
 
         replay = stack([settled, recent, new]).withColumn("high", is_high)
@@ -59,20 +60,17 @@ def disk_alert_changes(checks: DataFrame, thresholds: Thresholds) -> TableStream
 def database_load(checks: DataFrame, sockets: Sockets, limit: int) -> TableStream:
     """Per clock hour, the connections of all hosts together, each at its latest reading.
 
-    Spark's state store keeps the latest reading per host and hour and emits those that change.
+    The latest reading of each host and hour is stored, and a batch redoes the hours it touches.
     """
-    latest = F.max(F.struct("ts", "check_id", "total"))["total"]
-    host_hours = (
-        connection_readings(checks, sockets)
-        .groupBy(hour_start(F.col("ts")).alias("hour_start"), "host")
-        .agg(latest.alias("total"))
-    )
+
+    def latest(readings: DataFrame) -> DataFrame:
+        last = F.max(F.struct("ts", "check_id", "total")).alias("last")
+        return readings.groupBy(*HOST_HOURS.key).agg(last).select(*HOST_HOURS.key, "last.*")
 
     def merge(update: Update, batch: DataFrame) -> None:
-        changed = update.write(HOST_HOURS, batch)
-        touched = changed.select("hour_start")
-        others = update.read(HOST_HOURS, among=touched, since=earliest(touched, "hour_start"))
-        hours = stack([changed, others.join(changed, list(HOST_HOURS.key), "left_anti")])
+        arrived = materialize(latest(batch))
+        stored = update.read(HOST_HOURS, Reach(arrived, "hour_start", since=F.col("hour_start")))
+        hours = update.write(HOST_HOURS, latest(stack([arrived, stored])))
         load = hours.groupBy("hour_start").agg(
             F.count("*").alias("hosts"),
             F.sum("total").alias("connections"),
@@ -80,4 +78,6 @@ def database_load(checks: DataFrame, sockets: Sockets, limit: int) -> TableStrea
         )
         update.write(HOURLY_LOAD, load)
 
-    return TableStream(host_hours, merge, HOURLY_LOAD, [HOST_HOURS])
+    readings = connection_readings(checks, sockets)
+    timed = readings.withColumn("hour_start", hour_start(F.col("ts")))
+    return TableStream(timed, merge, HOURLY_LOAD, [HOST_HOURS])

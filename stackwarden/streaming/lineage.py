@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 
 from stackwarden.catalog.handles import attach_handles
 from stackwarden.catalog.model import Catalog
+from stackwarden.functions.times import plus_seconds
 from stackwarden.logs.ledger import admit_new
 from stackwarden.logs.lifecycle import lifecycle_events
 from stackwarden.logs.lines import PLACE
 from stackwarden.logs.tracing import bundle_clues, file_clues, resolve_bundles, trace_to_items
 from stackwarden.operators.frames import stack
-from stackwarden.operators.joins import matching
+from stackwarden.operators.reach import Reach, broadcast_if_small
 from stackwarden.operators.timeline import summarize_nearby
 from stackwarden.sinks.store import Table, Update
-from stackwarden.streaming.runner import TableStream, earliest
+from stackwarden.streaming.runner import TableStream
 from stackwarden.workspace import materialize
 
 _EVENT = "host string, file_name string, line_no bigint, bitstream_id bigint, bundle_id bigint"
@@ -62,8 +63,8 @@ def removals_with_deletions(lines: DataFrame, within_seconds: int) -> TableStrea
 
     def merge(update: Update, batch: DataFrame) -> None:
         new = admit_new(update, DISPOSALS, batch)
-        reach = earliest(new, "ts", within_seconds)
-        events = stack([new, update.read(DISPOSALS, among=new.select("bitstream_id"), since=reach)])
+        reach = Reach(new, "bitstream_id", since=plus_seconds(F.col("ts"), -within_seconds))
+        events = stack([new, update.read(DISPOSALS, reach)])
         removals, deletions = events.where(is_removal), events.where(~is_removal)
         pairs = summarize_nearby(removals, deletions, "bitstream_id", after=within_seconds)
         names = {"ts": "removed_ts", "nearby_first": "deleted_ts"}
@@ -83,23 +84,30 @@ def traces(lines: DataFrame, catalog: Catalog) -> TableStream:
         files = _merge_clues(update, FILE_CLUES, file_clues(events))
         bundles = _merge_clues(update, BUNDLE_CLUES, bundle_clues(events))
 
-        followers = matching(resolve_bundles(update.read(FILE_CLUES)), bundles, "bundle_id")
-        followers = followers.join(files, "bitstream_id", "left_anti")
+        followers = _files_in(bundles, update).join(files, "bitstream_id", "left_anti")
         changed = stack([resolve_bundles(files), followers])
         changed = materialize(changed.select("bitstream_id", "status", "bundle_id"))
 
-        needed = changed.select("bundle_id")
-        unchanged = update.read(BUNDLE_CLUES, among=needed).join(bundles, "bundle_id", "left_anti")
-        links = matching(catalog["item2bundle"], needed, "bundle_id")
+        needed = Reach(changed, "bundle_id")
+        unchanged = update.read(BUNDLE_CLUES, needed).join(bundles, "bundle_id", "left_anti")
+        links = needed.within(catalog["item2bundle"])
         placed = materialize(trace_to_items(changed, stack([bundles, unchanged]), links))
-        update.write(TRACES, attach_handles(placed, catalog.about(placed)))
+        items = broadcast_if_small(placed.select("item_id").distinct())
+        update.write(TRACES, attach_handles(placed, catalog.about(items)))
 
     events = lifecycle_events(lines).drop("ts", "line")
     return TableStream(events, merge, TRACES, [FILE_CLUES, BUNDLE_CLUES])
 
 
+def _files_in(bundles: DataFrame, update: Update) -> DataFrame:
+    """The stored files that are traced to the bundles. A scan finds those that ever were."""
+    reach = Reach(bundles, "bundle_id")
+    ever = materialize(reach.within(resolve_bundles(update.all_versions(FILE_CLUES))))
+    return reach.within(resolve_bundles(update.read(FILE_CLUES, Reach(ever, "bitstream_id"))))
+
+
 def _merge_clues(update: Update, table: Table, clues: DataFrame) -> DataFrame:
     """Keep the greatest of each new and stored clue, so that arrival order plays no role."""
-    both = stack([clues, update.read(table, among=clues.select(*table.key))])
+    both = stack([clues, update.read(table, Reach(clues, *table.key))])
     greatest = (F.max(clue).alias(clue) for clue in clues.drop(*table.key).columns)
     return update.write(table, both.groupBy(*table.key).agg(*greatest))

@@ -1,15 +1,14 @@
 """Running a stream into a store of tables.
 
-No stream here has a watermark: logs arrive days late, and a late row still counts. A stream that
-only aggregates leaves its history to Spark's state store. The others keep it in the store's Parquet
-tables, of which a batch joins only the part that it touches.
+No stream here has a watermark: logs arrive days late, and a late row still counts. State could
+therefore never be evicted, so none is kept on executors. The history is in the store's Parquet
+tables, of which a batch shuffles only the part that it reaches.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from stackwarden.sinks.store import Store, Table, Update
@@ -29,12 +28,6 @@ def run_stream(writer: DataStreamWriter, folder: str, every: str | None) -> None
         query.stop()
 
 
-def earliest(rows: DataFrame, column: str, less_seconds: int = 0) -> Column:
-    """The least time in `rows` as a constant, with which a table's older history is skipped."""
-    least = F.lit(rows.agg(F.min(column).cast("string")).first()[0]).cast("timestamp_ntz")
-    return least - F.make_dt_interval(secs=F.lit(less_seconds))
-
-
 @dataclass(frozen=True)
 class TableStream:
     """A stream whose batches `merge` folds into a `result` table and the `helpers` behind it.

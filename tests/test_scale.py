@@ -6,9 +6,9 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from stackwarden.functions.times import wall_time
 from stackwarden.operators.joins import lookup
 from stackwarden.operators.ordered import number_rows
+from stackwarden.operators.reach import Reach
 from stackwarden.plans import activity, holdings, hosts, metadata, servers
 from stackwarden.sinks.store import Store, Table
 from stackwarden.workspace import settings
@@ -77,13 +77,15 @@ def test_command_output_is_parsed_before_any_shuffle(spark, parser):
 
 
 def test_a_timed_table_skips_its_old_files(spark, tmp_path):
-    table = Table("readings", "ts timestamp_ntz", time_column="ts")
+    table = Table("readings", "key int, ts timestamp_ntz", time_column="ts")
     store = Store(spark, str(tmp_path), [table])
     for day in (1, 2):
         with store.update() as update:
-            hours = [(datetime(2025, 1, day, hour),) for hour in range(24)]
+            hours = [(1, datetime(2025, 1, day, hour)) for hour in range(24)]
             update.write(table, frame(spark, table.schema, hours))
-    recent = store.current().read(table, since=wall_time(datetime(2025, 1, 2, 20)))
-    assert len(recent.collect()) == 4
+    batch = frame(spark, table.schema, [(1, datetime(2025, 1, 2, 20))])
+    recent = store.current().read(table, Reach(batch, "key", since=F.col("ts")))
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        assert len(recent.collect()) == 4
     scan = recent._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert scan.metrics().apply("numOutputRows").value() == 24

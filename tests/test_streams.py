@@ -3,6 +3,7 @@
 import gzip
 import random
 from concurrent.futures import Future, ThreadPoolExecutor
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from stackwarden.plans import sql, streams
 from stackwarden.schemas import SCHEMAS
 from stackwarden.sinks.store import Store, Update
+from stackwarden.streaming import ingest
 from tests.messy_tables import Messy
 from tests.support import arrow_table, assert_matches_sql, rows_of
 
@@ -133,6 +135,82 @@ def test_raw_logs_flow_through_the_table_into_a_stream(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize(
+    "owner, step", [(Update, "write"), (Store, "_compact"), (ingest, "move_file")]
+)
+def test_an_ingestion_that_is_stopped_at_any_step_doubles_no_login(
+    spark, tmp_path, monkeypatch, owner, step
+):
+    def then_stop(*arguments):
+        original(*arguments)
+        raise InterruptedError("stopped by the test")
+
+    def follow():
+        return streams.user_activity_stream(spark, data_dir, kinds=["login"], **names, out=out)
+
+    logs, data_dir, out = tmp_path / "logs", str(tmp_path / "data"), str(tmp_path / "out")
+    names, original = {"log_names": {"application": "_site.log"}}, getattr(owner, step)
+    hosts = [f".web{n}" for n in range(6)]
+    for host in hosts:
+        (logs / host).mkdir(parents=True)
+        (logs / host / "_site.log").write_text(f"{login(1, '10:00:00')[-1]}\n")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(owner, step, then_stop)
+        streams.log_ingest_stream(spark, str(logs), **names, out=data_dir)
+    follow()
+    lines = streams.log_ingest_stream(spark, str(logs), **names, out=data_dir)
+    assert rows_of(lines, "host", "seq", "log_kind") == [(host, 1, "application") for host in hosts]
+    assert rows_of(follow(), "host") == [(host,) for host in hosts]
+
+
+def day_of_traffic(host: int) -> dict[str, list]:
+    """Made-up lines and checks of one host, about accounts, sessions and files of its own."""
+    start = f"2025-01-05 10:00:00,0 PasswordServlet @ u{host}:session_id=S{host}"
+    messages = [
+        f":login:failed_login:email=u{host}",
+        f":remove_bitstream:bundle_id={host},bitstream_id={host}",
+        f":add_bundle:item_id={host},bundle_id={host}",
+    ]
+    outputs = {"df": "header\ndev 9G 8G 1G 99% /\n", "netstat": "10.2.3.4 java\n"}
+    check = {"run_id": 0, "host": f"h{host}", "exit_code": 0, "ts": datetime(2025 + host, 1, 5)}
+    return {
+        "log_line": [(f"h{host}", "app.log.1", n, start + end) for n, end in enumerate(messages)],
+        "host_check": [
+            check | {"check_id": 2 * host + n, "tool": tool, "stdout_text": output}
+            for n, (tool, output) in enumerate(outputs.items())
+        ],
+    }
+
+
+def shuffled_rows(spark) -> dict[int, int]:
+    """The rows that each of the application's recent stages has written to a shuffle."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+    newest = context.statusStore().stageList(None, False, False, no_quantiles, None).take(300)
+    stages = map(newest.apply, range(newest.size()))
+    return {stage.stageId(): stage.shuffleWriteRecords() for stage in stages}
+
+
+@pytest.mark.parametrize("stream", STREAMS[1:])
+def test_a_small_late_batch_does_not_shuffle_the_history(scattered, tmp_path, stream):
+    def deliver(hosts: range) -> int:
+        days = list(map(day_of_traffic, hosts))
+        inbox.deliver(**{name: [row for day in days for row in day[name]] for name in STREAMED})
+        before = max(shuffled_rows(scattered), default=-1)
+        stream(scattered, inbox.path, out=inbox.out)
+        return sum(rows for stage, rows in shuffled_rows(scattered).items() if stage > before)
+
+    everyone = range(3000)
+    inbox = Inbox(
+        tmp_path,
+        handle=[(f"1/{n}", 2, n) for n in everyone],
+        catalog_link=[(n, "item2bundle", n, n) for n in everyone],
+    )
+    assert deliver(everyone[::2]) > 1000 and deliver(everyone[1::2]) > 1000
+    assert deliver(everyone[:1]) < 100
+
+
 @pytest.mark.parametrize("stream", [streams.user_activity_stream, streams.database_load_stream])
 def test_a_stream_without_files_gives_no_rows(spark, tmp_path, stream):
     assert stream(spark, Inbox(tmp_path).path).isEmpty()
