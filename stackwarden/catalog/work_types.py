@@ -1,8 +1,8 @@
-"""Suggesting an item's kind of work from its title, by naive Bayes.
+"""Suggesting an item's kind of work from its title, by letting the title's words vote.
 
-The model is a table, so neither the vocabulary nor the number of labels has to fit on one machine.
-Word frequencies under a label are smoothed with those of all titles (Jelinek-Mercer). A word that
-never occurs under a label then adds nothing to its score, and scoring is a sparse join.
+Each word votes for the one label that it says most about, with a weight that is near zero for a
+word that all labels use alike. The model is thus a table with one row per word: neither vocabulary
+nor labels have to fit on one machine, and a title costs its words however many labels there are.
 """
 
 from pyspark.sql import DataFrame
@@ -12,12 +12,11 @@ from stackwarden.catalog.metadata import WORK_TYPE, resource_titles, values_of
 from stackwarden.catalog.model import Catalog
 from stackwarden.codes import ResourceType
 from stackwarden.functions.text import is_filled
-from stackwarden.operators.frames import stack
-from stackwarden.operators.joins import lookup, skew_join
+from stackwarden.operators.joins import lookup, salted_join, with_group_totals
 from stackwarden.sinks.store import Table
 from stackwarden.workspace import materialize
 
-MODEL = Table("model", "word string, label string, weight double, prior double")
+MODEL = Table("model", "word string, label string, weight double, share double")
 
 # Every title holds this stand-in word. It ties the title to the commonest label, which is the
 # suggestion when no real word speaks for another.
@@ -36,63 +35,44 @@ def title_words(catalog: Catalog) -> DataFrame:
     )
 
 
-def train(words: DataFrame, smoothing: float = 0.5) -> DataFrame:
-    """Learn the model from labeled `title_words`. `smoothing` is the weight of all titles."""
+def train(words: DataFrame, smoothing: float = 2.0) -> DataFrame:
+    """Learn the model from labeled `title_words`.
+
+    A label's `share` of the titles with a word is drawn toward its share of all titles, as if by
+    `smoothing` more titles. The `weight` is that label's term in the divergence between the two.
+    """
     counts = materialize(words.groupBy("word", "label").agg(F.count("*").alias("uses")))
+    counts = materialize(with_group_totals(counts, "word", "label", titles=(F.sum, "uses")))
+    uses, titles, prior = F.col("uses"), F.col("titles"), F.col("prior")
     is_word = F.col("word") != _ANY_TITLE
-    labels = counts.groupBy("label").agg(
-        F.sum(F.when(is_word, F.col("uses"))).alias("label_uses"),
-        F.sum(F.when(~is_word, F.col("uses"))).alias("items"),
-    )
-    totals = labels.agg(
-        F.struct(
-            F.sum("label_uses").alias("uses"),
-            F.sum("items").alias("items"),
-            F.min_by("label", F.struct(-F.col("items"), "label")).alias("commonest"),
-        )
-    ).scalar()
-    labels = materialize(
-        labels.select(
-            "label",
-            (F.col("items") / totals["items"]).alias("prior"),
-            (F.col("label_uses") / totals["uses"]).alias("share_of_words"),
-            (F.col("label") == totals["commonest"]).alias("is_commonest"),
-        )
-    )
-
-    seen = counts.where(is_word)
-    seen = skew_join(seen, seen.groupBy("word").agg(F.sum("uses").alias("word_uses")), "word")
-    lift = F.col("uses") / F.col("word_uses") / F.col("share_of_words")
-    weights = skew_join(seen, labels, "label").select(
-        "word", "label", F.log1p(lift * (1 - smoothing) / smoothing).alias("weight"), "prior"
-    )
-    fallback = labels.where("is_commonest").select(
-        F.lit(_ANY_TITLE).alias("word"), "label", F.lit(0.0).alias("weight"), "prior"
+    priors = counts.where(~is_word).select("label", (uses / titles).alias("prior"))
+    share = (uses + smoothing * prior) / (titles + smoothing)
+    weight = F.when(is_word, share * F.log(share / prior)).otherwise(0.0)
+    vote = F.struct(weight.alias("weight"), share.alias("share"), "label")
+    return (
+        salted_join(counts, priors, "label", "word")
+        .groupBy("word")
+        .agg(F.max(vote).alias("vote"))
+        .select("word", "vote.*")
     )
-    return stack([weights, fallback])
 
 
 def suggest(words: DataFrame, model: DataFrame) -> DataFrame:
     """`item_id, actual_type, suggested_type, confidence` for each item in `title_words`.
 
-    The confidence is the posterior probability of the suggestion among all labels.
+    The confidence is the label's share of the titles with its surest word, times its share of the
+    votes.
     """
-    scores = materialize(
-        skew_join(words.withColumnRenamed("label", "actual_type"), model, "word")
-        .groupBy("item_id", "actual_type", "label", "prior")
-        # Decimals add up to the same score in any order, so ties are broken alike on every run.
-        .agg((F.sum(F.col("weight").cast("decimal(8, 5)")) + F.log("prior")).alias("score"))
-    )
-    best = scores.groupBy("item_id").agg(F.max("score").alias("best"))
-    # Labels that no word speaks for score their prior alone.
-    unmatched = F.greatest(1 - F.sum("prior"), F.lit(0.0)) * F.exp(-F.col("best"))
-    evidence = F.sum(F.exp(F.col("score") - F.col("best"))) + unmatched
+    votes = salted_join(words.withColumnRenamed("label", "actual_type"), model, "word", "item_id")
+    # Decimals add up to the same score in any order, so ties are broken alike on every run.
+    score = F.sum(F.col("weight").cast("decimal(9, 6)")).alias("score")
+    best = F.max(F.struct("score", "share", "label")).alias("best")
+    support = F.coalesce(F.try_divide("best.score", "turnout").cast("double"), F.lit(1.0))
     return (
-        skew_join(scores, best, "item_id")
-        .groupBy("item_id", "actual_type", "best")
-        .agg(
-            F.min_by("label", F.struct(-F.col("score"), "label")).alias("suggested_type"),
-            (1 / evidence).alias("confidence"),
-        )
-        .drop("best")
+        votes.groupBy("item_id", "actual_type", "label")
+        .agg(score, F.max("share").alias("share"))
+        .groupBy("item_id", "actual_type")
+        .agg(best, F.sum("score").alias("turnout"))
+        .select("item_id", "actual_type", "best.label", F.col("best.share") * support)
+        .toDF("item_id", "actual_type", "suggested_type", "confidence")
     )

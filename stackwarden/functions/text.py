@@ -13,6 +13,15 @@ def matches(text: Column | str, pattern: str) -> Column:
     return F.rlike(text, F.lit(f"(?s){pattern}"))
 
 
+def without_retries(pattern: str) -> str:
+    """Rewrite `A.*B`, where A is a fixed text or a choice of such, so that it takes linear time.
+
+    If B follows any A it follows the first, so there is no point in trying again from a later one.
+    """
+    first, gap, rest = pattern.partition(".*")
+    return f"^(?>.*?{first}).*{rest}" if gap else pattern
+
+
 def capture(text: Column | str, pattern: str) -> Column:
     """Group 1 of the first match. Unlike `regexp_extract`, tells no match (null) from ''."""
     return F.get(F.regexp_extract_all(text, F.lit(f"(?s){pattern}"), 1), 0)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stackwarden.functions.logic import any_of
-from stackwarden.functions.text import capture, folded, is_filled, matches
+from stackwarden.functions.text import capture, folded, is_filled, matches, without_retries
 from stackwarden.functions.times import application_time
 from stackwarden.logs.lines import PLACE
 
@@ -51,7 +51,10 @@ def is_activity(kinds: Sequence[str] = KINDS) -> Column:
     if not kinds or set(kinds) - set(KINDS):
         raise ValueError(f"Expected kinds of activity among {list(KINDS)}, got {list(kinds)}")
     line = F.col("line")
-    return any_of(line.contains(_KINDS[k].marker) & matches(line, _KINDS[k].selects) for k in kinds)
+    return any_of(
+        line.contains(kind.marker) & matches(line, without_retries(kind.selects))
+        for kind in map(_KINDS.get, kinds)
+    )
 
 
 def acting_user() -> Column:
@@ -89,7 +92,14 @@ def account_events(lines: DataFrame, kinds: Sequence[str]) -> DataFrame:
     )
 
 
+def _user(kind: str) -> Column:
+    if kind == "login":
+        return acting_user()
+    user = capture("line", _KINDS[kind].user)
+    # Without the right ending, the pattern would run to it in vain from every mention of a user.
+    return F.when(F.rtrim("line").endswith(";"), user) if kind == "sword_login" else user
+
+
 def _finding(kind: str) -> Column:
-    user = acting_user() if kind == "login" else capture("line", _KINDS[kind].user)
     ts = application_time("line")
-    return F.struct(ts.alias("ts"), F.lit(kind).alias("event"), user.alias("username"))
+    return F.struct(ts.alias("ts"), F.lit(kind).alias("event"), _user(kind).alias("username"))

@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stackwarden.functions.text import matches, whole_number
+from stackwarden.functions.text import matches, whole_number, without_retries
 from stackwarden.functions.times import application_time
 from stackwarden.logs.lines import PLACE
 from stackwarden.operators.frames import with_computed
@@ -32,7 +32,8 @@ class _Action(NamedTuple):
     def fits(self, line: Column) -> Column:
         """Whether the line reports this action. The pattern's plain start is looked for first."""
         plain_start = self.pattern.partition(".*")[0]
-        return line.contains(plain_start) & matches(line, rf"{self.pattern}[0-9]+\z")
+        whole = without_retries(rf"{self.pattern}[0-9]+\z")
+        return line.contains(plain_start) & matches(line, whole)
 
 
 # How the application logs each action. The first that fits a line wins.

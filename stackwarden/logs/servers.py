@@ -18,7 +18,7 @@ def is_handle_startup() -> Column:
 
 def is_container_startup() -> Column:
     """Whether a web-container line marks a startup."""
-    return matches("line", r"(?i)startup.*load\z")
+    return matches(F.right("line", F.lit(4)), "(?i)load") & matches("line", "(?i)startup")
 
 
 def mentions_permission() -> Column:
@@ -26,6 +26,12 @@ def mentions_permission() -> Column:
     return matches("line", "(?i)permission")
 
 
+def logged_errors(lines: DataFrame) -> DataFrame:
+    """The place and `ts` of each line at level ERROR that opens with a valid time."""
+    errors = lines.where(matches("line", "^.{19},[0-9]{3} ERROR "))
+    return errors.select(*PLACE, application_time("line").alias("ts")).dropna().distinct()
+
+
 def container_restarts(lines: DataFrame) -> DataFrame:
     """The place and `restart_ts` of each container startup that opens with a valid time."""
     startups = lines.where(is_container_startup())

@@ -1,6 +1,6 @@
 """An exact similarity join for texts that are one typing slip apart."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stackwarden.operators.joins import matching, skew_join
@@ -17,35 +17,63 @@ def one_edit_pairs(texts: DataFrame, column: str) -> DataFrame:
     hash of what surrounds each of its characters and each gap between them. Texts that share a key
     are a pair, so the join does no more work than the result needs, and it moves only hashes.
     """
-    text, cut, width = F.col(column), F.col("cut"), F.col("width")
+    text = F.col(column)
     identified = materialize(_sharing_a_half(texts.withColumn("id", F.unhex(F.sha1(text))), text))
-    surroundings = F.xxhash64(F.left(text, cut), cut, F.substr(text, cut + width + 1))
-    keys = (
-        identified.select("id", column, F.explode(F.lit([0, 1])).alias("width"))
-        .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(text))))
-        .where(cut + width <= F.length(text))
-        .select(surroundings.alias("key"), "id")
-    )
+    keys = _surroundings(identified, text)
     # Size estimates ignore the explode, so rule out a broadcast that they would allow.
     pairs = (
-        keys.toDF("key", "id_a")
-        .join(keys.toDF("key", "id_b").hint("merge"), "key")
-        .where(F.col("id_a") != F.col("id_b"))
-        .select("id_a", "id_b")
-        .distinct()
+        keys.toDF("key", "id_a", "cut")
+        .join(keys.toDF("key", "id_b", "cut").hint("merge"), ["key", "cut"])
+        .where(F.col("id_a") < F.col("id_b"))
+        .groupBy("id_a", "id_b")
+        .agg(F.min("cut").alias("cut"))
     )
+    rows = identified.select("id", F.struct(column, *texts.drop(column).columns))
     for side in ("a", "b"):
-        suffixed = identified.toDF(*(f"{name}_{side}" for name in identified.columns))
-        pairs = skew_join(pairs, suffixed, f"id_{side}").drop(f"id_{side}")
-    lesser, greater = F.col(f"{column}_a"), F.col(f"{column}_b")
-    return pairs.where((lesser < greater) & (F.levenshtein(lesser, greater, 1) == 1))
+        pairs = skew_join(pairs, rows.toDF(f"id_{side}", side), f"id_{side}")
+    confirmed = pairs.where(_differ_only_at(F.col("a")[column], F.col("b")[column], F.col("cut")))
+    sides = {"a": F.least("a", "b"), "b": F.greatest("a", "b")}
+    return confirmed.select(
+        *(sides[side][name].alias(f"{name}_{side}") for side in sides for name in texts.columns)
+    )
+
+
+def _surroundings(texts: DataFrame, text: Column) -> DataFrame:
+    """`key, id, cut`, with keys from running hashes, so that a text of any length takes one pass.
+
+    A character counts by its place from the start if it is before the cut, and from the end if not.
+    """
+    letters = F.array_append(F.regexp_extract_all(text, F.lit("(?s)."), 0), F.lit(None))
+    spelled = (
+        texts.repartition("id")
+        .select("id", F.length(text).alias("length"), letters.alias("letters"))
+        .select("id", "length", F.posexplode_outer("letters").alias("cut", "letter"))
+    )
+    is_letter, cut = F.col("letter").isNotNull(), F.col("cut")
+    if_before = F.xxhash64(cut, "letter")
+    if_after = F.when(is_letter, F.xxhash64(cut - F.col("length"), "letter"))
+    whole = Window.partitionBy("id")
+    passed = whole.orderBy(cut).rowsBetween(Window.unboundedPreceding, -1)
+    turned = F.zeroifnull(F.bit_xor(if_before.bitwiseXOR(if_after)).over(passed))
+    all_after = F.zeroifnull(F.bit_xor(if_after).over(whole))
+    gaps = spelled.withColumn("gap", all_after.bitwiseXOR(turned))
+    around = F.array("gap", F.col("gap").bitwiseXOR(if_after))
+    return gaps.select(F.explode(around).alias("key"), "id", "cut").dropna()
+
+
+def _differ_only_at(one: Column, other: Column, cut: Column) -> Column:
+    rest = F.greatest(F.length(one), F.length(other)) - cut - 1
+    return (
+        (cut + rest <= F.least(F.length(one), F.length(other)))
+        & (F.left(one, cut) == F.left(other, cut))
+        & (F.right(one, rest) == F.right(other, rest))
+    )
 
 
 def _sharing_a_half(texts: DataFrame, text: Column) -> DataFrame:
     """The texts that begin or end like another, for half the length of the shorter of the two.
 
-    One slip spares one half, so no other text has a partner. That saves keying them, which takes
-    time quadratic in their length.
+    One slip spares one half, so no other text has a partner. That saves keying them.
     """
     lengths = (F.length(text), F.length(text) - 1)
     halves = [

@@ -5,10 +5,11 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from stackwarden.catalog import recommendations
+from stackwarden.catalog import recommendations, work_types
 from stackwarden.logs.security import frequent_failure_sources
 from stackwarden.plans import activity, curation, hosts, sql
 from stackwarden.plans.common import open_catalog
+from stackwarden.workspace import materialize
 from tests.messy_tables import write_messy_tables
 from tests.support import frame, registry, rows_of, run_sql, sample_dir, values, write_tables
 
@@ -107,11 +108,22 @@ def test_type_suggestions_ignore_the_labels_of_held_out_items(spark, tmp_path):
     data_dir = write_tables(tmp_path, item=[(item,) for item in items], **tables)
     assert rows_of(curation.item_type_suggestions(spark, data_dir)) == [
         (4, None, "Thesis", pytest.approx(2 / 3)),
-        (5, "Secret", "Map", pytest.approx(2 / 3, abs=1e-4)),
+        (5, "Secret", "Map", pytest.approx((1 + 2 * 1 / 3) / (1 + 2))),
     ]
     assert curation.item_type_suggestions(spark, data_dir, hold_out_every=1).isEmpty()
 
 
+def test_a_word_that_all_labels_use_is_not_paired_with_each(spark):
+    number = F.col("id").cast("string")
+    titles = spark.range(40_000).select(
+        F.col("id").alias("item_id"),
+        F.explode(F.array(F.lit(""), F.lit("the"), number)).alias("word"),
+        number.alias("label"),
+    )
+    suggestions = work_types.suggest(titles, materialize(work_types.train(titles)))
+    assert suggestions.where("suggested_type = actual_type").count() == 40_000
+
+
 def test_recommendations_find_more_held_out_subscriptions_than_popularity(spark):
     data_dir = sample_dir("sf0.01")
     pairs = recommendations.subscription_pairs(open_catalog(spark, data_dir)).collect()

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from stackwarden.functions.times import time_slot
 from stackwarden.operators.frames import literal_rows
 from stackwarden.operators.graphs import connected_components, follow_successors
-from stackwarden.operators.joins import lookup, skew_join
+from stackwarden.operators.joins import lookup, salted_join, skew_join, with_group_totals
 from stackwarden.operators.ordered import collapse_runs, nearest_values, running_total
 from stackwarden.operators.spelling import one_edit_pairs
 from stackwarden.operators.timeline import chain_slots, summarize_nearby
-from stackwarden.operators.unions import union_parts, union_sizes
+from stackwarden.operators.unions import union_sizes, union_totals
 from tests.support import frame, rows_of
 
 MIDNIGHT = datetime(2025, 3, 9)
@@ -179,12 +179,39 @@ def test_a_set_with_very_many_owners_and_elements_is_never_expanded(spark):
     extra = "set_id bigint, id bigint"
     holdings = many.union(literal_rows(spark, extra, [(1, 7)])).toDF("set_id", "owner")
     contents = many.union(literal_rows(spark, extra, [(1, 1), (1, -1)])).toDF("set_id", "element")
-    parts = union_parts(holdings, contents, [F.count("*").alias("n")])
-    from_parts = parts.groupBy("owner").agg(F.sum("n").alias("elements"))
-    for sizes in (from_parts, union_sizes(holdings, contents)):
+    totals = union_totals(holdings, contents, elements=(F.sum, F.lit(1)))
+    for sizes in (totals, union_sizes(holdings, contents)):
         assert rows_of(sizes.groupBy("elements").count()) == [(100_000, 99_999), (100_001, 1)]
 
 
+@pytest.mark.parametrize("second_set", ["-1", "id + 1"])
+def test_very_many_elements_in_two_sets_each_never_meet_the_owners(spark, second_set):
+    pairs = spark.range(100_000).selectExpr(f"explode(array(0, {second_set})) AS set_id", "id")
+    holdings, contents = pairs.toDF("set_id", "owner"), pairs.toDF("set_id", "element")
+    totals = union_totals(holdings, contents, n=(F.sum, F.lit(1)), top=(F.max, "element"))
+    assert rows_of(totals.groupBy("n", "top").count()) == [(100_000, 99_999, 100_000)]
+
+
+def test_salting_changes_neither_joins_nor_totals(scattered):
+    rows = [(n, 0 if n % 3 == 0 else n % 17 or None) for n in range(300)]
+    left = frame(scattered, "n int, key int", rows)
+    right = frame(scattered, "key int, name string", [(0, "a"), (0, "b"), (5, "c"), (None, "d")])
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        salted = salted_join(left, right, "key", "n", how)
+        assert rows_of(salted) == rows_of(left.join(right, "key", how))
+    totaled = with_group_totals(left, "key", "n", total=(F.sum, "n"))
+    assert rows_of(totaled, "n", "total") == [
+        (n, sum(m for m, other in rows if other == key)) for n, key in rows if key is not None
+    ]
+
+
+def test_very_long_texts_are_compared_in_one_pass(spark):
+    stem = "".join(random.Random(1).choices("abé", k=400_000))
+    texts = [(stem + end,) for end in ("xa", "xb", "yzz")]
+    pairs = one_edit_pairs(frame(spark, "text string", texts), "text")
+    assert [(a[-2:], b[-2:]) for a, b in rows_of(pairs)] == [("xa", "xb")]
+
+
 def test_one_edit_pairs_are_all_found(spark):
     def one_apart(a, b):
         if len(a) == len(b):
