@@ -3,7 +3,8 @@
 Obvious values such as times, numbers, addresses and paths are masked first, which folds the lines
 into far fewer shapes. The remaining variables are learned: a word is one if shapes that agree in
 every other word fill its place in many ways, or one of them has a masked value there. This takes
-counts by context only, so shapes are never compared in pairs.
+counts by context only, so shapes are never compared in pairs. Lines that were cut at either end are
+recognized by sorting: what a text is the beginning of follows it directly.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,61 +16,73 @@ from stackwarden.logs import lines as log_lines
 from stackwarden.logs import servers
 from stackwarden.logs.activity import is_activity
 from stackwarden.logs.lifecycle import lifecycle_action
-from stackwarden.logs.lines import LOG_ORDER, PLACE
+from stackwarden.logs.lines import LOG_NAMES, LOG_ORDER, PLACE, LogNames, is_from
+from stackwarden.operators.frames import stack
+from stackwarden.operators.graphs import follow_successors
 from stackwarden.operators.joins import skew_join
+from stackwarden.operators.ordered import nearest_values
 from stackwarden.workspace import materialize
 
 WILDCARD = "<*>"
 
 _SEPARATORS = r"\s:,;=()"
 _IN_WORD = f"[^{_SEPARATORS}]"
-_OPENING_TIME = rf"^(?:[\d:,-][\d:, -]*\d|{CONTAINER_TIME})"
-_NAMED_VALUE = r'=(?:"[^"]*"|[^:,]*)'
+_OPENING_TIME = rf"^(?: ?[\d:,-][\d:, -]*\d|{CONTAINER_TIME})"
+_NAMED_VALUE = r'=(?:"[^"]*+"?|[^\s:,;()]*+)'
 _ADDRESS_OR_PATH = rf"(?<!{_IN_WORD})(?=[^{_SEPARATORS}@/]*+[@/]{_IN_WORD}){_IN_WORD}+"
 _NUMBER = r"\b[0-9a-fA-F]{8,}+\b|\d[\d.]*\d|\d"
 
 
 def discover_templates(
-    lines: DataFrame, min_variants: int, rare_share: float, new_days: int
+    lines: DataFrame,
+    min_variants: int,
+    rare_share: float,
+    new_days: int,
+    names: LogNames = LOG_NAMES,
 ) -> DataFrame:
     """One row per kind of log and template, with its use and the place of its first line.
 
-    A place in a shape becomes a wildcard once `min_variants` words have filled it. A template
+    A place in a shape becomes a wildcard once `min_variants` words have filled it. A rarer shape
+    that is the start or end of one with `min_variants` lines counts toward that one's template, as
+    `cut_lines`. `missed_lines` are the others that none of the fixed searches finds. A template
     `is_rare` below `rare_share` of its kind's lines, and `is_new` if it first appears in that
-    kind's last `new_days` days. It `needs_review` if it is either and no fixed search finds it.
+    kind's last `new_days` days. It `needs_review` if it is either and has missed lines.
     """
-    shapes = materialize(_shapes(lines))
-    learned = shapes.join(_variable_places(shapes, min_variants), "shape_id", "left")
+    shapes = materialize(_shapes(lines, names))
+    shapes = materialize(shapes.join(_cut_from(shapes, min_variants), "shape_id", "left"))
+    is_cut = F.col("parent_id").isNotNull()
+    whole = shapes.where(~is_cut)
+    learned = whole.join(_variable_places(whole, min_variants), "shape_id", "left")
     generalized = F.transform(
         _tokens(), lambda t, place: F.when(F.array_contains("places", place), WILDCARD).otherwise(t)
     )
+    learned = materialize(learned.withColumn("template", F.concat_ws("", generalized)))
+    parents = learned.select(F.col("shape_id").alias("parent_id"), "template")
+    fragments = skew_join(shapes.where(is_cut), parents, "parent_id").select(
+        "log_kind", "template", "lines", F.col("lines").alias("cut_lines")
+    )
     templates = materialize(
-        learned.withColumn("template", F.concat_ws("", generalized))
+        stack([learned, fragments])
         .groupBy("log_kind", "template")
-        .agg(*_usage())
+        .agg(*_usage(), F.zeroifnull(F.sum("cut_lines")).alias("cut_lines"))
     )
     kinds = templates.groupBy("log_kind").agg(
         F.sum("lines").alias("kind_lines"), F.max("last_day").alias("kind_last_day")
     )
     is_rare = F.col("lines") < F.col("kind_lines") * rare_share
     is_new = (F.datediff("kind_last_day", "first_day") < new_days).eqNullSafe(True)
-    # The searches look at lines, so each template is tried with a number for every wildcard.
-    specimen = F.replace("template", F.lit(WILDCARD), F.lit("0"))
-    return (
-        skew_join(templates, kinds, "log_kind")
-        .withColumn("line", specimen)
-        .select(
-            *templates.drop("first_place").columns,
-            *(F.col("first_place")[part].alias(part) for part in PLACE),
-            is_rare.alias("is_rare"),
-            is_new.alias("is_new"),
-            _is_searched().alias("is_searched"),
-        )
-        .withColumn("needs_review", (F.col("is_rare") | F.col("is_new")) & ~F.col("is_searched"))
+    is_searched = F.col("missed_lines") == 0
+    return skew_join(templates, kinds, "log_kind").select(
+        *templates.drop("first_place").columns,
+        *(F.col("first_place")[part].alias(part) for part in PLACE),
+        is_rare.alias("is_rare"),
+        is_new.alias("is_new"),
+        is_searched.alias("is_searched"),
+        ((is_rare | is_new) & ~is_searched).alias("needs_review"),
     )
 
 
-def _shapes(lines: DataFrame) -> DataFrame:
+def _shapes(lines: DataFrame, names: LogNames) -> DataFrame:
     """The use of each masked line. Only the cheap masks see every line; the rest see each once."""
     file_day = F.regexp_substr("file_name", F.lit(r"[1-9]\d{3}-\d\d-\d\d")).try_cast("date")
     line_day = F.to_date(F.coalesce(application_time("line"), container_time("line")))
@@ -78,6 +91,7 @@ def _shapes(lines: DataFrame) -> DataFrame:
         *PLACE,
         F.regexp_replace(timeless, _NAMED_VALUE, f"={WILDCARD}").alias("shape"),
         F.coalesce(line_day, file_day).alias("first_day"),
+        (~_is_searched(names)).cast("int").alias("missed_lines"),
     )
     return (
         masked.distinct()
@@ -92,6 +106,35 @@ def _shapes(lines: DataFrame) -> DataFrame:
     )
 
 
+def _cut_from(shapes: DataFrame, factor: int) -> DataFrame:
+    """`shape_id, parent_id` of the shapes that are a start or an end of a commoner one.
+
+    The parent needs `factor` lines, or `factor` times as many if the shape has that many itself.
+    The word at the cut may be part of a value that the parent has masked, so both forms are tried.
+    """
+    shape = F.col("shape")
+    ends = {"start": (shape, WILDCARD), "end": (F.reverse(shape), WILDCARD[::-1])}
+    last_word = rf"(?<=[{_SEPARATORS}]){_IN_WORD}++\z"
+    as_parent = F.struct("text", "shape_id", "lines")
+    entries = []
+    for end, (text, wildcard) in ends.items():
+        base = shapes.select("log_kind", "shape_id", "lines", text.alias("text"))
+        base = base.withColumn("end", F.lit(end))
+        entries.append(base.withColumn("parent", F.when(F.col("lines") >= factor, as_parent)))
+        entries.append(base.withColumn("text", F.regexp_replace("text", last_word, wildcard)))
+    placed = nearest_values(
+        stack(entries), ["log_kind", "end"], ["text", "lines", "shape_id"], "parent", after="next"
+    )
+    fits = F.col("next.text").startswith(F.col("text"))
+    is_rarer = (F.col("lines") < factor) | (factor * F.col("lines") <= F.col("next.lines"))
+    links = (
+        placed.where(fits & is_rarer)
+        .groupBy(F.col("shape_id").alias("node"))
+        .agg(F.max(F.struct("next.lines", "next.shape_id"))["shape_id"].alias("successor"))
+    )
+    return follow_successors(links).select("node", "terminal").toDF("shape_id", "parent_id")
+
+
 def _variable_places(shapes: DataFrame, min_variants: int) -> DataFrame:
     """`shape_id, places`: the tokens of each shape that have proved to vary."""
     # XOR lets each token be taken out of its shape's hash in one step, leaving its context.
@@ -125,13 +168,14 @@ def _tokens() -> Column:
 def _usage() -> list[Column]:
     return [
         F.sum("lines").alias("lines"),
+        F.sum("missed_lines").alias("missed_lines"),
         F.min("first_day").alias("first_day"),
         F.max("last_day").alias("last_day"),
         F.min("first_place").alias("first_place"),
     ]
 
 
-def _is_searched() -> Column:
+def _is_searched(names: LogNames) -> Column:
     """Whether one of the library's fixed searches finds the `line` in a log of its kind."""
     searches = {
         log_lines.APPLICATION_LOG: is_activity() | lifecycle_action().isNotNull(),
@@ -139,4 +183,4 @@ def _is_searched() -> Column:
         log_lines.CONTAINER_LOG: servers.is_container_startup() | servers.mentions_permission(),
         log_lines.RENDERER_LOG: servers.mentions_permission(),
     }
-    return any_of(F.col("log_kind").startswith(name) & found for name, found in searches.items())
+    return any_of(is_from(names, kind) & found for kind, found in searches.items())

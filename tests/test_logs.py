@@ -1,11 +1,14 @@
 """Log searches and traces on lines made up for the tests."""
 
+import time
 from datetime import datetime
 
 import pytest
 
 from stackwarden.functions.times import application_time, container_time
 from stackwarden.logs.activity import activity_events
+from stackwarden.logs.lifecycle import lifecycle_events
+from stackwarden.logs.servers import is_container_startup
 from stackwarden.logs.templates import discover_templates
 from stackwarden.plans import activity, files, servers
 from tests.support import frame, links, rows_of, text_of, write_tables
@@ -176,3 +179,33 @@ def test_templates_generalize_words_and_flag_what_is_rare_or_new(spark):
         ("<*> pool is empty", 5, False, True, True, 122),
         ("<*> queue <*> took <*> ms", 100, False, False, False, 1),
     ]
+
+
+def test_templates_show_novelties_behind_values_and_fold_cut_lines(spark):
+    def deletion(file_id: object) -> str:
+        return f"{START}Store @ u@x.example:session_id=S:delete_bitstream:bitstream_id={file_id}"
+
+    healthy = f"{START}pool size=5 is healthy"
+    novel = [f"{START}pool size=0 EXHAUSTED giving up", deletion("abc-def")]
+    cut = [healthy[:-3], healthy[:-9], healthy[26:], deletion(7)[:40], deletion(7)[46:]]
+    lines = [*novel, *[healthy] * 2000, *map(deletion, range(20)), *cut]
+    rows = frame(spark, "log_line", numbered("site.log.2025-01-05", lines))
+    found = discover_templates(rows, 10, 0.02, new_days=0, names={"application": "site.log"})
+    assert rows_of(found, "line_no", "lines", "cut_lines", "missed_lines", "needs_review") == [
+        (1, 1, 0, 1, True),
+        (2, 23, 2, 1, True),
+        (3, 2003, 3, 2000, False),
+    ]
+
+
+def test_searches_take_linear_time_on_very_long_lines(spark):
+    lines = [
+        f"{START}SWORDService {'Authenticated user: ' * 50_000}",
+        f"{START}Authenticated user: :login: {'SWORDService PasswordServlet ' * 30_000}",
+        f"{START}{':bundle_id=1:set_logo:' * 50_000}bitstream_id=x",
+        "startup" * 150_000,
+    ]
+    rows, started = frame(spark, "log_line", numbered("app.log", lines)), time.monotonic()
+    assert rows_of(activity_events(rows), "line_no", "parsed") == [(1, False)]
+    assert not lifecycle_events(rows).collect() + rows.where(is_container_startup()).collect()
+    assert time.monotonic() - started < 60
