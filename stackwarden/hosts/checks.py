@@ -17,9 +17,9 @@ def of_tool(checks: DataFrame, tool: str) -> DataFrame:
     return checks.where(F.col("tool") == tool)
 
 
-def check_label() -> Column:
-    """Where and when a check ran, for the subject of a notice."""
-    return F.format_string("on %s at %s (check %s)", "host", F.col("ts").cast("string"), "check_id")
+def check_time(characters: int = 19) -> Column:
+    """A check's time for a notice: '2025-01-06 19:05:03' or its start, never rounded."""
+    return F.substring(F.col("ts").cast("string"), 1, characters)
 
 
 def missed_checks(checks: DataFrame, max_gap_seconds: int) -> DataFrame:

@@ -9,14 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stackwarden.functions.text import matches, split_fields
-from stackwarden.functions.times import wall_time
-from stackwarden.hosts.checks import CHECK, check_label, of_tool
+from stackwarden.functions.times import SECONDS_PER_DAY, plus_seconds, wall_time
+from stackwarden.hosts.checks import CHECK, check_time, of_tool
 from stackwarden.logs.lines import PLACE
 from stackwarden.operators.frames import stack
 from stackwarden.operators.joins import skew_join
-from stackwarden.operators.ordered import nearest_values
+from stackwarden.operators.ordered import nearest_values, running_total
 from stackwarden.sinks.store import Table
 from stackwarden.sinks.text import NOTICE_COLUMNS
+from stackwarden.workspace import materialize
 
 BASELINES = Table("baselines", "host string, baseline double, spread double")
 
@@ -88,16 +89,27 @@ def connection_alerts(
     )
 
 
+def overloads(checks: DataFrame, sockets: Sockets, limit: int) -> DataFrame:
+    """The checks for which `connection_alerts` warns, without breaking their connections down."""
+    overloaded = of_tool(checks, "netstat").where(F.size(sockets.lines()) > limit)
+    return overloaded.select(*CHECK).distinct()
+
+
+def connection_subject() -> Column:
+    """The subject of a report on a row of `connection_alerts`, which carries its warning."""
+    alarm = F.when(F.col("warning"), "WARNING: ").otherwise("")
+    return F.format_string("%sDatabase network connections for %s", alarm, "host")
+
+
 def connection_notices(alerts: DataFrame, counts: DataFrame, limit: int) -> DataFrame:
     """The entries of one report per check: total, any warning, and counts by state and process."""
-    subject = F.concat(F.lit("Database connections "), check_label())
+    counts = counts.join(alerts.select("check_id", "warning"), "check_id")
 
     def entries(rows: DataFrame, position: Column, text: Column) -> DataFrame:
-        return rows.select("check_id", subject, position, text).toDF(*NOTICE_COLUMNS)
+        return rows.select("check_id", connection_subject(), position, text).toDF(*NOTICE_COLUMNS)
 
-    total = F.format_string(
-        "total: %s (%s expected here, %s on the server)", "total", "expected", "expected_server"
-    )
+    layout = "total at %s: %s (%s expected here, %s on the server)"
+    total = F.format_string(layout, check_time(), "total", "expected", "expected_server")
     share = F.format_string("%s %s: %s", "dimension", F.ifnull("label", F.lit("?")), "connections")
     dimension = F.col("dimension")
     section = F.when(dimension == "state", 2).otherwise(3)
@@ -116,6 +128,48 @@ def connection_readings(checks: DataFrame, sockets: Sockets) -> DataFrame:
     return succeeded.select(*CHECK, F.size(sockets.lines()).cast("bigint").alias("total"))
 
 
+def connection_headroom(
+    readings: DataFrame, ceiling: int, risk_mark: int, other_services: Sequence[int]
+) -> DataFrame:
+    """Add to each reading how close the database server then was to its `ceiling`.
+
+    A host holds the total of its latest reading until the next, but for at most a day.
+    `server_total` adds what all hosts hold and the `other_services`. `server_level` is 'at_risk'
+    from `risk_mark` and 'over' above the ceiling; `host_level` says the same of this host alone.
+    Hosts are never paired: each reading adds its total to one running sum and later takes it back.
+    """
+    readings = materialize(readings.distinct())
+    held = nearest_values(readings, ["host"], ["ts", "check_id"], "ts", after="next_ts")
+    expiry = plus_seconds(F.col("ts"), SECONDS_PER_DAY)
+    # Within one moment, totals change, are then read, and expire last.
+    changes, is_read, expires = map(F.lit, range(3))
+    ending = F.when(F.col("next_ts") <= expiry, changes).otherwise(expires)
+
+    def step(moment: Column, phase: Column, sign: int) -> Column:
+        return F.struct(moment.alias("moment"), phase.alias("phase"), F.lit(sign).alias("sign"))
+
+    steps = F.array(
+        step(F.col("ts"), changes, 1),
+        step(F.col("ts"), is_read, 0),
+        step(F.least("next_ts", expiry), ending, -1),
+    )
+    timeline = held.select(*readings.columns, F.inline(steps))
+    order = ["moment", "phase", "check_id", "sign"]
+    summed = running_total(timeline, [], order, F.col("sign") * F.col("total"), "held")
+
+    def level(load: Column) -> Column:
+        return F.when(load > ceiling, "over").when(load >= risk_mark, "at_risk").otherwise("ok")
+
+    server_total = F.col("held") + sum(other_services)
+    return summed.where(F.col("phase") == is_read).select(
+        *readings.columns,
+        server_total.alias("server_total"),
+        (ceiling - server_total).alias("headroom"),
+        level(server_total).alias("server_level"),
+        level(F.col("total") + sum(other_services)).alias("host_level"),
+    )
+
+
 def connection_quantiles(readings: DataFrame) -> DataFrame:
     """Estimated usual and peak totals of each host, and under a null host of all together."""
     quantiles = {"p50": 0.5, "p95": 0.95, "p99": 0.99}

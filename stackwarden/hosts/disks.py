@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stackwarden.functions.logic import decode
 from stackwarden.functions.text import matches, split_fields
 from stackwarden.functions.times import SECONDS_PER_DAY, epoch_seconds
-from stackwarden.hosts.checks import CHECK, check_label, of_tool
+from stackwarden.hosts.checks import CHECK, check_time, of_tool
 from stackwarden.operators.frames import with_computed
 from stackwarden.sinks.text import NOTICE_COLUMNS
 
@@ -88,10 +88,14 @@ def disk_alerts(usage: DataFrame, thresholds: Thresholds) -> DataFrame:
     )
 
 
+def alert_subject() -> Column:
+    """The subject of a check's disk warnings."""
+    return F.format_string("WARNING: Disk too full on %s at %s", "host", check_time())
+
+
 def alert_notices(alerts: DataFrame) -> DataFrame:
     """The entries of one notice per check that has `disk_alerts`."""
-    subject = F.concat(F.lit("WARNING: disk too full "), check_label())
-    return alerts.select("check_id", subject, "line_no", "message").toDF(*NOTICE_COLUMNS)
+    return alerts.select("check_id", alert_subject(), "line_no", "message").toDF(*NOTICE_COLUMNS)
 
 
 def disk_full_forecast(usage: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
 """Failures, outages and availability of the addresses that hosts probe."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stackwarden.hosts.checks import CHECK, of_tool
+from stackwarden.hosts.checks import CHECK, check_time, of_tool
+from stackwarden.operators.joins import skew_join
 from stackwarden.operators.ordered import collapse_runs, number_rows
 from stackwarden.sinks.text import NOTICE_COLUMNS
 
@@ -17,21 +18,33 @@ def url_failures(checks: DataFrame) -> DataFrame:
     return numbered.select("run_id", F.col("number").cast("int").alias("failure_no"), *details)
 
 
-def failure_notices(failures: DataFrame) -> DataFrame:
-    """The entries of one notice per run that has `url_failures`."""
-    subject = F.format_string("Failed address probes in run %s", "run_id")
+def probe_runs(checks: DataFrame) -> DataFrame:
+    """`run_id, host, ts`: where and when each run made its first probe."""
+    first = F.min(F.struct("ts", "check_id", "host")).alias("first")
+    runs = of_tool(checks, "probe").groupBy("run_id").agg(first)
+    return runs.select("run_id", "first.host", "first.ts")
+
+
+def failure_subject() -> Column:
+    """The subject of the notice on a run, with a time like 'Mon 2025-01-06 19:05'."""
+    weekday = F.date_format(F.to_date("ts"), "EEE")
+    return F.format_string("URL lookup failure(s) on %s %s", weekday, check_time(16))
+
+
+def failure_notices(failures: DataFrame, runs: DataFrame) -> DataFrame:
+    """The entries of one notice for each of the `probe_runs` that has `url_failures`."""
     details = (
         F.ifnull(F.col(column).cast("string"), F.lit("?"))
         for column in ("description", "url", "timeout_s")
     )
     text = F.format_string("[%s] %s: %s (time limit %s s)", "failure_no", *details)
-    return failures.select("run_id", subject, "failure_no", text).toDF(*NOTICE_COLUMNS)
+    timed = skew_join(failures.drop("host", "ts"), runs, "run_id")
+    return timed.select("run_id", failure_subject(), "failure_no", text).toDF(*NOTICE_COLUMNS)
 
 
 def url_outages(checks: DataFrame) -> DataFrame:
     """Each unbroken run of one host's failed probes of an address, and when it recovered."""
-    runs = collapse_runs(_outcomes(checks), ["host", "url"], ["ts", "check_id"], "failed")
-    return runs.where("failed").select(
+    return _failed_runs(checks).select(
         F.col("first.check_id").alias("first_check_id"),
         "host",
         "url",
@@ -42,6 +55,17 @@ def url_outages(checks: DataFrame) -> DataFrame:
     )
 
 
+def outage_windows(checks: DataFrame) -> DataFrame:
+    """Each outage from the last success before it to its recovery, as far as there are such."""
+    return _failed_runs(checks).select(
+        F.col("first.check_id").alias("first_check_id"),
+        "host",
+        "url",
+        F.coalesce("previous.ts", "first.ts").alias("window_start"),
+        F.coalesce("next.ts", "last.ts").alias("window_end"),
+    )
+
+
 def url_availability(checks: DataFrame) -> DataFrame:
     """The share of an address's probes that succeeded on each day, and in the week up to it."""
     daily = (
@@ -59,6 +83,11 @@ def url_availability(checks: DataFrame) -> DataFrame:
     )
 
 
+def _failed_runs(checks: DataFrame) -> DataFrame:
+    runs = collapse_runs(_outcomes(checks), ["host", "url"], ["ts", "check_id"], "failed")
+    return runs.where("failed")
+
+
 def _outcomes(checks: DataFrame) -> DataFrame:
     failed = (F.col("exit_code") != 0).alias("failed")
     return of_tool(checks, "probe").select(*CHECK, "url", failed).dropna().distinct()

@@ -71,7 +71,8 @@ def collapse_runs(
     """One row per unbroken run of a group's rows with the same non-null `value`.
 
     Besides the keys and the value, a run has `run_no` (from 1), `length`, the `previous_value`,
-    and three structs of the order columns: its `first` and `last` row, and the `next` run's first.
+    and four structs of the order columns: its `first` and `last` row, and the `previous` and `next`
+    row outside it.
     """
     chunked = _cut(rows.select(*keys, *order, value), keys, order)
     in_chunk = Window.partitionBy(*keys, _CHUNK).orderBy(*order)
@@ -118,6 +119,7 @@ def _join_pieces(pieces: DataFrame, keys: Sequence[str], value: str) -> DataFram
             F.min(of(own, value)).alias(value),
             F.sum(of(own, "length")).alias("length"),
             F.min(of(previous, value)).alias("previous_value"),
+            F.max(of(previous, "last")).alias("previous"),
             F.min(of(own, "first")).alias("first"),
             F.max(of(own, "last")).alias("last"),
             F.min(of(following, "first")).alias("next"),

@@ -1,15 +1,16 @@
 """Jobs on the collected output of scheduled host checks."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stackwarden.functions.times import SECONDS_PER_DAY
-from stackwarden.hosts import checks, connections, disks, probes, versions
+from stackwarden.hosts import checks, connections, disks, outbox, probes, triage, versions
 from stackwarden.hosts.connections import Sockets
-from stackwarden.logs.lines import CONTAINER_LOG
-from stackwarden.logs.servers import container_restarts
+from stackwarden.hosts.disks import Thresholds
+from stackwarden.logs.lines import APPLICATION_LOG, CONTAINER_LOG, LOG_NAMES, RENDERER_LOG, LogNames
+from stackwarden.logs.servers import container_restarts, logged_errors
 from stackwarden.plans import site
 from stackwarden.plans.common import LogFiles, job, open_logs, publish_table
 from stackwarden.sinks.text import write_notices
@@ -36,7 +37,7 @@ def disk_alerts(
 
     `thresholds` holds a line 'mount percent' for each mount that does not go by the default.
     """
-    limits = disks.Thresholds.parse(thresholds, default_threshold)
+    limits = Thresholds.parse(thresholds, default_threshold)
     alerts = materialize(disks.disk_alerts(disk_usage(spark, data_dir), limits))
     write_notices(disks.alert_notices(alerts), output_folder(spark, out))
     return alerts
@@ -91,6 +92,22 @@ def connection_alerts(
     return alerts
 
 
+@job()
+def connection_headroom(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    program: str = site.PROGRAM,
+    address: str = site.DATABASE_ADDRESS,
+    ceiling: int = site.CONNECTION_CEILING,
+    risk_mark: int = site.CONNECTION_RISK_MARK,
+    other_services: Sequence[int] = site.OTHER_CONNECTIONS,
+) -> DataFrame:
+    """Show at every check how far the database server was from running out of connections."""
+    readings = _readings(spark, data_dir, program, address)
+    return connections.connection_headroom(readings, ceiling, risk_mark, other_services)
+
+
 @job()
 def connection_quantiles_approx(
     spark: SparkSession,
@@ -129,18 +146,20 @@ def restart_connection_effect(
     program: str = site.PROGRAM,
     address: str = site.DATABASE_ADDRESS,
     log_files: LogFiles = (),
+    log_names: LogNames = LOG_NAMES,
 ) -> DataFrame:
     """Measure how many database connections each restart of the web container released."""
-    restarts = container_restarts(open_logs(spark, data_dir, log_files, [CONTAINER_LOG]))
+    lines = open_logs(spark, data_dir, log_files, log_names, [CONTAINER_LOG])
     readings = _readings(spark, data_dir, program, address)
-    return connections.restart_connection_effect(restarts, readings)
+    return connections.restart_connection_effect(container_restarts(lines), readings)
 
 
 @job()
 def url_failures(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Number the failed address probes of each run, in one notice per run that has any."""
     failures = materialize(probes.url_failures(_checks(spark, data_dir)))
-    write_notices(probes.failure_notices(failures), output_folder(spark, out))
+    runs = probes.probe_runs(_checks(spark, data_dir))
+    write_notices(probes.failure_notices(failures, runs), output_folder(spark, out))
     return failures
 
 
@@ -150,6 +169,31 @@ def url_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return probes.url_outages(_checks(spark, data_dir))
 
 
+@job()
+def outage_triage(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    thresholds: str = site.MOUNT_THRESHOLDS,
+    default_threshold: int = site.DISK_THRESHOLD,
+    program: str = site.PROGRAM,
+    address: str = site.DATABASE_ADDRESS,
+    limit: int = site.CONNECTION_LIMIT,
+    log_names: LogNames = LOG_NAMES,
+) -> DataFrame:
+    """Count the restarts, errors, disk and connection warnings on a host around each outage."""
+    all_checks, limits = _checks(spark, data_dir), Thresholds.parse(thresholds, default_threshold)
+    container = open_logs(spark, data_dir, (), log_names, [CONTAINER_LOG])
+    programs = open_logs(spark, data_dir, (), log_names, [APPLICATION_LOG, RENDERER_LOG])
+    events = {
+        "restarts": container_restarts(container).withColumnRenamed("restart_ts", "ts"),
+        "error_lines": logged_errors(programs),
+        "disk_warnings": disks.disk_alerts(disks.disk_usage(all_checks), limits),
+        "connection_warnings": connections.overloads(all_checks, Sockets(program, address), limit),
+    }
+    return triage.count_in_windows(materialize(probes.outage_windows(all_checks)), events)
+
+
 @job()
 def url_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each address's daily and seven-day availability across all probing hosts."""
@@ -176,6 +220,37 @@ def missed_checks(
     return checks.missed_checks(_checks(spark, data_dir), max_gap_seconds)
 
 
+@job(required=["recipients", "out"])
+def notice_outbox(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    recipients: Mapping[str, str] = site.RECIPIENTS,
+    thresholds: str = site.MOUNT_THRESHOLDS,
+    default_threshold: int = site.DISK_THRESHOLD,
+    program: str = site.PROGRAM,
+    address: str = site.DATABASE_ADDRESS,
+    limit: int = site.CONNECTION_LIMIT,
+    expected: int = site.EXPECTED_CONNECTIONS,
+    other_services: Sequence[int] = site.OTHER_CONNECTIONS,
+    out: str | None = None,
+) -> DataFrame:
+    """Store the notices of all disk, connection and address checks, ready for a mailer.
+
+    `recipients` gives the addresses for each kind: 'disk', 'connections' and 'url'.
+    """
+    all_checks, limits = _checks(spark, data_dir), Thresholds.parse(thresholds, default_threshold)
+    full_disks = materialize(disks.disk_alerts(disks.disk_usage(all_checks), limits))
+    counts = materialize(connections.connection_counts(all_checks, Sockets(program, address)))
+    alerts = connections.connection_alerts(counts, limit, expected, other_services)
+    drafts = {
+        "disk": outbox.disk_drafts(full_disks),
+        "connections": outbox.connection_drafts(alerts, counts, limit),
+        "url": outbox.url_drafts(probes.url_failures(all_checks), probes.probe_runs(all_checks)),
+    }
+    return outbox.fill_outbox(drafts, recipients, output_folder(spark, out)).drop("recipients")
+
+
 def _checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "host_check")
 

@@ -1,6 +1,7 @@
 """Default settings, which describe the sample site. Every job takes them as options."""
 
 from datetime import datetime
+from types import MappingProxyType
 
 # The moment at which the sample tables were exported. The command line uses the clock instead.
 AS_OF = datetime(2025, 1, 20)
@@ -8,6 +9,7 @@ AS_OF = datetime(2025, 1, 20)
 EXPORTED_COLLECTION = "990001/2"
 FUNDER_COLLECTION = "Funded Research"
 AUDITED_GROUP = "Administrator"
+PUBLIC_GROUP = "Anonymous"
 LEGACY_YEAR = "2023"
 
 DISK_THRESHOLD = 80
@@ -23,4 +25,11 @@ CONNECTION_LIMIT = 65
 EXPECTED_CONNECTIONS = 55
 # Connections that the database server expects from the handle server and one other application.
 OTHER_CONNECTIONS = (3, 9)
+# The most connections that the database server takes, and from where on that is at risk.
+CONNECTION_CEILING = 97
+CONNECTION_RISK_MARK = 92
 BASELINE_UNTIL = datetime(2025, 1, 6)
+
+RECIPIENTS = MappingProxyType(
+    {"disk": "ops@example.org", "connections": "dba@example.org", "url": "web@example.org"}
+)

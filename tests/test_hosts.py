@@ -42,7 +42,7 @@ def test_disk_notices_keep_line_order_and_skip_clean_checks(spark, tmp_path):
     data_dir, out = write_tables(tmp_path, host_check=checks), str(tmp_path / "out")
     hosts.disk_alerts(spark, data_dir, thresholds="/a 10", default_threshold=50, out=out)
     assert text_of(out).splitlines() == [
-        "Subject: WARNING: disk too full on web at 2025-01-05 12:00:00 (check 1)",
+        "Subject: WARNING: Disk too full on web at 2025-01-05 12:00:00",
         "  WARNING: /z is 51% full (1G available)",
         "  WARNING: /a is 11% full (1G available)",
     ]
@@ -55,14 +55,14 @@ def test_every_socket_listing_gets_a_report(spark, tmp_path):
     limits = {"limit": 2, "expected": 1, "other_services": [4]}
     hosts.connection_alerts(spark, data_dir, program="app", address="192.0.2.1", **limits, out=out)
     assert text_of(out).splitlines() == [
-        "Subject: Database connections on web at 2025-01-05 12:00:00 (check 1)",
-        "  total: 3 (1 expected here, 5 on the server)",
+        "Subject: WARNING: Database network connections for web",
+        "  total at 2025-01-05 12:00:00: 3 (1 expected here, 5 on the server)",
         "  WARNING: more than 2",
         "  state IDLE: 1",
         "  state UP: 2",
         "  process 7/app: 3",
-        "Subject: Database connections on web at 2025-01-05 12:00:00 (check 2)",
-        "  total: 0 (1 expected here, 5 on the server)",
+        "Subject: Database network connections for web",
+        "  total at 2025-01-05 12:00:00: 0 (1 expected here, 5 on the server)",
     ]
 
 
@@ -75,7 +75,7 @@ def test_probe_notices_follow_the_list_and_skip_clean_runs(spark, tmp_path):
     ]
     hosts.url_failures(spark, write_tables(tmp_path, host_check=checks), out=str(tmp_path / "out"))
     assert text_of(tmp_path / "out").splitlines() == [
-        "Subject: Failed address probes in run 7",
+        "Subject: URL lookup failure(s) on Sun 2025-01-05 12:00",
         "  [1] Home: http://a.example/ (time limit 20 s)",
         "  [2] ?: http://b.example/ (time limit 20 s)",
     ]
