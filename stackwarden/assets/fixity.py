@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from stackwarden.catalog.handles import address, handles_of
 from stackwarden.catalog.model import Catalog
 from stackwarden.codes import ResourceType
+from stackwarden.functions.text import matches
 from stackwarden.logs.tracing import bundle_clues, clues_for, resolve_bundles, trace_to_items
 from stackwarden.operators.frames import literal_rows
-from stackwarden.operators.joins import lookup, skew_join
+from stackwarden.operators.joins import lookup, salted_join, skew_join
 from stackwarden.sinks.text import CsvFormat, write_csv
 from stackwarden.workspace import materialize
 
@@ -24,7 +25,7 @@ FAILED = "FailErrorCode"
 NOT_RUN = "DidNotRun"
 
 _FINDINGS = ("changed", "missing")
-_REPORT_CSV = CsvFormat(order_by=("bitstream_id",))
+_REPORT_CSV = CsvFormat(order_by=("bitstream_id",), is_unique=True)
 _SUMMARY_CSV = CsvFormat(order_by=("step_no",))
 
 
@@ -96,6 +97,41 @@ def damaged_files(verdicts: DataFrame) -> DataFrame:
     return findings.select("bitstream_id", F.col("status").alias("fixity_status"))
 
 
+def repair_plan(bitstream: DataFrame, checksums: DataFrame, digits: int) -> DataFrame:
+    """Give each damaged file that is not deleted a `remedy`, by looking for its recorded checksum.
+
+    The remedy is 'copy' from `source_path`, the least of the store's intact `copies`; 'backup' if
+    it has none; or 'no_checksum' unless the record is exactly `digits` hexadecimal digits.
+    """
+    checksums = materialize(checksums)
+    verdicts = fixity_audit(bitstream.where(~F.col("deleted").eqNullSafe(True)), checksums)
+    wanted = F.translate("expected_checksum", "ABCDEF", "abcdef")
+    damaged = materialize(verdicts.where(F.col("status") != "ok").withColumn("wanted", wanted))
+    intact = checksums.groupBy(F.col("actual_checksum").alias("wanted")).agg(
+        F.count("*").alias("copies"), F.min("store_path").alias("source_path")
+    )
+    remedy = (
+        F.when(F.col("copies") > 0, "copy")
+        .when(matches("wanted", rf"^[0-9a-f]{{{digits}}}\z"), "backup")
+        .otherwise("no_checksum")
+    )
+    return salted_join(damaged, intact, "wanted", "bitstream_id", "left").select(
+        "bitstream_id",
+        "store_path",
+        F.col("status").alias("fixity_status"),
+        F.zeroifnull("copies").alias("copies"),
+        "source_path",
+        remedy.alias("remedy"),
+    )
+
+
+def write_repair_lists(plan: DataFrame, folder: str) -> None:
+    """Write the copies to make and the files to fetch from a backup, each even if it is empty."""
+    for remedy, sources in (("copy", ["source_path"]), ("backup", [])):
+        tasks = plan.where(F.col("remedy") == remedy).select("bitstream_id", *sources, "store_path")
+        write_csv(tasks, f"{folder}/{remedy}", _REPORT_CSV)
+
+
 def incident_trace(findings: DataFrame, events: DataFrame, catalog: Catalog) -> DataFrame:
     """Trace each of the `damaged_files` to its item and submitter.
 

@@ -49,6 +49,7 @@ ACTION_NAMES = {
     10: "DEFAULT_ITEM_READ",
     11: "ADMIN",
 }
+READ_ACTION = 0
 
 # How far the repository commits to preserving a file format, by support_level.
 SUPPORT_LEVEL_NAMES = {0: "Unknown", 1: "Known", 2: "Supported"}

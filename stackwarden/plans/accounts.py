@@ -4,12 +4,14 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stackwarden.catalog import access, accounts
+from stackwarden.catalog import access, accounts, exposure, merging
 from stackwarden.catalog.layout import Layout
 from stackwarden.codes import ResourceType
 from stackwarden.logs import usage
+from stackwarden.logs.lines import LOG_NAMES, LogNames
 from stackwarden.plans import site
 from stackwarden.plans.common import LogFiles, job, open_catalog, open_logs, publish_csv
+from stackwarden.workspace import output_folder
 
 
 @job()
@@ -61,9 +63,11 @@ def group_authorizations(
 
 
 @job()
-def resource_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def resource_names(
+    spark: SparkSession, data_dir: str, *, layout: Layout = Layout.CURRENT
+) -> DataFrame:
     """Label every resource that a policy names by its place in the hierarchy."""
-    return access.resource_names(open_catalog(spark, data_dir))
+    return access.resource_names(open_catalog(spark, data_dir, layout))
 
 
 @job()
@@ -74,12 +78,30 @@ def user_permission_summary(
     return access.user_permission_summary(open_catalog(spark, data_dir), as_of)
 
 
+@job()
+def public_access_audit(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = site.AS_OF,
+    public_group: str = site.PUBLIC_GROUP,
+    layout: Layout = Layout.CURRENT,
+) -> DataFrame:
+    """Find original files that the public can read but should not, or should but cannot."""
+    return exposure.public_access_audit(open_catalog(spark, data_dir, layout), as_of, public_group)
+
+
 @job()
 def person_names(
-    spark: SparkSession, data_dir: str, *, require_both: bool = True, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    require_both: bool = True,
+    strict: bool = False,
+    layout: Layout = Layout.CURRENT,
 ) -> DataFrame:
     """List every person's first and last name; by default, whoever lacks one gets neither."""
-    catalog = open_catalog(spark, data_dir)
+    catalog = open_catalog(spark, data_dir, layout)
     people = catalog.existing(ResourceType.EPERSON)
     return accounts.attach_names(people, catalog, require_both, strict)
 
@@ -92,16 +114,20 @@ def user_submission_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job()
-def user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_groups(
+    spark: SparkSession, data_dir: str, *, layout: Layout = Layout.CURRENT
+) -> DataFrame:
     """Count and list the groups of each person."""
-    catalog = open_catalog(spark, data_dir)
+    catalog = open_catalog(spark, data_dir, layout)
     return accounts.attach_groups(catalog.existing(ResourceType.EPERSON), catalog)
 
 
 @job()
-def user_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_subscriptions(
+    spark: SparkSession, data_dir: str, *, layout: Layout = Layout.CURRENT
+) -> DataFrame:
     """Count and list the collections that each person subscribes to."""
-    catalog = open_catalog(spark, data_dir)
+    catalog = open_catalog(spark, data_dir, layout)
     return accounts.attach_subscriptions(catalog.existing(ResourceType.EPERSON), catalog)
 
 
@@ -111,6 +137,12 @@ def duplicate_account_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.duplicate_account_clusters(open_catalog(spark, data_dir))
 
 
+@job(required=["out"])
+def account_merge(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
+    """Merge each person's duplicate accounts; store the new tables and return the change log."""
+    return merging.merge_accounts(open_catalog(spark, data_dir), output_folder(spark, out))
+
+
 @job()
 def dormant_accounts(
     spark: SparkSession,
@@ -119,16 +151,19 @@ def dormant_accounts(
     as_of: datetime = site.AS_OF,
     idle_days: int = 30,
     log_files: LogFiles = (),
+    log_names: LogNames = LOG_NAMES,
 ) -> DataFrame:
     """Find enabled accounts without a recent login, and those of them that nothing depends on."""
-    lines, catalog = open_logs(spark, data_dir, log_files), open_catalog(spark, data_dir)
+    lines = open_logs(spark, data_dir, log_files, log_names)
+    catalog = open_catalog(spark, data_dir)
     return usage.dormant_accounts(lines, catalog, as_of - timedelta(days=idle_days))
 
 
 @job()
 def autoregistered_accounts(
-    spark: SparkSession, data_dir: str, *, log_files: LogFiles = ()
+    spark: SparkSession, data_dir: str, *, log_files: LogFiles = (), log_names: LogNames = LOG_NAMES
 ) -> DataFrame:
     """Match logged self-registrations to accounts, and count those accounts' later logins."""
-    lines, catalog = open_logs(spark, data_dir, log_files), open_catalog(spark, data_dir)
+    lines = open_logs(spark, data_dir, log_files, log_names)
+    catalog = open_catalog(spark, data_dir)
     return usage.autoregistered_accounts(lines, catalog)

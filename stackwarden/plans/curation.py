@@ -1,9 +1,13 @@
 """Jobs that audit the catalog and suggest how to improve it."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stackwarden.catalog import integrity, quality, recommendations, relations, work_types
+from stackwarden.catalog.reconciliation import layout_differences
+from stackwarden.plans import site
 from stackwarden.plans.common import job, open_catalog, publish_table
 from stackwarden.workspace import materialize
 
@@ -25,6 +29,14 @@ def ambiguous_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.ambiguous_lookups(open_catalog(spark, data_dir))
 
 
+@job()
+def layout_reconciliation(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = site.AS_OF
+) -> DataFrame:
+    """List every name and every item's access on which the legacy and current layouts disagree."""
+    return layout_differences(open_catalog(spark, data_dir), as_of)
+
+
 @job()
 def metadata_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many of each collection's published items have the fields that reports use."""

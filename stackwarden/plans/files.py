@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from stackwarden.assets import fixity, storage
 from stackwarden.catalog.handles import URL_PREFIX
+from stackwarden.catalog.layout import Layout
 from stackwarden.catalog.model import Catalog
-from stackwarden.logs import downloads, lifecycle, tracing
+from stackwarden.logs import downloads, item_usage, lifecycle, tracing
 from stackwarden.logs.ledger import admit_new
+from stackwarden.logs.lines import LOG_NAMES, LogNames
 from stackwarden.operators.frames import literal_rows
 from stackwarden.plans.common import LogFiles, job, open_catalog, open_logs
 from stackwarden.sinks.store import Store
@@ -20,13 +22,19 @@ from stackwarden.workspace import materialize, output_folder
 
 @job()
 def lifecycle_events(
-    spark: SparkSession, data_dir: str, *, log_files: LogFiles = (), out: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    log_files: LogFiles = (),
+    log_names: LogNames = LOG_NAMES,
+    out: str | None = None,
 ) -> DataFrame:
     """Load logged changes to files and bundles into a table that traces take as `events_dir`.
 
     Lines that the table already holds are not added again.
     """
-    events = lifecycle.lifecycle_events(open_logs(spark, data_dir, log_files))
+    lines = open_logs(spark, data_dir, log_files, log_names)
+    events = lifecycle.lifecycle_events(lines)
     store = Store(spark, output_folder(spark, out), [lifecycle.EVENTS])
     with store.update() as update:
         admit_new(update, lifecycle.EVENTS, events)
@@ -41,6 +49,7 @@ def trace_bitstreams(
     ids: Sequence[str] = (),
     ids_table: str | None = None,
     log_files: LogFiles = (),
+    log_names: LogNames = LOG_NAMES,
     events_dir: str | None = None,
     url_prefix: str = URL_PREFIX,
 ) -> DataFrame:
@@ -51,7 +60,8 @@ def trace_bitstreams(
     """
     catalog = open_catalog(spark, data_dir)
     wanted = _files_to_trace(spark, catalog, ids, ids_table)
-    events = materialize(_events(spark, data_dir, log_files, events_dir).drop("ts", "line"))
+    events = _events(spark, data_dir, log_files, log_names, events_dir)
+    events = materialize(events.drop("ts", "line"))
     return tracing.trace_bitstreams(wanted, events, catalog, url_prefix)
 
 
@@ -63,29 +73,42 @@ def trace_evidence(
     ids: Sequence[str] = (),
     ids_table: str | None = None,
     log_files: LogFiles = (),
+    log_names: LogNames = LOG_NAMES,
     events_dir: str | None = None,
 ) -> DataFrame:
     """Show the log lines behind each trace of `trace_bitstreams`, so that staff can check it."""
     wanted = _files_to_trace(spark, open_catalog(spark, data_dir), ids, ids_table)
-    events = materialize(_events(spark, data_dir, log_files, events_dir).drop("ts"))
+    events = _events(spark, data_dir, log_files, log_names, events_dir)
+    events = materialize(events.drop("ts"))
     return tracing.trace_evidence(wanted, events)
 
 
 @job()
 def resolve_bundles(
-    spark: SparkSession, data_dir: str, *, log_files: LogFiles = (), events_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    log_files: LogFiles = (),
+    log_names: LogNames = LOG_NAMES,
+    events_dir: str | None = None,
 ) -> DataFrame:
     """Say for every file in the logs what happened to it, and in which bundle."""
-    clues = tracing.file_clues(_events(spark, data_dir, log_files, events_dir))
+    clues = tracing.file_clues(_events(spark, data_dir, log_files, log_names, events_dir))
     return tracing.resolve_bundles(clues).select("bitstream_id", "status", "bundle_id")
 
 
 @job()
 def resolve_items(
-    spark: SparkSession, data_dir: str, *, log_files: LogFiles = (), events_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    log_files: LogFiles = (),
+    log_names: LogNames = LOG_NAMES,
+    events_dir: str | None = None,
 ) -> DataFrame:
     """Find the item of every bundle in the logs, and say whether log or catalog gave it."""
-    events = materialize(_events(spark, data_dir, log_files, events_dir).drop("ts", "line"))
+    events = _events(spark, data_dir, log_files, log_names, events_dir)
+    events = materialize(events.drop("ts", "line"))
     bundles = events.select("bundle_id").dropna().distinct()
     links = open_catalog(spark, data_dir)["item2bundle"]
     return tracing.resolve_items(bundles, tracing.bundle_clues(events), links)
@@ -93,19 +116,29 @@ def resolve_items(
 
 @job()
 def removal_audit(
-    spark: SparkSession, data_dir: str, *, log_files: LogFiles = (), events_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    log_files: LogFiles = (),
+    log_names: LogNames = LOG_NAMES,
+    events_dir: str | None = None,
 ) -> DataFrame:
     """Show who removed how many files from which collection on each day."""
-    events = materialize(_events(spark, data_dir, log_files, events_dir))
+    events = materialize(_events(spark, data_dir, log_files, log_names, events_dir))
     return tracing.removal_audit(events, open_catalog(spark, data_dir))
 
 
 @job()
 def link_log_reconciliation(
-    spark: SparkSession, data_dir: str, *, log_files: LogFiles = (), events_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    log_files: LogFiles = (),
+    log_names: LogNames = LOG_NAMES,
+    events_dir: str | None = None,
 ) -> DataFrame:
     """Replay logged additions and removals of files, and report where the catalog disagrees."""
-    events = _events(spark, data_dir, log_files, events_dir)
+    events = _events(spark, data_dir, log_files, log_names, events_dir)
     return tracing.link_log_reconciliation(events, open_catalog(spark, data_dir))
 
 
@@ -133,6 +166,26 @@ def fixity_audit(
     )
 
 
+@job()
+def fixity_repair_plan(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    algorithm: Algorithm = Algorithm.MD5,
+    out: str | None = None,
+) -> DataFrame:
+    """Find an intact copy of each damaged file; list the copies to make and the backups to fetch.
+
+    No file is changed. In a `store_dir`, copies are sought among the files that the catalog names.
+    """
+    bitstream = open_catalog(spark, data_dir)["bitstream"]
+    checksums = _checksums(bitstream, data_dir, store_dir, algorithm)
+    plan = materialize(fixity.repair_plan(bitstream, checksums, Algorithm(algorithm).digits))
+    fixity.write_repair_lists(plan, output_folder(spark, out))
+    return plan
+
+
 @job()
 def fixity_incident_trace(
     spark: SparkSession,
@@ -141,12 +194,14 @@ def fixity_incident_trace(
     store_dir: str | None = None,
     algorithm: Algorithm = Algorithm.MD5,
     log_files: LogFiles = (),
+    log_names: LogNames = LOG_NAMES,
     events_dir: str | None = None,
 ) -> DataFrame:
     """Trace each changed or missing file to its item and to the submitter to ask about it."""
     catalog = open_catalog(spark, data_dir)
     damaged = _damaged_files(catalog["bitstream"], data_dir, store_dir, algorithm)
-    events = materialize(_events(spark, data_dir, log_files, events_dir).drop("ts", "line"))
+    events = _events(spark, data_dir, log_files, log_names, events_dir)
+    events = materialize(events.drop("ts", "line"))
     return fixity.incident_trace(damaged, events, catalog)
 
 
@@ -158,21 +213,40 @@ def damaged_file_demand(
     store_dir: str | None = None,
     algorithm: Algorithm = Algorithm.MD5,
     log_files: LogFiles = (),
+    log_names: LogNames = LOG_NAMES,
 ) -> DataFrame:
     """Count the requests for each changed or missing file, to decide which to restore first."""
     bitstream = open_catalog(spark, data_dir)["bitstream"]
     damaged = _damaged_files(bitstream, data_dir, store_dir, algorithm)
-    requests = downloads.file_requests(open_logs(spark, data_dir, log_files))
+    lines = open_logs(spark, data_dir, log_files, log_names)
+    requests = downloads.file_requests(lines)
     return downloads.attach_demand(damaged, requests)
 
 
 @job()
-def embargo_breaches(spark: SparkSession, data_dir: str, *, log_files: LogFiles = ()) -> DataFrame:
+def embargo_breaches(
+    spark: SparkSession, data_dir: str, *, log_files: LogFiles = (), log_names: LogNames = LOG_NAMES
+) -> DataFrame:
     """Find files that anonymous visitors reached while an embargo should have kept them out."""
-    requests = downloads.file_requests(open_logs(spark, data_dir, log_files))
+    lines = open_logs(spark, data_dir, log_files, log_names)
+    requests = downloads.file_requests(lines)
     return downloads.embargo_breaches(requests, open_catalog(spark, data_dir))
 
 
+@job()
+def item_usage_report(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    layout: Layout = Layout.CURRENT,
+    log_files: LogFiles = (),
+    log_names: LogNames = LOG_NAMES,
+) -> DataFrame:
+    """Count each item's page views, downloads of original files and sessions per month."""
+    lines = open_logs(spark, data_dir, log_files, log_names)
+    return item_usage.monthly_item_usage(lines, open_catalog(spark, data_dir, layout))
+
+
 @job()
 def asset_store_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """List stored files that could be reclaimed: unknown, deleted or a second copy."""
@@ -200,10 +274,14 @@ def _files_to_trace(
 
 
 def _events(
-    spark: SparkSession, data_dir: str, log_files: LogFiles, events_dir: str | None
+    spark: SparkSession,
+    data_dir: str,
+    log_files: LogFiles,
+    log_names: LogNames,
+    events_dir: str | None,
 ) -> DataFrame:
     if not events_dir:
-        return lifecycle.lifecycle_events(open_logs(spark, data_dir, log_files))
+        return lifecycle.lifecycle_events(open_logs(spark, data_dir, log_files, log_names))
     stored = Store(spark, events_dir, [lifecycle.EVENTS]).current()
     if not stored.folders:
         raise FileNotFoundError(f"No events have been loaded into {events_dir}")

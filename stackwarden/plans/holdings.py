@@ -49,32 +49,47 @@ def repository_stats_legacy_layout(
 
 @job()
 def repository_stats_by_collection(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = site.AS_OF, year: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = site.AS_OF,
+    year: str | None = None,
+    layout: Layout = Layout.CURRENT,
 ) -> DataFrame:
     """Give the counts of the yearly return for every collection in one run."""
-    return statistics.stats_by_collection(open_catalog(spark, data_dir), as_of, year)
+    return statistics.stats_by_collection(open_catalog(spark, data_dir, layout), as_of, year)
 
 
 @job()
-def repository_growth_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def repository_growth_by_year(
+    spark: SparkSession, data_dir: str, *, layout: Layout = Layout.CURRENT
+) -> DataFrame:
     """Show how the published holdings grew each year, with and without content."""
-    return statistics.growth_by_year(open_catalog(spark, data_dir))
+    return statistics.growth_by_year(open_catalog(spark, data_dir, layout))
 
 
 @job()
 def embargo_release_calendar(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = site.AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = site.AS_OF,
+    layout: Layout = Layout.CURRENT,
 ) -> DataFrame:
     """Show in which months each collection's embargoed items become fully open."""
-    return statistics.embargo_release_calendar(open_catalog(spark, data_dir), as_of)
+    return statistics.embargo_release_calendar(open_catalog(spark, data_dir, layout), as_of)
 
 
 @job()
 def grant_open_access(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = site.AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = site.AS_OF,
+    layout: Layout = Layout.CURRENT,
 ) -> DataFrame:
     """Report how much of each grant's published output is openly available."""
-    return statistics.grant_open_access(open_catalog(spark, data_dir), as_of)
+    return statistics.grant_open_access(open_catalog(spark, data_dir, layout), as_of)
 
 
 @job()
@@ -90,17 +105,23 @@ def published_items(
 
 
 @job()
-def items_with_content(spark: SparkSession, data_dir: str) -> DataFrame:
+def items_with_content(
+    spark: SparkSession, data_dir: str, *, layout: Layout = Layout.CURRENT
+) -> DataFrame:
     """Find the items that hold a live original file, and count those files."""
-    return items.items_with_content(open_catalog(spark, data_dir))
+    return items.items_with_content(open_catalog(spark, data_dir, layout))
 
 
 @job()
 def embargoed_items(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = site.AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = site.AS_OF,
+    layout: Layout = Layout.CURRENT,
 ) -> DataFrame:
     """Find the items with an original file under embargo, and the day the last embargo ends."""
-    return items.embargoed_items(open_catalog(spark, data_dir), as_of)
+    return items.embargoed_items(open_catalog(spark, data_dir, layout), as_of)
 
 
 @job()
@@ -117,9 +138,10 @@ def collection_items(
     collection_handle: str | None = None,
     collection_name: str | None = None,
     keep_withdrawn: bool = False,
+    layout: Layout = Layout.CURRENT,
 ) -> DataFrame:
     """List the members of every collection, or of one, and tell mapped items from owned ones."""
-    catalog = open_catalog(spark, data_dir)
+    catalog = open_catalog(spark, data_dir, layout)
     links = items.member_links(catalog, collection_handle, collection_name)
     return items.collection_items(catalog, links, keep_withdrawn)
 

@@ -120,9 +120,10 @@ def field_values(
     *,
     field: str = "*.title",
     resource_type: ResourceType | None = None,
+    layout: Layout = Layout.CURRENT,
 ) -> DataFrame:
     """Look up all values of a dotted field, in which '*' stands for any schema."""
-    catalog = open_catalog(spark, data_dir)
+    catalog = open_catalog(spark, data_dir, layout)
     values = metadata.field_values(catalog, field, kind=resource_type)
     return skew_join(values, catalog.fields, "metadata_field_id").select(
         "metadata_value_id", "resource_type_id", "resource_id", "short_id", "text_value"
@@ -137,16 +138,21 @@ def metadata_lists(
     fields: Mapping[str, str] = _LISTED_FIELDS,
     resource_type: ResourceType = ResourceType.ITEM,
     separator: str = "||",
+    layout: Layout = Layout.CURRENT,
 ) -> DataFrame:
     """Flatten repeating metadata into one wide row per resource; `fields` names the columns."""
-    catalog = open_catalog(spark, data_dir)
+    catalog = open_catalog(spark, data_dir, layout)
     resources = catalog.existing(resource_type)
     return metadata.attach_lists(resources, catalog, resource_type, fields, separator)
 
 
 @job()
 def resource_titles(
-    spark: SparkSession, data_dir: str, *, resource_type: ResourceType = ResourceType.ITEM
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    resource_type: ResourceType = ResourceType.ITEM,
+    layout: Layout = Layout.CURRENT,
 ) -> DataFrame:
     """List every title of the existing resources of one type."""
-    return metadata.resource_titles(open_catalog(spark, data_dir), resource_type)
+    return metadata.resource_titles(open_catalog(spark, data_dir, layout), resource_type)

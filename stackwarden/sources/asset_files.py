@@ -21,6 +21,11 @@ class Algorithm(StrEnum):
     SHA256 = "sha256"
     SHA512 = "sha512"
 
+    @property
+    def digits(self) -> int:
+        """The length of a digest in hexadecimal."""
+        return 2 * hashlib.new(self.value, usedforsecurity=False).digest_size
+
 
 def table_checksums(asset_file: DataFrame, algorithm: Algorithm = Algorithm.MD5) -> DataFrame:
     """`store_path, actual_checksum` of a table of files. The bytes never leave the scan."""
