@@ -115,7 +115,9 @@ def merge_pairs(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     return [ranks[piece[start:end]] for start, end in zip(range(size), ends) if end]
 
 
-def encode_documents(docs: DataFrame, tokenizer: Tokenizer, *, checksums: bool = False) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, tokenizer: Tokenizer, *, checksums: bool = False
+) -> DataFrame:
     """Return `doc_id, n_tokens, token_ids, token_offsets` for every row, with no special tokens.
 
     A null or empty text has no tokens. Null and repeated ids are passed on as they are.

@@ -61,32 +61,53 @@ class CountTree:
         return self._order[boxes]
 
 
+class _Search:
+    """Sets in a tree, whose candidates are verified token by token."""
+
+    def __init__(self, sets: TokenSets, percent: int) -> None:
+        self._sizes, self._shared, self._percent = sets.sizes, _shared_tokens(sets), percent
+        self._points = _count_vectors(self._shared)
+        self.tree = CountTree(self._points, self._sizes)
+
+    def links(self, probe: int) -> tuple[np.ndarray, np.ndarray]:
+        """The sets left in the tree that link with one set, and their Jaccard similarities."""
+        others = self.tree.candidates(self._points[probe], self._sizes[probe], self._percent)
+        overlaps = _overlaps(self._shared, probe, others)
+        summed_sizes = self._sizes[probe] + self._sizes[others]
+        linked = similar_enough(overlaps, summed_sizes, self._percent)
+        return others[linked], (overlaps / (summed_sizes - overlaps))[linked]
+
+
+def all_links(sets: TokenSets, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The earlier set, the later set and the similarity of every link."""
+    search, found = _Search(sets, percent), []
+    for probe in range(len(sets.sizes)):
+        search.tree.remove(probe)
+        others, similarities = search.links(probe)
+        found.append((np.full(len(others), probe), others, similarities))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
 def spanning_links(sets: TokenSets, labels: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
     """Pairs of labels that connect exactly what all links between the sets would connect.
 
     Sets with one label are known to be connected. A set leaves the tree as soon as a search reaches
     it, so a group of near copies takes one search rather than a comparison of all its pairs.
     """
-    sizes, shared = sets.sizes, _shared_tokens(sets)
-    points = _count_vectors(shared)
-    tree = CountTree(points, sizes)
-    members = defaultdict(list)
+    search, members = _Search(sets, percent), defaultdict(list)
     for member, label in enumerate(labels.tolist()):
         members[label].append(member)
 
     def take_out(label: int) -> list[int]:
         for member in members[label]:
-            tree.remove(member)
+            search.tree.remove(member)
         return members.pop(label)
 
     while len(members) > 1:
         root = next(iter(members))
         reached = take_out(root)
         while reached and members:
-            probe = reached.pop()
-            others = tree.candidates(points[probe], sizes[probe], percent)
-            overlaps = _overlaps(shared, probe, others)
-            linked = others[similar_enough(overlaps, sizes[probe] + sizes[others], percent)]
+            linked, _ = search.links(reached.pop())
             for label in set(labels[linked].tolist()):
                 yield root, label
                 reached += take_out(label)
@@ -110,7 +131,8 @@ def _overlaps(sets: TokenSets, probe: int, others: np.ndarray) -> np.ndarray:
     own = sets.tokens[sets.bounds[probe] : sets.bounds[probe + 1]]
     sizes = sets.bounds[others + 1] - sets.bounds[others]
     bounds = bounds_of(sizes)
-    theirs = sets.tokens[np.arange(bounds[-1]) + np.repeat(sets.bounds[others] - bounds[:-1], sizes)]
+    shifts = np.repeat(sets.bounds[others] - bounds[:-1], sizes)
+    theirs = sets.tokens[np.arange(bounds[-1]) + shifts]
     common = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
     return np.diff(bounds_of(common)[bounds])
 

@@ -140,7 +140,8 @@ class Page:
             if (path := paths.get(element.parent)) is None:
                 continue
             if element in dropped:
-                self._tree.pieces[element.start : element.end] = [""] * (element.end - element.start)
+                start, end = element.start, element.end
+                self._tree.pieces[start:end] = [""] * (end - start)
                 continue
             if element in scores:
                 path = _extended(path, element)

@@ -67,8 +67,8 @@ def winning_paths(ballots: DataFrame, least_votes: int, least_share: float) -> D
     )
     counted = with_group_totals(votes, "host", "path", turnout=(F.sum, "votes"))
     needed = F.greatest(F.lit(least_votes), least_share * F.col("turnout"))
-    ranked = F.sort_array(F.collect_list(F.struct("votes", "path")), asc=False)
-    return counted.where(F.col("votes") >= needed).groupBy("host").agg(ranked["path"].alias("paths"))
+    ranked = F.sort_array(F.collect_list(F.struct("votes", "path")), asc=False)["path"]
+    return counted.where(F.col("votes") >= needed).groupBy("host").agg(ranked.alias("paths"))
 
 
 def _cast_ballots(rows: pa.RecordBatch) -> list:

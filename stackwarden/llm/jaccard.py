@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stackwarden.llm.batches import map_slices
-from stackwarden.llm.count_tree import spanning_links
+from stackwarden.llm.count_tree import all_links, spanning_links
 from stackwarden.llm.documents import keep_rows, row_key, whole_text
 from stackwarden.llm.jaccard_blocks import (
     CHUNKS_OF_A_FULL_RING,
@@ -55,14 +55,10 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     the least id that a row's links lead to, and `kept` marks the row that has it. A null id is
     never the least unless all are null. Rows that repeat both id and text share their verdict.
     """
-    text = whole_text()
-    rows = docs.select(row_key(), F.unhex(F.sha2(text, 256)).alias("digest"), text)
+    rows = _identified(docs)
     sized = materialize(_set_sizes(rows, similarity))
-    rank = F.struct(F.col("row_key.doc_id").isNull().alias("unnamed"), "row_key")
-
     with scratch_scope(docs.sparkSession) as keep:
-        worded = sized.where(F.col("size") > 0)
-        texts = materialize(worded.groupBy("digest", "size").agg(F.min(rank).alias("first")))
+        texts = _distinct_texts(sized)
         suspects = _with_text(_could_link(texts, rows, similarity), rows)
         members = suspects.select("node", "digest", "first").join(
             _components(suspects, similarity), "node"
@@ -91,6 +87,45 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return keep_rows(docs, chosen)
 
 
+def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Return `doc_id, other_id, jaccard` once for every link between two different texts.
+
+    Identical texts stand under their least id, and `doc_id` is the lesser of the two, null last. A
+    group of n near copies has about n * n / 2 links; `near_duplicates` groups it without them.
+    """
+
+    def join_tile(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by([("doc_id", "ascending"), ("node", "ascending")])
+        sets = shingle_sets(tile["text"].combine_chunks(), similarity.width)
+        *ends, jaccard = all_links(sets, similarity.percent)
+        columns = [tile[name].take(end) for name in ("node", "doc_id") for end in ends]
+        return pa.table([*columns, jaccard], ["node", "other", "doc_id", "other_id", "jaccard"])
+
+    rows = _identified(docs)
+    with scratch_scope(docs.sparkSession) as keep:
+        texts = _distinct_texts(_set_sizes(rows, similarity))
+        suspects = _with_text(_could_link(texts, rows, similarity), rows)
+        members = _blocks(suspects, similarity).withColumn("label", F.col("node"))
+        named = suspects.select("node", "first.row_key.doc_id", "text")
+        filled = skew_join(stray_tiles(members, similarity.chunk_tokens), named, "node")
+        links = filled.groupBy("hub", "tile").applyInArrow(
+            join_tile, "node bigint, other bigint, doc_id bigint, other_id bigint, jaccard double"
+        )
+        return keep(links.distinct().drop("node", "other"))
+
+
+def _identified(docs: DataFrame) -> DataFrame:
+    text = whole_text()
+    return docs.select(row_key(), F.unhex(F.sha2(text, 256)).alias("digest"), text)
+
+
+def _distinct_texts(sized: DataFrame) -> DataFrame:
+    """`digest, size` of every text with words, and the `first` of its rows."""
+    rank = F.struct(F.col("row_key.doc_id").isNull().alias("unnamed"), "row_key")
+    worded = sized.where(F.col("size") > 0)
+    return materialize(worded.groupBy("digest", "size").agg(F.min(rank).alias("first")))
+
+
 def _set_sizes(rows: DataFrame, similarity: Similarity) -> DataFrame:
     def measure(batch: pa.RecordBatch) -> list:
         sizes = shingle_sets(batch["text"], similarity.width).sizes
@@ -140,16 +175,19 @@ def _with_text(texts: DataFrame, rows: DataFrame) -> DataFrame:
     return materialize(once.select(node, "digest", "first", "text"))
 
 
-def _components(suspects: DataFrame, similarity: Similarity) -> DataFrame:
-    """Return `node, label` for the texts that have a link; connected ones have the same label."""
-
+def _blocks(suspects: DataFrame, similarity: Similarity) -> DataFrame:
     def tokens(batch: pa.RecordBatch) -> list:
         sets = shingle_sets(batch["text"], similarity.width)
         return [batch["node"].take(sets.owners), sets.sizes[sets.owners], sets.tokens]
 
     texts = suspects.select("node", "text")
     uses = map_slices(texts, "text", tokens, "node bigint, size bigint, token bigint")
-    members = block_members(uses, similarity.percent, similarity.chunk_tokens)
+    return block_members(uses, similarity.percent, similarity.chunk_tokens)
+
+
+def _components(suspects: DataFrame, similarity: Similarity) -> DataFrame:
+    """Return `node, label` for the texts that have a link; connected ones have the same label."""
+    texts, members = suspects.select("node", "text"), _blocks(suspects, similarity)
     labels = _labels(_search(ring_tiles(members), texts, similarity))
 
     crowded = members.where(F.col("chunks") > CHUNKS_OF_A_FULL_RING)

@@ -64,7 +64,8 @@ def ring_tiles(members: DataFrame) -> DataFrame:
         .when(F.col("node") == F.col("hub"), _all_of(chunks))
         .otherwise(F.array(chunk, (chunk + 1) % chunks))
     )
-    return members.select("hub", F.explode(tiles).alias("tile"), "node", F.col("node").alias("label"))
+    label = F.col("node").alias("label")
+    return members.select("hub", F.explode(tiles).alias("tile"), "node", label)
 
 
 def stray_tiles(members: DataFrame, chunk_tokens: int) -> DataFrame:
@@ -102,9 +103,9 @@ def _prefixes(tokens: DataFrame, percent: int) -> DataFrame:
             "own_share": 1 - F.count("*").over(own_set) / F.col("size"),
         }
     )
-    reach = (100 + percent) * F.col("left") - percent * F.col("size")
+    reach = ((100 + percent) * F.col("left") - percent * F.col("size")).alias("reach")
     in_prefix = 100 * F.col("left") >= percent * F.col("size")
-    return placed.where(in_prefix).select("token", "node", "size", "own_share", reach.alias("reach"))
+    return placed.where(in_prefix).select("token", "node", "size", "own_share", reach)
 
 
 def _dealt(parts: Column) -> Column:

@@ -17,6 +17,7 @@ from stackwarden.llm.secret_scan import learn_secret_formats, scan_secrets
 from stackwarden.llm.sharding import assign_shards
 from stackwarden.llm.simhash import RADIUS, as_hex, fingerprint_classes, fingerprints
 from stackwarden.llm.url_filter import Rule, judge_urls
+from stackwarden.plans.common import Job
 from stackwarden.workspace import materialize
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -56,7 +57,8 @@ def load_tokenizer(rank_file: str | None = None) -> Tokenizer:
 def document_fingerprints(spark: SparkSession, data_dir: str, *, radius: int = RADIUS) -> DataFrame:
     """Give every document its SimHash, and class those whose fingerprints are close."""
     prints = materialize(fingerprints(read_corpus_table(spark, data_dir)))
-    return fingerprint_classes(prints, radius=radius).withColumn("fingerprint", as_hex("fingerprint"))
+    classes = fingerprint_classes(prints, radius=radius)
+    return classes.withColumn("fingerprint", as_hex("fingerprint"))
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +100,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def token_checksums(spark: SparkSession, data_dir: str, *, rank_file: str | None = None) -> DataFrame:
+def token_checksums(
+    spark: SparkSession, data_dir: str, *, rank_file: str | None = None
+) -> DataFrame:
     """Count every document's tokens, with checksums of the ids and of what they decode to."""
     docs = read_corpus_table(spark, data_dir)
     encoded = encode_documents(docs, load_tokenizer(rank_file), checksums=True)
@@ -138,7 +142,9 @@ def near_duplicate_groups(
     return near_duplicates(docs, Similarity(percent=percent)).drop("row_key")
 
 
-def quality_scores(spark: SparkSession, data_dir: str, *, threshold: float = THRESHOLD) -> DataFrame:
+def quality_scores(
+    spark: SparkSession, data_dir: str, *, threshold: float = THRESHOLD
+) -> DataFrame:
     """Train the quality classifier and score every document, marking the held-out ones."""
     docs = read_corpus_table(spark, data_dir)
     scores = score_quality(docs, fit_quality_model(spark, data_dir), threshold)
@@ -150,3 +156,20 @@ def url_verdicts(
 ) -> DataFrame:
     """Allow or block every page by the longest rule that fits its address; others are allowed."""
     return judge_urls(read_corpus_table(spark, data_dir, "pages"), list(map(Rule.parse, rules)))
+
+
+JOBS = {
+    run.__name__: Job(run, required=())
+    for run in (
+        document_fingerprints,
+        exact_duplicate_groups,
+        mixture_sample,
+        near_duplicate_groups,
+        page_texts,
+        quality_scores,
+        secret_findings,
+        shard_manifest,
+        token_checksums,
+        url_verdicts,
+    )
+}

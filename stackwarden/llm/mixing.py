@@ -171,7 +171,8 @@ def _profiles(texts: pa.Array) -> pa.Array:
     spellings = pc.utf8_lower(pc.utf8_trim(words.spellings, ".,;:!?\"'()"))
     long = (pc.utf8_length(spellings).to_numpy() >= _SHORTEST_KEYWORD)[words.codes]
     hashes = (hash_strings(spellings) >> np.uint64(32)).view(np.int64)
-    uses, counts = np.unique(words.owners[long] << 32 | hashes[words.codes[long]], return_counts=True)
+    text_and_word = words.owners[long] << 32 | hashes[words.codes[long]]
+    uses, counts = np.unique(text_and_word, return_counts=True)
     keyword = np.zeros(len(texts), np.int64)
     np.maximum.at(keyword, uses >> 32, counts << 32 | uses & 0xFFFFFFFF)
     topics = pa.array(keyword % KEYWORD_TOPICS, mask=keyword == 0)

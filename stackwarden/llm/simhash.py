@@ -27,7 +27,9 @@ _HALF = BITS // 2
 _LOW_BIT_OF_HALVES = 1 << _HALF | 1
 
 
-def fingerprints(docs: DataFrame, *, width: int = 5, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
+def fingerprints(
+    docs: DataFrame, *, width: int = 5, keys: Sequence[str] = ("doc_id",)
+) -> DataFrame:
     """Return the `keys` and a 64-bit `fingerprint` for every document.
 
     The terms are runs of `width` lower-cased words, or all words of a shorter text. A term that
