@@ -21,7 +21,7 @@ from stackwarden.operators.joins import salt_count
 from stackwarden.workspace import materialize
 
 _LOCAL_GROUP = "content string, members array<struct<doc_id: bigint, text_hash: bigint>>"
-_SALTED_GROUP = ["digest", "salt", "variant"]
+_SALTED_GROUP = ["digest", "salt", "salt_winner"]
 
 
 def sha256(content: Column) -> Column:
@@ -40,21 +40,10 @@ def exact_duplicates(docs: DataFrame, *, digest: Callable[[Column], Column] = sh
     local = map_slices(rows, "text", _merge_locally, _LOCAL_GROUP).withColumns(
         {"digest": digest(F.col("content")), "salt": F.spark_partition_id() % salt_count(docs)}
     )
-    by_content = Window.partitionBy("digest", "salt").orderBy("content")
-    salted = local.withColumn("variant", F.dense_rank().over(by_content))
-
-    salt_winners = salted.groupBy(*_SALTED_GROUP, "content").agg(
-        F.max(F.array_max("members")).alias("winner"), F.sum(F.size("members")).alias("copies")
-    )
-    same_text = Window.partitionBy("digest", "content")
-    outcomes = salt_winners.select(
-        *_SALTED_GROUP,
-        F.max("winner").over(same_text).alias("winner"),
-        F.sum("copies").over(same_text).alias("group_size"),
-    )
-
-    members = salted.select(*_SALTED_GROUP, "members").join(outcomes, _SALTED_GROUP, "left")
-    return members.withColumn("row_key", F.explode_outer("members")).select(
+    groups = materialize(_combine_winners(_merge_by_salt(local)))
+    outcomes = groups.where("leads").select(*_SALTED_GROUP, "winner", "group_size")
+    members = groups.select(*_SALTED_GROUP, "members").join(outcomes, _SALTED_GROUP)
+    return members.withColumn("row_key", F.explode("members")).select(
         "row_key.doc_id",
         F.col("winner.doc_id").alias("keep_id"),
         "group_size",
@@ -66,7 +55,7 @@ def exact_duplicates(docs: DataFrame, *, digest: Callable[[Column], Column] = sh
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of `docs` that stay: exactly one of each group of `exact_duplicates`."""
-    return keep_rows(docs, materialize(exact_duplicates(docs).where("kept").select("row_key")))
+    return keep_rows(docs, exact_duplicates(docs).where("kept"))
 
 
 def _merge_locally(rows: pa.RecordBatch) -> tuple[pa.Array, pa.Array]:
@@ -74,3 +63,24 @@ def _merge_locally(rows: pa.RecordBatch) -> tuple[pa.Array, pa.Array]:
     groups = contents.indices.to_numpy()
     members = rows["row_key"].take(np.argsort(groups, kind="stable"))
     return contents.dictionary, pa.ListArray.from_arrays(bounds_of(np.bincount(groups)), members)
+
+
+def _merge_by_salt(local: DataFrame) -> DataFrame:
+    """Give local groups their salt's winner and copies. One `leads`, and alone keeps the text."""
+    salted = Window.partitionBy("digest", "salt", "content")
+    local_winner = F.array_max("members")
+    merged = local.withColumns(
+        {
+            "salt_winner": F.max(local_winner).over(salted),
+            "copies": F.sum(F.size("members")).over(salted),
+            "leads": F.row_number().over(salted.orderBy("members")) == 1,
+        }
+    )
+    return merged.withColumn("content", F.when(F.col("leads"), F.col("content")))
+
+
+def _combine_winners(merged: DataFrame) -> DataFrame:
+    """Give the leading groups their text's `winner` and `group_size`; the rest stay spread out."""
+    same_text = Window.partitionBy("digest", "content", F.when(~F.col("leads"), F.col("salt")))
+    winner, group_size = F.max("salt_winner").over(same_text), F.sum("copies").over(same_text)
+    return merged.withColumns({"winner": winner, "group_size": group_size}).drop("content")
