@@ -118,9 +118,10 @@ def train_quality_model(
         examples = (
             docs.select(doc_id(), whole_text())
             .join(F.broadcast(sample), "doc_id")
-            .groupBy("doc_id", "label")
-            .agg(F.max("text").alias("text"))
             .withColumn("task", F.pmod(F.hash("doc_id"), F.lit(tasks)))
+            .repartitionById(tasks, "task")
+            .groupBy("task", "doc_id", "label")
+            .agg(F.max("text").alias("text"))
         )
         fitted = examples.groupBy("task").applyInArrow(
             lambda table: _fit_task(table, optimizer), "feature int, weight double"
