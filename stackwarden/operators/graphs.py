@@ -65,6 +65,11 @@ def follow_successors(links: DataFrame) -> DataFrame:
     doubles the distance that the open paths have covered. A path that ends implies an ending path
     of every shorter length, so once a pass ends none, all that are still open are loops.
     """
+    with scratch_scope(links.sparkSession) as keep:
+        return keep(_walk(links))
+
+
+def _walk(links: DataFrame) -> DataFrame:
     walking = materialize(links.select("node", "successor", F.lit(1).cast("bigint").alias("hops")))
     ended: list[DataFrame] = []
     while True:

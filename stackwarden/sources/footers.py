@@ -24,6 +24,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Reading this many footers takes less time than starting a job for them.
 FOOTERS_WITHOUT_A_JOB = 32
 
+# Other stored types that Spark reads as a declared one without any loss.
+_READ_AS = {"int": "bigint", "timestamp": "timestamp_ntz"}
+
 
 def check_footers(scan: DataFrame) -> None:
     """Raise `SchemaError` unless each file of `scan` has all its columns with their types."""
@@ -86,6 +89,7 @@ def _problem(path: str, stored: Mapping[str, str], declared: Mapping[str, str])
     faults = [
         f"{name} is {stored.get(name, 'missing')}, expected {kind}"
         for name, kind in declared.items()
-        if stored.get(name) != kind and f"/{name}=" not in path
+        if kind not in (stored.get(name), _READ_AS.get(stored.get(name)))
+        and f"/{name}=" not in path
     ]
     return f"{path}: {'; '.join(faults)}" if faults else None
