@@ -10,7 +10,7 @@ from stackwarden.llm.html_tree import Element, Tree
 _CONTAINERS = frozenset("body main article section div td center".split())
 _LINK_LISTS = frozenset("ul ol div section".split())
 
-# What marks an element as page furniture: its tag, its role, or a word of its class or id.
+# What marks an element as page furniture: its tag, its role, its class or id, or its heading.
 _FURNITURE_TAGS = frozenset(
     """aside audio button canvas dialog footer header menu nav object select svg template
     video""".split()
@@ -19,11 +19,18 @@ _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
 )
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs
-    comment comments consent cookie cookies copyright discussion foot footer gdpr header masthead
-    menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies
-    reply respond responses share sharing side sidebar signup social sponsor sponsored subscribe
-    toolbar topbar widget widgets""".split()
+    """ad adbox ads adslot alert aside discussion foot gdpr header modal nav notice pager promo
+    related replies reply respond responses share sharing side signup social""".split()
+)
+_FURNITURE_STEMS = re.compile(
+    """advert|banner|breadcrumb|comment(?!ar)|consent|cookie|copyright|disclaimer|footer|masthead
+    |menu|nav$|navbar|navigation|newsletter|pagination|popup|sidebar|sponsor|subscribe(?!r)|toolbar
+    |topbar|widget""",
+    re.VERBOSE,
+)
+_FURNITURE_HEADING = re.compile(
+    r"[\d\s]*+(?:advertisement|(?:reader )?comments|leave a (?:comment|reply))[\W\d]*+",
+    re.IGNORECASE,
 )
 _ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
 
@@ -39,6 +46,7 @@ _DECLARED_BONUS = 2.5
 _HEADLINE_BONUS = 2.4
 _NAME_BONUS = 1.25
 _SHORTEST_WRAPPED_ARTICLE = 200
+_PIECES_OF_A_BRIEF_HEADING = 5
 _LONGEST_PATH = 200
 
 
@@ -53,6 +61,7 @@ class _Content:
     nested: float = 0.0
     has_paragraph: bool = False
     has_headline: bool = False
+    has_furniture_heading: bool = False
     holds_headline: bool = False
     holds_article: bool = False
     holds_main: bool = False
@@ -119,6 +128,8 @@ class Page:
                 content.has_paragraph = content.direct > 0
             elif element.tag == "h1":
                 content.has_headline = content.holds_headline = True
+            elif element.tag in ("h2", "h3", "h4"):
+                contents[element.parent].has_furniture_heading |= self._announces_furniture(element)
             elif element.tag in _CONTAINERS:
                 flows = content.has_paragraph and element.parent
                 prose = content.direct + content.nested * (1 if flows else _WRAPPER_DISCOUNT)
@@ -131,6 +142,15 @@ class Page:
                 _add(content, contents[element.parent])
         return scores
 
+    def _announces_furniture(self, heading: Element) -> bool:
+        """Whether a heading such as '3 Comments' is the first text of its parent."""
+        pieces = self._tree.pieces
+        before = reversed(range(heading.parent.start, heading.start))
+        is_brief = heading.end - heading.start <= _PIECES_OF_A_BRIEF_HEADING
+        if not is_brief or any(pieces[at].strip() for at in before):
+            return False
+        return bool(_FURNITURE_HEADING.fullmatch("".join(pieces[heading.start : heading.end])))
+
     def _visible(self, scores: dict[Element, float]) -> list[Container]:
         """Blank out the furniture, and give the containers outside it their paths."""
         dropped = set(self._dropped)
@@ -167,7 +187,7 @@ def _is_furniture(element: Element, content: _Content, page_characters: int) ->
     tag, attributes = element.tag, element.attributes
     if content.holds_main or tag == "main":
         return False
-    if tag in _FURNITURE_TAGS:
+    if tag in _FURNITURE_TAGS or (content.has_furniture_heading and not content.holds_headline):
         return True
     if tag in _LINK_LISTS and content.links >= 3 and not content.holds_headline:
         if content.link_characters > 0.8 * content.characters:
@@ -185,7 +205,8 @@ def _is_furniture(element: Element, content: _Content, page_characters: int) ->
     # A table's header and a comment in a program listing belong to the article.
     if tag in ("thead", "tr", "th") or element.block.tag == "pre":
         return False
-    return tag == "form" or not _FURNITURE_WORDS.isdisjoint(_name_words(element))
+    words = _name_words(element)
+    return tag == "form" or any(w in _FURNITURE_WORDS or _FURNITURE_STEMS.search(w) for w in words)
 
 
 def _bonus(element: Element, content: _Content) -> float:

@@ -22,6 +22,8 @@ LAYOUTS = [
     """<TABLE><TR><TD><UL>{menu}</UL><TD>{article}<TR><TD>All rights reserved</TABLE>""",
     """<form id="page"><div class="content-sidebar-wrap"><div class="story">{article}</div>
     <div style="display: none">Loading</div></div></form>""",
+    """<div class="cookiebar">{other}</div><div class="commentary">{article}
+    <div class="k7"> <h3><b>12</b> Comments</h3><p>{other}</div></div><p id=myfooter>{other}""",
 ]
 
 
