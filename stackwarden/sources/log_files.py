@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from datetime import datetime
 from os.path import commonprefix
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from stackwarden.functions.logic import any_of
 from stackwarden.sources import raw_files
-from stackwarden.sources.raw_files import FileListing, Search, Stores, absolute
+from stackwarden.sources.raw_files import Listing, ListingStream, Search, Stores, absolute
 from stackwarden.workspace import materialize
 
 FILE_KEY = ["host", "file_name"]
@@ -33,8 +33,13 @@ def read_log_files(
     The root is the deepest folder that holds all `paths`, unless they mark it with `/./`, as in
     '/logs/./web1/log/app.log'. Two files with one host and name are a `ValueError`.
     """
-    paths = [paths] if isinstance(paths, str) else paths
-    files = _listing(spark, spark.read, paths, pattern or "*")
+    listing, names = _plan([paths] if isinstance(paths, str) else paths, pattern or "*")
+    parts = list(map(json.dumps, listing.divided(spark.sparkContext.defaultParallelism)))
+    files = (
+        spark.createDataFrame(pa.table({"listing": parts}))
+        .mapInArrow(raw_files.list_files, raw_files.LISTED_FILE)
+        .withColumns(names)
+    )
     if month:
         dated = datetime.strptime(month, "%Y-%m").strftime("[.-]%Y-?%m")
         files = files.where(F.col("file_name").rlike(dated))
@@ -43,7 +48,10 @@ def read_log_files(
 
 def stream_log_listings(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """A stream that lists all log files in or below `folder` whenever any have arrived."""
-    return _listing(spark, spark.readStream, [folder], pattern)
+    listing, names = _plan([folder], pattern)
+    spark.dataSource.register(ListingStream)
+    options = {"listing": json.dumps(listing), "tasks": spark.sparkContext.defaultParallelism}
+    return spark.readStream.format(ListingStream.name()).load(**options).withColumns(names)
 
 
 def distinct_files(listing: DataFrame) -> DataFrame:
@@ -95,24 +103,15 @@ def numbered_lines(files: DataFrame) -> DataFrame:
     return lines.withColumn("line", F.col("line").cast("string"))
 
 
-def _listing(
-    spark: SparkSession,
-    reader: DataFrameReader | DataStreamReader,
-    paths: Sequence[str],
-    pattern: str,
-) -> DataFrame:
+def _plan(paths: Sequence[str], pattern: str) -> tuple[Listing, dict[str, Column]]:
+    """What to list, and how a listed `path` gives its host and file name."""
     stores = Stores()
     searches = {path: Search.parse(path, stores) for path in paths}
     roots = [_own_root(path, search, stores).split("/") for path, search in searches.items()]
-    spark.dataSource.register(FileListing)
-    files = reader.format(FileListing.name()).load(
-        searches=json.dumps(list(searches.values())),
-        pattern=pattern,
-        tasks=spark.sparkContext.defaultParallelism,
-    )
     parts = F.split("path", "/")
     host = F.get(parts, F.least(F.lit(len(commonprefix(roots))), F.size(parts) - 2))
-    return files.withColumns({"host": host, "file_name": F.element_at(parts, -1)})
+    names = {"host": host, "file_name": F.element_at(parts, -1)}
+    return Listing(list(searches.values()), pattern), names
 
 
 def _own_root(path: str, search: Search, stores: Stores) -> str:

@@ -11,7 +11,7 @@ import sys
 from collections.abc import Iterator, Sequence
 from fnmatch import fnmatchcase
 from hashlib import sha256
-from itertools import takewhile
+from itertools import islice, takewhile
 from typing import NamedTuple
 
 import numpy as np
@@ -19,12 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark import cloudpickle
-from pyspark.sql.datasource import (
-    DataSource,
-    DataSourceReader,
-    DataSourceStreamReader,
-    InputPartition,
-)
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
 # Tasks carry this module's code, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -36,6 +31,8 @@ CODECS = {
     ".zst": ("zstd", b"\x28\xb5\x2f\xfd"),
 }
 
+LISTED_FILE = "path string, size bigint"
+
 _CHUNK_BYTES = 4 << 20
 
 
@@ -101,62 +98,66 @@ class Search(NamedTuple):
             yield from branch.files(stores, child, pattern)
 
 
-class FileListing(DataSource):
-    """`path, size` of the files that the option `searches` finds and whose names fit `pattern`.
+class Listing(NamedTuple):
+    """The files that the searches find and whose names fit `pattern`."""
 
-    The folders of the first level are dealt over `tasks` tasks. As a stream, it gives the whole
-    listing again in a new batch whenever the set of files has changed.
-    """
+    searches: Sequence[Search]
+    pattern: str
 
     @classmethod
-    def name(cls) -> str:
-        return "stackwarden_file_listing"
-
-    def schema(self) -> str:
-        return "path string, size bigint"
-
-    def reader(self, schema: object) -> DataSourceReader:
-        return _Lister(self.options)
+    def from_json(cls, text: str) -> "Listing":
+        """Undo `json.dumps`."""
+        searches, pattern = json.loads(text)
+        return cls([Search(*search) for search in searches], pattern)
 
-    def streamReader(self, schema: object) -> DataSourceStreamReader:
-        return _Watcher(_Lister(self.options))
-
-
-class _Lister(DataSourceReader):
-    def __init__(self, options: dict[str, str]) -> None:
-        self.searches = [Search(*search) for search in json.loads(options["searches"])]
-        self._pattern, self._tasks = options["pattern"], int(options["tasks"])
-
-    def partitions(self) -> list[InputPartition]:
+    def divided(self, most_parts: int) -> list["Listing"]:
+        """Deal the entries of the first level, usually the hosts' folders, over several parts."""
         stores, branches = Stores(), []
         for search in self.searches:
             below = search.branches(stores, stores.describe(search.location))
             branches += [branch for branch, _ in below] or [search]
-        tasks = min(len(branches), self._tasks)
-        return [InputPartition(branches[task::tasks]) for task in range(tasks)]
+        parts = min(len(branches), most_parts)
+        return [Listing(branches[part::parts], self.pattern) for part in range(parts)]
 
-    def read(self, partition: InputPartition) -> Iterator[tuple[str, int]]:
+    def files(self) -> Iterator[tuple[str, int]]:
+        """The location and size of each file."""
         stores = Stores()
-        for search in partition.value:
-            yield from search.files(stores, stores.describe(search.location), self._pattern)
+        for search in self.searches:
+            yield from search.files(stores, stores.describe(search.location), self.pattern)
+
+
+class ListingStream(DataSource):
+    """Gives the whole of the option `listing` in a new batch whenever its files have changed."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "stackwarden_listing"
+
+    def schema(self) -> str:
+        return LISTED_FILE
+
+    def streamReader(self, schema: object) -> DataSourceStreamReader:
+        return _Watcher(Listing.from_json(self.options["listing"]), int(self.options["tasks"]))
 
 
 class _Watcher(DataSourceStreamReader):
-    def __init__(self, lister: _Lister) -> None:
-        self._lister = lister
+    """Its offset is a digest of all paths, so neither it nor Spark has to remember them."""
+
+    def __init__(self, listing: Listing, tasks: int) -> None:
+        self._listing, self._tasks = listing, tasks
 
     def initialOffset(self) -> dict:
         return {"files": "none"}
 
     def latestOffset(self) -> dict:
-        files = self._lister.read(InputPartition(self._lister.searches))
-        return {"files": hex(sum(int(sha256(path.encode()).hexdigest(), 16) for path, _ in files))}
+        digests = (sha256(path.encode()).digest() for path, _ in self._listing.files())
+        return {"files": hex(sum(map(int.from_bytes, digests)))}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        return self._lister.partitions()
+        return list(map(InputPartition, self._listing.divided(self._tasks)))
 
     def read(self, partition: InputPartition) -> Iterator[tuple[str, int]]:
-        return self._lister.read(partition)
+        return partition.value.files()
 
 
 def absolute(location: str) -> str:
@@ -167,6 +168,14 @@ def absolute(location: str) -> str:
     return os.path.abspath(location)
 
 
+def list_files(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The files of each `listing`, which is given as JSON."""
+    listings = (Listing.from_json(text) for batch in parts for text in batch["listing"].to_pylist())
+    files = (file for listing in listings for file in listing.files())
+    while some := list(islice(files, 10_000)):
+        yield pa.record_batch(list(map(pa.array, zip(*some))), ["path", "size"])
+
+
 def count_line_feeds(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add to blocks `(path, start, length)` their `feeds`; null if they run to the file's end."""
     stores = Stores()
