@@ -12,11 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stackwarden.operators.frames import stack
-from stackwarden.operators.joins import matching, skew_join, with_group_totals
+from stackwarden.operators.joins import matching, salted_join, skew_join
 from stackwarden.workspace import materialize
 
 Combine = Callable[[Column | str], Column]
 
+# A set with no more owners than this is simply copied to each of them.
+FEW_OWNERS = 8
+
 
 def union_totals(
     holdings: DataFrame,
@@ -27,23 +30,24 @@ def union_totals(
     """Total the distinct elements in the sets that each owner holds, for each value of `by`.
 
     A total is `name=(function, column)`, where the function is `sum`, `min` or `max` and the column
-    describes the element. Null is a value of `by` like any other. For sets that overlap little,
-    such as bundles of files: what only one set has is totaled straight away.
+    describes the element. Null is a value of `by` like any other. For sets that mostly have
+    `FEW_OWNERS`, such as bundles of files: only the owners of the other sets take the long way.
     """
     functions = {name: function for name, (function, _) in totals.items()}
     # Inside a struct, a null joins and groups like a value.
     measured = contents.select(
         "set_id", "element", *map(F.struct, by), *(column for _, column in totals.values())
     ).toDF("set_id", "element", *by, *totals)
-    homes = (F.sum, F.lit(1))
-    counted = materialize(
-        with_group_totals(materialize(measured.distinct()), ["element", *by], "set_id", homes=homes)
-    )
-    holdings, is_shared = holdings.distinct(), F.col("homes") > 1
-    own = counted.where(~is_shared).groupBy("set_id", *by).agg(*_combined(functions))
-    parts = [skew_join(holdings, own, "set_id")]
-    if not (shared := counted.where(is_shared).drop("homes")).isEmpty():
-        parts.append(_overlapping(matching(holdings, shared, "set_id"), shared, by, functions))
+    holdings = holdings.distinct()
+    crowded = holdings.groupBy("set_id").count().where(F.col("count") > FEW_OWNERS)
+    parts = []
+    if not crowded.isEmpty():
+        their_owners = materialize(matching(holdings, crowded, "set_id").select("owner").distinct())
+        theirs = materialize(matching(holdings, their_owners, "owner"))
+        held = matching(measured, theirs, "set_id").distinct()
+        parts.append(_overlapping(theirs, held, by, functions))
+        holdings = skew_join(holdings, their_owners, "owner", "left_anti")
+    parts.append(salted_join(measured, holdings, "set_id", "element").drop("set_id").distinct())
     united = stack(parts).groupBy("owner", *by).agg(*_combined(functions))
     return united.withColumns({name: F.col(name)[name] for name in by})
 
@@ -54,15 +58,15 @@ def union_sizes(holdings: DataFrame, contents: DataFrame, by: Sequence[str] = ()
     Returns `owner`, the non-null `by` columns of the contents, `elements`, and `sets`, the number
     of the owner's sets that contribute. For sets that overlap heavily, such as groups' rights.
     """
+    holdings = materialize(holdings.distinct())
     held = matching(contents, holdings, "set_id").distinct().withColumn("elements", F.lit(1))
-    return _overlapping(holdings.distinct(), held, by, {"elements": F.sum})
+    return _overlapping(holdings, held, by, {"elements": F.sum})
 
 
 def _overlapping(
     holdings: DataFrame, contents: DataFrame, by: Sequence[str], functions: Mapping[str, Combine]
 ) -> DataFrame:
-    """`owner`, `by`, the totals and `sets`, from holdings and contents without repeated rows."""
-    holdings = materialize(holdings)
+    """`owner`, `by`, the totals and `sets`, from stored holdings and contents without repeats."""
     contents = materialize(_merge_alike(contents, by, functions))
     owners = materialize(_profile_owners(holdings, contents))
     delegates = owners.groupBy("profile", "largest").agg(F.min("owner").alias("owner"))

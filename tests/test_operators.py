@@ -17,7 +17,7 @@ from stackwarden.operators.ordered import collapse_runs, nearest_values, running
 from stackwarden.operators.spelling import one_edit_pairs
 from stackwarden.operators.timeline import chain_slots, summarize_nearby
 from stackwarden.operators.unions import union_sizes, union_totals
-from tests.support import frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of
 
 MIDNIGHT = datetime(2025, 3, 9)
 
@@ -174,6 +174,25 @@ def test_union_sizes_count_shared_elements_once(scattered):
     )
 
 
+def test_union_totals_are_the_same_for_sets_of_few_and_of_many_owners(scattered):
+    rng = random.Random(5)
+    holdings = [(rng.randrange(40), rng.choice([0] * 9 + list(range(20)))) for _ in range(90)]
+    contents = [(rng.randrange(20), rng.randrange(25), rng.choice(["x", None])) for _ in range(200)]
+    reached = defaultdict(set)
+    for owner, held in holdings:
+        for set_id, element, kind in contents:
+            if set_id == held:
+                reached[owner, kind].add(element)
+    totals = union_totals(
+        frame(scattered, "owner int, set_id int", holdings),
+        frame(scattered, "set_id int, element int, kind string", contents),
+        by=["kind"],
+        total=(F.sum, "element"),
+        least=(F.min, "element"),
+    )
+    assert_same_rows(rows_of(totals), [(*key, sum(own), min(own)) for key, own in reached.items()])
+
+
 def test_a_set_with_very_many_owners_and_elements_is_never_expanded(spark):
     many = spark.range(100_000).select(F.lit(0).cast("bigint").alias("set_id"), "id")
     extra = "set_id bigint, id bigint"
