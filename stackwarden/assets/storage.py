@@ -75,9 +75,9 @@ def storage_by_collection_format(catalog: Catalog) -> DataFrame:
 def _holdings(catalog: Catalog) -> DataFrame:
     """`files` and `total_bytes` per owning collection and format."""
     owned = catalog["item"].select("item_id", F.col("owning_collection").alias("collection_id"))
-    bundles = skew_join(catalog["item2bundle"], owned.dropna(), "item_id")
+    bundles = salted_join(catalog["item2bundle"], owned.dropna(), "item_id", "id")
     live = catalog["bitstream"].where(~F.col("deleted"))
-    files = skew_join(catalog["bundle2bitstream"], live, "bitstream_id").select(
+    files = salted_join(catalog["bundle2bitstream"], live, "bitstream_id", "id").select(
         F.col("bundle_id").alias("set_id"),
         F.col("bitstream_id").alias("element"),
         "bitstream_format_id",

@@ -147,7 +147,7 @@ def _hand_down(catalog: Catalog, link_table: str, parents: DataFrame) -> DataFra
     link = LINKS[link_table]
     links = catalog[link_table].withColumnRenamed(link.parent.id_column, "resource_id")
     return (
-        skew_join(links, parents, "resource_id")
+        salted_join(links, parents, "resource_id", link.id_column)
         .select(*_as_resource(link.child), "label", "chains")
         .groupBy(*_RESOURCE)
         .agg(F.min("label").alias("label"), F.sum("chains").alias("chains"))

@@ -23,7 +23,7 @@ from stackwarden.catalog.model import Catalog
 from stackwarden.codes import SUPPORT_LEVEL_NAMES, ResourceType
 from stackwarden.functions.logic import decode
 from stackwarden.functions.text import joined
-from stackwarden.operators.joins import lookup, skew_join
+from stackwarden.operators.joins import lookup, salted_join, skew_join
 from stackwarden.sinks.text import CsvFormat
 from stackwarden.workspace import materialize
 
@@ -130,7 +130,8 @@ def _with_owners(relations: DataFrame, catalog: Catalog, strict: bool) -> DataFr
     relations = materialize(relations)
     rows = lookup(relations, "collection_id", owners, strict=strict, spread_by="item_id")
     emails = catalog["eperson"].select("eperson_id", "email")
-    rows = skew_join(rows, emails.toDF("submitter_id", "submitter_email"), "submitter_id", "left")
+    emails = emails.toDF("submitter_id", "submitter_email")
+    rows = salted_join(rows, emails, "submitter_id", "item_id", "left")
     return rows.select(
         "item_id", address("handle").alias("handle"), "dc_field", "dc_value", *_ITEM_DETAILS
     )

@@ -10,7 +10,7 @@ from stackwarden.catalog.metadata import titled
 from stackwarden.catalog.model import Catalog
 from stackwarden.codes import READ_ACTION, ResourceType
 from stackwarden.functions.times import calendar_day
-from stackwarden.operators.joins import skew_join
+from stackwarden.operators.joins import salted_join, skew_join
 from stackwarden.operators.reach import broadcast_if_small
 from stackwarden.workspace import materialize
 
@@ -39,7 +39,7 @@ def public_access_audit(catalog: Catalog, as_of: date, public_group: str) -> Dat
         .unpivot(["bundle_id", "bitstream_id", "policy_id"], list(by_state), "state", "finding")
         .dropna(subset="finding")
     )
-    bundles = skew_join(catalog["item2bundle"].drop("id"), _item_states(catalog), "item_id")
+    bundles = salted_join(catalog["item2bundle"], _item_states(catalog), "item_id", "id").drop("id")
     return (
         skew_join(bundles.distinct(), findings.distinct(), ["bundle_id", "state"])
         .select("item_id", "bitstream_id", "collection_id", "finding", "policy_id")

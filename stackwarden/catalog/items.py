@@ -10,7 +10,7 @@ from stackwarden.catalog.metadata import ACCESSIONED, TITLE, titled, values_of
 from stackwarden.catalog.model import Catalog
 from stackwarden.codes import ResourceType
 from stackwarden.functions.times import calendar_day
-from stackwarden.operators.joins import matching, skew_join, unambiguous
+from stackwarden.operators.joins import salted_join, skew_join, unambiguous
 from stackwarden.operators.unions import union_totals
 
 # The bundle that holds an item's deposited files, as opposed to licences and thumbnails.
@@ -32,7 +32,7 @@ def published_items(
     owners = catalog.existing(ResourceType.COLLECTION).toDF("owning_collection")
     handles = handles_of(catalog, ResourceType.ITEM).groupBy("item_id")
     return (
-        skew_join(items, owners, "owning_collection", "left_semi")
+        salted_join(items, owners, "owning_collection", "item_id", "left_semi")
         .select("item_id", "owning_collection")
         .join(handles.agg(F.min("handle").alias("handle")), "item_id")
         .withColumn("url", address("handle", url_prefix))
@@ -127,14 +127,14 @@ def content_files(catalog: Catalog, as_of: date | None) -> DataFrame:
         live = live.withColumn("embargo_until", F.lit(None).cast("date"))
     else:
         live = live.join(file_embargoes(catalog, as_of), "bitstream_id", "left")
-    files = skew_join(catalog["bundle2bitstream"].drop("id"), live, "bitstream_id")
-    return in_content_bundles(files, catalog)
+    return skew_join(content_links(catalog, "bundle2bitstream").drop("id"), live, "bitstream_id")
 
 
-def in_content_bundles(rows: DataFrame, catalog: Catalog) -> DataFrame:
-    """The rows whose `bundle_id` is that of a content bundle."""
+def content_links(catalog: Catalog, link_table: str) -> DataFrame:
+    """The rows of a link table whose bundle is a content bundle."""
     titles = values_of(catalog, ResourceType.BUNDLE, TITLE, "title")
-    return matching(rows, titles.where(F.col("title") == CONTENT_BUNDLE), "bundle_id")
+    bundles = titles.where(F.col("title") == CONTENT_BUNDLE).select("bundle_id").distinct()
+    return salted_join(catalog[link_table], bundles, "bundle_id", "id", "left_semi")
 
 
 def _per_item(catalog: Catalog, files: DataFrame) -> DataFrame:

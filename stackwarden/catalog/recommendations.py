@@ -23,7 +23,7 @@ def subscription_pairs(catalog: Catalog) -> DataFrame:
     """The distinct pairs of existing person and collection, with their least `subscription_id`."""
     links = catalog["subscription"]
     for kind in (ResourceType.EPERSON, ResourceType.COLLECTION):
-        links = skew_join(links, catalog.existing(kind), kind.id_column, "left_semi")
+        links = salted_join(links, catalog.existing(kind), kind.id_column, "subscription_id")
     first = F.min("subscription_id").alias("subscription_id")
     return links.groupBy("eperson_id", "collection_id").agg(first)
 

@@ -4,14 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stackwarden.catalog.handles import handles_of
-from stackwarden.catalog.items import in_content_bundles
+from stackwarden.catalog.items import content_links
 from stackwarden.catalog.model import Catalog
 from stackwarden.codes import ResourceType
 from stackwarden.functions.text import capture, whole_number
 from stackwarden.functions.times import application_time
 from stackwarden.logs.lines import PLACE
 from stackwarden.operators.frames import stack, with_computed
-from stackwarden.operators.joins import matching, skew_join
+from stackwarden.operators.joins import salted_join, skew_join
 from stackwarden.operators.unions import union_totals
 from stackwarden.workspace import materialize
 
@@ -30,13 +30,15 @@ def monthly_item_usage(lines: DataFrame, catalog: Catalog) -> DataFrame:
     items = catalog["item"].select("item_id", F.col("owning_collection").alias("collection_id"))
     pages = skew_join(handles_of(catalog, ResourceType.ITEM), items, "item_id", "left_semi")
     pages = pages.withColumns({"target": _page("handle"), "set_id": _page("item_id")})
-    bundles = skew_join(catalog["item2bundle"], items, "item_id", "left_semi")
-    bundles = materialize(in_content_bundles(bundles, catalog).withColumn("set_id", _bundle()))
-    files = matching(catalog["bundle2bitstream"], bundles, "bundle_id").select(
+    bundles = salted_join(catalog["item2bundle"], items, "item_id", "id", "left_semi")
+    bundles = materialize(bundles.withColumn("set_id", _bundle()).dropna(subset="set_id"))
+    links = materialize(content_links(catalog, "bundle2bitstream"))
+    files = salted_join(links, bundles.select("bundle_id").distinct(), "bundle_id", "id").select(
         _file("bitstream_id").alias("target"), _bundle().alias("set_id")
     )
     homes = stack([pages.select(*files.columns), files.distinct()])
-    placed = materialize(skew_join(_requests(lines), homes, "target", "left"))
+    requests = materialize(_requests(lines))
+    placed = materialize(salted_join(requests, homes, "target", "session", "left"))
 
     is_owned = F.col("set_id").isNotNull()
     usage = union_totals(

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stackwarden.operators.frames import stack
-from stackwarden.operators.joins import skew_join, with_group_totals
+from stackwarden.operators.joins import salted_join, with_group_totals
 from stackwarden.workspace import materialize, scratch_scope
 
 
@@ -15,12 +15,9 @@ def shared_key_edges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     The hub is the node that `connected_components` picks first, so each star folds in one pass.
     """
-    hubs = (
-        rows.groupBy(*keys)
-        .agg(_least_hashed("node", seed=0).alias("neighbor"), F.count("*").alias("holders"))
-        .where(F.col("holders") > 1)
-    )
-    return skew_join(rows, hubs, keys).select("node", "neighbor")
+    least_hashed = F.struct(F.xxhash64(F.lit(0), "node").alias("hash"), "node")
+    starred = with_group_totals(rows, keys, "node", hub=(F.min, least_hashed))
+    return starred.select("node", F.col("hub.node").alias("neighbor"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -43,7 +40,7 @@ def _final_leaders(edges: DataFrame) -> DataFrame:
     remaining = materialize(_both_ways(edges))
     merges: list[DataFrame] = []
     while True:
-        leaders = _choose_leaders(remaining, seed=len(merges))
+        leaders = materialize(_choose_leaders(remaining, seed=len(merges)))
         merges.append(leaders)
         remaining = materialize(_both_ways(_contract(remaining, leaders)))
         if remaining.isEmpty():
@@ -52,7 +49,7 @@ def _final_leaders(edges: DataFrame) -> DataFrame:
     members = merges.pop()
     for earlier in reversed(merges):
         later = members.toDF("leader", "final")
-        members = skew_join(earlier, later, "leader", "left").select(
+        members = salted_join(earlier, later, "leader", "node", "left").select(
             "node", F.coalesce("final", "leader").alias("leader")
         )
     return members
@@ -76,7 +73,7 @@ def _walk(links: DataFrame) -> DataFrame:
         known = stack([walking.withColumn("ends", F.lit(False)), *ended])
         onward = known.toDF("successor", "onward", "onward_hops", "onward_ends")
         advanced = materialize(
-            skew_join(walking, onward, "successor", "left").select(
+            salted_join(walking, onward, "successor", "node", "left").select(
                 "node",
                 F.coalesce("onward", "successor").alias("successor"),
                 (F.col("hops") + F.zeroifnull("onward_hops")).alias("hops"),
@@ -100,16 +97,13 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     candidates = edges.select("node", F.explode(F.array("node", "neighbor")).alias("candidate"))
-    return candidates.groupBy("node").agg(_least_hashed("candidate", seed).alias("leader"))
-
-
-def _least_hashed(node: str, seed: int) -> Column:
-    return F.min_by(node, F.xxhash64(F.lit(seed), node))
+    least_hashed = F.min_by("candidate", F.xxhash64(F.lit(seed), "candidate"))
+    return candidates.groupBy("node").agg(least_hashed.alias("leader"))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     contracted = edges.where(F.col("node") < F.col("neighbor"))
-    for end in ("node", "neighbor"):
-        contracted = skew_join(contracted, leaders.toDF(end, "leader"), end)
+    for end, other_end in (("node", "neighbor"), ("neighbor", "node")):
+        contracted = salted_join(contracted, leaders.toDF(end, "leader"), end, other_end)
         contracted = contracted.drop(end).withColumnRenamed("leader", end)
     return contracted

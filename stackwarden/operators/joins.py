@@ -36,9 +36,12 @@ def salted_join(
     """An inner, left, semi or anti equi-join that splits every key of `rows`, in any session.
 
     The rows of a key are dealt over the shuffle partitions by their columns `spread_by`, and the
-    key's few rows in `other` are copied to just the salts that it uses. `rows` is read twice.
+    key's few rows in `other` are copied to just the salts that it uses. `rows` is read twice,
+    unless Spark already knows that `other` is small enough to broadcast.
     """
     keys = _names(on)
+    if _is_below_broadcast_limit(other):
+        return rows.join(F.broadcast(other), keys, how)
     salted = _with_salt(rows, spread_by)
     copies = salted.select(*keys, _SALT).distinct().join(other, keys)
     return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
@@ -117,6 +120,11 @@ def unambiguous(value: str, candidates: Column, key: str) -> Column:
     return F.when(candidates > 1, F.raise_error(message)).otherwise(F.col(value))
 
 
+def _is_below_broadcast_limit(rows: DataFrame) -> bool:
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def _with_salt(rows: DataFrame, spread_by: str | Sequence[str]) -> DataFrame:
     salt = F.pmod(F.xxhash64(*_names(spread_by)), F.lit(salt_count(rows)))
     return rows.withColumn(_SALT, salt)
