@@ -146,10 +146,11 @@ class Page:
         """Whether a heading such as '3 Comments' is the first text of its parent."""
         pieces = self._tree.pieces
         before = reversed(range(heading.parent.start, heading.start))
-        is_brief = heading.end - heading.start <= _PIECES_OF_A_BRIEF_HEADING
-        if not is_brief or any(pieces[at].strip() for at in before):
-            return False
-        return bool(_FURNITURE_HEADING.fullmatch("".join(pieces[heading.start : heading.end])))
+        return (
+            heading.end - heading.start <= _PIECES_OF_A_BRIEF_HEADING
+            and bool(_FURNITURE_HEADING.fullmatch("".join(pieces[heading.start : heading.end])))
+            and not any(pieces[at].strip() for at in before)
+        )
 
     def _visible(self, scores: dict[Element, float]) -> list[Container]:
         """Blank out the furniture, and give the containers outside it their paths."""

@@ -38,6 +38,8 @@ _MARKUP = re.compile(
     )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+# Eight digits are out of range already, and Python refuses to read a number with thousands.
+_LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _ATTRIBUTE = re.compile(r"""([^\s=/"']++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 
 
@@ -82,7 +84,7 @@ class Tree:
         root.end = len(self.pieces)
 
     def _add_text(self, text: str) -> None:
-        self.pieces.append(unescape(text))
+        self.pieces.append(unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
         self._current.own_characters += len(text.strip())
 
     def _start(self, tag: str, attributes: str) -> None:

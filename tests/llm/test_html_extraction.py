@@ -55,6 +55,7 @@ def test_the_article_is_taken_without_the_furniture(layout):
         ("<p>a<svg><title/><text>no</text></svg> b<script>no", "a b"),
         ("<div class=sidebar-left><article><h1>a</h1>b</article></div>", "a b"),
         ("<div id=page-with-ads><pre>a <i class=comment># b</i></pre></div>", "a # b"),
+        pytest.param(f"&#{'0' * 5000}65; &#{'9' * 5000};", "A \ufffd", id="long"),
         ("no markup", "no markup"),
         ("<nav>only a menu</nav><p", ""),
     ],
@@ -64,7 +65,8 @@ def test_markup_is_read_as_a_browser_shows_it(html, text):
 
 
 @pytest.mark.parametrize(
-    "piece", ["<div>x", "<b><p>x", "<", "<a b='", "<!--", "</x>", "<li><b>", "<script/>", "<title "]
+    "piece",
+    ["<div>x", "<b><p>x", "<", "<a b='", "<!--", "</x>", "<li><b>", "<h2>", "<script/>", "<title "],
 )
 def test_hostile_markup_takes_linear_time(piece):
     started = time.process_time()
