@@ -123,6 +123,9 @@ def encode_documents(
     A null or empty text has no tokens. Null and repeated ids are passed on as they are.
     `checksums` adds `ids_sha256`, of the ids as little-endian 32-bit integers, and
     `decoded_sha256`, of the bytes that they decode to, with which a reader can verify the output.
+
+    Texts of any length are encoded whole. Other columns are ignored, and an empty table gives no
+    rows.
     """
     shared = broadcast(docs.sparkSession, tokenizer)
 

@@ -35,6 +35,9 @@ def exact_duplicates(docs: DataFrame, *, digest: Callable[[Column], Column] = sh
     Texts are equal if they are identical once A-Z are in lower case; null and empty texts form one
     group. The largest id of a group stays, and a null id only if the group has no other. Rows that
     repeat both id and text all count toward `group_size` and share their verdict.
+
+    Texts of any length are compared whole. Other columns are ignored, and an empty table gives no
+    rows.
     """
     rows = docs.select(row_key(), whole_text())
     local = map_slices(rows, "text", _merge_locally, _LOCAL_GROUP).withColumns(

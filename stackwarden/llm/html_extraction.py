@@ -36,6 +36,9 @@ def extract_main_text(
 
     The winners are broadcast if Spark measures them as small. Otherwise pages meet them by host and
     salt, so that a large host is spread over all tasks.
+
+    Pages of any length are read whole. Paths with equal votes rank by name, the greater first.
+    Other columns are ignored, and an empty table gives no rows.
     """
     salt = F.pmod(F.hash("page_id", "url"), F.lit(salt_count(pages))).alias("salt")
     rows = pages.select(

@@ -54,6 +54,9 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     words is one shingle, and one without words has none and links with nothing. `component_id` is
     the least id that a row's links lead to, and `kept` marks the row that has it. A null id is
     never the least unless all are null. Rows that repeat both id and text share their verdict.
+
+    A null text has no words and a long one is read whole. Other columns are ignored, and an empty
+    table gives no rows.
     """
     rows = _identified(docs)
     sized = materialize(_set_sizes(rows, similarity))

@@ -69,6 +69,9 @@ def mixture_decisions(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFram
     Tokens are words. A text without any weighs nothing, but is drawn like the others of its kind.
     The draw is a hash of the seed, id and text, so it is the same after a lost task, and repeated
     rows stay or go together.
+
+    A null source, language or topic joins the unlisted values, a null text is empty and a long one
+    counts whole. Other columns are ignored, and an empty table gives no rows.
     """
     strata = materialize(_strata(docs, mixture, doc_id()))
     decided = strata.withColumn("probability", _calibrate(strata, mixture))

@@ -138,6 +138,9 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = THRES
     """Return `doc_id, score, predicted` for every row; `predicted` is 1 from `threshold` up.
 
     The score depends on the text alone. Null and repeated ids are passed on as they are.
+
+    A null or empty text gets the score of the intercept, and a long one is read whole. Other
+    columns are ignored, and an empty table gives no rows.
     """
     scored = docs.select(doc_id(), _score(docs.sparkSession, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -26,6 +26,9 @@ def assign_shards(
     is a source of its own. Every row gets its own slot, also with a null or repeated id. Places
     depend on the seed, ids, texts and sources alone, except that rows equal in all three may swap.
     Only the carried columns are shuffled.
+
+    A text counts as one row whether it is null, empty or very long. An empty table gives no rows,
+    and with fewer rows than shards some shards stay empty.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")

@@ -37,6 +37,9 @@ def fingerprints(
     It adds its weight to the bits that its hash has set and subtracts it from the others, and a bit
     with a positive total is set. A text without words gets 0. Keys may be null or repeated; rows
     that repeat both keys and text give one result. Votes are totaled before the shuffle.
+
+    A null text is empty and a long one is read whole. Other columns are ignored, and an empty table
+    gives no rows.
     """
     text = whole_text()
     worded = docs.select(

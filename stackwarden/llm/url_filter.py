@@ -120,6 +120,9 @@ def judge_urls(
     `rule` is null and the verdict is `default`. Null and repeated ids are passed on as they are.
 
     No broadcast holds more than `rules_per_trie` rules: a longer list becomes several tries.
+
+    Addresses of any length are read whole. Other columns are ignored, and an empty table gives no
+    rows.
     """
     url = whole_text("url")
     parts = pages.select(
