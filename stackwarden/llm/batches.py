@@ -45,7 +45,9 @@ def text_function(compute: Callable[..., pa.Array], result_type: str) -> Callabl
 
     def apply(*columns: pa.Array) -> pa.Array:
         parts = slice_ranges(columns[0])
-        return pa.concat_arrays([compute(*(column[part] for column in columns)) for part in parts])
+        results = [compute(*(column[part] for column in columns)) for part in parts]
+        _return_memory()
+        return pa.concat_arrays(results)
 
     return F.arrow_udf(apply, result_type)
 
@@ -60,6 +62,7 @@ def map_slices(
         for batch in batches:
             for part in slice_ranges(batch[bulky]):
                 yield pa.record_batch(list(compute(batch[part])), schema=arrow_schema)
+            _return_memory()
 
     return rows.mapInArrow(apply, schema)
 
@@ -80,3 +83,8 @@ def split_bytes(data: bytes | pa.Buffer, bounds: np.ndarray) -> pa.Array:
     """The stretches of `data` between consecutive bounds, without copying them."""
     buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def _return_memory() -> None:
+    """Workers wait in a pool between tasks, where Arrow would otherwise keep its peak."""
+    pa.default_memory_pool().release_unused()
