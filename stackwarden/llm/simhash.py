@@ -135,9 +135,10 @@ def fingerprint_classes(prints: DataFrame, *, radius: int = RADIUS) -> DataFrame
             )
         )
         pairs = materialize(close_fingerprints(values, radius=radius).drop("distance"))
+        both_ways = pairs.union(pairs.select("other", "fingerprint"))
+        others = values.select(F.col("fingerprint").alias("other"), "copies")
         neighbors = (
-            pairs.union(pairs.select("other", "fingerprint"))
-            .join(values.withColumnRenamed("fingerprint", "other"), "other")
+            salted_join(both_ways, others, "other", "fingerprint")
             .groupBy("fingerprint")
             .agg(F.sum("copies").alias("nearby"))
         )
