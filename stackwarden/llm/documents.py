@@ -19,6 +19,14 @@ def row_key() -> Column:
     return F.struct(doc_id(), F.xxhash64(whole_text()).alias("text_hash")).alias("row_key")
 
 
+def serial() -> Column:
+    """A number for each row, by which even repeated rows can be told apart and spread over tasks.
+
+    A repeated task may number its rows otherwise, so materialize them before relying on it.
+    """
+    return F.monotonically_increasing_id().alias("serial")
+
+
 def keep_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row of `docs`, with all its columns, for each `row_key` in `chosen`.
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from stackwarden.llm.batches import map_slices
 from stackwarden.llm.count_tree import all_links, spanning_links
-from stackwarden.llm.documents import keep_rows, row_key, whole_text
+from stackwarden.llm.documents import keep_rows, row_key, serial, whole_text
 from stackwarden.llm.jaccard_blocks import (
     CHUNKS_OF_A_FULL_RING,
     block_members,
@@ -59,7 +59,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     table gives no rows.
     """
     rows = _identified(docs)
-    sized = materialize(_set_sizes(rows, similarity))
+    sized = materialize(_set_sizes(rows, similarity).select("*", serial()))
     with scratch_scope(docs.sparkSession) as keep:
         texts = _distinct_texts(sized)
         suspects = _with_text(_could_link(texts, rows, similarity), rows)
@@ -74,7 +74,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
         )
 
     leader = F.coalesce("leader", "row_key")
-    return salted_join(sized, leaders, "digest", "row_key", "left").select(
+    return salted_join(sized, leaders, "digest", "serial", "left").select(
         "row_key.doc_id",
         F.col("size").alias("n_shingles"),
         leader["doc_id"].alias("component_id"),
@@ -174,8 +174,7 @@ def _with_text(texts: DataFrame, rows: DataFrame) -> DataFrame:
     found = rows.drop("digest").join(texts.withColumn("row_key", F.col("first.row_key")), "row_key")
     repeat = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
     once = found.withColumn("repeat", repeat).where(F.col("repeat") == 1)
-    node = F.monotonically_increasing_id().alias("node")
-    return materialize(once.select(node, "digest", "first", "text"))
+    return materialize(once.select(serial().alias("node"), "digest", "first", "text"))
 
 
 def _blocks(suspects: DataFrame, similarity: Similarity) -> DataFrame:

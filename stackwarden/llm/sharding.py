@@ -8,10 +8,10 @@ range partitions, so neither a large source nor the whole sequence passes throug
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stackwarden.llm.documents import row_key
+from stackwarden.llm.documents import row_key, serial
 from stackwarden.operators.joins import with_group_totals
 from stackwarden.operators.ordered import number_rows
 from stackwarden.workspace import materialize, scratch_scope
@@ -37,7 +37,7 @@ def assign_shards(
             docs.select(
                 _stratum(),
                 F.xxhash64(F.lit(seed), row_key()).alias("draw"),
-                F.monotonically_increasing_id().alias("serial"),
+                serial(),
                 F.struct(*carry).alias("carried"),
             )
         )
@@ -53,14 +53,14 @@ def write_shards(docs: DataFrame, shards: int, folder: str, *, seed: int = 0) ->
     """Write `slot` and the whole row, as the struct `document`, to a new folder of Parquet.
 
     Each shard is a subfolder `shard=N`, whose files hold ranges of slots in order. Places are
-    worked out on keys alone, and the texts join them only at the end.
+    worked out on keys alone. The texts join them only at the end, by a serial number, so rows that
+    repeat any number of times do not meet in one task.
     """
-    key = F.struct(row_key(), _stratum()).alias("key")
-    repeat = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    rows = docs.select(key, F.struct("*").alias("document")).withColumn("repeat", repeat)
     with scratch_scope(docs.sparkSession):
-        places = assign_shards(docs, shards, seed=seed, carry=[key]).withColumn("repeat", repeat)
-        placed = rows.join(places, ["key", "repeat"]).select("shard", "slot", "document")
+        rows = materialize(docs.select(serial(), F.struct("*").alias("document")))
+        keyed = rows.select("serial", "document.doc_id", "document.text", "document.source")
+        places = assign_shards(keyed, shards, seed=seed, carry=["serial"])
+        placed = rows.join(places, "serial").select("shard", "slot", "document")
         ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
         ordered.write.partitionBy("shard").parquet(folder)
 

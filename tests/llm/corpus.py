@@ -15,7 +15,7 @@ PAGES = "page_id bigint, url string, html string"
 # Names that the operators use for their own results and working columns.
 CLASHING = """row row_key digest salt _salt size score kept topic n_tokens draw rank slot shard
     spans fingerprint words terms host path paths repeat label node probability key
-    _chunk""".split()
+    _chunk serial document""".split()
 
 
 def words(count: int, seed: int) -> list[str]:

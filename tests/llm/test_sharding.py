@@ -48,3 +48,12 @@ def test_odd_rows_are_each_written_once(spark, tmp_path, shards):
     written = spark.read.parquet(folder)
     assert_even_and_gapless(rows_of(written, "shard", "slot"), shards)
     assert_same_rows(rows_of(written, "document.*"), rows_of(docs))
+
+
+def test_a_row_that_makes_up_half_the_table_is_spread_over_all_shards(scattered, tmp_path):
+    rows, folder = [*ROWS, *[(None, "copy", None, "mirror")] * 1400], str(tmp_path / "shards")
+    write_shards(documents(scattered, rows), 7, folder)
+    written = scattered.read.parquet(folder)
+    assert_even_and_gapless(rows_of(written, "shard", "slot"), 7)
+    copies = Counter(rows_of(written.where("document.text = 'copy'"), "shard"))
+    assert copies.total() == 1400 and all(abs(count - 200) < 3 for count in copies.values())
