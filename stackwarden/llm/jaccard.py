@@ -96,25 +96,47 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     Identical texts stand under their least id, and `doc_id` is the lesser of the two, null last. A
     group of n near copies has about n * n / 2 links; `near_duplicates` groups it without them.
     """
+    rows = _identified(docs)
+    with scratch_scope(docs.sparkSession) as keep:
+        texts = _distinct_texts(_set_sizes(rows, similarity))
+        suspects = _with_text(_could_link(texts, rows, similarity), rows)
+        return keep(_links(suspects, similarity).drop("node", "other"))
 
-    def join_tile(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by([("doc_id", "ascending"), ("node", "ascending")])
-        sets = shingle_sets(tile["text"].combine_chunks(), similarity.width)
-        *ends, jaccard = all_links(sets, similarity.percent)
-        columns = [tile[name].take(end) for name in ("node", "doc_id") for end in ends]
-        return pa.table([*columns, jaccard], ["node", "other", "doc_id", "other_id", "jaccard"])
 
+def link_counts(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Return `doc_id, text_id, n_links` for every row: how many other rows it links with.
+
+    `text_id` is the id under which the row's text stands in `similar_pairs`. Identical texts and
+    repeated rows are counted, not paired; near copies cost what they do there. A null or empty text
+    has no links and stands for itself. Other columns are ignored, and an empty table gives no rows.
+    """
     rows = _identified(docs)
+    sized = materialize(_set_sizes(rows, similarity).select("*", serial()))
     with scratch_scope(docs.sparkSession) as keep:
-        texts = _distinct_texts(_set_sizes(rows, similarity))
+        texts = _distinct_texts(sized)
         suspects = _with_text(_could_link(texts, rows, similarity), rows)
-        members = _blocks(suspects, similarity).withColumn("label", F.col("node"))
-        named = suspects.select("node", "first.row_key.doc_id", "text")
-        filled = skew_join(stray_tiles(members, similarity.chunk_tokens), named, "node")
-        links = filled.groupBy("hub", "tile").applyInArrow(
-            join_tile, "node bigint, other bigint, doc_id bigint, other_id bigint, jaccard double"
+        nodes = materialize(suspects.select("node", "digest").join(texts.drop("first"), "digest"))
+        links = materialize(_links(suspects, similarity).select("node", "other"))
+        both_ways = links.union(links.select("other", "node"))
+        others = nodes.select(F.col("node").alias("other"), "copies")
+        neighbors = (
+            salted_join(both_ways, others, "other", "node")
+            .groupBy("node")
+            .agg(F.sum("copies").alias("nearby"))
+            .join(nodes.select("node", "digest"), "node")
         )
-        return keep(links.distinct().drop("node", "other"))
+        counted = keep(
+            texts.join(neighbors, "digest", "left").select(
+                "digest",
+                F.col("first.row_key").alias("stand_in"),
+                (F.col("copies") - 1 + F.zeroifnull("nearby")).alias("n_links"),
+            )
+        )
+    return salted_join(sized, counted, "digest", "serial", "left").select(
+        "row_key.doc_id",
+        F.coalesce("stand_in", "row_key")["doc_id"].alias("text_id"),
+        F.zeroifnull("n_links").alias("n_links"),
+    )
 
 
 def _identified(docs: DataFrame) -> DataFrame:
@@ -123,10 +145,11 @@ def _identified(docs: DataFrame) -> DataFrame:
 
 
 def _distinct_texts(sized: DataFrame) -> DataFrame:
-    """`digest, size` of every text with words, and the `first` of its rows."""
+    """`digest, size` of every text with words, its number of `copies` and the `first` of them."""
     rank = F.struct(F.col("row_key.doc_id").isNull().alias("unnamed"), "row_key")
     worded = sized.where(F.col("size") > 0)
-    return materialize(worded.groupBy("digest", "size").agg(F.min(rank).alias("first")))
+    first, copies = F.min(rank).alias("first"), F.count("*").alias("copies")
+    return materialize(worded.groupBy("digest", "size").agg(first, copies))
 
 
 def _set_sizes(rows: DataFrame, similarity: Similarity) -> DataFrame:
@@ -187,6 +210,23 @@ def _blocks(suspects: DataFrame, similarity: Similarity) -> DataFrame:
     return block_members(uses, similarity.percent, similarity.chunk_tokens)
 
 
+def _links(suspects: DataFrame, similarity: Similarity) -> DataFrame:
+    """Return `node, other, doc_id, other_id, jaccard` once for every link."""
+
+    def join_tile(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by([("doc_id", "ascending"), ("node", "ascending")])
+        sets = shingle_sets(tile["text"].combine_chunks(), similarity.width)
+        *ends, jaccard = all_links(sets, similarity.percent)
+        columns = [tile[name].take(end) for name in ("node", "doc_id") for end in ends]
+        return pa.table([*columns, jaccard], ["node", "other", "doc_id", "other_id", "jaccard"])
+
+    members = _blocks(suspects, similarity).withColumn("label", F.col("node"))
+    named = suspects.select("node", "first.row_key.doc_id", "text")
+    filled = skew_join(stray_tiles(members, similarity.chunk_tokens), named, "node")
+    schema = "node bigint, other bigint, doc_id bigint, other_id bigint, jaccard double"
+    return filled.groupBy("hub", "tile").applyInArrow(join_tile, schema).distinct()
+
+
 def _components(suspects: DataFrame, similarity: Similarity) -> DataFrame:
     """Return `node, label` for the texts that have a link; connected ones have the same label."""
     texts, members = suspects.select("node", "text"), _blocks(suspects, similarity)

@@ -1,6 +1,7 @@
 """The Jaccard join, against a comparison of all pairs of shingle sets."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -10,12 +11,20 @@ from stackwarden.llm.count_tree import CountTree, similar_enough
 from stackwarden.llm.jaccard import (
     Similarity,
     drop_near_duplicates,
+    link_counts,
     near_duplicates,
     similar_pairs,
 )
 from stackwarden.llm.jaccard_blocks import block_members, ring_tiles, stray_tiles
-from tests.llm.corpus import documents, least_reachable, odd_documents, words
-from tests.support import frame, rows_of
+from tests.llm.corpus import (
+    ODD_ROWS,
+    documents,
+    least_reachable,
+    odd_documents,
+    with_clashing_columns,
+    words,
+)
+from tests.support import assert_same_rows, frame, rows_of
 
 RESULT = ("doc_id", "n_shingles", "component_id")
 TOKENS = "node bigint, size bigint, token bigint"
@@ -77,6 +86,25 @@ def test_every_link_between_different_texts_is_listed_once(scattered):
     assert rows_of(found) == [pair for pair in pairs if pair[2] >= 0.8]
 
 
+def test_links_are_counted_as_all_pairs_of_rows_would_be(scattered):
+    rows = [*ODD_ROWS, *enumerate(drifting_texts(seed=2), start=100)]
+    sets = [shingles(row[1] or "") for row in rows]
+    links = Counter()
+    for one, other in combinations(range(len(rows)), 2):
+        overlap = len(sets[one] & sets[other])
+        if overlap and 100 * overlap >= 80 * (len(sets[one]) + len(sets[other]) - overlap):
+            links.update([one, other])
+
+    def text_id(at: int) -> int | None:
+        copies = [row for row in rows if row[1] == rows[at][1]] if sets[at] else [rows[at]]
+        return min((row[0] for row in copies if row[0] is not None), default=None)
+
+    docs = with_clashing_columns(documents(scattered, rows))
+    found = rows_of(link_counts(docs, Similarity(chunk_tokens=900)))
+    assert_same_rows(found, [(row[0], text_id(at), links[at]) for at, row in enumerate(rows)])
+    assert link_counts(documents(scattered, [])).isEmpty()
+
+
 def test_the_threshold_itself_links_and_links_chain(spark):
     texts = [" ".join(map(str, range(shingles + 4))) for shingles in (16, 20, 25, 32)]
     found = near_duplicates(documents(spark, enumerate([*texts, "É b", "é b", "é b", "é\vB"])))
