@@ -5,6 +5,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from stackwarden.schemas import SCHEMAS
 from stackwarden.sources.footers import check_footers
+from stackwarden.workspace import hadoop_path
 
 FILES_PER_BATCH = 10_000
 
@@ -23,6 +24,12 @@ def arriving_files(spark: SparkSession) -> DataStreamReader:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table's files as a stream, with its declared schema."""
+    """Read a table's files as a stream, with its declared schema.
+
+    Raises `SchemaError` if a file that has already arrived departs from it.
+    """
+    file_system, location = hadoop_path(spark, f"{data_dir}/{name}.parquet")
+    if file_system.exists(location):
+        read_table(spark, data_dir, name)
     # As a pattern, the path may name a single file as well as a folder.
     return arriving_files(spark).schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")

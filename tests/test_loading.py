@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from stackwarden.catalog.layout import Layout, named_values, upgrade_layout
-from stackwarden.plans import files, holdings, loading, servers, sql
+from stackwarden.plans import files, holdings, loading, servers, sql, streams
 from stackwarden.plans.common import open_catalog
 from stackwarden.schemas import SCHEMAS, SchemaError
 from stackwarden.sources import footers
@@ -55,6 +55,14 @@ def test_missing_and_mistyped_columns_are_refused(spark, tmp_path):
         loading.read_catalog(spark, export)
 
 
+def test_a_stream_refuses_a_faulty_file_instead_of_reading_nulls(spark, tmp_path):
+    export = write_tables(tmp_path)
+    lines = arrow_table("host string, file_name string, line_no bigint", [("web", "app.log", 1)])
+    pq.write_table(lines, f"{export}/log_line.parquet")
+    with pytest.raises(SchemaError, match="line is missing"):
+        streams.last_login_upsert_stream(spark, export)
+
+
 @pytest.mark.parametrize("parts, arrow_reaches", [(2, True), (40, True), (2, False)])
 @pytest.mark.parametrize(
     "flags, fault",
