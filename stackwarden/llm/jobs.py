@@ -18,7 +18,6 @@ from stackwarden.llm.sharding import assign_shards
 from stackwarden.llm.simhash import RADIUS, as_hex, fingerprint_classes, fingerprints
 from stackwarden.llm.url_filter import Rule, judge_urls
 from stackwarden.plans.common import Job
-from stackwarden.workspace import materialize
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 HELD_OUT_FOLDS = 5
@@ -56,8 +55,7 @@ def load_tokenizer(rank_file: str | None = None) -> Tokenizer:
 
 def document_fingerprints(spark: SparkSession, data_dir: str, *, radius: int = RADIUS) -> DataFrame:
     """Give every document its SimHash, and class those whose fingerprints are close."""
-    prints = materialize(fingerprints(read_corpus_table(spark, data_dir)))
-    classes = fingerprint_classes(prints, radius=radius)
+    classes = fingerprint_classes(fingerprints(read_corpus_table(spark, data_dir)), radius=radius)
     return classes.withColumn("fingerprint", as_hex("fingerprint"))
 
 

@@ -12,7 +12,7 @@ from itertools import combinations, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stackwarden.llm.documents import whole_text
+from stackwarden.llm.documents import serial, whole_text
 from stackwarden.operators.graphs import connected_components
 from stackwarden.operators.joins import salted_join, with_group_totals
 from stackwarden.workspace import materialize, scratch_scope
@@ -22,7 +22,7 @@ RADIUS = 3
 KEY_BLOCKS = 3
 TILE_SIDE = 1_000
 
-# A text has fewer than 2^31 terms, so each half of a long can hold the votes for one bit.
+# A task reads fewer than 2^31 terms, so each half of a long can hold its votes for one bit.
 _HALF = BITS // 2
 _LOW_BIT_OF_HALVES = 1 << _HALF | 1
 
@@ -30,13 +30,13 @@ _LOW_BIT_OF_HALVES = 1 << _HALF | 1
 def fingerprints(
     docs: DataFrame, *, width: int = 5, keys: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
-    """Return the `keys` and a 64-bit `fingerprint` for every document.
+    """Return the `keys` and a 64-bit `fingerprint` for every row.
 
     The terms are runs of `width` lower-cased words, or all words of a shorter text. A term that
     occurs n times weighs 1 + floor(log2 n), so that one repeated phrase cannot outvote the rest.
     It adds its weight to the bits that its hash has set and subtracts it from the others, and a bit
-    with a positive total is set. A text without words gets 0. Keys may be null or repeated; rows
-    that repeat both keys and text give one result. Votes are totaled before the shuffle.
+    with a positive total is set. A text without words gets 0. Null and repeated keys are passed on.
+    Votes are totaled before the shuffle, and a repeated row's never add up across tasks.
 
     A null text is empty and a long one is read whole. Other columns are ignored, and an empty table
     gives no rows.
@@ -45,24 +45,26 @@ def fingerprints(
     worded = docs.select(
         F.struct(*keys).alias("keys"),
         F.xxhash64(text).alias("text_hash"),
-        F.regexp_extract_all(F.lower(text), F.lit(r"\S+"), 0).alias("words"),
+        F.array_remove(F.split(F.lower(text), r"\s+"), "").alias("words"),
     )
     hashed = worded.withColumn("terms", F.sort_array(_term_hashes(F.col("words"), width)))
-    flat_keys = [F.col("keys")[key].alias(f"key_{place}") for place, key in enumerate(keys)]
-    ballots = hashed.select(*flat_keys, "text_hash", _weighted(F.col("terms")).alias("ballots"))
-    document = ballots.columns[:-1]
-    votes = ballots.select(*document, F.inline_outer("ballots"))
-
-    ayes = [
-        F.shiftrightunsigned("term", bit).bitwiseAND(_LOW_BIT_OF_HALVES) * F.col("weight")
-        for bit in range(_HALF)
-    ]
-    tally = votes.groupBy(*document).agg(
-        F.sum("weight").alias("turnout"),
+    flat_keys = {f"key_{place}": F.col("keys")[key] for place, key in enumerate(keys)}
+    votes = hashed.withColumns(flat_keys).select(
+        *flat_keys,
+        F.col("text_hash").bitwiseXOR(F.spark_partition_id()).alias("text_in_task"),
+        _weighted(F.col("terms")).alias("votes"),
+    )
+    cast = votes.select(*flat_keys, "text_in_task", F.posexplode_outer("votes").alias("at", "vote"))
+
+    ayes = [F.shiftright("vote", bit).bitwiseAND(_LOW_BIT_OF_HALVES) for bit in range(_HALF)]
+    tally = cast.groupBy(*flat_keys, "text_in_task").agg(
+        F.count_if(F.zeroifnull("at") == 0).cast("int").alias("repeats"),
+        F.count("vote").alias("turnout"),
         *(F.sum(aye).alias(f"ayes_{bit}") for bit, aye in enumerate(ayes)),
     )
     fingerprint = reduce(Column.bitwiseOR, map(_elected_bit, range(BITS)))
-    return tally.select(*document[:-1], fingerprint).toDF(*keys, "fingerprint")
+    per_row = F.explode(F.array_repeat(fingerprint, F.col("repeats")))
+    return tally.select(*flat_keys, per_row).toDF(*keys, "fingerprint")
 
 
 def likeness(first: Column | str, second: Column | str) -> Column:
@@ -127,7 +129,7 @@ def fingerprint_classes(prints: DataFrame, *, radius: int = RADIUS) -> DataFrame
     row's links, and `class_id` is the least id that they lead to; null only if all those are null.
     Equal fingerprints are counted, not paired.
     """
-    prints = prints.select("doc_id", "fingerprint")
+    prints = materialize(prints.select("doc_id", "fingerprint", serial()))
     with scratch_scope(prints.sparkSession) as keep:
         values = materialize(
             prints.groupBy("fingerprint").agg(
@@ -154,7 +156,7 @@ def fingerprint_classes(prints: DataFrame, *, radius: int = RADIUS) -> DataFrame
             F.coalesce("class_id", "first_id").alias("class_id"),
             (F.col("copies") - 1 + F.zeroifnull("nearby")).alias("n_links"),
         )
-        found = salted_join(prints, keep(described), "fingerprint", "doc_id", "left")
+        found = salted_join(prints, keep(described), "fingerprint", "serial", "left")
         return found.select("doc_id", "fingerprint", "class_id", "n_links")
 
 
@@ -167,16 +169,16 @@ def _term_hashes(words: Column, width: int) -> Column:
 
 
 def _weighted(terms: Column) -> Column:
-    """Give the first of each run of equal sorted terms the run's weight, and the others none."""
+    """One vote for each unit of weight: the 1st, 2nd, 4th, 8th and so on of equal sorted terms."""
+
+    def has_vote(term: Column, at: Column) -> Column:
+        def follows(copies: int) -> Column:
+            return term.eqNullSafe(F.get(terms, at - copies))
 
-    def ballot(term: Column, at: Column) -> Column:
-        weight = F.when(F.get(terms, at - 1) == term, 0)
-        for doublings in range(1, _HALF - 1):
-            run_ends = ~term.eqNullSafe(F.get(terms, at + (2**doublings - 1)))
-            weight = weight.when(run_ends, doublings)
-        return F.struct(term.alias("term"), weight.otherwise(_HALF - 1).alias("weight"))
+        places = (2**doublings for doublings in range(_HALF - 1))
+        return F.coalesce(*(F.when(~follows(place), follows(place - 1)) for place in places))
 
-    return F.transform(terms, ballot)
+    return F.filter(terms, has_vote)
 
 
 def _elected_bit(bit: int) -> Column:

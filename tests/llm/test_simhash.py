@@ -65,9 +65,9 @@ def test_likeness_falls_with_the_share_of_changed_text(spark):
     assert scores[0] == 1 >= scores[1] > 0.85 > scores[2] > scores[3] > 0.3
 
 
-def test_odd_rows_get_one_fingerprint_for_each_id_and_text(spark):
+def test_odd_rows_each_get_a_fingerprint(spark):
     prints = fingerprints(odd_documents(spark))
-    assert_same_rows(rows_of(prints, "doc_id"), [row[:1] for row in set(ODD_ROWS)])
+    assert_same_rows(rows_of(prints, "doc_id"), [row[:1] for row in ODD_ROWS])
     found = dict(rows_of(prints.select("doc_id", as_hex("fingerprint"))))
     assert found[1] == found[2] == found[3] == "0" * 16 != found[4] == found[5]
 
@@ -79,6 +79,12 @@ def test_fingerprints_need_no_python_and_shuffle_one_row_per_text(spark):
     assert plan.count("Exchange") == 1 and plan.index("Exchange") < plan.index("partial_sum")
 
 
+def test_rows_repeated_within_and_across_tasks_each_keep_their_fingerprint(spark):
+    rows = [(None, prose(200, 1))] * 300 + [(None, "")] * 20 + [(1, prose(200, 2))]
+    found = rows_of(fingerprints(documents(spark, rows).repartition(7)))
+    assert_same_rows(found, [(n, counted_by_hand(text, 5)) for n, text in rows])
+
+
 @pytest.mark.parametrize("radius, key_blocks, tile_side", [(3, 3, 1000), (3, 2, 7), (6, 1, 20)])
 def test_the_tables_find_every_close_pair_once(scattered, radius, key_blocks, tile_side):
     values = clustered_values()
