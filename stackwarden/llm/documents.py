@@ -27,13 +27,20 @@ def serial() -> Column:
     return F.monotonically_increasing_id().alias("serial")
 
 
+def without_repeats(rows: DataFrame) -> DataFrame:
+    """Any one row for each `row_key`, partitioned so that a join on that key adds no shuffle.
+
+    Each task drops its own repeats first, so a row is shuffled at most once for every task.
+    """
+    repeat = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
+    return rows.withColumn("repeat", repeat).where(F.col("repeat") == 1).drop("repeat")
+
+
 def keep_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row of `docs`, with all its columns, for each `row_key` in `chosen`.
 
     The texts are shuffled once. Of rows that share both id and text, any one stays.
     """
-    keyed = docs.select(row_key(), F.struct("*").alias("row"))
-    repeat = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
-    distinct = keyed.withColumn("repeat", repeat).where(F.col("repeat") == 1)
+    distinct = without_repeats(docs.select(row_key(), F.struct("*").alias("row")))
     keys = chosen.select("row_key").distinct()
     return distinct.join(keys, "row_key", "left_semi").select("row.*")

@@ -13,12 +13,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stackwarden.llm.batches import map_slices
 from stackwarden.llm.count_tree import all_links, spanning_links
-from stackwarden.llm.documents import keep_rows, row_key, serial, whole_text
+from stackwarden.llm.documents import keep_rows, row_key, serial, whole_text, without_repeats
 from stackwarden.llm.jaccard_blocks import (
     CHUNKS_OF_A_FULL_RING,
     block_members,
@@ -194,10 +194,9 @@ def _could_link(texts: DataFrame, rows: DataFrame, similarity: Similarity) -> Da
 
 def _with_text(texts: DataFrame, rows: DataFrame) -> DataFrame:
     """Fetch each text from its first row, so that its copies do not meet, and number it."""
-    found = rows.drop("digest").join(texts.withColumn("row_key", F.col("first.row_key")), "row_key")
-    repeat = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
-    once = found.withColumn("repeat", repeat).where(F.col("repeat") == 1)
-    return materialize(once.select(serial().alias("node"), "digest", "first", "text"))
+    wanted = texts.withColumn("row_key", F.col("first.row_key"))
+    found = without_repeats(rows.drop("digest")).join(wanted, "row_key")
+    return materialize(found.select(serial().alias("node"), "digest", "first", "text"))
 
 
 def _blocks(suspects: DataFrame, similarity: Similarity) -> DataFrame:
