@@ -2,21 +2,24 @@
 
 import os
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stackwarden.llm.bpe import Tokenizer, encode_documents
-from stackwarden.llm.documents import doc_id, whole_text
+from stackwarden.llm.documents import doc_id, row_key, whole_text
 from stackwarden.llm.exact_dedup import exact_duplicates
 from stackwarden.llm.html_extraction import extract_main_text
 from stackwarden.llm.jaccard import Similarity, near_duplicates
 from stackwarden.llm.mixing import Mixture, mixture_decisions
+from stackwarden.llm.near_copies import SIMILARITY, near_copy_classes
 from stackwarden.llm.quality import THRESHOLD, QualityModel, score_quality, train_quality_model
 from stackwarden.llm.secret_scan import learn_secret_formats, scan_secrets
 from stackwarden.llm.sharding import assign_shards
-from stackwarden.llm.simhash import RADIUS, as_hex, fingerprint_classes, fingerprints
+from stackwarden.llm.simhash import as_hex, fingerprint_classes, fingerprints
 from stackwarden.llm.url_filter import Rule, judge_urls
+from stackwarden.operators.joins import lookup
 from stackwarden.plans.common import Job
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -53,10 +56,26 @@ def load_tokenizer(rank_file: str | None = None) -> Tokenizer:
     return Tokenizer.from_rank_file(rank_file or f"{os.environ['TOKENIZER_DIR']}/{RANK_FILE}")
 
 
-def document_fingerprints(spark: SparkSession, data_dir: str, *, radius: int = RADIUS) -> DataFrame:
-    """Give every document its SimHash, and class those whose fingerprints are close."""
-    classes = fingerprint_classes(fingerprints(read_corpus_table(spark, data_dir)), radius=radius)
-    return classes.withColumn("fingerprint", as_hex("fingerprint"))
+def document_fingerprints(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    percent: int = SIMILARITY.percent,
+    radius: int | None = None,
+) -> DataFrame:
+    """Give every document its SimHash, and class it with its near copies.
+
+    With a `radius`, documents are linked by the distance of their fingerprints instead.
+    """
+    docs = read_corpus_table(spark, data_dir)
+    if radius is None:
+        prints = fingerprints(docs.select(row_key(), "text"), keys=["row_key"])
+        linked = near_copy_classes(docs, replace(SIMILARITY, percent=percent))
+        classes = lookup(linked, "row_key", prints)
+    else:
+        classes = fingerprint_classes(fingerprints(docs), radius=radius)
+    fingerprint = as_hex("fingerprint").alias("fingerprint")
+    return classes.select("doc_id", fingerprint, "class_id", "n_links")
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

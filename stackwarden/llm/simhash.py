@@ -45,9 +45,9 @@ def fingerprints(
     worded = docs.select(
         F.struct(*keys).alias("keys"),
         F.xxhash64(text).alias("text_hash"),
-        F.array_remove(F.split(F.lower(text), r"\s+"), "").alias("words"),
+        lowered_words(text).alias("words"),
     )
-    hashed = worded.withColumn("terms", F.sort_array(_term_hashes(F.col("words"), width)))
+    hashed = worded.withColumn("terms", F.sort_array(term_hashes(F.col("words"), width)))
     flat_keys = {f"key_{place}": F.col("keys")[key] for place, key in enumerate(keys)}
     votes = hashed.withColumns(flat_keys).select(
         *flat_keys,
@@ -127,7 +127,8 @@ def fingerprint_classes(prints: DataFrame, *, radius: int = RADIUS) -> DataFrame
 
     Documents are linked if their fingerprints differ in at most `radius` bits. `n_links` counts a
     row's links, and `class_id` is the least id that they lead to; null only if all those are null.
-    Equal fingerprints are counted, not paired.
+    Equal fingerprints are counted, not paired. This needs no texts, but a small radius finds little
+    more than exact copies; `near_copies.near_copy_classes` finds all texts of a given similarity.
     """
     prints = materialize(prints.select("doc_id", "fingerprint", serial()))
     with scratch_scope(prints.sparkSession) as keep:
@@ -160,8 +161,16 @@ def fingerprint_classes(prints: DataFrame, *, radius: int = RADIUS) -> DataFrame
         return found.select("doc_id", "fingerprint", "class_id", "n_links")
 
 
-def _term_hashes(words: Column, width: int) -> Column:
-    """`get` is null beyond the last word and `xxhash64` skips nulls, which covers short texts."""
+def lowered_words(text: Column) -> Column:
+    """A text's words in lower case."""
+    return F.array_remove(F.split(F.lower(text), r"\s+"), "")
+
+
+def term_hashes(words: Column, width: int) -> Column:
+    """The hash of every run of `width` words.
+
+    `get` is null beyond the last word and `xxhash64` skips nulls, which covers short texts.
+    """
     return F.transform(
         F.slice(words, 1, F.greatest(F.size(words) - width + 1, F.lit(1))),
         lambda word, at: F.xxhash64(word, *(F.get(words, at + step) for step in range(1, width))),
