@@ -98,6 +98,18 @@ def test_assigned_and_given_credentials_make_bare_ones_known(spark):
     assert {tuple(span.kind for span in spans) for spans in found.values()} == {("assign",)}
 
 
+@pytest.mark.parametrize("length", [8, 15])
+def test_short_formats_are_found_bare_while_words_of_that_length_are_not(spark, length):
+    bare, *assigned = made_up("k9_", BASE62, length - 3, 61)
+    filler = [" ".join(ascii_only(words(40, n))) for n in range(60)]
+    others = [f"{text} 2025-01-{n % 9 + 10} token={assigned[n]}" for n, text in enumerate(filler)]
+    text = f"{bare}. Ordinary internationally well-known 2025-02-03 123456789 {filler[0]}"
+    docs = documents(spark, enumerate([text, *others]))
+    found = dict(scan_secrets(docs, learn_secret_formats(docs)).collect())
+    assert [span[:4] for span in found.pop(0)] == [("inferred", 0, length, "assign")]
+    assert {tuple(span.kind for span in spans) for spans in found.values()} == {("assign",)}
+
+
 def test_odd_rows_are_clean_and_a_long_text_is_read_to_its_end(spark):
     rows = [*ODD_ROWS, (10, f"{LONG_TEXT} {HEX * 50_000}")]
     docs = with_clashing_columns(documents(spark, rows))
