@@ -69,7 +69,7 @@ def test_findings_list_places_but_no_secret(spark, tmp_path):
     # The credentials are made up for the test.
     text = f"é AKIA{'A1' * 8} token = '{'0f' * 16}'"
     [found] = jobs.secret_findings(spark, write_corpus(tmp_path, documents=[(1, text)])).collect()
-    places = "access:2:22,assign:32:64,hex:32:64"
+    places = "access:2:22,assign:23:64,hex:32:64"
     assert found == (1, 1, 1, 1, sha256(places), places, 0)
 
 

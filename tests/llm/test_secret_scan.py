@@ -33,7 +33,7 @@ def by_plain_patterns(text: str) -> list[tuple]:
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
     searches = [(assign, 2, 8), ("AKIA[A-Z0-9]+", 0, 16), ("[0-9a-f]+", 0, 32)]
     found = [
-        (match.start(group), place, match.end(group))
+        (match.start(), place, match.end())
         for place, (pattern, group, shortest) in enumerate(searches)
         for match in re.finditer(pattern, text)
         if len(match[group]) >= shortest
@@ -53,6 +53,16 @@ def test_pattern_spans_are_the_plain_matches_that_are_long_enough():
     assert {span.kind for spans in found for span in spans} == {"assign", "access", "hex"}
 
 
+def test_an_assignment_spans_its_whole_match_but_only_its_value_must_be_long():
+    texts = ["é my_Token': 'abcd1234' x", "password = abcd123", f"secret={HEX * 2}"]
+    found = infer_formats({}, []).spans(pa.array(texts))
+    assert [[span[:3] for span in spans] for spans in found] == [
+        [("assign", 5, 22)],
+        [],
+        [("assign", 0, 39), ("hex", 7, 39)],
+    ]
+
+
 def test_merging_keeps_a_prefix_apart_and_folds_the_random_part():
     automaton = infer_automaton(made_up("key_", HEX, 30, 300))
     assert 5 <= len(automaton.costs) <= 12
