@@ -6,7 +6,7 @@ The first three identify a line. A line can be delivered more than once, and its
 from collections.abc import Mapping
 from types import MappingProxyType
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stackwarden.functions.logic import any_of
@@ -33,6 +33,10 @@ PLACE = ("host", "file_name", "line_no")
 # Clocks drift and times get garbled, so "first" and "last" follow the files, not the times.
 LOG_ORDER = ("file_name", "host", "line_no")
 
+# What a line's other columns weigh, and how often a task that groups and sorts lines holds each.
+_ROW_BYTES = 100
+_COPIES_IN_MEMORY = 4
+
 
 def site_names(names: LogNames) -> LogNames:
     """The usual names, with those that the site has changed. An unknown kind is a `ValueError`."""
@@ -51,3 +55,15 @@ def log_kind(names: LogNames) -> Column:
     longest_first = sorted(LOG_NAMES, key=lambda kind: -len(site_names(names)[kind]))
     fitting = (F.when(is_from(names, kind), kind) for kind in longest_first)
     return F.coalesce(*fitting, F.lit("other"))
+
+
+def tasks_for_lines(lines: DataFrame) -> int:
+    """Among how many tasks to deal `lines`, so that a task's memory does not grow with them.
+
+    Logs compress too well to go by their stored or shuffled size, so this reads them once.
+    """
+    spark = lines.sparkSession
+    size = F.zeroifnull(F.sum(F.octet_length("line"))) + F.count("*") * _ROW_BYTES
+    held = lines.agg(size).first()[0] * _COPIES_IN_MEMORY
+    task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return max(held // task_bytes + 1, spark.sparkContext.defaultParallelism)

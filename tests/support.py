@@ -3,7 +3,9 @@
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -123,6 +125,23 @@ def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
     assert_same_rows(map(tuple, frame.collect()), rows)
 
 
+@contextmanager
+def finished_stages(spark: SparkSession) -> Iterator[list]:
+    """Yield a list that, once the block has ended, holds the metrics of the stages it ran."""
+    context = spark.sparkContext._jsc.sc()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+
+    def newest_first() -> Iterator:
+        context.listenerBus().waitUntilEmpty()
+        known = context.statusStore().stageList(None, False, False, no_quantiles, None)
+        return map(known.apply, range(known.size()))
+
+    before, stages = next((stage.stageId() for stage in newest_first()), -1), []
+    yield stages
+    recent = takewhile(lambda stage: stage.stageId() > before, newest_first())
+    stages += [stage for stage in recent if stage.numCompleteTasks()]
+
+
 def text_of(folder: Path | str) -> str:
     """The part files of a folder, joined in name order."""
     return "".join(part.read_bytes().decode() for part in sorted(Path(folder).glob("part-*")))
