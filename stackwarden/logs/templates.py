@@ -16,12 +16,12 @@ from stackwarden.logs import lines as log_lines
 from stackwarden.logs import servers
 from stackwarden.logs.activity import is_activity
 from stackwarden.logs.lifecycle import lifecycle_action
-from stackwarden.logs.lines import LOG_NAMES, LOG_ORDER, PLACE, LogNames, is_from
+from stackwarden.logs.lines import LOG_NAMES, LOG_ORDER, PLACE, LogNames, is_from, tasks_for_lines
 from stackwarden.operators.frames import stack
 from stackwarden.operators.graphs import follow_successors
 from stackwarden.operators.joins import skew_join
 from stackwarden.operators.ordered import nearest_values
-from stackwarden.workspace import materialize
+from stackwarden.workspace import materialize, settings
 
 WILDCARD = "<*>"
 
@@ -48,7 +48,9 @@ def discover_templates(
     `is_rare` below `rare_share` of its kind's lines, and `is_new` if it first appears in that
     kind's last `new_days` days. It `needs_review` if it is either and has missed lines.
     """
-    shapes = materialize(_shapes(lines, names))
+    tasks = tasks_for_lines(lines)
+    with settings(lines.sparkSession, {"spark.sql.shuffle.partitions": tasks}):
+        shapes = materialize(_shapes(lines, names, tasks))
     shapes = materialize(shapes.join(_cut_from(shapes, min_variants), "shape_id", "left"))
     is_cut = F.col("parent_id").isNotNull()
     whole = shapes.where(~is_cut)
@@ -82,7 +84,7 @@ def discover_templates(
     )
 
 
-def _shapes(lines: DataFrame, names: LogNames) -> DataFrame:
+def _shapes(lines: DataFrame, names: LogNames, tasks: int) -> DataFrame:
     """The use of each masked line. Only the cheap masks see every line; the rest see each once."""
     file_day = F.regexp_substr("file_name", F.lit(r"[1-9]\d{3}-\d\d-\d\d")).try_cast("date")
     line_day = F.to_date(F.coalesce(application_time("line"), container_time("line")))
@@ -93,8 +95,10 @@ def _shapes(lines: DataFrame, names: LogNames) -> DataFrame:
         F.coalesce(line_day, file_day).alias("first_day"),
         (~_is_searched(names)).cast("int").alias("missed_lines"),
     )
+    # Nearly every line is distinct, so the task that drops repeats holds all the lines it gets.
     return (
-        masked.distinct()
+        masked.repartition(tasks, *PLACE)
+        .distinct()
         .withColumns({"lines": F.lit(1), "last_day": F.col("first_day")})
         .withColumn("first_place", F.struct(*LOG_ORDER))
         .groupBy(F.regexp_replace("file_name", r"(?s)[.-]\d.*", "").alias("log_kind"), "shape")

@@ -11,7 +11,8 @@ from stackwarden.logs.lifecycle import lifecycle_events
 from stackwarden.logs.servers import is_container_startup
 from stackwarden.logs.templates import discover_templates
 from stackwarden.plans import activity, files, servers
-from tests.support import frame, links, rows_of, text_of, write_tables
+from stackwarden.workspace import settings
+from tests.support import finished_stages, frame, links, rows_of, text_of, write_tables
 
 START = "2025-01-05 10:11:12,345 INFO  "
 
@@ -209,3 +210,12 @@ def test_searches_take_linear_time_on_very_long_lines(spark):
     assert rows_of(activity_events(rows), "line_no", "parsed") == [(1, False)]
     assert not lifecycle_events(rows).collect() + rows.where(is_container_startup()).collect()
     assert time.monotonic() - started < 60
+
+
+def test_more_lines_are_folded_into_templates_by_more_tasks(spark):
+    rows = numbered("app.log", [f"pool size={n}" for n in range(20_000)])
+    small_tasks = {"spark.sql.files.maxPartitionBytes": "200k"}
+    with settings(spark, small_tasks), finished_stages(spark) as stages:
+        found = discover_templates(frame(spark, "log_line", rows + rows[:500]), 10, 0.001, 7)
+        assert rows_of(found, "template", "lines") == [("pool size=<*>", 20_000)]
+    assert max(stage.shuffleReadRecords() / stage.numTasks() for stage in stages) < 600
