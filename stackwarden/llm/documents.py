@@ -16,7 +16,9 @@ def whole_text(name: str = "text") -> Column:
 
 def row_key() -> Column:
     """What tells rows apart even where ids are null or repeated: the id and a hash of the text."""
-    return F.struct(doc_id(), F.xxhash64(whole_text()).alias("text_hash")).alias("row_key")
+    key = F.struct(doc_id(), F.xxhash64(whole_text()).alias("text_hash"))
+    # A stored key's fields are nullable. A join would cast any other type, and shuffle again.
+    return key.cast("struct<doc_id: bigint, text_hash: bigint>").alias("row_key")
 
 
 def serial() -> Column:

@@ -21,11 +21,12 @@ from stackwarden.llm.count_tree import all_links, spanning_links
 from stackwarden.llm.documents import keep_rows, row_key, serial, whole_text, without_repeats
 from stackwarden.llm.jaccard_blocks import (
     CHUNKS_OF_A_FULL_RING,
-    block_members,
+    packed_block_members,
     ring_tiles,
     stray_tiles,
 )
-from stackwarden.llm.words import shingle_sets
+from stackwarden.llm.token_counts import map_with_holders, packed
+from stackwarden.llm.words import TokenSets, shingle_sets
 from stackwarden.operators.graphs import connected_components
 from stackwarden.operators.joins import salted_join, skew_join, with_group_totals
 from stackwarden.workspace import materialize, scratch_scope
@@ -62,7 +63,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     sized = materialize(_set_sizes(rows, similarity).select("*", serial()))
     with scratch_scope(docs.sparkSession) as keep:
         texts = _distinct_texts(sized)
-        suspects = _with_text(_could_link(texts, rows, similarity), rows)
+        suspects = _with_text(_could_link(texts), rows)
         members = suspects.select("node", "digest", "first").join(
             _components(suspects, similarity), "node"
         )
@@ -99,7 +100,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     rows = _identified(docs)
     with scratch_scope(docs.sparkSession) as keep:
         texts = _distinct_texts(_set_sizes(rows, similarity))
-        suspects = _with_text(_could_link(texts, rows, similarity), rows)
+        suspects = _with_text(_could_link(texts), rows)
         return keep(_links(suspects, similarity).drop("node", "other"))
 
 
@@ -114,7 +115,7 @@ def link_counts(docs: DataFrame, similarity: Similarity = Similarity()) -> DataF
     sized = materialize(_set_sizes(rows, similarity).select("*", serial()))
     with scratch_scope(docs.sparkSession) as keep:
         texts = _distinct_texts(sized)
-        suspects = _with_text(_could_link(texts, rows, similarity), rows)
+        suspects = _with_text(_could_link(texts), rows)
         nodes = materialize(suspects.select("node", "digest").join(texts.drop("first"), "digest"))
         links = materialize(_links(suspects, similarity).select("node", "other"))
         both_ways = links.union(links.select("other", "node"))
@@ -145,51 +146,44 @@ def _identified(docs: DataFrame) -> DataFrame:
 
 
 def _distinct_texts(sized: DataFrame) -> DataFrame:
-    """`digest, size` of every text with words, its number of `copies` and the `first` of them."""
+    """`digest, size, holders` of every text with words, its `copies` and the `first` of them."""
     rank = F.struct(F.col("row_key.doc_id").isNull().alias("unnamed"), "row_key")
     worded = sized.where(F.col("size") > 0)
     first, copies = F.min(rank).alias("first"), F.count("*").alias("copies")
-    return materialize(worded.groupBy("digest", "size").agg(first, copies))
+    return materialize(worded.groupBy("digest", "size", "holders").agg(first, copies))
 
 
 def _set_sizes(rows: DataFrame, similarity: Similarity) -> DataFrame:
-    def measure(batch: pa.RecordBatch) -> list:
-        sizes = shingle_sets(batch["text"], similarity.width).sizes
-        return [batch["row_key"], batch["digest"], sizes]
+    """Return `row_key, digest, size, holders` from one reading of the texts.
 
-    schema = "row_key struct<doc_id: bigint, text_hash: bigint>, digest binary, size bigint"
-    return map_slices(rows, "text", measure, schema)
+    More of a row's shingles than a link may leave out are each in at most `holders` rows; null if
+    no such number is known. Any shingles will do as witnesses, so it is enough to count those in
+    one part of the hash range: a part two thirds larger than the share that a link may leave out.
+    """
+    spare_percent = 100 - similarity.percent
+    counted_percent = spare_percent * 5 // 3 + 1
 
+    def measure(batch: pa.RecordBatch) -> list:
+        sets = shingle_sets(batch["text"], similarity.width)
+        witnesses = sets.where(sets.tokens % 100 < counted_percent)
+        return [batch["row_key"], batch["digest"], sets.sizes, packed(*witnesses)]
 
-def _could_link(texts: DataFrame, rows: DataFrame, similarity: Similarity) -> DataFrame:
-    """The texts that are not proved to have more shingles of their own than a link allows.
+    def bound(pack: pa.Table, witnesses: TokenSets, holders: np.ndarray) -> list:
+        spare = pack["size"].to_numpy() * spare_percent // 100
+        offsets = witnesses.owners * holders.max(initial=0)
+        rarest_first = np.sort(offsets + holders) - offsets
+        places = pa.array(witnesses.bounds[:-1] + spare, mask=spare >= witnesses.sizes)
+        return [pack["row_key"], pack["digest"], pack["size"], pa.array(rarest_first).take(places)]
 
-    Any such shingles will do as proof, so it is enough to count, over all documents, those in one
-    part of the hash range: a part two thirds larger than the share that a link allows.
-    """
-    counted_percent = (100 - similarity.percent) * 5 // 3 + 1
+    sized = "row_key struct<doc_id: bigint, text_hash: bigint>, digest binary, size bigint"
+    measured = map_slices(rows, "text", measure, f"{sized}, tokens binary")
+    return map_with_holders(measured, bound, f"{sized}, holders bigint")
 
-    def witnesses(batch: pa.RecordBatch) -> list:
-        sets = shingle_sets(batch["text"], similarity.width)
-        counted = sets.where(sets.tokens % 100 < counted_percent)
-        return [counted.tokens, batch["holder"].take(counted.owners)]
-
-    holder = F.xxhash64("digest").alias("holder")
-    uses = map_slices(rows.select(holder, "text"), "text", witnesses, "token bigint, holder bigint")
-    own = (
-        uses.groupBy("token")
-        .agg(F.min("holder").alias("holder"), F.max("holder").alias("last_holder"))
-        .where(F.col("holder") == F.col("last_holder"))
-        .groupBy("holder")
-        .agg(F.count("*").alias("own"))
-    )
-    most_overlap = F.col("size") - F.zeroifnull("own")
-    return materialize(
-        texts.select("*", holder)
-        .join(own, "holder", "left")
-        .where(100 * most_overlap >= similarity.percent * F.col("size"))
-        .select("digest", "first")
-    )
+
+def _could_link(texts: DataFrame) -> DataFrame:
+    """The texts that are not proved to have more shingles of their own than a link allows."""
+    unproved = F.col("holders").isNull() | (F.col("holders") > F.col("copies"))
+    return materialize(texts.where(unproved).select("digest", "first"))
 
 
 def _with_text(texts: DataFrame, rows: DataFrame) -> DataFrame:
@@ -201,12 +195,10 @@ def _with_text(texts: DataFrame, rows: DataFrame) -> DataFrame:
 
 def _blocks(suspects: DataFrame, similarity: Similarity) -> DataFrame:
     def tokens(batch: pa.RecordBatch) -> list:
-        sets = shingle_sets(batch["text"], similarity.width)
-        return [batch["node"].take(sets.owners), sets.sizes[sets.owners], sets.tokens]
+        return [batch["node"], packed(*shingle_sets(batch["text"], similarity.width))]
 
-    texts = suspects.select("node", "text")
-    uses = map_slices(texts, "text", tokens, "node bigint, size bigint, token bigint")
-    return block_members(uses, similarity.percent, similarity.chunk_tokens)
+    sets = map_slices(suspects.select("node", "text"), "text", tokens, "node bigint, tokens binary")
+    return packed_block_members(sets, similarity.percent, similarity.chunk_tokens)
 
 
 def _links(suspects: DataFrame, similarity: Similarity) -> DataFrame:

@@ -6,9 +6,13 @@ Ganti and Kaushik, 2006). The order here is rarest first, by exact counts, so pa
 documents share come last and bring no texts together that differ in the rest.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stackwarden.llm.token_counts import map_with_holders
+from stackwarden.llm.words import TokenSets
 from stackwarden.operators.joins import salted_join, with_group_totals
 from stackwarden.workspace import materialize, scratch_scope
 
@@ -26,30 +30,16 @@ def block_members(tokens: DataFrame, percent: int, chunk_tokens: int) -> DataFra
     blocks rather than to one for each token. A block is cut into chunks of about `chunk_tokens`.
     """
     with scratch_scope(tokens.sparkSession) as keep:
-        rivals = with_group_totals(
-            materialize(_prefixes(tokens, percent)),
-            "token",
-            "node",
-            hub=(F.min, F.struct("own_share", "node")),
-            least_size=(F.min, "size"),
-            most_reach=(F.max, "reach"),
-        )
-        reaches = F.col("reach") >= percent * F.col("least_size")
-        is_reached = F.col("most_reach") >= percent * F.col("size")
-        floor = max(chunk_tokens // _MOST_TEXTS_PER_CHUNK, 1)
-        weight = F.least(F.greatest("size", F.lit(floor)), F.lit(chunk_tokens))
-        members = materialize(
-            rivals.where(reaches & is_reached)
-            .select(F.col("hub.node").alias("hub"), "node", weight.alias("weight"))
-            .distinct()
-        )
-        blocks = with_group_totals(members, "hub", "node", load=(F.sum, "weight"))
-        chunks = F.ceil(F.col("load") / chunk_tokens)
-        return keep(
-            blocks.where(F.col("load") > F.col("weight")).select(
-                "hub", "node", "weight", chunks.alias("chunks"), _dealt(chunks).alias("chunk")
-            )
-        )
+        return keep(_members(materialize(_prefixes(tokens, percent)), percent, chunk_tokens))
+
+
+def packed_block_members(sets: DataFrame, percent: int, chunk_tokens: int) -> DataFrame:
+    """The same as `block_members`, from one row `(node, tokens)` for each `packed` set.
+
+    This needs Python on the executors, and shuffles a row only for the tokens of the prefixes.
+    """
+    with scratch_scope(sets.sparkSession) as keep:
+        return keep(_members(_packed_prefixes(sets, percent), percent, chunk_tokens))
 
 
 def ring_tiles(members: DataFrame) -> DataFrame:
@@ -88,6 +78,31 @@ def stray_tiles(members: DataFrame, chunk_tokens: int) -> DataFrame:
     return unsettled.select("hub", F.explode(tiles).alias("tile"), "node", "label")
 
 
+def _members(prefixes: DataFrame, percent: int, chunk_tokens: int) -> DataFrame:
+    rivals = with_group_totals(
+        prefixes,
+        "token",
+        "node",
+        hub=(F.min, F.struct("own_share", "node")),
+        least_size=(F.min, "size"),
+        most_reach=(F.max, "reach"),
+    )
+    reaches = F.col("reach") >= percent * F.col("least_size")
+    is_reached = F.col("most_reach") >= percent * F.col("size")
+    floor = max(chunk_tokens // _MOST_TEXTS_PER_CHUNK, 1)
+    weight = F.least(F.greatest("size", F.lit(floor)), F.lit(chunk_tokens))
+    members = materialize(
+        rivals.where(reaches & is_reached)
+        .select(F.col("hub.node").alias("hub"), "node", weight.alias("weight"))
+        .distinct()
+    )
+    blocks = with_group_totals(members, "hub", "node", load=(F.sum, "weight"))
+    chunks = F.ceil(F.col("load") / chunk_tokens)
+    return blocks.where(F.col("load") > F.col("weight")).select(
+        "hub", "node", "weight", chunks.alias("chunks"), _dealt(chunks).alias("chunk")
+    )
+
+
 def _prefixes(tokens: DataFrame, percent: int) -> DataFrame:
     """The shared tokens that could be a set's first in common with a similar set.
 
@@ -108,6 +123,25 @@ def _prefixes(tokens: DataFrame, percent: int) -> DataFrame:
     return placed.where(in_prefix).select("token", "node", "size", "own_share", reach)
 
 
+def _packed_prefixes(sets: DataFrame, percent: int) -> DataFrame:
+    """The rows of `_prefixes`, worked out for a pack of whole sets at a time."""
+
+    def prefixes(pack: pa.Table, own: TokenSets, holders: np.ndarray) -> list:
+        could_link = 100 * own.where(holders > 1).sizes >= percent * own.sizes
+        wanted = (holders > 1) & could_link[own.owners]
+        shared = own.where(wanted)
+        owners = shared.owners
+        rarest_first = shared.tokens[np.lexsort((holders[wanted], owners))]
+        left, size = shared.bounds[owners + 1] - np.arange(len(owners)), own.sizes[owners]
+        own_share, reach = 1 - shared.sizes[owners] / size, (100 + percent) * left - percent * size
+        in_prefix = 100 * left >= percent * size
+        columns = (rarest_first, pack["node"].to_numpy()[owners], size, own_share, reach)
+        return [column[in_prefix] for column in columns]
+
+    schema = "token bigint, node bigint, size bigint, own_share double, reach bigint"
+    return map_with_holders(sets, prefixes, schema)
+
+
 def _dealt(parts: Column) -> Column:
     return F.pmod(F.xxhash64("hub", "node"), parts)
 

@@ -41,7 +41,8 @@ class TokenSets(NamedTuple):
 
     def where(self, wanted: np.ndarray) -> "TokenSets":
         """The same sets with only the wanted tokens."""
-        return TokenSets(self.tokens[wanted], bounds_of(wanted)[self.bounds])
+        places = np.flatnonzero(wanted)
+        return TokenSets(self.tokens[places], np.searchsorted(places, self.bounds))
 
 
 def split_words(texts: pa.Array) -> Words:
@@ -77,12 +78,15 @@ def shingle_sets(texts: pa.Array, width: int) -> TokenSets:
     sizes = np.maximum(words.counts - width + 1, words.counts > 0)
     bounds = bounds_of(sizes)
     starts = np.arange(bounds[-1]) + np.repeat(word_bounds[:-1] - bounds[:-1], sizes)
-    lengths = np.repeat(words.counts, sizes)
 
-    shingles = hashes[starts]
-    for step in range(1, width):
-        extended = scramble(shingles) + hashes.take(starts + step, mode="clip")
-        shingles = np.where(step < lengths, extended, shingles)
+    # `runs[i]` is the hash of `length` words from word `i` on, whichever texts they belong to.
+    shingles, runs = np.empty(len(starts), np.uint64), hashes
+    for length in range(1, width):
+        whole = np.flatnonzero(words.counts == length)
+        shingles[bounds[whole]] = runs[word_bounds[whole]]
+        runs = scramble(runs[:-1]) + hashes[length:]
+    is_full = np.repeat(words.counts >= width, sizes)
+    shingles[is_full] = runs[starts[is_full]]
 
     shingles = shingles.view(np.int64)
     for start, end in pairwise(bounds.tolist()):

@@ -15,7 +15,12 @@ from stackwarden.llm.jaccard import (
     near_duplicates,
     similar_pairs,
 )
-from stackwarden.llm.jaccard_blocks import block_members, ring_tiles, stray_tiles
+from stackwarden.llm.jaccard_blocks import (
+    block_members,
+    packed_block_members,
+    ring_tiles,
+    stray_tiles,
+)
 from tests.llm.corpus import (
     ODD_ROWS,
     documents,
@@ -24,7 +29,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words,
 )
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, finished_stages, frame, rows_of
 
 RESULT = ("doc_id", "n_shingles", "component_id")
 TOKENS = "node bigint, size bigint, token bigint"
@@ -169,3 +174,23 @@ def test_every_stray_meets_every_member_of_its_block(scattered):
     for node, tile in rows_of(stray_tiles(frame(scattered, schema, rows), 100), "node", "tile"):
         tiles[node].add(tile)
     assert all(tiles[stray] & tiles[member] for stray in range(40, 60) for member in range(60))
+
+
+def test_packed_sets_give_the_same_blocks_as_a_row_for_each_token(scattered):
+    draw = random.Random(3)
+    pools = [[draw.getrandbits(64) - 2**63 for _ in range(size)] for size in (8, 30, 30, 60)]
+    sets = [sorted([7, *draw.sample(pool, len(pool) - draw.randrange(8))]) for pool in pools * 30]
+    sets += [sorted([*pool, draw.getrandbits(63)]) for pool in pools] + [[], [7]]
+    rows = [(node, len(own), token) for node, own in enumerate(sets) for token in own]
+    whole = [(node, np.array(own, np.int64).tobytes()) for node, own in enumerate(sets)]
+    found = packed_block_members(frame(scattered, "node bigint, tokens binary", whole), 80, 500)
+    assert rows_of(found) == rows_of(block_members(frame(scattered, TOKENS, rows), 80, 500)) != []
+
+
+def test_shingles_are_counted_without_shuffling_a_row_for_each(spark):
+    originals = [" ".join(f"w{n}.{place}" for place in range(2004)) for n in range(40)]
+    texts = originals + [f"{text} end" for text in originals[:4]]
+    with finished_stages(spark) as stages:
+        found = rows_of(near_duplicates(documents(spark, enumerate(texts))), *RESULT)
+    assert found == by_all_pairs(texts, Similarity())
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 2000 * len(texts) / 5
