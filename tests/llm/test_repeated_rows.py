@@ -2,9 +2,10 @@
 
 import numpy as np
 
-from stackwarden.llm.documents import row_key, without_repeats
+from stackwarden.llm.documents import keep_rows, row_key, without_repeats
 from stackwarden.llm.jaccard import near_duplicates
 from stackwarden.llm.quality import train_quality_model
+from stackwarden.workspace import materialize
 from tests.llm.corpus import documents, prose
 from tests.support import frame, rows_of
 
@@ -18,6 +19,13 @@ def test_repeats_are_dropped_before_the_one_shuffle_of_their_texts(scattered):
     assert rows_of(found) == [("a b",)]
 
 
+def test_texts_are_shuffled_once_to_meet_keys_that_were_stored(scattered):
+    docs = materialize(documents(scattered, [(None, "a b"), (1, "a b"), (1, "a b"), (2, "c")]))
+    kept = keep_rows(docs, materialize(docs.where("text = 'a b'").select(row_key())))
+    assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+    assert rows_of(kept, "doc_id", "text") == [(None, "a b"), (1, "a b")]
+
+
 def test_copies_without_ids_join_the_component_of_their_near_copy(scattered):
     text = prose(60, 1)
     docs = documents(scattered, [(None, text)] * 500 + [(4, f"{text} end"), (2, prose(60, 2))])
