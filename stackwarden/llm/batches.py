@@ -1,8 +1,9 @@
 """Vectorized Python over texts, in slices small enough to keep a worker's memory bounded."""
 
 import pickle
-from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby, pairwise
+from tempfile import SpooledTemporaryFile
 
 import numpy as np
 import pyarrow as pa
@@ -58,13 +59,35 @@ def map_slices(
     """Replace each slice of rows, sized by the column `bulky`, with the columns of `compute`."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def answer(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for part in slice_ranges(batch[bulky]):
+            yield pa.record_batch(list(compute(batch[part])), schema=arrow_schema)
+        _return_memory()
+
+    return rows.mapInArrow(lambda batches: _after_reading(batches, answer, arrow_schema), schema)
+
+
+def map_groups(
+    rows: DataFrame, key: str, compute: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Like `applyInArrow`, for large results. `rows` must be partitioned by the integer `key`."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slice_ranges(batch[bulky]):
-                yield pa.record_batch(list(compute(batch[part])), schema=arrow_schema)
-            _return_memory()
+            ends = pc.run_end_encode(batch[key]).run_ends.to_pylist()
+            yield from (batch[start:end] for start, end in pairwise([0, *ends]))
+
+    def answer(group: pa.Table) -> list[pa.RecordBatch]:
+        return compute(group).cast(arrow_schema).to_batches()
 
-    return rows.mapInArrow(apply, schema)
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        by_key = groupby(runs(batches), lambda run: run[key][0].as_py())
+        groups = (pa.Table.from_batches(parts) for _, parts in by_key)
+        yield from _after_reading(groups, answer, arrow_schema)
+        _return_memory()
+
+    return rows.sortWithinPartitions(key).mapInArrow(apply, schema)
 
 
 def python_values(values: pa.Array) -> list:
@@ -85,6 +108,27 @@ def split_bytes(data: bytes | pa.Buffer, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
+def _after_reading(
+    inputs: Iterator, answer: Callable[..., Iterable[pa.RecordBatch]], schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    """The answers to all of a task's inputs in order, held back until the last has been read.
+
+    A worker that sends megabytes while unread input overflows its socket can stall for good, as
+    that socket no longer takes in acknowledgments. So early answers wait in a temporary file.
+    """
+    if (latest := next(inputs, None)) is None:
+        return
+    with SpooledTemporaryFile(SLICE_BYTES) as held:
+        with pa.ipc.new_stream(held, schema) as writer:
+            for following in inputs:
+                for batch in answer(latest):
+                    writer.write_batch(batch)
+                latest = following
+        held.seek(0)
+        yield from pa.ipc.open_stream(held)
+    yield from answer(latest)
+
+
 def _return_memory() -> None:
     """Workers wait in a pool between tasks, where Arrow would otherwise keep its peak."""
     pa.default_memory_pool().release_unused()

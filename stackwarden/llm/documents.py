@@ -3,6 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stackwarden.workspace import materialize, scratch_scope
+
+# The 64-bit words of a `key_filter`. A million keys let through 6% of all other rows.
+_FILTER_WORDS = 1 << 18
+
 
 def doc_id() -> Column:
     """The document's id as a long."""
@@ -46,3 +51,40 @@ def keep_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     distinct = without_repeats(docs.select(row_key(), F.struct("*").alias("row")))
     keys = chosen.select("row_key").distinct()
     return distinct.join(keys, "row_key", "left_semi").select("row.*")
+
+
+def apply_verdicts(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The same as `keep_rows` for the keys that are `kept`, given a verdict on every row of `docs`.
+
+    Most rows stay and occur once. They pass where they are, and only the rest is shuffled.
+    """
+    rows = docs.select(row_key(), F.struct("*").alias("row"))
+    with scratch_scope(docs.sparkSession) as keep:
+        kept, copies = F.max("kept").alias("kept"), F.count("*").alias("copies")
+        keys = materialize(verdicts.groupBy("row_key").agg(kept, copies))
+        doubted = keep(key_filter(keys.where(~F.col("kept") | (F.col("copies") > 1))))
+        chosen = keep(sift(keys.where("kept").select("row_key"), doubted))
+    settled = sift(rows, doubted, inside=False).select("row.*")
+    return settled.union(keep_rows(sift(rows, doubted).select("row.*"), chosen))
+
+
+def key_filter(keys: DataFrame) -> DataFrame:
+    """A Bloom filter of `row_key`s for `sift`, whose size is bounded however many they are."""
+    word, bit = _place_in_filter()
+    mark = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    return keys.groupBy(word.alias("_word")).agg(F.bit_or(mark).alias("_bits"))
+
+
+def sift(rows: DataFrame, keys: DataFrame, *, inside: bool = True) -> DataFrame:
+    """The rows whose `row_key` may be in a `key_filter`, or else all others, without a shuffle.
+
+    No row with one of the keys is missed. Some others come along, so an exact join must follow.
+    """
+    word, bit = _place_in_filter()
+    marked = rows.join(F.broadcast(keys), word == F.col("_word"), "left")
+    return marked.where(F.getbit(F.zeroifnull("_bits"), bit) == int(inside)).drop("_word", "_bits")
+
+
+def _place_in_filter() -> tuple[Column, Column]:
+    spread = F.xxhash64("row_key")
+    return F.pmod(F.shiftright(spread, 6), _FILTER_WORDS), F.pmod(spread, 64).cast("int")

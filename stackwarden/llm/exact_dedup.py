@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stackwarden.llm.batches import bounds_of, map_slices
-from stackwarden.llm.documents import keep_rows, row_key, whole_text
+from stackwarden.llm.documents import apply_verdicts, row_key, whole_text
 from stackwarden.operators.joins import salt_count
 from stackwarden.workspace import materialize
 
@@ -58,7 +58,7 @@ def exact_duplicates(docs: DataFrame, *, digest: Callable[[Column], Column] = sh
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of `docs` that stay: exactly one of each group of `exact_duplicates`."""
-    return keep_rows(docs, exact_duplicates(docs).where("kept"))
+    return apply_verdicts(docs, exact_duplicates(docs))
 
 
 def _merge_locally(rows: pa.RecordBatch) -> tuple[pa.Array, pa.Array]:

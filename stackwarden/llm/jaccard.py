@@ -18,7 +18,15 @@ from pyspark.sql import functions as F
 
 from stackwarden.llm.batches import map_slices
 from stackwarden.llm.count_tree import all_links, spanning_links
-from stackwarden.llm.documents import keep_rows, row_key, serial, whole_text, without_repeats
+from stackwarden.llm.documents import (
+    apply_verdicts,
+    key_filter,
+    row_key,
+    serial,
+    sift,
+    whole_text,
+    without_repeats,
+)
 from stackwarden.llm.jaccard_blocks import (
     CHUNKS_OF_A_FULL_RING,
     packed_block_members,
@@ -87,8 +95,8 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows of `docs` that stay: exactly one of each component of `near_duplicates`."""
     with scratch_scope(docs.sparkSession) as keep:
-        chosen = keep(near_duplicates(docs, similarity).where("kept").select("row_key"))
-    return keep_rows(docs, chosen)
+        verdicts = keep(near_duplicates(docs, similarity).select("row_key", "kept"))
+    return apply_verdicts(docs, verdicts)
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -189,7 +197,7 @@ def _could_link(texts: DataFrame) -> DataFrame:
 def _with_text(texts: DataFrame, rows: DataFrame) -> DataFrame:
     """Fetch each text from its first row, so that its copies do not meet, and number it."""
     wanted = texts.withColumn("row_key", F.col("first.row_key"))
-    found = without_repeats(rows.drop("digest")).join(wanted, "row_key")
+    found = without_repeats(sift(rows.drop("digest"), key_filter(wanted))).join(wanted, "row_key")
     return materialize(found.select(serial().alias("node"), "digest", "first", "text"))
 
 

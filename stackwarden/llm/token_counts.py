@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from stackwarden.llm.batches import bounds_of, python_values, split_bytes
+from stackwarden.llm.batches import bounds_of, map_groups, python_values, split_bytes
 from stackwarden.llm.documents import serial
 from stackwarden.llm.words import TokenSets
 from stackwarden.operators.joins import salt_count
-from stackwarden.workspace import materialize, scratch_scope
+from stackwarden.workspace import materialize, scratch_scope, settings
 
 PACK_BYTES = 4 << 20
 
@@ -55,15 +55,20 @@ def map_with_holders(
         total = stored.agg(F.zeroifnull(F.sum("weight"))).first()[0]
         parts = max(total // PACK_BYTES + 1, salt_count(sets))
         packs = stored.withColumn("pack", F.pmod(F.xxhash64("serial"), parts)).repartition("pack")
-        counts = packs.groupBy("pack").applyInArrow(
+        counts = map_groups(
+            packs,
+            "pack",
             lambda rows: _count_by_range(rows, parts),
             "token_range bigint, origin bigint, tokens binary, counts binary",
-        )
-        totals = counts.groupBy("token_range").applyInArrow(
-            _add_up, "origin bigint, shared binary, holders binary"
+        ).repartition("token_range")
+        totals = map_groups(
+            counts, "token_range", _add_up, "origin bigint, shared binary, holders binary"
         )
         answered = packs.groupBy("pack").cogroup(totals.groupBy("origin"))
-        return keep(answered.applyInArrow(finish, schema))
+        # A worker then holds a few packs at a time, rather than all that fit a full batch.
+        small_batches = {"spark.sql.execution.arrow.maxBytesPerBatch": PACK_BYTES}
+        with settings(sets.sparkSession, small_batches):
+            return keep(answered.applyInArrow(finish, schema))
 
 
 def _unpacked(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,7 +91,7 @@ def _count_by_range(pack: pa.Table, parts: int) -> pa.Table:
 
 def _add_up(counts: pa.Table) -> pa.Table:
     sent = TokenSets(*_unpacked(counts["tokens"]))
-    codes = pa.array(sent.tokens).dictionary_encode().indices.to_numpy()
+    _, codes = np.unique(sent.tokens, return_inverse=True)
     holders = np.bincount(codes, _unpacked(counts["counts"])[0]).astype(np.int64)[codes]
     shared = sent.where(holders > 1)
     totals = {"shared": packed(*shared), "holders": packed(holders[holders > 1], shared.bounds)}

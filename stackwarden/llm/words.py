@@ -1,6 +1,5 @@
 """Words and hashed word n-grams of many texts at once, as flat arrays."""
 
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +12,9 @@ from stackwarden.llm.batches import bounds_of, python_values
 # 2^64 divided by the golden ratio, the usual multiplier for scrambling bits.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+# Words of up to this many bytes are hashed all at once. Longer ones are few for a text's size.
+_SHORT_WORD_BYTES = 32
+
 
 class Words(NamedTuple):
     """Word `i` is `spellings[codes[i]]`, and belongs to text `owners[i]`."""
@@ -72,26 +74,52 @@ def shingle_sets(texts: pa.Array, width: int) -> TokenSets:
 
     A text with fewer words has its whole sequence as its one shingle, and one without has none.
     """
-    words = split_words(pc.ascii_lower(texts))
-    hashes = hash_strings(words.spellings)[words.codes]
-    word_bounds = bounds_of(words.counts)
-    sizes = np.maximum(words.counts - width + 1, words.counts > 0)
+    hashes, word_bounds = _hash_words(texts)
+    counts = np.diff(word_bounds)
+    sizes = np.maximum(counts - width + 1, counts > 0)
     bounds = bounds_of(sizes)
-    starts = np.arange(bounds[-1]) + np.repeat(word_bounds[:-1] - bounds[:-1], sizes)
 
     # `runs[i]` is the hash of `length` words from word `i` on, whichever texts they belong to.
-    shingles, runs = np.empty(len(starts), np.uint64), hashes
+    shingles, runs = np.empty(bounds[-1], np.uint64), hashes
     for length in range(1, width):
-        whole = np.flatnonzero(words.counts == length)
+        whole = np.flatnonzero(counts == length)
         shingles[bounds[whole]] = runs[word_bounds[whole]]
         runs = scramble(runs[:-1]) + hashes[length:]
-    is_full = np.repeat(words.counts >= width, sizes)
-    shingles[is_full] = runs[starts[is_full]]
 
-    shingles = shingles.view(np.int64)
-    for start, end in pairwise(bounds.tolist()):
-        shingles[start:end].sort()
+    shingles, runs = shingles.view(np.int64), runs.view(np.int64)
+    places = np.column_stack([word_bounds[:-1], bounds[:-1], sizes])[counts >= width]
+    for word, start, size in places.tolist():
+        own = shingles[start : start + size]
+        own[:] = runs[word : word + size]
+        own.sort()
     first = np.ones(len(shingles), bool)
     first[1:] = shingles[1:] != shingles[:-1]
     first[bounds[:-1][sizes > 0]] = True
     return TokenSets(shingles, bounds).where(first)
+
+
+def _hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word of `split_words`, with A-Z in lower case, and the texts' bounds in them.
+
+    Words are hashed where they lie, eight bytes at a time, so that none has to be cut out.
+    """
+    encoded = python_values(pc.ascii_lower(texts).cast(pa.large_binary()).fill_null(b""))
+    joined = b" ".join([b"", *encoded, b" " * 8])
+    codes = np.frombuffer(joined, np.uint8)
+    blank = (codes == ord(" ")) | ((codes >= ord("\t")) & (codes <= ord("\r")))
+    edges = np.flatnonzero(blank[1:] != blank[:-1])
+    starts, lengths = edges[::2] + 1, edges[1::2] - edges[::2]
+    eight_from = np.ndarray(len(joined) - 7, "<u8", joined, strides=(1,))
+
+    hashes, unread = lengths.view(np.uint64) * _MULTIPLIER, slice(None)
+    for offset in range(0, _SHORT_WORD_BYTES, 8):
+        bits_past_end = 8 * np.maximum(offset + 8 - lengths[unread], 0).view(np.uint64)
+        piece = eight_from[starts[unread] + offset] << bits_past_end
+        hashes[unread] = scramble(scramble(hashes[unread] ^ piece))
+        unread = np.flatnonzero(lengths > offset + 8)
+    long_words = zip(starts[unread].tolist(), lengths[unread].tolist())
+    digests = (xxhash.xxh3_64_intdigest(joined[at : at + length]) for at, length in long_words)
+    hashes[unread] = np.fromiter(digests, np.uint64, len(unread))
+
+    spans = np.fromiter(map(len, encoded), np.int64, len(encoded)) + 1
+    return hashes, np.searchsorted(starts, bounds_of(spans))

@@ -1,10 +1,11 @@
 """The Jaccard join, against a comparison of all pairs of shingle sets."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from stackwarden.llm.count_tree import CountTree, similar_enough
@@ -21,6 +22,7 @@ from stackwarden.llm.jaccard_blocks import (
     ring_tiles,
     stray_tiles,
 )
+from stackwarden.llm.words import shingle_sets
 from tests.llm.corpus import (
     ODD_ROWS,
     documents,
@@ -194,3 +196,36 @@ def test_shingles_are_counted_without_shuffling_a_row_for_each(spark):
         found = rows_of(near_duplicates(documents(spark, enumerate(texts))), *RESULT)
     assert found == by_all_pairs(texts, Similarity())
     assert sum(stage.shuffleWriteRecords() for stage in stages) < 2000 * len(texts) / 5
+
+
+def test_only_texts_that_could_link_are_shuffled(spark):
+    draw = random.Random(1)
+    originals = [" ".join(draw.randbytes(250).hex() for _ in range(100)) for _ in range(100)]
+    texts = [*originals, f"{originals[0]} end"]
+    with finished_stages(spark) as stages:
+        found = rows_of(near_duplicates(documents(spark, enumerate(texts))), *RESULT)
+    assert found == by_all_pairs(texts, Similarity())
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < sum(map(len, texts)) / 4
+
+
+@pytest.mark.parametrize("width", [1, 2, 5])
+def test_hashed_shingles_are_equal_exactly_where_their_words_are(width):
+    # The words are made up for the test: of every length, and one character apart at every place.
+    spellings = [
+        "a" * place + mark + "a" * (length - place)
+        for length in range(42)
+        for place in range(length + 1)
+        for mark in "aAb\0\x08\x0e\x1f\x85éÉ"
+    ]
+    draw = random.Random(width)
+    pieces = [*draw.sample(spellings, 2), *" \t\n\v\f\r"]
+    texts = [None, "", *spellings, *("".join(draw.choices(pieces, k=n)) for n in range(200))]
+    sets = shingle_sets(pa.array(["left out", *texts])[1:], width)
+
+    found, expected = defaultdict(list), defaultdict(list)
+    for owner, token in zip(sets.owners.tolist(), sets.tokens.tolist()):
+        found[token].append(owner)
+    for owner, text in enumerate(texts):
+        for shingle in shingles(text or "", width):
+            expected[shingle].append(owner)
+    assert sorted(found.values()) == sorted(expected.values())

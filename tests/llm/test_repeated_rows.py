@@ -1,13 +1,16 @@
 """A row that fills much of a table changes no result, and is not sent to one task."""
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
-from stackwarden.llm.documents import keep_rows, row_key, without_repeats
-from stackwarden.llm.jaccard import near_duplicates
+from stackwarden.llm.documents import apply_verdicts, keep_rows, row_key, without_repeats
+from stackwarden.llm.exact_dedup import drop_exact_duplicates
+from stackwarden.llm.jaccard import drop_near_duplicates, near_duplicates
 from stackwarden.llm.quality import train_quality_model
 from stackwarden.workspace import materialize
 from tests.llm.corpus import documents, prose
-from tests.support import frame, rows_of
+from tests.support import assert_same_rows, finished_stages, frame, rows_of
 
 
 def test_repeats_are_dropped_before_the_one_shuffle_of_their_texts(scattered):
@@ -26,6 +29,27 @@ def test_texts_are_shuffled_once_to_meet_keys_that_were_stored(scattered):
     assert rows_of(kept, "doc_id", "text") == [(None, "a b"), (1, "a b")]
 
 
+@pytest.mark.parametrize("drop_copies", [drop_exact_duplicates, drop_near_duplicates])
+def test_rows_without_a_copy_stay_without_being_shuffled(spark, drop_copies):
+    draw = np.random.default_rng(1)
+    rows = [(n, prose(20, n % 98), "en", draw.bytes(25_000).hex()) for n in range(100)]
+    docs = materialize(documents(spark, rows))
+    with finished_stages(spark) as stages:
+        kept = rows_of(drop_copies(docs), "doc_id", "text", "lang", "source")
+    assert len({row[1] for row in kept}) == len(kept) == 98 and set(kept) < set(rows)
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 50_000 * len(rows) / 5
+
+
+@pytest.mark.parametrize("filter_words", [1, 4, 1 << 18])
+def test_a_crowded_key_filter_changes_no_verdict(scattered, monkeypatch, filter_words):
+    monkeypatch.setattr("stackwarden.llm.documents._FILTER_WORDS", filter_words)
+    rows = [(n if n % 7 else None, f"{n} {'stays' if n % 3 else 'goes'}") for n in range(600)]
+    docs = documents(scattered, rows + rows[:40] * 2)
+    verdicts = docs.select(row_key(), F.col("text").endswith("stays").alias("kept"))
+    kept = rows_of(apply_verdicts(docs, verdicts), "doc_id", "text")
+    assert_same_rows(kept, [row for row in rows if row[1].endswith("stays")])
+
+
 def test_copies_without_ids_join_the_component_of_their_near_copy(scattered):
     text = prose(60, 1)
     docs = documents(scattered, [(None, text)] * 500 + [(4, f"{text} end"), (2, prose(60, 2))])
