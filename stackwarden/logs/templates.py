@@ -16,7 +16,7 @@ from stackwarden.logs import lines as log_lines
 from stackwarden.logs import servers
 from stackwarden.logs.activity import is_activity
 from stackwarden.logs.lifecycle import lifecycle_action
-from stackwarden.logs.lines import LOG_NAMES, LOG_ORDER, PLACE, LogNames, is_from, tasks_for_lines
+from stackwarden.logs.lines import LOG_NAMES, LOG_ORDER, PLACE, LogNames, dealing_lines, is_from
 from stackwarden.operators.frames import stack
 from stackwarden.operators.graphs import follow_successors
 from stackwarden.operators.joins import skew_join
@@ -48,8 +48,8 @@ def discover_templates(
     `is_rare` below `rare_share` of its kind's lines, and `is_new` if it first appears in that
     kind's last `new_days` days. It `needs_review` if it is either and has missed lines.
     """
-    tasks = tasks_for_lines(lines)
-    with settings(lines.sparkSession, {"spark.sql.shuffle.partitions": tasks}):
+    spark = lines.sparkSession
+    with dealing_lines(lines) as tasks, settings(spark, {"spark.sql.shuffle.partitions": tasks}):
         shapes = materialize(_shapes(lines, names, tasks))
     shapes = materialize(shapes.join(_cut_from(shapes, min_variants), "shape_id", "left"))
     is_cut = F.col("parent_id").isNotNull()

@@ -45,6 +45,13 @@ _FIELD_NAMES = [
 ]
 FIELDS = {name: field_id for field_id, name in enumerate(_FIELD_NAMES, start=1)}
 
+# Settings under which a small table is split by its size alone, as a large one is.
+SMALL_SPLITS = {
+    "spark.sql.files.maxPartitionBytes": "400k",
+    "spark.sql.files.openCostInBytes": "1k",
+    "spark.sql.files.minPartitionNum": "1",
+}
+
 
 def registry() -> list[tuple]:
     """Rows of `registry_entry` for the `FIELDS`."""
@@ -90,6 +97,14 @@ def write_tables(folder: Path, **tables: Iterable[Mapping | Sequence]) -> str:
     return str(folder)
 
 
+def write_repetitive_logs(folder: Path) -> str:
+    """Write 4 MB of made-up log lines, which compress to less than one of the `SMALL_SPLITS`."""
+    rows = [(f"web{n % 20}", "app.log", n, "pool is full " * 77) for n in range(4_000)]
+    data_dir, lines = write_tables(folder), arrow_table(SCHEMAS["log_line"], rows + rows[:100])
+    pq.write_table(lines, folder / "log_line.parquet", row_group_size=100, write_statistics=False)
+    return data_dir
+
+
 def run_sql(statement: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns with their Spark types, and the rows, of a statement over a data folder."""
     with duckdb.connect() as connection:
@@ -142,6 +157,14 @@ def finished_stages(spark: SparkSession) -> Iterator[list]:
     stages += [stage for stage in recent if stage.numCompleteTasks()]
 
 
+def most_rows_dealt(spark: SparkSession, stages: list) -> int:
+    """The most rows that one task of the `finished_stages` wrote to a shuffle."""
+    store = spark.sparkContext._jsc.sc().statusStore()
+    lists = (store.taskList(stage.stageId(), stage.attemptId(), 10_000) for stage in stages)
+    metrics = (tasks.apply(n).taskMetrics().get() for tasks in lists for n in range(tasks.size()))
+    return max(task.shuffleWriteMetrics().recordsWritten() for task in metrics)
+
+
 def text_of(folder: Path | str) -> str:
     """The part files of a folder, joined in name order."""
     return "".join(part.read_bytes().decode() for part in sorted(Path(folder).glob("part-*")))

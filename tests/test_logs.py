@@ -12,7 +12,17 @@ from stackwarden.logs.servers import is_container_startup
 from stackwarden.logs.templates import discover_templates
 from stackwarden.plans import activity, files, servers
 from stackwarden.workspace import settings
-from tests.support import finished_stages, frame, links, rows_of, text_of, write_tables
+from tests.support import (
+    SMALL_SPLITS,
+    finished_stages,
+    frame,
+    links,
+    most_rows_dealt,
+    rows_of,
+    text_of,
+    write_repetitive_logs,
+    write_tables,
+)
 
 START = "2025-01-05 10:11:12,345 INFO  "
 
@@ -219,3 +229,11 @@ def test_more_lines_are_folded_into_templates_by_more_tasks(spark):
         found = discover_templates(frame(spark, "log_line", rows + rows[:500]), 10, 0.001, 7)
         assert rows_of(found, "template", "lines") == [("pool size=<*>", 20_000)]
     assert max(stage.shuffleReadRecords() / stage.numTasks() for stage in stages) < 600
+
+
+def test_lines_that_compress_well_are_scanned_for_templates_by_many_tasks(spark, tmp_path):
+    data_dir = write_repetitive_logs(tmp_path)
+    with settings(spark, SMALL_SPLITS), finished_stages(spark) as stages:
+        assert rows_of(servers.log_template_discovery(spark, data_dir), "lines") == [(4_000,)]
+        assert {name: spark.conf.get(name) for name in SMALL_SPLITS} == SMALL_SPLITS
+    assert most_rows_dealt(spark, stages) < 1_000
