@@ -10,7 +10,7 @@ No step can lose a link. Terms are compared by their 64-bit hashes.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stackwarden.llm.documents import row_key, serial, whole_text, without_repeats
+from stackwarden.llm.documents import key_filter, row_key, serial, sift, whole_text, without_repeats
 from stackwarden.llm.jaccard import Similarity
 from stackwarden.llm.jaccard_blocks import block_members
 from stackwarden.llm.simhash import lowered_words, term_hashes
@@ -105,7 +105,8 @@ def _suspect_sets(docs: DataFrame, texts: DataFrame, similarity: Similarity) ->
     size = F.col("size")
     could_link = 100 * (size - F.zeroifnull("own")) >= similarity.percent * size
     wanted = materialize(texts.where((size > 0) & could_link))
-    found = without_repeats(skew_join(docs.select(row_key(), whole_text()), wanted, "row_key"))
+    sifted = sift(docs.select(row_key(), whole_text()), key_filter(wanted))
+    found = without_repeats(skew_join(sifted, wanted, "row_key"))
     return materialize(
         _with_terms(found, similarity.width).select(
             serial().alias("node"), "digest", "first_id", "copies", "size", "terms"
