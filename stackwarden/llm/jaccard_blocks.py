@@ -109,7 +109,7 @@ def _prefixes(tokens: DataFrame, percent: int) -> DataFrame:
     The overlap is then at most `left`, the tokens from that one on, so `percent` times the other's
     size can be at most `reach` (the position filter of Xiao et al., 2008).
     """
-    counted = with_group_totals(tokens, "token", "node", holders=(F.sum, F.lit(1)))
+    counted = with_group_totals(tokens, "token", holders=(F.sum, F.lit(1)))
     own_set = Window.partitionBy("node")
     commonest_first = own_set.orderBy(F.desc("holders"), F.desc("token"))
     placed = counted.where(F.col("holders") > 1).withColumns(

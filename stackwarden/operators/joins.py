@@ -50,19 +50,23 @@ def salted_join(
 def with_group_totals(
     rows: DataFrame,
     by: str | Sequence[str],
-    spread_by: str | Sequence[str],
+    spread_by: str | Sequence[str] = "",
     **totals: tuple[Callable[[Column | str], Column], Column | str],
 ) -> DataFrame:
     """Add totals of each row's group, as a window would, without a group ever meeting in one task.
 
     A total is `name=(function, column)`, where the function can be applied to its own results, as
     `sum`, `min` and `max` can. Rows with a null in `by` are left out. `rows` is read twice.
+
+    With `spread_by`, every group is salted by those columns, which takes four shuffles of nearly
+    all rows if most groups are small. Without, one row per group comes back through a `skew_join`.
     """
     keys = _names(by)
+    aggregates = [function(column).alias(name) for name, (function, column) in totals.items()]
+    if not spread_by:
+        return skew_join(rows, rows.groupBy(*keys).agg(*aggregates), keys)
     salted = _with_salt(rows, spread_by)
-    partial = salted.groupBy(*keys, _SALT).agg(
-        *(function(column).alias(name) for name, (function, column) in totals.items())
-    )
+    partial = salted.groupBy(*keys, _SALT).agg(*aggregates)
     group = Window.partitionBy(*keys)
     whole = partial.withColumns(
         {name: function(name).over(group) for name, (function, _) in totals.items()}

@@ -6,13 +6,13 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from stackwarden.operators.joins import lookup
+from stackwarden.operators.joins import lookup, with_group_totals
 from stackwarden.operators.ordered import number_rows
 from stackwarden.operators.reach import Reach
 from stackwarden.plans import activity, holdings, hosts, metadata, servers
 from stackwarden.sinks.store import Store, Table
 from stackwarden.workspace import settings
-from tests.support import frame, sample_dir
+from tests.support import frame, rows_of, sample_dir
 
 
 def executed_plan(rows) -> str:
@@ -40,6 +40,22 @@ def test_a_lookup_splits_a_hot_key_even_between_aggregations_on_it(scattered):
         assert "skew=true" in executed_plan(found.groupBy("key").agg(F.max("text"), F.max("name")))
 
 
+def test_unsalted_group_totals_split_a_hot_key_and_equal_the_salted_ones(scattered):
+    thresholds = {
+        "spark.sql.shuffle.partitions": 20,
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+    }
+    odd = frame(scattered, "key bigint, text string", [(None, "a"), (-1, None), (1, "")] * 2)
+    rows = with_hot_key(scattered).toDF("key", "text").union(odd)
+    totals = {"size": (F.sum, F.lit(1)), "least": (F.min, "text")}
+    with settings(scattered, thresholds):
+        found = with_group_totals(rows, "key", **totals)
+        assert "skew=true" in executed_plan(found)
+        assert rows_of(found) == rows_of(with_group_totals(rows, "key", "text", **totals))
+
+
 def test_an_ordered_operator_spreads_a_hot_key_evenly(scattered):
     numbered = number_rows(with_hot_key(scattered).toDF("key", "text"), ["key"], ["text"], "n")
     chunks = scattered.read.parquet(*numbered.inputFiles()).groupBy("key", "_chunk").count()
