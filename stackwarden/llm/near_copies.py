@@ -118,15 +118,16 @@ def _linked(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Return `node, cluster_id` and the number of `nearby` rows for the texts that have a link.
 
     The links of a large group are too many to list. One pass counts them and labels each text with
-    the least node that it reaches; a second lists only the links between different labels.
+    the least node that it reaches; a second lists only the links between different labels, and so
+    fetches no terms for a block whose texts all have the same one.
     """
     tokens = sets.select("node", "size", F.explode("terms").alias("token"))
     blocks = block_members(tokens, similarity.percent, similarity.chunk_tokens)
     members = materialize(
         blocks.withColumn("hubs", F.collect_list("hub").over(Window.partitionBy("node")))
-    ).join(sets.select("node", "copies", "size", "terms"), "node")
+    )
 
-    first = _matches(members.withColumn("label", F.col("node")), similarity.percent)
+    first = _matches(members.withColumn("label", F.col("node")), sets, similarity.percent)
     copies = F.aggregate("matches.copies", F.lit(0).cast("bigint"), lambda total, n: total + n)
     labels = materialize(
         first.select("node", copies.alias("nearby"), F.array_min("matches.label").alias("least"))
@@ -134,15 +135,19 @@ def _linked(sets: DataFrame, similarity: Similarity) -> DataFrame:
         .agg(F.sum("nearby").alias("nearby"), F.min(F.least("node", "least")).alias("label"))
         .where(F.col("nearby") > 0)
     )
-    second = _matches(members.join(labels.drop("nearby"), "node"), similarity.percent)
+    labeled = members.join(labels.drop("nearby"), "node")
+    spans = with_group_totals(labeled, "hub", "node", low=(F.min, "label"), high=(F.max, "label"))
+    mixed = materialize(spans.where(F.col("low") < F.col("high")).drop("low", "high"))
+    second = _matches(mixed, sets, similarity.percent)
     bridges = second.select("label", F.explode(F.array_distinct("matches.label")))
     edges = labels.select("node", F.col("label").alias("neighbor")).union(bridges)
     return labels.join(connected_components(edges), "node").select("node", "cluster_id", "nearby")
 
 
-def _matches(members: DataFrame, percent: int) -> DataFrame:
+def _matches(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Return `node, label, matches`: the similar texts with other labels, one chunk to a row.
 
+    Two chunks meet in one tile, where each is compared with the other, so their terms travel once.
     Two texts that share several blocks are compared in the first of them only.
     """
     size = F.col("size")
@@ -150,22 +155,20 @@ def _matches(members: DataFrame, percent: int) -> DataFrame:
     def is_match(other: Column) -> Column:
         overlap = F.size(F.array_intersect("terms", other["terms"])).cast("bigint")
         return (
-            (other["label"] != F.col("label"))
+            (other["chunk"] == F.col("facing"))
+            & (other["label"] != F.col("label"))
             & (100 * F.least(size, other["size"]) >= percent * F.greatest(size, other["size"]))
             & (F.array_min(F.array_intersect("hubs", other["hubs"])) == F.col("hub"))
             & (100 * overlap >= percent * (size + other["size"] - overlap))
         )
 
-    tile = ["hub", "row", "column"]
-    own, every = F.col("chunk"), F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
-    text = ["label", "copies", "size", "hubs", "terms"]
-    rows = members.select("hub", own.alias("row"), every.alias("column"), "node", *text)
-    columns = (
-        members.select("hub", every.alias("row"), own.alias("column"), *text)
-        .groupBy(*tile)
-        .agg(F.collect_list(F.struct(*text)).alias("others"))
+    text = F.struct("node", "chunk", "facing", "label", "copies", "size", "hubs", "terms")
+    tiles = (
+        members.join(sets.select("node", "copies", "size", "terms"), "node")
+        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+        .groupBy("hub", F.least("chunk", "facing"), F.greatest("chunk", "facing"))
+        .agg(F.collect_list(text).alias("texts"))
     )
-    # A broadcast would leave all comparisons to the few tasks that scan the members.
-    return rows.join(columns.hint("merge"), tile).select(
-        "node", "label", F.filter("others", is_match).alias("matches")
+    return tiles.select("hub", "texts", F.inline("texts")).select(
+        "node", "label", F.filter("texts", is_match).alias("matches")
     )

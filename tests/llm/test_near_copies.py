@@ -6,7 +6,7 @@ from functools import cache
 from stackwarden.llm.jaccard import Similarity
 from stackwarden.llm.jaccard_blocks import block_members
 from stackwarden.llm.jobs import document_fingerprints
-from stackwarden.llm.near_copies import near_copy_classes
+from stackwarden.llm.near_copies import _linked, near_copy_classes
 from tests.llm.corpus import ODD_ROWS, documents, least_reachable, odd_documents, prose, words
 from tests.support import assert_same_rows, finished_stages, frame, rows_of
 
@@ -85,3 +85,17 @@ def test_ranking_terms_shuffles_each_fewer_than_four_times(scattered):
         members = rows_of(block_members(tokens, 99, chunk_tokens=1_000), "node", "hub")
     assert members == [(node, node % 10) for node in range(20)]
     assert sum(stage.shuffleWriteRecords() for stage in stages) < 4 * len(uses)
+
+
+def test_the_terms_of_plain_pairs_travel_to_their_tiles_once(scattered):
+    draw = random.Random(3)
+    shared = [[draw.getrandbits(63) for _ in range(2_000)] for _ in range(20)]
+    rows = [(node, 1, 2_001, [*shared[node % 20], node]) for node in range(40)]
+    sets = frame(scattered, "node bigint, copies bigint, size bigint, terms array<bigint>", rows)
+    with finished_stages(scattered) as stages:
+        found = rows_of(_linked(sets, Similarity(chunk_tokens=5_000)))
+    assert found == [(node, node % 20, 1) for node in range(40)]
+    written = [(stage.shuffleWriteRecords(), stage.shuffleWriteBytes()) for stage in stages]
+    lists_of_terms = sum(records for records, size in written if size > 4_000 * records)
+    # Each pass may shuffle the sets to join them; only the first sends them on to a tile.
+    assert 0 < lists_of_terms <= 3 * len(rows)
