resource_names: hand a rank down the hierarchy instead of the label

Symptom: a collection's whole label was shuffled with each of its items, bundles and files at every level.
Evidence: on 0.03 GB the query wrote 82 MB of shuffle and read 88 MB, and the join that labels the bundles ran twice.
Fix: collections are ranked by label, each level is joined once and carries only the rank, and the text is joined on at the end, by broadcast only while it is small; tasks take half as many bytes of these narrow rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 394 -> 359 s, shuffle 0.94 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.21 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 134 -> 122 MB; at 6 GB of input CPU 910 -> 811 s, shuffle 5.56 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.29 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 369 -> 302 MB; with hot keys, at 1 GB of input CPU 344 -> 338 s, shuffle 0.54 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.20 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 115 -> 113 MB.

@@ -15,7 +15,7 @@ from stackwarden.operators.frames import stack
 from stackwarden.operators.joins import matching, salted_join, skew_join, unambiguous
 from stackwarden.operators.unions import union_sizes
 from stackwarden.sinks.text import CsvFormat
-from stackwarden.workspace import materialize
+from stackwarden.workspace import materialize, settings
 
 GROUP_AUTHORIZATIONS_CSV = CsvFormat(
     order_by=("resource_type", "resource_name", "action_name", "policy_id"),
@@ -24,6 +24,11 @@ GROUP_AUTHORIZATIONS_CSV = CsvFormat(
 
 _RESOURCE = ["resource_id", "resource_type_id"]
 
+_TASK_SIZES = (
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize",
+)
+
 
 def attach_resource_names(rows: DataFrame, catalog: Catalog, strict: bool = False) -> DataFrame:
     """Add `resource_name`, a label for each row's `resource_type_id` and `resource_id`.
@@ -32,9 +37,14 @@ def attach_resource_names(rows: DataFrame, catalog: Catalog, strict: bool = Fals
     'Collection {Community}', and whatever it owns is '<<Collection {Community}>>'. A broken chain
     gives null. Of several chains the least label wins, or with `strict` the job fails.
     """
-    named = skew_join(rows, _labels(catalog), _RESOURCE, "left")
+    titles = materialize(_titles(catalog))
+    collections = _ranked_collections(catalog, titles)
+    found = skew_join(rows, _labels(catalog, titles, collections), _RESOURCE, "left")
     label = unambiguous("label", F.col("chains"), "resource_id") if strict else F.col("label")
-    return named.select(*rows.columns, label.alias("resource_name"))
+    ranked = _in_half_sized_tasks(found.select(*rows.columns, label.alias("label"), "owner_rank"))
+    owners = collections.select("owner_rank", _owner_label().alias("owner_label"))
+    named = salted_join(ranked, owners, "owner_rank", _RESOURCE, "left")
+    return named.select(*rows.columns, F.coalesce("label", "owner_label").alias("resource_name"))
 
 
 def resource_names(catalog: Catalog) -> DataFrame:
@@ -92,43 +102,62 @@ def _above(resources: DataFrame, catalog: Catalog) -> Catalog:
     return catalog.replacing(bundle2bitstream=file_links, item2bundle=bundle_links, item=items)
 
 
-def _labels(catalog: Catalog) -> DataFrame:
-    """`label` and the number of `chains` behind it, for every resource that has one.
+def _labels(catalog: Catalog, titles: DataFrame, collections: DataFrame) -> DataFrame:
+    """Each resource's own `label` or its `owner_rank`, and the number of `chains` behind that.
 
-    Labels are handed down the hierarchy and reduced to one per resource at each level, so a
-    resource with many parents never multiplies the rows of its children.
+    Ranks stand in for the collections' long labels. They are handed down the hierarchy and reduced
+    to one per resource at each level, so a resource with many parents never multiplies the rows of
+    its children.
     """
-    titles = materialize(_titles(catalog))
+    owned = catalog["item"].withColumnRenamed("owning_collection", "resource_id")
+    items = salted_join(owned, collections, "resource_id", "item_id").select(
+        *_as_resource(ResourceType.ITEM), "owner_rank", "chains"
+    )
+    bundles = _hand_down(catalog, "item2bundle", items, "owner_rank")
+    bitstreams = _hand_down(catalog, "bundle2bitstream", bundles, "owner_rank")
+    people = catalog["eperson"].select(
+        *_as_resource(ResourceType.EPERSON), F.col("email").alias("label")
+    )
+    by_title = _of_kinds(titles, ResourceType.COMMUNITY, ResourceType.GROUP)
+    return stack([by_title, collections.drop("owner_rank"), items, bundles, bitstreams, people])
 
-    def titles_of(*kinds: ResourceType) -> DataFrame:
-        return titles.where(F.col("resource_type_id").isin(*kinds))
 
+def _ranked_collections(catalog: Catalog, titles: DataFrame) -> DataFrame:
+    """The collections' `label` and `chains`, with a unique `owner_rank` in `_owner_label` order.
+
+    The rows are stored, so that every reader sees the same ranks.
+    """
     # The braces go on first: they take part in deciding which label is the least.
     braced = F.concat(F.lit(" {"), "label", F.lit("}"))
-    communities = titles_of(ResourceType.COMMUNITY).withColumn("label", braced)
-    above = _hand_down(catalog, "community2collection", communities)
-    collections = materialize(
-        titles_of(ResourceType.COLLECTION)
+    communities = _of_kinds(titles, ResourceType.COMMUNITY).withColumn("label", braced)
+    above = _hand_down(catalog, "community2collection", communities, "label")
+    return materialize(
+        _of_kinds(titles, ResourceType.COLLECTION)
         .join(above.toDF(*_RESOURCE, "community", "parents"), _RESOURCE)
         .select(
             *_RESOURCE,
             F.concat("label", "community").alias("label"),
             (F.col("chains") * F.col("parents")).alias("chains"),
         )
+        .orderBy(_owner_label().asc_nulls_last())
+        .withColumn("owner_rank", F.monotonically_increasing_id())
     )
-    owned = catalog["item"].withColumnRenamed("owning_collection", "resource_id")
-    items = salted_join(owned, collections, "resource_id", "item_id").select(
-        *_as_resource(ResourceType.ITEM),
-        F.concat(F.lit("<<"), "label", F.lit(">>")).alias("label"),
-        "chains",
-    )
-    bundles = _hand_down(catalog, "item2bundle", items)
-    bitstreams = _hand_down(catalog, "bundle2bitstream", bundles)
-    people = catalog["eperson"].select(
-        *_as_resource(ResourceType.EPERSON), F.col("email").alias("label")
-    )
-    by_title = titles_of(ResourceType.COMMUNITY, ResourceType.GROUP)
-    return stack([by_title, collections, items, bundles, bitstreams, people])
+
+
+def _owner_label() -> Column:
+    """What a collection's items, bundles and bitstreams go by."""
+    return F.concat(F.lit("<<"), "label", F.lit(">>"))
+
+
+def _in_half_sized_tasks(rows: DataFrame) -> DataFrame:
+    """Materialize `rows` with half as many shuffled bytes to a task as the session asks for.
+
+    Ids and ranks compress far better than text, so a task of the usual size needs more memory.
+    """
+    spark = rows.sparkSession
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    with settings(spark, {name: (as_bytes(spark.conf.get(name)) + 1) // 2 for name in _TASK_SIZES}):
+        return materialize(rows)
 
 
 def _titles(catalog: Catalog) -> DataFrame:
@@ -143,16 +172,23 @@ def _titles(catalog: Catalog) -> DataFrame:
     )
 
 
-def _hand_down(catalog: Catalog, link_table: str, parents: DataFrame) -> DataFrame:
+def _hand_down(catalog: Catalog, link_table: str, parents: DataFrame, value: str) -> DataFrame:
+    """Give each child the least `value` of its parents, and the sum of their `chains`."""
     link = LINKS[link_table]
     links = catalog[link_table].withColumnRenamed(link.parent.id_column, "resource_id")
+    # Spark would add this filter for the next level only, and then run this level's join twice.
+    links = links.where(F.col(link.child.id_column).isNotNull())
     return (
         salted_join(links, parents, "resource_id", link.id_column)
-        .select(*_as_resource(link.child), "label", "chains")
+        .select(*_as_resource(link.child), value, "chains")
         .groupBy(*_RESOURCE)
-        .agg(F.min("label").alias("label"), F.sum("chains").alias("chains"))
+        .agg(F.min(value).alias(value), F.sum("chains").alias("chains"))
     )
 
 
+def _of_kinds(resources: DataFrame, *kinds: ResourceType) -> DataFrame:
+    return resources.where(F.col("resource_type_id").isin(*kinds))
+
+
 def _as_resource(kind: ResourceType) -> list[Column]:
     return [F.col(kind.id_column).alias("resource_id"), F.lit(kind).alias("resource_type_id")]

@@ -3,6 +3,7 @@
 All people and password hashes are made up for the tests.
 """
 
+import random
 from datetime import date, datetime
 
 import pytest
@@ -16,7 +17,7 @@ from stackwarden.codes import ResourceType
 from stackwarden.plans import accounts, curation, holdings, metadata
 from stackwarden.plans.common import open_catalog
 from stackwarden.sinks.store import Store
-from tests.support import links, registry, rows_of, text_of, values, write_tables
+from tests.support import finished_stages, links, registry, rows_of, text_of, values, write_tables
 
 URL = "http://hdl.handle.net/"
 
@@ -179,6 +180,49 @@ def test_the_least_whole_label_wins_not_the_least_community(spark, tmp_path):
     assert rows_of(labels) == [(3, 1, "Funded Research {Sciences}")]
 
 
+def test_a_shared_bundle_takes_the_least_label_of_its_whole_chains(scattered, tmp_path):
+    titles = {3: "A", 4: "A {Science} 2", 5: None}
+    named = [(0, 1), (0, 1), (0, 2), (0, None), (1, 1), (1, 3), (2, 6)]
+    data_dir = write_catalog(
+        tmp_path,
+        [(3, collection, "dc.title", title) for collection, title in titles.items()],
+        named_resource=[(1, 4), (3, 3), (4, 3), (5, 3)],
+        item=[(n, 1, True, False, owner) for n, owner in [(3, 3), (4, 4), (5, 5), (6, None)] * 2],
+        catalog_link=links(
+            community2collection=[(1, 3), (1, 4), (1, 5), (1, None)],
+            item2bundle=[(3, 1), (4, 1), (5, 1), (5, 2), (6, 2), (3, 3), (3, None), (None, 2)],
+            bundle2bitstream=[(1, 1), (1, 1), (2, 1), (3, 1), (2, 2), (None, 2), (1, None)],
+        ),
+        resourcepolicy=[(n, *resource) for n, resource in enumerate(named)],
+    )
+    least = "<<A {Science} 2 {Science}>>"
+    assert rows_of(accounts.resource_names(scattered, data_dir)) == [
+        (0, 1, least),
+        (0, 2, None),
+        (1, 1, least),
+        (1, 3, "<<A {Science}>>"),
+        (2, 6, None),
+    ]
+
+
+def test_a_label_is_not_shuffled_with_everything_that_its_collection_owns(scattered, tmp_path):
+    title, ids = "0" + random.Random(1).randbytes(50_000).hex(), range(40)
+    pairs = list(zip(ids, ids))
+    data_dir = write_catalog(
+        tmp_path,
+        [(3, 1, "dc.title", title)],
+        item=[(n, 1, True, False, 1) for n in ids],
+        catalog_link=links(
+            community2collection=[(1, 1)], item2bundle=pairs, bundle2bitstream=pairs
+        ),
+        resourcepolicy=[(n, 0, n) for n in ids],
+    )
+    with finished_stages(scattered) as stages:
+        found = rows_of(accounts.resource_names(scattered, data_dir))
+    assert found == [(0, n, f"<<{title} {{Science}}>>") for n in ids]
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < len(ids) * len(title)
+
+
 def test_the_date_decides_embargoes_and_the_default_year(spark, data_dir):
     stats = holdings.repository_stats(spark, data_dir, as_of=datetime(2025, 6, 1, 8, 30)).first()
     assert tuple(stats) == (2, 0, 2, 0, 2, "2025", 0, 0, "2025-06-01 08:30:00", "All-Collections")
